@@ -1,0 +1,32 @@
+"""Find the ready-made queries by name."""
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+import lootlake
+
+Query = Callable[..., DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of every `queries` module; each takes (spark, data_dir) first."""
+    found = {}
+    for module in pkgutil.walk_packages(lootlake.__path__, "lootlake."):
+        if module.name.endswith(".queries"):
+            for name, value in vars(import_module(module.name)).items():
+                is_own = inspect.isfunction(value) and value.__module__ == module.name
+                if is_own and not name.startswith("_"):
+                    found[name] = value
+    return found
+
+
+def equivalent_sql(query: Query) -> str | None:
+    """The DuckDB statement that gives a query's result for its default arguments, if any."""
+    package = query.__module__.rpartition(".")[0]
+    return getattr(import_module(f"{package}.sql"), query.__name__.upper(), None)

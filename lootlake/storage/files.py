@@ -1,0 +1,53 @@
+"""The few file operations that Spark's readers and writers do not offer, on any Hadoop path."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the cluster's file system. All names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        root = self._new_path(path)
+        self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = self._files.makeQualified(root).toString()
+
+    def _resolve(self, name: str):
+        return self._new_path(f"{self.path}/{name}")
+
+    def _relative(self, status) -> str:
+        return status.getPath().toString().removeprefix(f"{self.path}/")
+
+    def glob(self, pattern: str) -> list[str]:
+        """The names that match a pattern, sorted."""
+        return [self._relative(found) for found in self._matches(pattern)]
+
+    def last(self, pattern: str) -> str | None:
+        """The greatest name that matches a pattern."""
+        found = self._matches(pattern)
+        return self._relative(found[-1]) if found else None
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._resolve(pattern)) or []
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._resolve(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> bool:
+        """Make a complete file appear under a new name. False if the name is taken."""
+        draft, target = self._resolve(f"{name}.{uuid.uuid4().hex}.draft"), self._resolve(name)
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        return not self._files.exists(target) and self._files.rename(draft, target)
