@@ -51,3 +51,7 @@ class Folder:
         finally:
             stream.close()
         return not self._files.exists(target) and self._files.rename(draft, target)
+
+    def remove(self) -> None:
+        """Remove the folder. This is only for scratch folders that the running job has made."""
+        self._files.delete(self._new_path(self.path), True)

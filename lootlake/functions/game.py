@@ -16,6 +16,9 @@ SESSION_STATUSES = ("lobby", "active", "finished")
 ACTION_TYPES = ("chop", "scavenge", "clear", "barricade", "repair", "upgrade")
 ACTION_STATUSES = ("in_progress", "completed", "cancelled", "completing")
 
+# The two sides of a trade.
+OFFERED, REQUESTED = 0, 1
+
 # Publishers spell each topic with or without this suffix.
 TOPIC_SUFFIX = "Event"
 

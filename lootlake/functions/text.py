@@ -41,3 +41,15 @@ def folder_name(text: ColumnOrName) -> Column:
     digest = F.md5(as_column(text).cast("binary"))
     is_plain = is_filled(text) & (readable == as_column(text))
     return F.when(is_plain, readable).otherwise(F.concat(readable, F.lit("~"), digest))
+
+
+def pairs_text(pairs: Column) -> Column:
+    """An array of (name, value) as 'a=1,b=2'. Null, anywhere, is written as empty text."""
+
+    def written(part: Column) -> Column:
+        return F.coalesce(part.cast("string"), F.lit(""))
+
+    def assignment(pair: Column) -> Column:
+        return F.concat_ws("=", written(pair["name"]), written(pair["value"]))
+
+    return F.concat_ws(",", F.transform(pairs, assignment))

@@ -61,6 +61,15 @@ class History:
             previous.over(_up_to(self._within_slice("_is_row"), -1)).alias(alias),
         ).select(*rows.columns, alias)
 
+    def changes(
+        self, rows: DataFrame, column: str, alias: str, initial: Column | None = None
+    ) -> DataFrame:
+        """The rows at which `column` takes a new value, with the old one in `alias`."""
+        rows = self.with_previous(rows, column, alias)
+        if initial is not None:
+            rows = rows.withColumn(alias, F.coalesce(alias, initial))
+        return rows.where(~F.col(column).eqNullSafe(F.col(alias)))
+
     def with_running_total(
         self, rows: DataFrame, amount: Column, alias: str, restart: Column | None = None
     ) -> DataFrame:

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootlake.functions.columns import with_columns_once
-from lootlake.functions.game import ACTION_STATUSES, ACTION_TYPES, SESSION_STATUSES
+from lootlake.functions.game import (
+    ACTION_STATUSES,
+    ACTION_TYPES,
+    OFFERED,
+    REQUESTED,
+    SESSION_STATUSES,
+)
 from lootlake.functions.json_text import (
     Member,
     as_instant,
@@ -25,8 +31,6 @@ from lootlake.operators.joins import child_rollup, union_all
 from lootlake.operators.versions import latest
 from lootlake.plans.warehouse.loader import REJECT_REASON
 
-OFFERED, REQUESTED = 0, 1
-
 
 def fact_trade(trades: DataFrame, items: DataFrame) -> DataFrame:
     """Trades with the quantity on each of their two sides."""

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lootlake.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -29,6 +32,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_materialized: ContextVar[list[str]] = ContextVar("materialized")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -59,9 +64,23 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_dir(spark, "rows")
     rows.write.partitionBy(*partition_by).parquet(path)
+    _materialized.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of a block, remove the folders that `materialize` made in it."""
+    made: list[str] = []
+    token = _materialized.set(made)
+    try:
+        yield
+    finally:
+        _materialized.reset(token)
+        for path in made:
+            Folder(spark, path).remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in executor memory and on disk for the length of a block."""

@@ -6,6 +6,8 @@ delivered twice.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +15,9 @@ from pyspark.sql.types import StructType
 from lootlake.operators.versions import latest
 from lootlake.sources.schemas import CATALOG_KINDS, LANDING_TABLES, SERVICE_TABLES, key_of
 
+# What opening a source raises if its path, file system or database cannot be reached.
+UNREACHABLE = (PySparkException, Py4JJavaError, OSError)
+
 
 def service_table(service_rows: DataFrame, name: str) -> DataFrame:
     """One source table out of the shared landing table, with its fields as columns."""

@@ -23,9 +23,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lootlake.files import Folder
 from lootlake.operators.versions import latest
 from lootlake.session import cached, literal_rows, scratch_dir
-from lootlake.storage.files import Folder
 from lootlake.storage.table import Table
 
 MAX_FOLDERS_PER_PARTITION = 32
