@@ -6,6 +6,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame
 
@@ -28,5 +29,7 @@ def all_queries() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """The DuckDB statement that gives a query's result for its default arguments, if any."""
-    package = query.__module__.rpartition(".")[0]
-    return getattr(import_module(f"{package}.sql"), query.__name__.upper(), None)
+    module = query.__module__.removesuffix("queries") + "sql"
+    if find_spec(module) is None:
+        return None
+    return getattr(import_module(module), query.__name__.upper(), None)

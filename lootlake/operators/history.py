@@ -61,13 +61,27 @@ class History:
             previous.over(_up_to(self._within_slice("_is_row"), -1)).alias(alias),
         ).select(*rows.columns, alias)
 
-    def changes(
-        self, rows: DataFrame, column: str, alias: str, initial: Column | None = None
-    ) -> DataFrame:
+    def with_recent(self, rows: DataFrame, column: str, count: int, alias: str) -> DataFrame:
+        """Add the values of `column` in up to `count` rows before each row, oldest first."""
+
+        def recent(window: WindowSpec, end: int) -> Column:
+            frame = window.rowsBetween(end - count + 1, end)
+            values = F.flatten(F.collect_list("_values").over(frame))
+            return F.reverse(F.slice(F.reverse(values), 1, count))
+
+        sliced = rows.withColumns({"_slice": self.slice, "_values": F.array(column)})
+        openings = (
+            sliced.withColumn("_values", recent(self._within_slice(), 0))
+            .groupBy(*self.keys, "_slice")
+            .agg(F.max_by("_values", F.struct(*self.order)).alias("_values"))
+            .withColumn("_values", recent(self._across_slices(), -1))
+        )
+        before = recent(self._within_slice("_is_row"), -1).alias(alias)
+        return self._scan(sliced, openings, before).select(*rows.columns, alias)
+
+    def changes(self, rows: DataFrame, column: str, alias: str) -> DataFrame:
         """The rows at which `column` takes a new value, with the old one in `alias`."""
         rows = self.with_previous(rows, column, alias)
-        if initial is not None:
-            rows = rows.withColumn(alias, F.coalesce(alias, initial))
         return rows.where(~F.col(column).eqNullSafe(F.col(alias)))
 
     def with_running_total(

@@ -95,25 +95,33 @@ def _one_row_per_key(rows: DataFrame, table: Table) -> DataFrame:
     return rows.dropDuplicates(list(table.key))
 
 
-def load_table(
-    store: Store, load: TableLoad, landing: Landing, all_or_nothing: bool = False
+def upsert_valid(
+    transaction: Transaction, table: Table, rows: DataFrame, all_or_nothing: bool = False
 ) -> LoadCounts:
-    """Upsert a table's valid rows and its rejects in one commit.
+    """Upsert the rows that fit a table, given one per key, and set the others aside.
 
     With `all_or_nothing`, a single rejected row raises instead and nothing is written.
     """
-    table, loaded_at = load.table, utc_now()
-    rows = load.rows(landing)
-    if not load.unique_keys:
-        rows = _one_row_per_key(rows, table)
-    with cached(check(rows, table)) as checked, store.transaction() as transaction:
+    loaded_at = utc_now()
+    with cached(check(rows, table)) as checked:
         total, rejects, example = checked.agg(
             F.count("*"), F.count(REJECT_REASON), F.min(REJECT_REASON)
         ).first()
         if rejects and all_or_nothing:
             raise RejectedRowsError(f"{rejects} of {total} rows are invalid, such as: {example}")
-        transaction.create(table, rejects_table(table))
+        transaction.create(rejects_table(table))
         transaction.upsert(table, accepted(checked, loaded_at))
         if rejects:
             transaction.upsert(rejects_table(table), rejected(checked, table, loaded_at))
     return LoadCounts(total - rejects, rejects)
+
+
+def load_table(
+    store: Store, load: TableLoad, landing: Landing, all_or_nothing: bool = False
+) -> LoadCounts:
+    """Transform a table's inputs, and `upsert_valid` the result in one commit."""
+    rows = load.rows(landing)
+    if not load.unique_keys:
+        rows = _one_row_per_key(rows, load.table)
+    with store.transaction() as transaction:
+        return upsert_valid(transaction, load.table, rows, all_or_nothing)

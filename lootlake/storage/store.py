@@ -73,6 +73,10 @@ class Snapshot:
     def read(self, table: Table) -> DataFrame:
         return self._scan(table, self._folders(table)).drop(_WRITE_ID)
 
+    def read_partitions(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Read only the partitions that `keys` name, if the partition is part of the table's key."""
+        return self._scan(table, self._folders_in_reach(table, keys)).drop(_WRITE_ID)
+
     def is_empty(self, table: Table) -> bool:
         return not self._folders(table)
 
@@ -89,6 +93,12 @@ class Snapshot:
             raise MissingTableError(f"table {table.name} does not exist in {self._root.path}")
         return self._manifest[table.name]["folders"]
 
+    def _folders_in_reach(self, table: Table, keys: DataFrame) -> list[str]:
+        if self.is_empty(table) or table.partition not in table.key:
+            return self._folders(table)
+        wanted = _distinct_paths(keys, _partition_path(table))
+        return [folder for folder in self._folders(table) if unquote(dirname(folder)) in wanted]
+
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], table.schema).withColumn(_WRITE_ID, F.lit(""))
@@ -124,7 +134,7 @@ class Transaction(Snapshot):
         if self.is_empty(table):
             return self._scan(table, self._write(table, rows)).drop(_WRITE_ID)
         with cached(rows):
-            stored = self._scan(table, self._folders_in_reach(table, rows))
+            stored = self.read_partitions(table, rows)
             added = self._write(table, rows.join(stored, list(table.key), "left_anti"))
         return self._scan(table, added).drop(_WRITE_ID)
 
@@ -168,13 +178,6 @@ class Transaction(Snapshot):
                 self._write(table, self._scan(table, crowded), superseding=crowded)
         return {table.name: self._manifest[table.name] for table in changed}
 
-    def _folders_in_reach(self, table: Table, keys: DataFrame) -> list[str]:
-        """All folders, or only the keys' own partitions if a key decides its partition."""
-        if table.partition not in table.key:
-            return self._folders(table)
-        wanted = _distinct_paths(keys, _partition_path(table))
-        return [folder for folder in self._folders(table) if unquote(dirname(folder)) in wanted]
-
     def _folders_holding(self, table: Table, keys: DataFrame) -> list[str]:
         folders = self._folders_in_reach(table, keys)
         matches = self._scan(table, folders).join(keys, list(table.key), "left_semi")
