@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lootlake.functions.json_text import Member, as_integer
 from lootlake.functions.numbers import or_zero
 from lootlake.functions.times import utc_now
-from lootlake.session import literal_rows
+from lootlake.session import error_summary, literal_rows
 from lootlake.sources.logs import logged_events
 from lootlake.storage import Store, Table, Transaction
 
@@ -66,7 +66,7 @@ class Run:
 
     def note_failure(self, error: Exception, source: str, table: str | None = None) -> None:
         """Record that a table, or without one a whole source, was left as it was."""
-        failure = {"source": source, "table": table, "error": str(error).partition("\n\tat ")[0]}
+        failure = {"source": source, "table": table, "error": error_summary(error)}
         self.errors.append(failure)
         event = TABLE_SKIPPED if table else SOURCE_UNAVAILABLE
         log_event("warning", event, run_id=self.run_id, **failure)

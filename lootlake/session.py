@@ -116,3 +116,8 @@ def portable(function: Callable) -> Callable:
     """Ship a task function's code with the task, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function
+
+
+def error_summary(error: Exception) -> str:
+    """An error's message without the JVM's stack trace."""
+    return str(error).partition("\n\tat ")[0]

@@ -6,6 +6,9 @@ delivered twice.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lootlake.operators.versions import latest
-from lootlake.sources.schemas import CATALOG_KINDS, LANDING_TABLES, SERVICE_TABLES, key_of
+from lootlake.sources.schemas import (
+    CATALOG_KINDS,
+    LANDING_TABLES,
+    SERVICE_TABLES,
+    SOURCE_TABLES,
+    key_of,
+)
 
 # What opening a source raises if its path, file system or database cannot be reached.
 UNREACHABLE = (PySparkException, Py4JJavaError, OSError)
@@ -25,6 +34,17 @@ def service_table(service_rows: DataFrame, name: str) -> DataFrame:
     return rows.select("row_key", f"{name}.*", "extracted_at")
 
 
+def _as_service_rows(rows: DataFrame, name: str) -> DataFrame:
+    structs = {other: F.lit(None).cast(f"struct<{ddl}>") for other, ddl in SERVICE_TABLES.items()}
+    structs[name] = F.struct(*rows.drop("row_key", "extracted_at").columns)
+    return rows.select(
+        "row_key",
+        F.lit(name).alias("source_table"),
+        "extracted_at",
+        *(struct.alias(other) for other, struct in structs.items()),
+    )
+
+
 class Landing:
     """Reads the landing tables with their declared schemas."""
 
@@ -58,3 +78,14 @@ class Landing:
         # Only as a pattern may the path of a stream name either a folder or a single file.
         pattern = f"{self.folder}/{{{table}.parquet}}"
         return reader.option("recursiveFileLookup", True).parquet(pattern)
+
+    def land(self, name: str, rows: DataFrame, extracted_at: datetime) -> int:
+        """Add an extract of a source table, in a folder of its own; return its number of rows."""
+        schema = StructType.fromDDL(SOURCE_TABLES[name])
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+        table, rows = name, rows.withColumn("extracted_at", F.lit(extracted_at))
+        if name in SERVICE_TABLES:
+            table, rows = "service_rows", _as_service_rows(rows, name)
+        path = f"{self.path(table)}/extract={name}-{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path).count()
