@@ -34,6 +34,8 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
         pieces = materialize(
             edges.select("a", "b", *draws)
             .mapInArrow(contract, f"node {node_type}, root {node_type}")
+            .repartition("node")
+            .distinct()
             .withColumn("component", F.min("root").over(Window.partitionBy("node")))
         )
         is_chosen = F.col("root") == F.col("component")

@@ -5,6 +5,7 @@ import pytest
 
 from lootlake.session import build_session
 from lootlake.storage import Store
+from tests.messy import land_messy_tables
 from tests.support import LandingBuilder
 
 
@@ -34,3 +35,10 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def landing(spark, tmp_path) -> LandingBuilder:
     return LandingBuilder(spark, tmp_path / "landing")
+
+
+@pytest.fixture(scope="session")
+def messy(spark, tmp_path_factory) -> LandingBuilder:
+    built = LandingBuilder(spark, tmp_path_factory.mktemp("messy"))
+    land_messy_tables(built, seed=1)
+    return built

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from lootlake.functions.times import utc
 from lootlake.sources.landing import Landing
 from lootlake.sources.schemas import LANDING_TABLES, SERVICE_TABLES
+from lootlake.storage import Store
 
 START = utc("2026-03-30T01:00:00")
 
@@ -26,6 +27,11 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
+def player(key: str, **fields) -> dict:
+    names = {"username": key, "nickname": key, "group_name": "crew"}
+    return {"id": key, **names, "xp": 0, "created_on_utc": START, "extracted_at": START} | fields
+
+
 class LandingBuilder(Landing):
     """A landing zone that starts with empty tables and gets one more file with each `add`."""
 
@@ -42,10 +48,23 @@ class LandingBuilder(Landing):
             return self.add("service_rows", *nested)
         schema = to_arrow_schema(StructType.fromDDL(LANDING_TABLES[table]))
         self._files += 1
-        path = f"{self.path(table)}/part-{self._files:04d}.parquet"
-        pq.write_table(pa.Table.from_pylist(list(records), schema), path)
+        draft = Path(self.folder, "draft")
+        pq.write_table(pa.Table.from_pylist(list(records), schema), draft)
         # Streams take files in the order of their modification times.
-        os.utime(path, (self._created + self._files,) * 2)
+        os.utime(draft, (self._created + self._files,) * 2)
+        draft.rename(f"{self.path(table)}/part-{self._files:04d}.parquet")
+
+    def add_empty_files(self) -> None:
+        for table in LANDING_TABLES:
+            self.add(table)
+
+
+def forget_last_batch(store: Store) -> None:
+    """Make a store's stream look as if it had stopped just before noting its last batch as done."""
+    commits = Path(store.path.removeprefix("file:")).glob("_streams/*/commits/[0-9]*")
+    last = max(commits, key=lambda path: int(path.name))
+    for path in last.parent.glob(f"*{last.name}*"):
+        path.unlink()
 
 
 def records(rows: DataFrame) -> list[dict]:

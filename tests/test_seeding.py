@@ -1,0 +1,85 @@
+"""Loads that write to a store can be repeated, and are complete or absent."""
+
+import pytest
+
+from lootlake.catalog import all_queries
+from lootlake.plans.economy.commands import REJECTED_COMMANDS, VALID_COMMANDS
+from lootlake.plans.logs.protocols import DEAD_LETTERS
+from lootlake.plans.seeding import queries, tables
+from lootlake.storage import MissingTableError, Transaction
+from tests.support import at, player, tuples
+
+QUERIES = all_queries()
+
+
+def row_counts(store) -> dict[str, int]:
+    snapshot = store.snapshot()
+    return {table.name: snapshot.read(table).count() for table in snapshot.tables()}
+
+
+@pytest.mark.parametrize(
+    "name",
+    """apply_player_changes backfill_exam_attempts claimable_rooms dashboard_refresh
+    delivery_outcomes grant_recipe_unlocks ingest_metric_scrapes load_custom_table metric_retention
+    provision_starter_bases register_known_players validate_ledger_commands""".split(),
+)
+def test_a_second_run_adds_and_removes_nothing(spark, messy, store, name):
+    QUERIES[name](spark, messy.folder, store.path)
+    counts = row_counts(store)
+    QUERIES[name](spark, messy.folder, store.path)
+    assert row_counts(store) == counts
+    assert sum(counts.values()) > 0
+
+
+def test_only_new_bases_are_furnished(spark, landing, store):
+    landing.add("players", player("idle", xp=0), player("new", xp=1), player("settled", xp=9000))
+    landing.add("bases", {"row_key": "settled", "pet_mood": "sad", "extracted_at": at(0)})
+    queries.provision_starter_bases(spark, landing.folder, store.path)
+    moods = tuples(store.read(tables.BASES), "player_id", "pet_mood")
+    assert moods == [("new", "content"), ("settled", "sad")]
+    assert tuples(store.read(tables.BASE_ROOMS)) == [("new", "home", 1)]
+
+
+def test_a_stop_never_leaves_a_base_without_children(spark, landing, store, monkeypatch):
+    landing.add("players", player("new", xp=1))
+    insert_absent = Transaction.insert_absent
+
+    def stop_at_facilities(transaction, table, rows):
+        if table is tables.FACILITIES and not rows.isEmpty():
+            raise KeyboardInterrupt
+        return insert_absent(transaction, table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Transaction, "insert_absent", stop_at_facilities)
+        queries.provision_starter_bases(spark, landing.folder, store.path)
+    assert set(row_counts(store).values()) == {0}
+    queries.provision_starter_bases(spark, landing.folder, store.path)
+    assert set(row_counts(store).values()) == {1}
+
+
+def test_seeding_needs_its_guard_table(spark, messy, store):
+    with pytest.raises(MissingTableError):
+        queries.seed_recipes_if_empty(spark, messy.folder, store.path)
+    assert row_counts(store) == {}
+
+
+def test_backfill_needs_exams_and_grants_the_achievement(spark, landing, store):
+    landing.add("players", player("veteran", xp=1500), player("novice", xp=1499))
+    with pytest.raises(ValueError, match="no exams"):
+        queries.backfill_exam_attempts(spark, landing.folder, store.path)
+    exam = {"id": 4, "kind": "exam", "code": "e", "name": "E", "course_category": "acoustics"}
+    landing.add("game_catalog", exam)
+    added = queries.backfill_exam_attempts(spark, landing.folder, store.path)
+    assert tuples(added, "player_id", "encounter_id", "answers") == [("veteran", "seed_encounter_4", None)]
+    achievements = tuples(store.read(tables.ACHIEVEMENTS), "player_id", "achievement")
+    assert achievements == [("veteran", "allExamsPassed:acoustics")]
+
+
+def test_rejected_commands_and_dead_letters_get_their_own_tables(spark, messy, store):
+    verdicts = QUERIES["validate_ledger_commands"](spark, messy.folder, store.path)
+    assert tuples(store.read(VALID_COMMANDS), "seq") == tuples(verdicts.where("valid"), "seq")
+    rejects = tuples(store.read(REJECTED_COMMANDS), "seq", "reasons")
+    assert rejects == tuples(verdicts.where("NOT valid"), "seq", "reasons")
+
+    outcomes = QUERIES["delivery_outcomes"](spark, messy.folder, store.path)
+    assert tuples(store.read(DEAD_LETTERS)) == tuples(outcomes.where("dead_letter").drop("dead_letter"))
