@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lootlake.functions.columns import ColumnOrName, as_column, let
-from lootlake.functions.json_text import Member, as_integer, as_strings, object_list
+from lootlake.functions.json_text import parse_strictly
 from lootlake.functions.numbers import array_sum, ceil_div, floor_div
 from lootlake.functions.text import full_match
 
@@ -43,13 +43,8 @@ def event_name(topic: ColumnOrName) -> Column:
 
 def exam_questions(text: ColumnOrName = "questions") -> Column:
     """An exam's questions as (id, text, options, correct_option_id)."""
-    return object_list(
-        text,
-        id=Member("id"),
-        text=Member("text"),
-        options=Member("options", as_strings),
-        correct_option_id=Member("correct_option_id", as_integer),
-    )
+    question = "struct<id string, text string, options array<string>, correct_option_id int>"
+    return parse_strictly(text, f"array<{question}>")
 
 
 def answer_key(questions: Column) -> Column:
@@ -62,12 +57,7 @@ def answer_key(questions: Column) -> Column:
 
 def recipe_ingredients(text: ColumnOrName = "ingredients") -> Column:
     """A recipe's ingredients as (resource_type, amount, position), without incomplete ones."""
-    lines = object_list(
-        text,
-        resource_type=Member("resource_type"),
-        amount=Member("amount", as_integer),
-        position=Member("position", as_integer),
-    )
+    lines = parse_strictly(text, "array<struct<resource_type string, amount int, position int>>")
     return F.filter(lines, lambda line: line.resource_type.isNotNull() & line.amount.isNotNull())
 
 

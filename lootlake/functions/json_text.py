@@ -1,17 +1,27 @@
 """Strictly typed reading of JSON text.
 
-Spark's JSON functions are lenient: they read the number 5 as the string '5', accept single quotes
-and ignore whatever follows the first value. Here a member of another type counts as missing, and
-text that is not exactly one JSON value holds nothing.
+Spark's JSON functions are lenient in some ways and harsh in others: they read the number 5 as the
+string '5' and ignore whatever follows the first value, yet one mistyped entry voids a whole array.
+Here a value of another type is null and costs nothing else, and text that is not exactly one JSON
+value holds nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from lootlake.functions.columns import ColumnOrName, any_of, as_column, evaluated_once, let
 from lootlake.functions.times import iso_instant
@@ -21,81 +31,133 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_NUMBER_TYPES = "^(BIGINT|DECIMAL|DOUBLE)"
 
+# The kinds of variant that each type accepts. An int is written without fraction or exponent.
+_ACCEPTED = {
+    "string": "^STRING",
+    "boolean": "^BOOLEAN",
+    "int": "^BIGINT",
+    "double": "^(BIGINT|DECIMAL|DOUBLE)",
+}
+
+# What Spark's parser gives as a string for a value that is none.
+_LOOKALIKE = r'^(?:["\[{]|(?:true|false|-?\d[\d.eE+-]*)$)'
 
-def as_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
+def _from_json(text: Column, data_type: DataType) -> Column:
+    """Parse text inside an envelope, where trailing characters are an error; null on any error."""
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    schema = f"values array<{data_type.simpleString()}>, closed boolean, corrupt string"
+    return let(
+        F.from_json(envelope, schema, _STRICT),
+        lambda parsed: F.when(
+            parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1),
+            F.get(parsed["values"], 0),
+        ),
+    )
 
-def as_boolean(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
 
+def _with_variant_leaves(kind: DataType) -> DataType:
+    match kind:
+        case ArrayType():
+            return ArrayType(_with_variant_leaves(kind.elementType))
+        case MapType():
+            return MapType(kind.keyType, _with_variant_leaves(kind.valueType))
+        case StructType():
+            return StructType([StructField(f.name, _with_variant_leaves(f.dataType)) for f in kind])
+    return VariantType()
+
+
+def _typed(value: Column, kind: DataType) -> Column:
+    """Turn each variant leaf into its declared type, or into null if it has another."""
+    match kind:
+        case ArrayType():
+            return F.transform(value, lambda entry: _typed(entry, kind.elementType))
+        case MapType():
+            return F.transform_values(value, lambda _, entry: _typed(entry, kind.valueType))
+        case StructType():
+            fields = (_typed(value[f.name], f.dataType).alias(f.name) for f in kind)
+            return F.when(value.isNotNull(), F.struct(*fields))
+    is_accepted = F.schema_of_variant(value).rlike(_ACCEPTED[kind.simpleString()])
+    return F.when(is_accepted, value.try_cast(kind))
+
+
+def _has_lookalike(value: Column, kind: DataType) -> Column:
+    match kind:
+        case StringType():
+            return value.rlike(_LOOKALIKE)
+        case ArrayType():
+            return F.exists(value, lambda entry: _has_lookalike(entry, kind.elementType))
+        case MapType():
+            return _has_lookalike(F.map_values(value), ArrayType(kind.valueType))
+        case StructType():
+            return any_of(_has_lookalike(value[f.name], f.dataType) for f in kind)
+    return F.lit(False)
+
+
+def parse_strictly(text: ColumnOrName, ddl: str) -> Column:
+    """Like `from_json`, for a struct, map or array of strings, booleans, ints and doubles.
+
+    Most texts fit their schema and take Spark's fast parser. Only one that does not, or that holds
+    a string which might have been another value, is read again through variants.
+    """
+    text, kind = as_column(text), DataType.fromDDL(ddl)
+    loose = _with_variant_leaves(kind)
+    # A variant cannot hold a repeated name, so the whole text becomes one only as a last resort.
+    leaves = F.coalesce(_from_json(text, loose), _from_json(text, VariantType()).try_cast(loose))
+    careful = let(leaves, lambda value: _typed(value, kind))
+    parsed = let(
+        _from_json(text, kind),
+        lambda quick: F.when(quick.isNull() | _has_lookalike(quick, kind), careful).otherwise(quick),
+    )
+    # Failing is slow, so plain and cut-off text is not even tried.
+    closer = "]" if isinstance(kind, ArrayType) else "}"
+    return F.when(text.endswith(closer) | text.rlike(rf"\{closer}\s+\z"), parsed)
 
-def as_integer(value: Column) -> Column:
-    """A number written without fraction or exponent that fits 32 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
 
+class Kind(NamedTuple):
+    """The type that a JSON value must have, and what is then made of it."""
 
-def as_number(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value).rlike(_NUMBER_TYPES), value.try_cast("double"))
+    ddl: str
+    finish: Callable[[Column], Column] = as_column
 
 
-def as_quantity(value: Column) -> Column:
-    """Any number, cut toward zero, if that fits 32 bits."""
-    return F.when(F.schema_of_variant(value).rlike(_NUMBER_TYPES), value.try_cast("int"))
+def _entries(members: Column) -> Column:
+    names, pairs = F.map_keys(members), F.map_entries(members)
+    unique = F.when(F.size(F.array_distinct(names)) == F.size(names), pairs).otherwise(
+        F.filter(pairs, lambda pair, index: F.array_position(names, pair.key) > index)
+    )
+    return unique.try_cast("array<struct<name string, value int>>")
 
 
-def as_instant(value: Column) -> Column:
-    return let(as_string(value), iso_instant)
+def entries_of(kind: Kind) -> Kind:
+    """An object of integers or quantities as an array of (name, value), each name once."""
+    return Kind(f"map<string, {kind.ddl}>", _entries)
 
 
-def as_strings(value: Column) -> Column:
-    """An array, with null for each entry that is not a string."""
-    return F.transform(value.try_cast("array<variant>"), as_string)
+STRING, BOOLEAN, INTEGER, NUMBER = Kind("string"), Kind("boolean"), Kind("int"), Kind("double")
+STRINGS = Kind("array<string>")
+INSTANT = Kind("string", iso_instant)
+# Any number, cut toward zero, if that fits 32 bits.
+QUANTITY = Kind("double", lambda number: number.try_cast("int"))
 
 
 class Member(NamedTuple):
-    """A top-level member of a JSON object, and the `as_*` function that reads it."""
+    """A top-level member of a JSON object."""
 
     name: str
-    read: Callable[[Column], Column] = as_string
-    parsed_as: str = "variant"
-
-
-def _parse(text: ColumnOrName, data_type: str) -> Column:
-    """Parse text as one value of a type; null on any error.
-
-    The text is parsed inside an envelope, where trailing characters become a syntax error.
-    """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    schema = f"values array<{data_type}>, closed boolean, corrupt string"
-    return let(
-        F.from_json(envelope, schema, _STRICT),
-        lambda parsed: F.when(
-            parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1),
-            F.get(parsed["values"], 0),
-        ),
-    )
-
-
-def _raw_struct(members: Mapping[str, Member]) -> str:
-    fields = {member.name: member.parsed_as for member in members.values()}
-    return "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in fields.items()) + ">"
-
-
-def _typed_struct(raw: Column, members: Mapping[str, Member]) -> Column:
-    fields = (member.read(raw[member.name]).alias(alias) for alias, member in members.items())
-    return F.when(raw.isNotNull(), F.struct(*fields))
+    kind: Kind = STRING
 
 
 def read_object(text: ColumnOrName, /, **members: Member) -> Column:
     """A struct of the given members; null unless the text is a JSON object."""
-    return let(_parse(text, _raw_struct(members)), lambda raw: _typed_struct(raw, members))
 
+    def finish(parsed: Column) -> Column:
+        fields = (kind.finish(parsed[name]).alias(alias) for alias, (name, kind) in members.items())
+        return F.when(parsed.isNotNull(), F.struct(*fields))
 
-def is_object(text: ColumnOrName) -> Column:
-    return _parse(text, "struct<>").isNotNull()
+    ddl = ", ".join(f"{name} {kind.ddl}" for name, kind in members.values())
+    return let(parse_strictly(text, f"struct<{ddl}>"), finish)
 
 
 def with_members(rows: DataFrame, text: ColumnOrName, /, **members: Member) -> DataFrame:
@@ -104,42 +166,19 @@ def with_members(rows: DataFrame, text: ColumnOrName, /, **members: Member) -> D
     return rows.select(*kept, evaluated_once(read_object(text, **members)))
 
 
-def object_list(text: ColumnOrName, /, **members: Member) -> Column:
-    """A JSON array of objects as an array of structs, with null for any other entry."""
-    entry = _raw_struct(members)
-    only_objects = _parse(text, f"array<{entry}>")
-    mixed = F.transform(_parse(text, "array<variant>"), lambda value: value.try_cast(entry))
-    return F.transform(F.coalesce(only_objects, mixed), lambda raw: _typed_struct(raw, members))
+def entries(text: ColumnOrName, kind: Kind) -> Column:
+    """Every member of a JSON object, as `entries_of` reads them."""
+    whole = entries_of(kind)
+    return let(parse_strictly(text, whole.ddl), whole.finish)
 
 
-def string_list(text: ColumnOrName) -> Column:
-    """A JSON array of strings, with null for any other entry."""
-    return F.transform(_parse(text, "array<variant>"), as_string)
+def is_object(text: ColumnOrName) -> Column:
+    return _from_json(as_column(text), StructType()).isNotNull()
 
 
 def list_length(text: ColumnOrName) -> Column:
     """The number of entries of a JSON array, whatever they are."""
-    return F.array_size(_parse(text, "array<string>"))
-
-
-def _entries(raw: Column, read: Callable[[Column], Column]) -> Column:
-    names = F.map_keys(raw)
-    unique = F.when(F.size(F.array_distinct(names)) == F.size(raw), F.map_entries(raw)).otherwise(
-        F.filter(F.map_entries(raw), lambda entry, at: F.array_position(names, entry.key) > at)
-    )
-    return F.transform(
-        unique, lambda entry: F.struct(entry.key.alias("name"), read(entry.value).alias("value"))
-    )
-
-
-def entries(text: ColumnOrName, read: Callable[[Column], Column]) -> Column:
-    """Every member of a JSON object as (name, value). A repeated name keeps its first value."""
-    return let(_parse(text, "map<string, variant>"), lambda raw: _entries(raw, read))
-
-
-def nested_entries(name: str, read: Callable[[Column], Column]) -> Member:
-    """A member that is read like `entries`. If it is no object, the whole text is unreadable."""
-    return Member(name, lambda raw: _entries(raw, read), "map<string, variant>")
+    return F.array_size(_from_json(as_column(text), ArrayType(StringType())))
 
 
 def may_contain(text: ColumnOrName, fragments: Iterable[str]) -> Column:

@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lootlake.functions.columns import let
-from lootlake.functions.json_text import Member, object_list
+from lootlake.functions.json_text import parse_strictly
 from lootlake.functions.text import full_match
 
 DECIMAL_NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 
 
 def label_pairs() -> Column:
-    return object_list("label_pairs", name=Member("name"), value=Member("value"))
+    return parse_strictly("label_pairs", "array<struct<name string, value string>>")
 
 
 def label(name: str) -> Column:

@@ -27,6 +27,9 @@ SERIES = ("instance", "job", "metric", "label_pairs")
 LOOKBACK = timedelta(minutes=5)
 STEPS_PER_CHUNK = 60
 
+# The stretch of a series that jobs without a grid handle as one row.
+BUNDLE_WIDTH = timedelta(minutes=15)
+
 Grouping = Mapping[str, ColumnOrName]
 
 
@@ -104,42 +107,73 @@ def _labelled(chunks: DataFrame, by: Grouping) -> DataFrame:
     return with_columns_once(chunks, **columns) if columns else chunks
 
 
-def _increase(points: Column, end: Column, window: int) -> Column:
-    """A counter's growth over the points of a window, stretched to the window's edges."""
-    gaps = F.size(points) - 1
-    first, last = F.get(points, 0), F.get(points, gaps)
-    span = last.at - first.at
+def _lost_to_resets(values: Column) -> Column:
+    """For each value, the sum of the earlier values from which the counter dropped."""
 
-    def lost(point: Column, index: Column) -> Column:
-        was_reset = F.get(points, index + 1).value < point.value
-        return F.when(was_reset, point.value).otherwise(0.0)
+    def totals(drops: Column) -> Column:
+        def before(_: Column, index: Column) -> Column:
+            earlier = F.filter(drops, lambda drop: drop < index)
+            return F.aggregate(earlier, F.lit(0.0), lambda total, drop: total + values[drop])
 
-    def reach(gap: Column) -> Column:
-        # An edge 1.1 mean spacings away means that the series starts or ends inside the window.
-        return F.when(gap * gaps * 10 >= span * 11, span / gaps / 2).otherwise(gap)
+        return F.transform(values, before)
 
-    def stretched(growth: Column) -> Column:
-        time_since_zero = F.when(growth > 0, span * first.value / growth)
-        left = F.least(reach(first.at - (end - window)), time_since_zero)
-        return growth * ((span + left + reach(end - last.at)) / span)
+    indexes = F.sequence(F.lit(0), F.size(values) - 1)
+    drops = F.filter(indexes, lambda index: F.get(values, index + 1) < values[index])
+    never_drops = values == F.sort_array(values)
+    return F.when(never_drops, F.array_repeat(F.lit(0.0), F.size(values))).otherwise(let(drops, totals))
 
-    growth = F.aggregate(F.transform(points, lost), last.value - first.value, lambda a, b: a + b)
-    return F.when(span > 0, let(growth, stretched))
+
+def _windows(chunks: DataFrame, by: Grouping, width: int, grid: Grid) -> DataFrame:
+    """One row per chunk and step, with the indexes of the `first` and `last` point in its window.
+
+    The windows' edges are sorted in among the points' times, so an edge's position tells how many
+    points precede it. Unlike a `filter` per step, which Spark interprets, this compiles.
+    """
+    times, step = F.col("points.at"), micros(grid.step)
+    numbers = _chunk_steps(grid, times[0], F.element_at(times, -1) + width)
+
+    def edge(number: Column, back: int) -> Column:
+        return number * step - back + 1
+
+    def with_edges(back: int) -> Column:
+        first, last = edge(numbers[0], back), edge(F.element_at(numbers, -1), back)
+        return F.sort_array(F.concat(times, F.sequence(first, last, F.lit(step))))
+
+    def points_before(merged: str, back: int) -> Column:
+        position = F.array_position(merged, edge(F.col("number"), back)).cast("int")
+        return position - 1 - F.col("edges_before")
+
+    return chunks.select(
+        *by,
+        "points",
+        _lost_to_resets(F.col("points.value")).alias("lost"),
+        with_edges(width).alias("starts"),
+        with_edges(0).alias("ends"),
+        numbers.alias("numbers"),
+    ).select("*", F.posexplode_outer("numbers").alias("edges_before", "number")).transform(
+        with_columns_once, first=points_before("starts", width), last=points_before("ends", 0) - 1
+    )
 
 
 def chunk_increase(chunks: DataFrame, by: Grouping, window: timedelta, grid: Grid) -> DataFrame:
     """`counter_increase` of samples that were packed with the same window and grid."""
-    points, width = F.col("points"), micros(window)
+    first, last = F.get("points", "first"), F.get("points", "last")
+    gaps, span = F.col("last") - F.col("first"), last.at - first.at
+    end = F.col("number") * micros(grid.step)
 
-    def evaluate(number: Column) -> Column:
-        end = number * micros(grid.step)
-        inside = F.filter(points, lambda point: (point.at <= end) & (point.at > end - width))
-        value = let(inside, lambda bound: _increase(bound, end, width))
-        return F.struct(grid.instant(number), value.alias("value"))
+    def reach(gap: Column) -> Column:
+        # An edge 1.1 mean spacings away means that the series starts or ends inside the window.
+        return F.when(gap * gaps * 10 >= span * 11, span / gaps / 2).otherwise(gap)
 
-    numbers = _chunk_steps(grid, points[0].at, F.element_at(points, -1).at + width)
-    results = F.filter(F.transform(numbers, evaluate), lambda result: result.value.isNotNull())
-    return _labelled(chunks, by).select(*by, F.inline(results))
+    growth = last.value - first.value + (F.get("lost", "last") - F.get("lost", "first"))
+    time_since_zero = F.when(growth > 0, span * first.value / growth)
+    before = F.least(reach(first.at - (end - micros(window))), time_since_zero)
+    increase = growth * ((span + before + reach(end - last.at)) / span)
+    return (
+        _windows(_labelled(chunks, by), by, micros(window), grid)
+        .where((gaps > 0) & (span > 0))
+        .select(*by, grid.instant(F.col("number")), increase.alias("value"))
+    )
 
 
 def counter_increase(samples: DataFrame, by: Grouping, window: timedelta, grid: Grid) -> DataFrame:

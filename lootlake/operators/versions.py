@@ -1,31 +1,26 @@
 """Pick one row per key.
 
-These are aggregations rather than windows: each task reduces its own rows first, so a key with a
-great many versions or copies sends only one row per task through the shuffle.
+Spark runs a filter on `row_number() = 1` as a partial `WindowGroupLimit`: each task keeps only its
+own best row per key before the shuffle. So a key with a great many versions or copies sends one row
+per task, as with `max_by`, but this is faster and lets Catalyst prune columns that nobody reads.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lootlake.functions.columns import ColumnOrName
 
-def _pick(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[..., Column]
-) -> DataFrame:
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    # One aggregate per column lets Catalyst prune the columns that nobody reads.
-    picks = [choose(name, position).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picks).select(*rows.columns)
 
-
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key by the `order` columns, which must not be null."""
-    return _pick(rows, keys, order, F.max_by)
+def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The first row of each key by the `order` columns, in which null comes first."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key by the `order` columns, which must not be null."""
-    return _pick(rows, keys, order, F.min_by)
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each key by the `order` columns."""
+    return earliest(rows, keys, [F.desc(name) for name in order])

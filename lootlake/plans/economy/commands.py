@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from lootlake.functions.columns import with_columns_once
 from lootlake.functions.game import sum_per_resource
-from lootlake.functions.json_text import Member, as_integer, object_list
+from lootlake.functions.json_text import parse_strictly
 from lootlake.functions.numbers import array_sum, or_zero
 from lootlake.functions.text import is_filled
 from lootlake.functions.times import alive_at
 from lootlake.operators.joins import child_rollup, lookup, union_all
 from lootlake.operators.validation import broken_rules
 from lootlake.operators.versions import earliest
+from lootlake.session import materialize
 from lootlake.sources.schemas import LANDING_TABLES
 from lootlake.storage import Store, Table
 
@@ -30,8 +31,8 @@ REJECTED_COMMANDS = Table("rejected_commands", f"{VALID_COMMANDS.columns}, reaso
 
 
 def _with_cost_lines(commands: DataFrame) -> DataFrame:
-    members = {"resource_type": Member("resource_type"), "amount": Member("amount", as_integer)}
-    return with_columns_once(commands, lines=object_list("costs", **members))
+    lines = parse_strictly("costs", "array<struct<resource_type string, amount int>>")
+    return with_columns_once(commands, lines=lines)
 
 
 def _has_costs() -> Column:
@@ -90,28 +91,26 @@ def replays(commands: DataFrame) -> DataFrame:
 
     A malformed command is rejected and does not use up its key.
     """
-    entries = (
-        _with_cost_lines(commands.where(F.col("operation").isin(*ENTRY_OPERATIONS)))
-        .select(
-            *LOG_ORDER,
-            F.coalesce(F.when(_is_well_formed(), F.col("idempotency_key")), F.lit("")).alias("key"),
-            F.struct(
-                "player_id", "operation", array_sum(F.col("lines.amount")).alias("amount")
-            ).alias("request"),
-        )
-        .distinct()
+    request = F.struct("player_id", "operation", array_sum(F.col("lines.amount")).alias("amount"))
+    key = F.when(_is_well_formed(), F.col("idempotency_key"))
+    parsed = _with_cost_lines(commands.where(F.col("operation").isin(*ENTRY_OPERATIONS)))
+    entries = materialize(
+        parsed.select(*LOG_ORDER, key.alias("key"), request.alias("request")).distinct()
     )
     firsts = earliest(entries, ["key"], LOG_ORDER).select(
         "key", F.col("seq").alias("original_seq"), F.col("request").alias("original")
     )
-    accepted = F.col("key") != ""
-    verdict = F.when(~accepted, "rejected").when(F.col("seq") == F.col("original_seq"), "first")
-    return lookup(entries, firsts, ["key"]).select(
+    verdict = (
+        F.when(F.col("key").isNull(), "rejected")
+        .when(F.col("seq") == F.col("original_seq"), "first")
+        .otherwise("replay")
+    )
+    return lookup(entries, firsts, ["key"], "left").select(
         "seq",
-        verdict.otherwise("replay").alias("verdict"),
-        F.when(accepted, F.col("original_seq")).alias("original_seq"),
-        F.when(accepted, F.col("original.amount")).alias("original_amount"),
-        F.when(accepted, F.col("request") != F.col("original")).alias("differs"),
+        verdict.alias("verdict"),
+        "original_seq",
+        F.col("original.amount").alias("original_amount"),
+        (F.col("request") != F.col("original")).alias("differs"),
     )
 
 
@@ -120,17 +119,24 @@ def refund_matches(commands: DataFrame) -> DataFrame:
 
     A refund that comes before that command cancels it, so there is nothing to refund at all.
     """
-    position = F.struct(*LOG_ORDER).alias("position")
-    claim = F.struct("player_id", "costs").alias("claim")
-    refunds = well_formed(commands.where(F.col("compensates").isNotNull()), "refund")
-    refunds = refunds.select("compensates", position, claim).distinct()
+    entries = materialize(
+        well_formed(commands, *ENTRY_OPERATIONS).select(
+            "idempotency_key",
+            "operation",
+            "compensates",
+            F.struct(*LOG_ORDER).alias("position"),
+            F.struct("player_id", "costs").alias("claim"),
+        )
+    )
+    is_compensation = (F.col("operation") == "refund") & F.col("compensates").isNotNull()
+    refunds = entries.where(is_compensation).select("compensates", "position", "claim").distinct()
 
     # A key's target is its first mention, unless that is a refund naming it. Those win a tie.
-    uses = well_formed(commands, *ENTRY_OPERATIONS).select(
+    uses = entries.select(
         F.col("idempotency_key").alias("compensates"),
-        position,
-        F.col("seq").alias("target_seq"),
-        F.when(F.col("operation") == "spend", claim).alias("spent"),
+        "position",
+        F.col("position.seq").alias("target_seq"),
+        F.when(F.col("operation") == "spend", F.col("claim")).alias("spent"),
     )
     mentions = union_all([uses, refunds.drop("claim")])
     targets = earliest(mentions, ["compensates"], ["position", "target_seq"]).drop("position")

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lootlake.functions.json_text import as_quantity, entries
+from lootlake.functions.json_text import QUANTITY, entries
 
 
 def holdings() -> Column:
-    """The (name, value) of every resource for which `resources` holds a usable number."""
-    return F.filter(entries("resources", as_quantity), lambda entry: entry.value.isNotNull())
+    """The (name, value) of every entry of `resources`; the value is null unless it is a number."""
+    return entries("resources", QUANTITY)
 
 
 def inventory_balances(inventories: DataFrame) -> DataFrame:
-    """One row (player_id, resource_type_id, balance) per entry of each inventory."""
-    return inventories.select(
-        F.col("row_key").alias("player_id"),
-        F.inline(holdings()).alias("resource_type_id", "balance"),
-    ).withColumn("balance", F.col("balance").cast("bigint"))
+    """One row (player_id, resource_type_id, balance) per number in each inventory."""
+    entry = F.inline(holdings()).alias("resource_type_id", "balance")
+    return (
+        inventories.select(F.col("row_key").alias("player_id"), entry)
+        .where(F.col("balance").isNotNull())
+        .withColumn("balance", F.col("balance").cast("bigint"))
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlake.functions.columns import present
-from lootlake.functions.json_text import Member, as_quantity, nested_entries, read_object
+from lootlake.functions.json_text import Member, QUANTITY, entries_of, read_object
 from lootlake.functions.numbers import or_zero
 from lootlake.functions.times import time_slice
 from lootlake.operators.history import History
@@ -20,8 +20,8 @@ _TOTALS = {"gathered": "gather", "spent": "spend", "refunded": "refund"}
 
 def movements(transactions: DataFrame) -> DataFrame:
     """One row per transaction and resource, with its `amount` and its signed `change`."""
-    gathered = read_object("result", name=Member("resourceType"), value=Member("gathered", as_quantity))
-    costs = read_object("result", costs=nested_entries("costs", as_quantity)).costs
+    gathered = read_object("result", name=Member("resourceType"), value=Member("gathered", QUANTITY))
+    costs = read_object("result", costs=Member("costs", entries_of(QUANTITY))).costs
     operation, amount = F.col("operation"), F.col("amount").cast("bigint")
     lines = F.when(operation == "gather", F.array(gathered)).when(
         operation.isin("spend", "refund"), costs
@@ -64,37 +64,28 @@ def unexplained_changes(snapshots: DataFrame, transactions: DataFrame) -> DataFr
         F.struct(F.min("extracted_at").alias("start"), F.max("extracted_at").alias("end"))
     ).scalar()
     moved = movements(transactions.where(F.col("created_at").between(covered.start, covered.end)))
-    states = snapshots.distinct().select(
-        F.col("row_key").alias("player_id"), "extracted_at", holdings().alias("held")
-    )
-    at = F.coalesce("extracted_at", "created_at")
+    states = snapshots.distinct().withColumnRenamed("row_key", "player_id")
+    at, is_movement = F.coalesce("extracted_at", "created_at"), F.col("is_movement")
     timeline = union_all([states, moved.drop("operation", "amount")]).withColumns(
         {"age": -F.unix_micros(at), "is_movement": F.col("extracted_at").isNull()}
     )
     backwards = History(["player_id"], ["age", "is_movement"], -time_slice(at, timedelta(hours=1)))
     timeline = backwards.with_previous(timeline, "extracted_at", "next_snapshot_at")
 
-    def claim(snapshot: str, resource: Column, expected: Column, actual: Column) -> Column:
-        return F.struct(
-            F.col(snapshot).alias("snapshot_at"),
-            resource.alias("resource_type_id"),
-            expected.cast("bigint").alias("expected"),
-            actual.cast("bigint").alias("actual"),
-        )
-
-    zero = F.lit(0)
-    of_movement = F.array(claim("next_snapshot_at", F.col("resource_type_id"), F.col("change"), zero))
-    of_snapshot = F.concat(
-        F.transform("held", lambda x: claim("next_snapshot_at", x["name"], x["value"], zero)),
-        F.transform("held", lambda x: claim("extracted_at", x["name"], zero, x["value"])),
-    )
-    claims = F.when(F.col("is_movement"), of_movement).otherwise(of_snapshot)
+    # A quantity is found in its own snapshot and, like a movement, expected in the next one.
+    amount, zero = F.coalesce("change", "value"), F.lit(0).cast("bigint")
+    claims = F.stack(F.lit(2), "next_snapshot_at", amount, zero, "extracted_at", zero, amount)
     first_snapshots = snapshots.groupBy(F.col("row_key").alias("player_id")).agg(
         F.min("extracted_at").alias("snapshot_at")
     )
     return (
-        timeline.select("player_id", F.inline(claims))
-        .where(present("snapshot_at"))
+        timeline.select("*", F.inline_outer(holdings()))
+        .select(
+            "player_id",
+            F.coalesce("resource_type_id", "name").alias("resource_type_id"),
+            claims.alias("snapshot_at", "expected", "actual"),
+        )
+        .where(present("snapshot_at", "expected", "actual"))
         .groupBy("player_id", "snapshot_at", "resource_type_id")
         .agg(F.sum("expected").alias("expected"), F.sum("actual").alias("actual"))
         .withColumn("drift", F.col("actual") - F.col("expected"))

@@ -11,16 +11,13 @@ from lootlake.operators.joins import union_all
 from lootlake.plans.economy.account import EFFECTIVE, OPENING, settle_in_order
 from lootlake.plans.economy.commands import ENTRY_OPERATIONS, LOG_ORDER, well_formed
 from lootlake.session import materialize, portable
-from lootlake.storage import Table
 
 ENTRIES_PER_WAVE = 1_000_000
 
-JOURNAL = Table(
-    "ledger_journal",
+SETTLED_ENTRY = (
     "seq bigint, ts timestamp, player_id string, operation string, idempotency_key string, "
     "compensates string, costs array<struct<resource_type: string, amount: bigint>>, "
-    "outcome string, total_after bigint",
-    key=["seq"],
+    "outcome string, total_after bigint"
 )
 ENTRY_COLUMNS = ("seq", "ts", "player_id", "operation", "idempotency_key", "compensates", "costs")
 
@@ -79,7 +76,7 @@ def _settle_wave(entries: DataFrame, balances: DataFrame, earlier: DataFrame | N
         union_all(parts)
         .repartition("player_id")
         .sortWithinPartitions("player_id", *map(F.asc_nulls_first, LOG_ORDER))
-        .mapInArrow(portable(settle_in_order), JOURNAL.columns)
+        .mapInArrow(portable(settle_in_order), SETTLED_ENTRY)
     )
 
 

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lootlake.functions.json_text import Member, as_integer
+from lootlake.functions.json_text import Member, INTEGER
 from lootlake.functions.numbers import or_zero
 from lootlake.functions.times import shift
 from lootlake.sources.logs import logged_events
@@ -80,9 +80,9 @@ def audit_sagas(lines: DataFrame) -> DataFrame:
         required={
             "saga_id": Member("sagaId"),
             "state": Member("state"),
-            "position": Member("position", as_integer),
+            "position": Member("position", INTEGER),
         },
-        optional={"attempts": Member("attempts", as_integer)},
+        optional={"attempts": Member("attempts", INTEGER)},
     )
     state, order = F.col("state"), F.struct("ts", "seq")
     steps = events.groupBy("saga_id", "position").agg(
@@ -122,9 +122,9 @@ def deliveries(lines: DataFrame, max_attempts: int = MAX_DELIVERY_ATTEMPTS) -> D
         required={
             "message_id": Member("messageId"),
             "subscriber": Member("subscriber"),
-            "attempt": Member("attempt", as_integer),
+            "attempt": Member("attempt", INTEGER),
         },
-        optional={"status": Member("status", as_integer)},
+        optional={"status": Member("status", INTEGER)},
     )
     is_final = F.col("status").between(200, 299) | F.col("status").between(400, 499)
     final_status = F.min(F.when(is_final, F.struct("attempt", "seq", "status")))["status"]

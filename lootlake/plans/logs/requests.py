@@ -7,12 +7,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lootlake.functions.json_text import Member, as_integer, as_number
+from lootlake.functions.json_text import Member, INTEGER, NUMBER
 from lootlake.functions.times import micros, shift, time_slice
 from lootlake.sources.logs import logged_events
 
 GATEWAY = "gateway-service"
-STATUS = {"status": Member("status", as_integer)}
+STATUS = {"status": Member("status", INTEGER)}
 
 # A circuit breaker trips at three failures within three and a half timeouts of eight seconds.
 BREAKER_FAILURES = 3
@@ -48,7 +48,7 @@ def route_latencies(lines: DataFrame, accuracy: int = 2_000) -> DataFrame:
 
     Tasks exchange summaries of bounded size, so a route's durations never gather in one place.
     """
-    members = {"route": Member("route"), "ms": Member("durationMs", as_number)}
+    members = {"route": Member("route"), "ms": Member("durationMs", NUMBER)}
     requests = logged_events(lines.where(F.col("service").isNotNull()), ["request"], members)
     quantiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     estimates = F.percentile_approx("ms", list(quantiles.values()), accuracy)

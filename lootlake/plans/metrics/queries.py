@@ -9,8 +9,6 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lootlake.functions.labels import label_pairs
-from lootlake.functions.text import pairs_text
 from lootlake.operators.timeseries import Grid
 from lootlake.plans.defaults import TELEMETRY_NOW
 from lootlake.plans.metrics import panels
@@ -32,8 +30,7 @@ def ingest_metric_scrapes(
     """Parse the waiting metric pages into the sample store, and return its samples."""
     store = Store(spark, store_dir)
     store_scrapes(store, Landing(spark, data_dir).rows("metric_scrapes"))
-    labels = pairs_text(label_pairs()).alias("labels")
-    return store.read(SAMPLES).select("job", "instance", "metric", labels, "ts", "value")
+    return store.read(SAMPLES).select("job", "instance", "metric", "labels", "ts", "value")
 
 
 def metric_retention(

@@ -7,8 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootlake.functions.times import utc_date
-from lootlake.operators.timeseries import SERIES
+from lootlake.functions.labels import label_pairs
+from lootlake.functions.text import pairs_text
+from lootlake.functions.times import time_slice, utc_date
+from lootlake.operators.timeseries import BUNDLE_WIDTH, SERIES
+from lootlake.session import cached, materialize
 from lootlake.sources.schemas import LANDING_TABLES
 from lootlake.sources.scrapes import parse_scrapes
 from lootlake.storage import Store, Table
@@ -17,26 +20,29 @@ RETENTION = timedelta(days=2)
 
 SAMPLES = Table(
     "metric_samples",
-    f"{LANDING_TABLES['metric_samples']}, day date",
+    f"{LANDING_TABLES['metric_samples']}, labels string, day date",
     key=["day", *SERIES, "ts"],
     partition="day",
+    rebalance=False,
 )
-SCRAPES = Table(
-    "metric_scrapes",
-    f"{LANDING_TABLES['metric_scrapes']}, day date",
+STORED_SCRAPES = Table(
+    "stored_scrapes",
+    "instance string, job string, scraped_at timestamp, day date",
     key=["day", "instance", "job", "scraped_at"],
     partition="day",
 )
 
 
 def store_scrapes(store: Store, scrapes: DataFrame) -> None:
-    """Keep the pages that are new, and add their samples in the same commit.
+    """Add the samples of the pages that are new, and note those pages in the same commit.
 
     Novelty is decided per page, which is far cheaper than looking up every sample.
     """
+    dated = scrapes.withColumn("day", utc_date("scraped_at"))
     with store.transaction() as transaction:
-        new = transaction.insert_absent(SCRAPES, scrapes.withColumn("day", utc_date("scraped_at")))
-        transaction.append(SAMPLES, parse_scrapes(new).withColumn("day", utc_date("ts")))
+        with cached(transaction.absent(STORED_SCRAPES, dated.distinct())) as new:
+            transaction.append(STORED_SCRAPES, new)
+            transaction.append(SAMPLES, parse_scrapes(new).withColumn("day", utc_date("ts")))
 
 
 def enforce_retention(
@@ -45,28 +51,25 @@ def enforce_retention(
     """Make the unexpired samples, once each, the store's content; report per target and metric.
 
     `samples` may be read from the store itself, whose old content stays readable throughout.
+    Copies are dropped within bundles of one series, so its name is shuffled once per bundle.
     """
-    samples = samples.select(*SERIES, "ts", "value")
-    is_kept = F.col("ts") > F.lit(now - retention)
-    with store.transaction() as transaction:
-        kept = samples.where(is_kept).distinct()
-        transaction.replace(SAMPLES, kept.withColumn("day", utc_date("ts")))
+    kept, readings = F.col("kept"), F.col("readings")
+    bundles = samples.groupBy(
+        *SERIES,
+        time_slice("ts", BUNDLE_WIDTH).alias("bundle"),
+        (F.col("ts") > F.lit(now - retention)).alias("kept"),
+    ).agg(F.sort_array(F.collect_set(F.struct("ts", "value"))).alias("readings"))
 
-    expired = samples.where(~is_kept).select(*SERIES, "ts").distinct()
-    per_series = (
-        expired.union(store.read(SAMPLES).select(*expired.columns))
-        .groupBy(*SERIES)
-        .agg(
-            F.count_if(is_kept).alias("kept"),
-            F.count_if(~is_kept).alias("expired"),
-            F.min(F.when(is_kept, F.col("ts"))).alias("first_ts"),
-            F.max(F.when(is_kept, F.col("ts"))).alias("last_ts"),
+    with cached(bundles), store.transaction() as transaction:
+        survivors = bundles.where(kept).withColumn("labels", pairs_text(label_pairs()))
+        rows = survivors.select("*", F.inline(readings)).withColumn("day", utc_date("ts"))
+        transaction.replace(SAMPLES, rows)
+        return materialize(
+            bundles.groupBy("job", "instance", "metric").agg(
+                F.count_distinct(F.when(kept, F.col("label_pairs"))).alias("kept_series"),
+                F.sum(F.when(kept, F.size(readings)).otherwise(0)).alias("kept_samples"),
+                F.sum(F.when(kept, 0).otherwise(F.size(readings))).alias("expired_samples"),
+                F.min(F.when(kept, F.array_min(readings.ts))).alias("first_ts"),
+                F.max(F.when(kept, F.array_max(readings.ts))).alias("last_ts"),
+            )
         )
-    )
-    return per_series.groupBy("job", "instance", "metric").agg(
-        F.count_if(F.col("kept") > 0).alias("kept_series"),
-        F.sum("kept").alias("kept_samples"),
-        F.sum("expired").alias("expired_samples"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lootlake.functions.columns import equals_given, let, present, with_columns_once
 from lootlake.functions.game import answer_key, exam_questions
-from lootlake.functions.json_text import as_integer, entries
+from lootlake.functions.json_text import INTEGER, entries
 from lootlake.functions.numbers import rounded_ratio
 from lootlake.functions.text import decode_enum
 from lootlake.functions.times import shift
@@ -60,7 +60,7 @@ def regrade(attempts: DataFrame, exams: DataFrame) -> DataFrame:
         attempts.where(F.col("status").isin("passed", "failed"))
         .select(F.col("id").alias("attempt_id"), "exam_record_id", "status", "answers")
         .join(keys, "exam_record_id")
-        .withColumn("correct_count", let(entries("answers", as_integer), count_correct))
+        .withColumn("correct_count", let(entries("answers", INTEGER), count_correct))
         .withColumn("grade", grade.cast("int"))
         .select(
             "attempt_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootlake.functions.game import level_from_xp
-from lootlake.functions.json_text import Member, as_integer
+from lootlake.functions.json_text import Member, INTEGER
 from lootlake.functions.times import utc_date
 from lootlake.operators.history import History
 from lootlake.operators.joins import union_all
@@ -25,7 +25,7 @@ def experience(messages: DataFrame, player_versions: DataFrame) -> DataFrame:
         messages,
         AWARD_EVENTS,
         player_id=Member("playerId"),
-        xp_delta=Member("xpAwarded", as_integer),
+        xp_delta=Member("xpAwarded", INTEGER),
     ).distinct()
     # Having no time, the opening total sorts before the player's awards.
     openings = earliest(player_versions, ["id"], ["extracted_at"]).select(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lootlake.functions.game import is_valid_topic
-from lootlake.functions.json_text import string_list
+from lootlake.functions.json_text import parse_strictly
 from lootlake.functions.times import shift, time_slice
 from lootlake.operators.joins import lookup
 from lootlake.operators.versions import latest
@@ -32,7 +32,7 @@ def heartbeats(events: DataFrame) -> DataFrame:
 def live_instances(events: DataFrame, now: datetime, ttl: timedelta = HEARTBEAT_TTL) -> DataFrame:
     """Each live instance with its last register. Only the last `ttl` of the log has to be read."""
     recent = heartbeats(events).where(F.col("ts").between(F.lit(now - ttl), F.lit(now)))
-    topics = F.coalesce(string_list("topics"), F.array().cast("array<string>"))
+    topics = F.coalesce(parse_strictly("topics", "array<string>"), F.array())
     return (
         latest(recent, INSTANCE, LOG_ORDER)
         .where(is_register())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lootlake.functions.columns import with_columns_once
 from lootlake.functions.game import answer_key, exam_questions
-from lootlake.functions.json_text import Member, as_integer, entries
+from lootlake.functions.json_text import Member, INTEGER, entries
 from lootlake.operators.joins import lookup, with_every
 from lootlake.plans.progress.crafting import BY_EXAM, BY_LEVEL
 from lootlake.plans.seeding import tables
@@ -77,7 +77,7 @@ def provision_bases(store: Store, players: DataFrame, now: datetime) -> dict[str
 def import_attempts(store: Store, attempts: DataFrame) -> None:
     """Bring the stored attempts up to date with the current ones."""
     rows = attempts.withColumnsRenamed({"id": "attempt_id", "exam_record_id": "exam_id"})
-    extras = {"encounter_id": F.lit(None), "answers": entries("answers", as_integer)}
+    extras = {"encounter_id": F.lit(None), "answers": entries("answers", INTEGER)}
     with store.transaction() as transaction:
         transaction.upsert(tables.ATTEMPTS, rows.withColumns(extras))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootlake.functions.game import level_from_xp, recipe_ingredients
-from lootlake.functions.json_text import Member, as_boolean, as_integer, list_length, with_members
+from lootlake.functions.json_text import Member, BOOLEAN, INTEGER, list_length, with_members
 from lootlake.functions.numbers import or_zero
 from lootlake.functions.text import default_if_blank
 from lootlake.functions.times import date_key
@@ -100,8 +100,8 @@ def dim_zombie_type(zombie_types: DataFrame) -> DataFrame:
         "doc",
         name=Member("name"),
         category=Member("category"),
-        base_health=Member("baseHealth", as_integer),
-        attack_strength=Member("attackStrength", as_integer),
+        base_health=Member("baseHealth", INTEGER),
+        attack_strength=Member("attackStrength", INTEGER),
         special_ability=Member("specialAbility"),
-        curable=Member("curable", as_boolean),
+        curable=Member("curable", BOOLEAN),
     ).fillna({"curable": False})

@@ -18,11 +18,12 @@ from lootlake.functions.game import (
 )
 from lootlake.functions.json_text import (
     Member,
-    as_instant,
-    as_integer,
-    as_quantity,
+    INSTANT,
+    INTEGER,
+    QUANTITY,
     entries,
-    read_object,
+    is_object,
+    parse_strictly,
     with_members,
 )
 from lootlake.functions.text import decode_enum
@@ -86,15 +87,17 @@ def fact_exam_answer(attempts: DataFrame) -> DataFrame:
         "player_id",
         F.col("exam_record_id").alias("exam_id"),
         "extracted_at",
-        F.inline(entries("answers", as_integer)).alias("question_id", "chosen_option"),
+        F.inline(entries("answers", INTEGER)).alias("question_id", "chosen_option"),
     )
 
 
 def fact_resource_transaction(transactions: DataFrame) -> DataFrame:
     """Ledger entries with the amount gathered: 0 if none is stated, null if it is unreadable."""
-    gathered = Member("gathered", lambda raw: F.when(raw.isNull(), 0).otherwise(as_quantity(raw)))
-    has_amount = (F.col("operation") == "gather") & F.col("result").isNotNull()
-    amount = F.when(has_amount, read_object("result", amount=gathered).amount).otherwise(0)
+    result = F.col("result")
+    is_unstated = is_object(result) & ~F.array_contains(F.json_object_keys(result), "gathered")
+    stated = parse_strictly(result, "struct<gathered double>").gathered.try_cast("int")
+    has_amount = (F.col("operation") == "gather") & result.isNotNull()
+    amount = F.when(has_amount, F.coalesce(stated, F.when(is_unstated, 0))).otherwise(0)
     return with_columns_once(transactions, amount_gathered=amount).withColumn(
         "date_key", utc_date_key("created_at")
     )
@@ -109,7 +112,7 @@ def fact_resource_balance(snapshots: DataFrame) -> DataFrame:
     is_sound = F.forall(held, lambda entry: entry.value.isNotNull()).eqNullSafe(True)
     filled = snapshots.where(F.col("resources").isNotNull())
     return (
-        with_columns_once(filled, held=entries("resources", as_quantity))
+        with_columns_once(filled, held=entries("resources", QUANTITY))
         .where(held.isNull() | (F.size(held) > 0))
         .select(
             utc_date_key("extracted_at").alias("snapshot_date_key"),
@@ -178,6 +181,6 @@ def fact_zombie_instance(documents: DataFrame) -> DataFrame:
         zone_id=Member("worldZoneId"),
         spawn_point=Member("spawnPoint"),
         cycle_id=Member("cycleId"),
-        health=Member("health", as_integer),
-        spawned_at=Member("createdAt", as_instant),
+        health=Member("health", INTEGER),
+        spawned_at=Member("createdAt", INSTANT),
     ).withColumn("date_key", utc_date_key("spawned_at"))

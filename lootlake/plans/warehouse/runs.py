@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootlake.functions.json_text import Member, as_integer
+from lootlake.functions.json_text import Member, INTEGER
 from lootlake.functions.numbers import or_zero
 from lootlake.functions.times import utc_now
 from lootlake.session import error_summary, literal_rows
@@ -93,8 +93,8 @@ def runs_from_log(lines: DataFrame) -> DataFrame:
     events = logged_events(
         lines.where(F.col("service") == SERVICE),
         [RUN_STARTED, RUN_FINISHED, TABLE_LOADED, *failures],
-        required={"run_id": Member("run_id", as_integer)},
-        optional={"rows": Member("rows", as_integer), "status": Member("status")},
+        required={"run_id": Member("run_id", INTEGER)},
+        optional={"rows": Member("rows", INTEGER), "status": Member("status")},
     ).distinct()
     event = F.col("event")
     runs = events.groupBy("run_id").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlake.functions.columns import ColumnOrName
-from lootlake.functions.json_text import Member, as_integer
+from lootlake.functions.json_text import Member, INTEGER
 from lootlake.functions.numbers import or_zero
 from lootlake.functions.times import alive_at, shift
 from lootlake.operators.history import History
@@ -48,7 +48,7 @@ def defense_changes(messages: DataFrame) -> DataFrame:
         messages,
         ["BaseDefenseChanged"],
         player_id=Member("playerId"),
-        defense_rating=Member("defenseRating", as_integer),
+        defense_rating=Member("defenseRating", INTEGER),
     ).distinct()
     history = History.over_time(["player_id"], ["published_at", "message_id"])
     return history.changes(reports, "defense_rating", "previous_rating").select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lootlake.functions.columns import present
 from lootlake.functions.game import ACTION_STATUSES, ACTION_TYPES, started_minutes
-from lootlake.functions.json_text import Member, as_strings, string_list
+from lootlake.functions.json_text import Member, STRINGS, parse_strictly
 from lootlake.functions.text import slug
 from lootlake.operators.graph import nearest_targets
 from lootlake.operators.versions import earliest
@@ -35,7 +35,7 @@ def room_map(rooms: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _links(world: DataFrame) -> DataFrame:
-    neighbours = F.array_distinct(string_list("connects_to"))
+    neighbours = F.array_distinct(parse_strictly("connects_to", "array<string>"))
     return world.select("room_id", F.explode(neighbours).alias("neighbour_id"))
 
 
@@ -60,7 +60,7 @@ def add_claimable_rooms(store: Store, world: DataFrame, messages: DataFrame) ->
         {"origin": F.lit("catalog"), "unlocked_at": F.lit(None)}
     )
     unlocks = published_events(
-        messages, ["ZoneUnlocked"], zone_id=Member("zoneId"), rooms=Member("roomsAdded", as_strings)
+        messages, ["ZoneUnlocked"], zone_id=Member("zoneId"), rooms=Member("roomsAdded", STRINGS)
     )
     listed = unlocks.withColumn("room_id", F.explode(F.array_compact("rooms"))).drop("rooms")
     from_events = earliest(listed, ["room_id"], ["published_at", "message_id"]).withColumns(

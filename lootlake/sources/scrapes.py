@@ -5,20 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lootlake.functions.columns import let, with_columns_once
+from lootlake.functions.columns import with_columns_once
 from lootlake.functions.labels import DECIMAL_NUMBER
-from lootlake.functions.text import full_match
+from lootlake.functions.text import pairs_text
+from lootlake.functions.times import time_slice
+from lootlake.operators.timeseries import BUNDLE_WIDTH
 
 # The scraper assigns these labels itself, so a page's own labels of these names get a prefix.
 TARGET_LABELS = ("job", "instance")
 EXPORTED_PREFIX = "exported_"
 
-# Possessive quantifiers keep the regex engine from recursing on long label values.
+# Possessive quantifiers keep the regex engine from recursing on long values and pages.
 _NAME = r"[A-Za-z_:][A-Za-z0-9_:]*+"
-_QUOTED = r'"[^"\\]*+(?:\\["\\n][^"\\]*+)*+"'
+_QUOTED = r'"[^"\\\n]*+(?:\\["\\n][^"\\\n]*+)*+"'
 _LABEL = rf"{_NAME}={_QUOTED}"
 _LABELS = rf"\{{(?:{_LABEL}(?:,{_LABEL})*+,?)?\}}"
-_SAMPLE = rf"{_NAME}(?:{_LABELS})?[ \t]+(?:{DECIMAL_NUMBER}|NaN|[+-]Inf)(?:[ \t]+-?\d{{1,15}})?"
+_SAMPLE = rf"{_NAME}(?:{_LABELS})?[ \t]++(?:{DECIMAL_NUMBER}|NaN|[+-]Inf)(?:[ \t]++-?\d{{1,15}})?"
+_PAGE = rf"\A(?:[ \t]*+(?:#[^\n]*+|{_SAMPLE})?[ \t]*+\n)*+\z"
 
 
 def _unescape(text: Column) -> Column:
@@ -26,8 +29,7 @@ def _unescape(text: Column) -> Column:
         return F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit('\\"'), F.lit('"'))
 
     # Splitting at escaped backslashes keeps them from pairing up with the character after them.
-    unescaped = F.array_join(F.transform(F.split(text, r"\\\\"), unescape_part), "\\")
-    return F.when(text.contains("\\"), unescaped).otherwise(text)
+    return F.array_join(F.transform(F.split(text, r"\\\\"), unescape_part), "\\")
 
 
 def _label(assignment: Column) -> Column:
@@ -37,43 +39,51 @@ def _label(assignment: Column) -> Column:
     return F.struct(stored_name.otherwise(name).alias("name"), _unescape(quoted).alias("value"))
 
 
-def _sample(metric: Column, labels: Column, ts: Column, value: Column) -> Column:
-    return F.struct(
-        metric.alias("metric"), labels.alias("label_pairs"), ts.alias("ts"), value.alias("value")
-    )
-
-
-def _parse_line(line: Column) -> Column:
-    labels = F.transform(F.regexp_extract_all(line, F.lit(_LABEL), 0), _label)
-    kept = F.sort_array(F.filter(labels, lambda pair: pair["value"] != ""))
-    # After the labels, if any, come blanks, the value and perhaps a time.
-    words = F.split(F.substring_index(line, "}", -1), r"[ \t]+")
-    return let(
-        words,
-        lambda word: _sample(
-            F.regexp_extract(line, _NAME, 0),
-            F.to_json(kept),
-            F.coalesce(F.timestamp_millis(F.get(word, 2).try_cast("bigint")), F.col("scraped_at")),
-            F.get(word, 1).try_cast("double"),
-        ),
+def _readings(scrapes: DataFrame) -> DataFrame:
+    """One row per sample, with its `series` still written as on the page."""
+    page = F.concat("body", F.lit("\n"))
+    accepted = F.when(page.rlike(_PAGE), F.concat(page, F.lit("up 1"))).otherwise("up 0")
+    line = F.col("line")
+    # The value and the time hold no brace, so the last brace ends the labels.
+    tail = F.substring_index(line, "}", -1)
+    labelled = F.left(line, F.length(line) - F.length(tail))
+    own_time = F.timestamp_millis(F.get("words", 2).try_cast("bigint"))
+    return (
+        scrapes.withColumn("line", F.explode(F.split(accepted, "\n")))
+        .withColumn("line", F.btrim(line, F.lit(" \t")))
+        .where((line != "") & ~line.startswith("#"))
+        .withColumn("words", F.split(tail, r"[ \t]+"))
+        .select(
+            "instance",
+            "job",
+            F.when(line.contains("}"), labelled).otherwise(F.get("words", 0)).alias("series"),
+            time_slice("scraped_at", BUNDLE_WIDTH).alias("bundle"),
+            F.coalesce(own_time, F.col("scraped_at")).alias("ts"),
+            F.get("words", 1).try_cast("double").alias("value"),
+        )
     )
 
 
 def parse_scrapes(scrapes: DataFrame) -> DataFrame:
-    """The samples of each page, in the layout of `metric_samples`. Works on batches and streams.
+    """The samples of each page in the layout of `metric_samples`, plus their `labels` as text.
 
     A page that is missing or has a malformed line yields none of its own samples. Every page also
-    yields the sample `up`, which is 0 in that case and 1 otherwise. A page is judged within its own
-    row, so nothing is shuffled.
+    yields the sample `up`, which is 0 in that case and 1 otherwise. Successive pages spell a series
+    the same way, so its readings are bundled and its labels are parsed once per bundle.
     """
-    trimmed = F.transform(F.split("body", "\n"), lambda line: F.btrim(line, F.lit(" \t")))
-    content = F.filter(trimmed, lambda line: (line != "") & ~line.startswith("#"))
-    sound_lines = let(
-        content, lambda lines: F.when(F.forall(lines, lambda x: full_match(x, _SAMPLE)), lines)
+    bundles = (
+        _readings(scrapes)
+        .groupBy("instance", "job", "series", "bundle")
+        .agg(F.collect_list(F.struct("ts", "value")).alias("readings"))
     )
-    is_up = F.col("lines").isNotNull()
-    up = _sample(F.lit("up"), F.lit("[]"), F.col("scraped_at"), is_up.cast("double"))
-    samples = F.transform(F.coalesce("lines", F.array().cast("array<string>")), _parse_line)
-    return with_columns_once(scrapes, lines=sound_lines).select(
-        "instance", "job", F.inline(F.array_append(samples, up))
+    labels = F.transform(F.regexp_extract_all("series", F.lit(_LABEL), 0), _label)
+    pairs = F.sort_array(F.filter(labels, lambda pair: pair["value"] != ""))
+    named = with_columns_once(bundles, pairs=pairs).select(
+        "instance",
+        "job",
+        F.substring_index("series", "{", 1).alias("metric"),
+        F.to_json("pairs").alias("label_pairs"),
+        pairs_text(F.col("pairs")).alias("labels"),
+        "readings",
     )
+    return named.select("*", F.inline("readings")).drop("readings")

@@ -28,7 +28,7 @@ from lootlake.operators.versions import latest
 from lootlake.session import cached, literal_rows, scratch_dir
 from lootlake.storage.table import Table
 
-MAX_FOLDERS_PER_PARTITION = 32
+FOLDERS_PER_MERGE = 16
 
 _WRITE_ID = "write_id"
 _MANIFESTS = "_manifests/*.json"
@@ -50,6 +50,10 @@ def _folder_pattern(table: Table, write_id: str) -> str:
     return f"{table.name}/{level}{_WRITE_ID}={write_id}"
 
 
+def _generation(folder: str) -> int:
+    return int(folder.rpartition("=")[2].partition("-")[0])
+
+
 def _partition_path(table: Table) -> Column:
     if not table.partition:
         return F.lit(table.name)
@@ -127,16 +131,17 @@ class Transaction(Snapshot):
         self.create(table)
         self._write(table, rows, superseding=self._folders(table))
 
-    def insert_absent(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add one row for each key that is not stored yet, and return the rows that were added."""
+    def absent(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Those of `rows` whose key is not stored."""
         self.create(table)
-        rows = table.conform(rows).dropDuplicates(list(table.key))
         if self.is_empty(table):
-            return self._scan(table, self._write(table, rows)).drop(_WRITE_ID)
-        with cached(rows):
-            stored = self.read_partitions(table, rows)
-            added = self._write(table, rows.join(stored, list(table.key), "left_anti"))
-        return self._scan(table, added).drop(_WRITE_ID)
+            return rows
+        return rows.join(self.read_partitions(table, rows), list(table.key), "left_anti")
+
+    def insert_absent(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add one row for each key that is not stored yet, and return the rows that were added."""
+        new = self.absent(table, table.conform(rows).dropDuplicates(list(table.key)))
+        return self._scan(table, self._write(table, new)).drop(_WRITE_ID)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add new keys and overwrite stored ones, given one row per key. Nothing is deleted.
@@ -169,15 +174,23 @@ class Transaction(Snapshot):
                 self._write(table, kept, superseding=touched)
 
     def finish(self, base: Manifest) -> Manifest:
-        """Merge the partitions that many small writes have split; return the changed entries."""
+        """Tidy up the tables that differ from `base`, and return their entries."""
         changed = [t for t in self.tables() if self._manifest[t.name] != base.get(t.name)]
         for table in changed:
-            folders = self._folders(table)
-            sizes = Counter(map(dirname, folders))
-            if crowded := [f for f in folders if sizes[dirname(f)] > MAX_FOLDERS_PER_PARTITION]:
-                self._write(table, self._scan(table, crowded), superseding=crowded)
+            self._merge_small_writes(table)
         return {table.name: self._manifest[table.name] for table in changed}
 
+    def _merge_small_writes(self, table: Table) -> None:
+        """Merge a partition's folders of one generation into one of the next, once they are many.
+
+        A row is thus rewritten only a logarithmic number of times, however long a stream appends.
+        """
+        for generation in range(max(map(_generation, self._folders(table)), default=0) + 1):
+            peers = [folder for folder in self._folders(table) if _generation(folder) == generation]
+            sizes = Counter(map(dirname, peers))
+            if crowded := [f for f in peers if sizes[dirname(f)] >= FOLDERS_PER_MERGE]:
+                self._write(table, self._scan(table, crowded), crowded, generation + 1)
+
     def _folders_holding(self, table: Table, keys: DataFrame) -> list[str]:
         folders = self._folders_in_reach(table, keys)
         matches = self._scan(table, folders).join(keys, list(table.key), "left_semi")
@@ -185,13 +198,16 @@ class Transaction(Snapshot):
         found = _distinct_paths(matches, path)
         return [folder for folder in folders if unquote(folder) in found]
 
-    def _write(self, table: Table, rows: DataFrame, superseding: Collection[str] = ()) -> list[str]:
+    def _write(
+        self, table: Table, rows: DataFrame, superseding: Collection[str] = (), generation: int = 0
+    ) -> list[str]:
         self.create(table)
-        write_id = uuid.uuid4().hex
-        rows, levels = table.conform(rows), [_WRITE_ID]
-        if table.partition:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows, levels = rows.hint("rebalance", table.partition), [table.partition, _WRITE_ID]
+        write_id = f"{generation}-{uuid.uuid4().hex}"
+        rows = table.conform(rows)
+        if table.partition and table.rebalance:
+            # This gives a small partition one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", table.partition)
+        levels = [table.partition, _WRITE_ID] if table.partition else [_WRITE_ID]
         writer = rows.withColumn(_WRITE_ID, F.lit(write_id)).write.mode("append")
         writer.partitionBy(*levels).parquet(f"{self._root.path}/{table.name}")
         added = self._root.glob(_folder_pattern(table, write_id))

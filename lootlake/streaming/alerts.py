@@ -23,6 +23,7 @@ EVENTS = Table(
     f"{LANDING_TABLES['registry_events']}, hour bigint",
     key=["hour", "seq"],
     partition="hour",
+    rebalance=False,
 )
 CLOSING_CHECKS = Table(
     "closing_checks",
@@ -32,11 +33,16 @@ CLOSING_CHECKS = Table(
 )
 ALERTS = Table(
     "health_alerts",
-    f"seq bigint, alert string, {_OF_INSTANCE}, alert_at timestamp",
-    key=["seq", "alert"],
+    f"seq bigint, alert string, {_OF_INSTANCE}, alert_at timestamp, hour bigint",
+    key=["hour", "seq", "alert"],
+    partition="hour",
 )
 
 
+def _with_hour(rows: DataFrame, time: str = "ts") -> DataFrame:
+    return rows.withColumn("hour", time_slice(time, _HOUR))
+
+
 def _last_checks(checks: DataFrame, *keys: str) -> DataFrame:
     newest_first = [F.desc(name) for name in LOG_ORDER]
     return top_per_key(checks, keys, newest_first, SLOW_CHECKS).drop("rank")
@@ -52,7 +58,7 @@ def update_alerts(transaction: Transaction, batch: DataFrame) -> None:
     transaction.create(EVENTS, CLOSING_CHECKS, ALERTS)
     hour = F.col("hour")
     hours_before = transaction.read(EVENTS).select(hour.alias("hour_before"))
-    new = transaction.insert_absent(EVENTS, batch.withColumn("hour", time_slice("ts", _HOUR)))
+    new = transaction.insert_absent(EVENTS, _with_hour(batch))
     first_new_hour, clock_hour = (
         new.unionByName(hours_before, allowMissingColumns=True)
         .agg(F.min(hour), F.max("hour_before"))
@@ -67,14 +73,13 @@ def update_alerts(transaction: Transaction, batch: DataFrame) -> None:
         (hour >= first_hour - 1) & (F.col("ts") >= F.lit(since - HEARTBEAT_TTL))
     )
     now = EPOCH + timedelta(microseconds=events.agg(F.max(F.unix_micros("ts"))).first()[0])
-    checks = judged_checks(events.where(hour >= first_hour)).withColumn("hour", time_slice("ts", _HOUR))
+    checks = _with_hour(judged_checks(events.where(hour >= first_hour)))
     context = _last_checks(transaction.read(CLOSING_CHECKS).where(hour < first_hour), *INSTANCE)
     # A check that a late one has pushed out of an hour's last few does no harm by staying.
     transaction.insert_absent(CLOSING_CHECKS, _last_checks(checks, *INSTANCE, "hour"))
 
-    is_open = F.col("alert_at") >= F.lit(since)
     due = change_alerts(context.unionByName(checks)).union(expiry_alerts(events, now))
-    with cached(due.where(is_open)) as due:
-        raised = transaction.read(ALERTS).where(is_open)
+    with cached(_with_hour(due, "alert_at").where(hour >= first_hour)) as due:
+        raised = transaction.read(ALERTS).where(hour >= first_hour)
         transaction.delete(ALERTS, raised.join(due, list(ALERTS.key), "left_anti"))
         transaction.append(ALERTS, due.join(raised, list(ALERTS.key), "left_anti"))

@@ -60,16 +60,18 @@ def route(messages: DataFrame, subscribers: DataFrame) -> DataFrame:
     matched = messages.join(subscribers.select("topic", "services"), "topic", "left")
     receivers = F.when(F.col("outcome") == ROUTED, F.col("services")).otherwise(F.lit([""]))
     return with_columns_once(matched, outcome=outcome, event_name=event_name("topic")).select(
-        *messages.columns, F.explode(receivers).alias("subscriber"), "event_name", "outcome"
+        *messages.columns,
+        F.posexplode(receivers).alias("copy_no", "subscriber"),
+        "event_name",
+        "outcome",
     )
 
 
 def route_messages(subscribers: DataFrame, transaction: Transaction, batch: DataFrame) -> None:
     """Copy each unseen message to its subscribers' queues, or to the table of unrouted ones."""
     dated = batch.withColumn("day", utc_date("published_at"))
-    unseen = transaction.insert_absent(SEEN_MESSAGES, dated)
-    copies = route(batch.distinct().join(unseen, "message_id", "left_semi"), subscribers)
-    with cached(copies):
+    with cached(route(transaction.absent(SEEN_MESSAGES, dated.distinct()), subscribers)) as copies:
         routed = copies.where(F.col("outcome") == ROUTED)
         transaction.append(QUEUES, routed.withColumn("queue", folder_name("subscriber")))
         transaction.append(UNROUTED, copies.where(F.col("outcome") != ROUTED))
+        transaction.append(SEEN_MESSAGES, copies.where(F.col("copy_no") == 0))

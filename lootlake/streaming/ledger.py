@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lootlake.functions.times import time_slice
 from lootlake.operators.joins import union_all
 from lootlake.plans.economy.commands import LOG_ORDER
 from lootlake.plans.economy.settlement import (
     ENTRY_COLUMNS,
-    JOURNAL,
+    SETTLED_ENTRY,
     balance_changes,
     open_entries,
     settle,
@@ -17,45 +20,55 @@ from lootlake.plans.economy.settlement import (
 from lootlake.session import materialize
 from lootlake.storage import Table, Transaction
 
-BALANCES = Table(
-    "settled_balances",
+JOURNAL = Table(
+    "ledger_journal",
+    f"{SETTLED_ENTRY}, hour bigint",
+    key=["hour", "seq"],
+    partition="hour",
+    rebalance=False,
+)
+# Each batch appends its net effect, so it never rewrites the balances of players it does not touch.
+BALANCE_CHANGES = Table(
+    "balance_changes",
     "player_id string, resource_type_id string, balance bigint, requested boolean",
-    key=["player_id", "resource_type_id"],
+    key=[],
 )
 
 
+def add_up(changes: DataFrame) -> DataFrame:
+    """The balances that changes amount to, and whether any request has named the resource."""
+    return changes.groupBy("player_id", "resource_type_id").agg(
+        F.sum("balance").alias("balance"), (F.count_if("requested") > 0).alias("requested")
+    )
+
+
+def _with_hour(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("hour", time_slice("ts", timedelta(hours=1)))
+
+
 def settle_requests(inventories: DataFrame, transaction: Transaction, batch: DataFrame) -> None:
     """Settle a batch's unseen requests, keeping one outcome per request in the journal.
 
     A player's balances open from `inventories` when their first request arrives. A late request
     rewinds that player alone: what they did after it is undone and settled again behind it.
     """
-    transaction.create(JOURNAL, BALANCES)
-    journal, balances = transaction.read(JOURNAL), transaction.read(BALANCES)
-    arrived = materialize(open_entries(batch).join(journal, "seq", "left_anti"))
+    transaction.create(JOURNAL, BALANCE_CHANGES)
+    arrived = materialize(transaction.absent(JOURNAL, _with_hour(open_entries(batch))))
     position = F.struct(*LOG_ORDER)
     rewinds = materialize(arrived.groupBy("player_id").agg(F.min(position).alias("rewind_to")))
-    history = journal.join(rewinds, "player_id")
+    history = transaction.read(JOURNAL).join(rewinds, "player_id")
     standing = history.where(position < F.col("rewind_to"))
     undone = history.where(position > F.col("rewind_to"))
 
-    stored = balances.join(rewinds, "player_id", "left_semi")
-    newcomers = rewinds.join(stored, "player_id", "left_anti")
-    opening = union_all(
-        [
-            stored,
-            inventories.join(newcomers, "player_id", "left_semi"),
-            balance_changes(undone).withColumn("balance", -F.col("balance")),
-        ]
-    )
-    entries = arrived.unionByName(undone.select(*ENTRY_COLUMNS))
-    settled = materialize(settle(entries, _totals(opening), earlier=standing))
-    changes = balance_changes(settled).withColumn("requested", F.lit(True))
-    transaction.upsert(JOURNAL, settled)
-    transaction.upsert(BALANCES, _totals(union_all([opening, changes])))
-
+    stored = transaction.read(BALANCE_CHANGES).join(rewinds, "player_id", "left_semi")
+    newcomers = rewinds.join(stored.select("player_id").distinct(), "player_id", "left_anti")
+    opened = inventories.join(newcomers, "player_id", "left_semi")
+    reversals = balance_changes(undone).withColumn("balance", -F.col("balance"))
+    adjustments = materialize(opened.unionByName(reversals))
 
-def _totals(amounts: DataFrame) -> DataFrame:
-    return amounts.groupBy(*BALANCES.key).agg(
-        F.sum("balance").alias("balance"), (F.count_if("requested") > 0).alias("requested")
-    )
+    entries = union_all(rows.select(*ENTRY_COLUMNS) for rows in (arrived, undone))
+    opening = add_up(union_all([stored, adjustments]))
+    settled = materialize(settle(entries, opening, earlier=standing))
+    effects = balance_changes(settled).withColumn("requested", F.lit(True))
+    transaction.upsert(JOURNAL, _with_hour(settled))
+    transaction.append(BALANCE_CHANGES, add_up(union_all([adjustments, effects])))

@@ -105,14 +105,15 @@ def stream_settle_ledger(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = DRAIN_ONCE
 ) -> DataFrame:
     """Settle ledger requests as they arrive, and return the balances that they concern."""
-    landing, store = _open(spark, data_dir, store_dir, ledger.BALANCES)
+    landing, store = _open(spark, data_dir, store_dir, ledger.BALANCE_CHANGES)
 
     def settle(transaction: Transaction, batch: DataFrame) -> None:
         inventories = inventory_balances(landing.current("inventories"))
         ledger.settle_requests(inventories, transaction, batch)
 
     run_stream(landing, "ledger_commands", store, "settlement", settle, pace)
-    return store.read(ledger.BALANCES).where("requested").drop("requested")
+    balances = ledger.add_up(store.read(ledger.BALANCE_CHANGES))
+    return balances.where("requested").drop("requested")
 
 
 def stream_health_alerts(
@@ -121,4 +122,4 @@ def stream_health_alerts(
     """Raise an alert whenever an instance's health or load changes or its heartbeats stop."""
     landing, store = _open(spark, data_dir, store_dir, alerts.ALERTS)
     run_stream(landing, "registry_events", store, "alerts", alerts.update_alerts, pace)
-    return store.read(alerts.ALERTS)
+    return store.read(alerts.ALERTS).drop("hour")

@@ -30,6 +30,7 @@ COUNTER_CHUNKS = Table(
     "points array<struct<at: bigint, value: double>>, hour bigint",
     key=["hour", *SERIES, "chunk"],
     partition="hour",
+    rebalance=False,
 )
 COUNTER_RATES = Table(
     "counter_rates",
@@ -48,16 +49,18 @@ def update_counter_rates(transaction: Transaction, batch: DataFrame) -> None:
     counters = batch.where(F.col("metric").endswith("_total"))
     hour = time_slice(GRID.instant(F.col("chunk") * STEPS_PER_CHUNK), _HOUR)
     with cached(pack(counters, RATE_WINDOW, GRID).withColumn("hour", hour)) as arrived:
-        touched = materialize(arrived.select("hour", "metric", "job", "chunk").distinct())
-        stored = transaction.read_partitions(COUNTER_CHUNKS, touched)
-        known = stored.withColumnRenamed("points", "known")
-        merged = arrived.join(known, list(COUNTER_CHUNKS.key), "left").withColumn(
-            "points", F.coalesce(F.sort_array(F.array_union("known", "points")), "points")
+        touched = arrived.select("hour", "metric", "job", "chunk").distinct()
+        known = (
+            transaction.read_partitions(COUNTER_CHUNKS, touched)
+            .join(touched, touched.columns, "left_semi")
+            .withColumnRenamed("points", "known")
         )
-        transaction.upsert(COUNTER_CHUNKS, merged)
-
-    current = transaction.read_partitions(COUNTER_CHUNKS, touched)
-    chunks = current.join(touched, touched.columns, "left_semi")
-    increases = chunk_increase(chunks, {"metric": "metric", "job": "job"}, RATE_WINDOW, GRID)
-    rates = combine(per_second(increases, RATE_WINDOW))
-    transaction.upsert(COUNTER_RATES, rates.withColumn("hour", time_slice("step", _HOUR)))
+        points = F.coalesce(F.sort_array(F.array_union("known", "points")), "known", "points")
+        merged = arrived.join(known, list(COUNTER_CHUNKS.key), "full").withColumns(
+            {"points": points, "is_changed": F.col("points").isNotNull()}
+        )
+        with cached(merged.drop("known")) as chunks:
+            by = {"metric": "metric", "job": "job", "hour": "hour"}
+            increases = chunk_increase(chunks, by, RATE_WINDOW, GRID)
+            transaction.upsert(COUNTER_CHUNKS, chunks.where("is_changed"))
+            transaction.upsert(COUNTER_RATES, combine(per_second(increases, RATE_WINDOW)))

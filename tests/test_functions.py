@@ -78,11 +78,11 @@ def test_folder_names_are_safe_and_stay_apart(values):
 @pytest.mark.parametrize(
     ("read", "written", "expected"),
     [
-        (json_text.as_string, ['"5"', "5", "null", '{"a":"5"}'], ["5", None, None, None]),
-        (json_text.as_integer, ["-5", "5.0", "5e0", '"5"', "2147483648"], [-5, *[None] * 4]),
-        (json_text.as_quantity, ["4.9", "-4.9", "1e2", "true", "3e9"], [4, -4, 100, None, None]),
-        (json_text.as_boolean, ["true", '"true"', "1"], [True, None, None]),
-        (json_text.as_strings, ['["a",1,null]', '"a"'], [["a", None, None], None]),
+        (json_text.STRING, ['"5"', "5", "null", '{"a":"5"}'], ["5", None, None, None]),
+        (json_text.INTEGER, ["-5", "5.0", "5e0", '"5"', "2147483648"], [-5, *[None] * 4]),
+        (json_text.QUANTITY, ["4.9", "-4.9", "1e2", "true", "3e9"], [4, -4, 100, None, None]),
+        (json_text.BOOLEAN, ["true", '"true"', "1"], [True, None, None]),
+        (json_text.STRINGS, ['["a",1,null]', '"a"'], [["a", None, None], None]),
     ],
 )
 def test_a_member_of_another_type_is_missing(values, read, written, expected):
@@ -100,11 +100,11 @@ def test_only_exactly_one_object_is_an_object(values):
 
 
 def test_a_repeated_name_counts_once(values):
-    (found,) = values(lambda doc: json_text.entries(doc, json_text.as_integer), '{"a":1,"b":2,"a":3}')
+    (found,) = values(lambda doc: json_text.entries(doc, json_text.INTEGER), '{"a":1,"b":2,"a":3}')
     assert found == [{"name": "a", "value": 1}, {"name": "b", "value": 2}]
 
     def listed(document):
-        return json_text.object_list(document, a=Member("a"))
+        return json_text.parse_strictly(document, "array<struct<a string>>")
 
     assert values(listed, '[{"a":"x","a":"x"}]', '[5,{"a":1},null]', "{}") == [
         [{"a": "x"}], [None, {"a": None}, None], None,

@@ -6,7 +6,8 @@ import pytest
 from lootlake.plans import sql
 from lootlake.plans.economy.inventories import inventory_balances
 from lootlake.plans.economy.queries import settle_ledger
-from lootlake.plans.economy.settlement import JOURNAL, open_entries, settle
+from lootlake.plans.economy.settlement import open_entries, settle
+from lootlake.streaming.ledger import JOURNAL
 from lootlake.plans.economy.sql import COMMANDS
 from lootlake.streaming.queries import stream_settle_ledger
 from tests.messy import land_messy_tables

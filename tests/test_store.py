@@ -88,11 +88,11 @@ def test_writers_clash_only_on_the_same_table(spark, store, rows):
 
 
 def test_many_small_writes_are_merged(store, rows, monkeypatch):
-    monkeypatch.setattr("lootlake.storage.store.MAX_FOLDERS_PER_PARTITION", 3)
+    monkeypatch.setattr("lootlake.storage.store.FOLDERS_PER_MERGE", 2)
     for number in range(8):
         upsert(store, FACTS, rows((number, "a", 1, "")))
     assert tuples(store.read(FACTS), "id") == [(number,) for number in range(8)]
-    assert len(store.read(FACTS).inputFiles()) <= 3
+    assert len(store.read(FACTS).inputFiles()) == 1
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
