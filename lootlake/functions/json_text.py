@@ -13,24 +13,13 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
-
-from lootlake.functions.columns import ColumnOrName, any_of, as_column, evaluated_once, let
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+
+from lootlake.functions.columns import any_of, as_column, evaluated_once, let
 from lootlake.functions.times import iso_instant
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'corrupt')"""
 
 # The kinds of variant that each type accepts. An int is written without fraction or exponent.
 _ACCEPTED = {
@@ -44,75 +33,82 @@ _ACCEPTED = {
 _LOOKALIKE = r'^(?:["\[{]|(?:true|false|-?\d[\d.eE+-]*)$)'
 
 
-def _from_json(text: Column, data_type: DataType) -> Column:
+# The helpers of `parse_strictly` write SQL text: built from Column objects, its expression would
+# take a thousand calls into the JVM.
+def _let(name: str, value: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _from_json(column: str, ddl: str) -> str:
     """Parse text inside an envelope, where trailing characters are an error; null on any error."""
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    schema = f"values array<{data_type.simpleString()}>, closed boolean, corrupt string"
-    return let(
-        F.from_json(envelope, schema, _STRICT),
-        lambda parsed: F.when(
-            parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1),
-            F.get(parsed["values"], 0),
-        ),
-    )
+    envelope = f"""concat('{{"items":[', `{column}`, '],"closed":true}}')"""
+    schema = f"items array<{ddl}>, closed boolean, corrupt string"
+    is_whole = "parsed.corrupt IS NULL AND parsed.closed AND size(parsed.items) = 1"
+    parsed = f"from_json({envelope}, '{schema}', {_STRICT})"
+    return _let("parsed", parsed, f"if({is_whole}, get(parsed.items, 0), NULL)")
 
 
-def _with_variant_leaves(kind: DataType) -> DataType:
+def _with_variant_leaves(kind: DataType) -> str:
     match kind:
         case ArrayType():
-            return ArrayType(_with_variant_leaves(kind.elementType))
+            return f"array<{_with_variant_leaves(kind.elementType)}>"
         case MapType():
-            return MapType(kind.keyType, _with_variant_leaves(kind.valueType))
+            return f"map<string, {_with_variant_leaves(kind.valueType)}>"
         case StructType():
-            return StructType([StructField(f.name, _with_variant_leaves(f.dataType)) for f in kind])
-    return VariantType()
+            fields = (f"{field.name} {_with_variant_leaves(field.dataType)}" for field in kind)
+            return f"struct<{', '.join(fields)}>"
+    return "variant"
 
 
-def _typed(value: Column, kind: DataType) -> Column:
+def _typed(value: str, kind: DataType) -> str:
     """Turn each variant leaf into its declared type, or into null if it has another."""
     match kind:
         case ArrayType():
-            return F.transform(value, lambda entry: _typed(entry, kind.elementType))
+            return f"transform({value}, entry -> {_typed('entry', kind.elementType)})"
         case MapType():
-            return F.transform_values(value, lambda _, entry: _typed(entry, kind.valueType))
+            return f"transform_values({value}, (_, entry) -> {_typed('entry', kind.valueType)})"
         case StructType():
-            fields = (_typed(value[f.name], f.dataType).alias(f.name) for f in kind)
-            return F.when(value.isNotNull(), F.struct(*fields))
-    is_accepted = F.schema_of_variant(value).rlike(_ACCEPTED[kind.simpleString()])
-    return F.when(is_accepted, value.try_cast(kind))
+            fields = (f"'{f.name}', {_typed(f'{value}.{f.name}', f.dataType)}" for f in kind)
+            return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
+    leaf = kind.simpleString()
+    is_accepted = f"schema_of_variant({value}) RLIKE '{_ACCEPTED[leaf]}'"
+    return f"if({is_accepted}, try_cast({value} AS {leaf}), NULL)"
 
 
-def _has_lookalike(value: Column, kind: DataType) -> Column:
+def _has_lookalike(value: str, kind: DataType) -> str | None:
+    """Whether any string in a value might have been something else; None if it has no strings."""
     match kind:
         case StringType():
-            return value.rlike(_LOOKALIKE)
+            return f"{value} RLIKE r'{_LOOKALIKE}'"
         case ArrayType():
-            return F.exists(value, lambda entry: _has_lookalike(entry, kind.elementType))
+            in_entry = _has_lookalike("entry", kind.elementType)
+            return in_entry and f"exists({value}, entry -> {in_entry})"
         case MapType():
-            return _has_lookalike(F.map_values(value), ArrayType(kind.valueType))
+            return _has_lookalike(f"map_values({value})", ArrayType(kind.valueType))
         case StructType():
-            return any_of(_has_lookalike(value[f.name], f.dataType) for f in kind)
-    return F.lit(False)
+            in_fields = (_has_lookalike(f"{value}.{field.name}", field.dataType) for field in kind)
+            return " OR ".join(filter(None, in_fields))
+    return None
 
 
-def parse_strictly(text: ColumnOrName, ddl: str) -> Column:
+def parse_strictly(column: str, ddl: str) -> Column:
     """Like `from_json`, for a struct, map or array of strings, booleans, ints and doubles.
 
     Most texts fit their schema and take Spark's fast parser. Only one that does not, or that holds
     a string which might have been another value, is read again through variants.
     """
-    text, kind = as_column(text), DataType.fromDDL(ddl)
+    kind = DataType.fromDDL(ddl)
     loose = _with_variant_leaves(kind)
     # A variant cannot hold a repeated name, so the whole text becomes one only as a last resort.
-    leaves = F.coalesce(_from_json(text, loose), _from_json(text, VariantType()).try_cast(loose))
-    careful = let(leaves, lambda value: _typed(value, kind))
-    parsed = let(
-        _from_json(text, kind),
-        lambda quick: F.when(quick.isNull() | _has_lookalike(quick, kind), careful).otherwise(quick),
-    )
+    last_resort = f"try_cast({_from_json(column, 'variant')} AS {loose})"
+    leaves = f"coalesce({_from_json(column, loose)}, {last_resort})"
+    careful = _let("leaves", leaves, _typed("leaves", kind))
+    is_doubtful = " OR ".join(filter(None, ["quick IS NULL", _has_lookalike("quick", kind)]))
+    parsed = _let("quick", _from_json(column, ddl), f"if({is_doubtful}, {careful}, quick)")
     # Failing is slow, so plain and cut-off text is not even tried.
     closer = "]" if isinstance(kind, ArrayType) else "}"
-    return F.when(text.endswith(closer) | text.rlike(rf"\{closer}\s+\z"), parsed)
+    is_closed = rf"endswith(`{column}`, '{closer}') OR `{column}` RLIKE r'\{closer}\s+\z'"
+    return F.expr(f"if({is_closed}, {parsed}, NULL)")
 
 
 class Kind(NamedTuple):
@@ -149,7 +145,7 @@ class Member(NamedTuple):
     kind: Kind = STRING
 
 
-def read_object(text: ColumnOrName, /, **members: Member) -> Column:
+def read_object(column: str, /, **members: Member) -> Column:
     """A struct of the given members; null unless the text is a JSON object."""
 
     def finish(parsed: Column) -> Column:
@@ -157,31 +153,30 @@ def read_object(text: ColumnOrName, /, **members: Member) -> Column:
         return F.when(parsed.isNotNull(), F.struct(*fields))
 
     ddl = ", ".join(f"{name} {kind.ddl}" for name, kind in members.values())
-    return let(parse_strictly(text, f"struct<{ddl}>"), finish)
+    return let(parse_strictly(column, f"struct<{ddl}>"), finish)
 
 
-def with_members(rows: DataFrame, text: ColumnOrName, /, **members: Member) -> DataFrame:
+def with_members(rows: DataFrame, column: str, /, **members: Member) -> DataFrame:
     """Add one column per member, parsing each text once. They replace columns of the same name."""
     kept = [name for name in rows.columns if name not in members]
-    return rows.select(*kept, evaluated_once(read_object(text, **members)))
+    return rows.select(*kept, evaluated_once(read_object(column, **members)))
 
 
-def entries(text: ColumnOrName, kind: Kind) -> Column:
+def entries(column: str, kind: Kind) -> Column:
     """Every member of a JSON object, as `entries_of` reads them."""
     whole = entries_of(kind)
-    return let(parse_strictly(text, whole.ddl), whole.finish)
+    return let(parse_strictly(column, whole.ddl), whole.finish)
 
 
-def is_object(text: ColumnOrName) -> Column:
-    return _from_json(as_column(text), StructType()).isNotNull()
+def is_object(column: str) -> Column:
+    return F.expr(_from_json(column, "struct<>")).isNotNull()
 
 
-def list_length(text: ColumnOrName) -> Column:
+def list_length(column: str) -> Column:
     """The number of entries of a JSON array, whatever they are."""
-    return F.array_size(_from_json(as_column(text), ArrayType(StringType())))
+    return F.array_size(F.expr(_from_json(column, "array<string>")))
 
 
-def may_contain(text: ColumnOrName, fragments: Iterable[str]) -> Column:
+def may_contain(column: str, fragments: Iterable[str]) -> Column:
     """A cheap test that spares parsing: false only if no fragment can occur, even escaped."""
-    text = as_column(text)
-    return any_of(text.contains(fragment) for fragment in (*fragments, "\\"))
+    return any_of(F.col(column).contains(fragment) for fragment in (*fragments, "\\"))

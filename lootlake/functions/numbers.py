@@ -24,13 +24,13 @@ def ceil_div(value: ColumnOrName, divisor: int) -> Column:
     return floor_div(as_column(value).cast("bigint") + (divisor - 1), divisor)
 
 
-def rounded_ratio(numerator: Column, denominator: Column, digits: int = 0) -> Column:
+def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, digits: int = 0) -> Column:
     """The exact ratio of two integers to `digits` decimals, with halves going away from zero.
 
     A float or decimal division would settle the last digit twice. The result is a bigint for no
     digits and a double otherwise, and null unless the denominator is positive.
     """
-    scale = 10**digits
+    numerator, denominator, scale = as_column(numerator), as_column(denominator), 10**digits
     doubled = F.abs(numerator).cast("decimal(30, 0)") * (2 * scale)
     magnitude = F.when(denominator > 0, truncated_div(doubled + denominator, denominator * 2))
     scaled = F.when(numerator < 0, -magnitude).otherwise(magnitude)

@@ -94,8 +94,8 @@ def fact_exam_answer(attempts: DataFrame) -> DataFrame:
 def fact_resource_transaction(transactions: DataFrame) -> DataFrame:
     """Ledger entries with the amount gathered: 0 if none is stated, null if it is unreadable."""
     result = F.col("result")
-    is_unstated = is_object(result) & ~F.array_contains(F.json_object_keys(result), "gathered")
-    stated = parse_strictly(result, "struct<gathered double>").gathered.try_cast("int")
+    is_unstated = is_object("result") & ~F.array_contains(F.json_object_keys(result), "gathered")
+    stated = parse_strictly("result", "struct<gathered double>").gathered.try_cast("int")
     has_amount = (F.col("operation") == "gather") & result.isNotNull()
     amount = F.when(has_amount, F.coalesce(stated, F.when(is_unstated, 0))).otherwise(0)
     return with_columns_once(transactions, amount_gathered=amount).withColumn(

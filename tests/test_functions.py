@@ -14,9 +14,11 @@ def values(spark):
     """Apply a column function to each input, given as a value or as a tuple of arguments."""
 
     def apply(function, *inputs):
-        arguments = (given if isinstance(given, tuple) else (given,) for given in inputs)
-        columns = (function(*map(F.lit, given)).alias(f"c{n}") for n, given in enumerate(arguments))
-        return list(records(spark.range(1).select(*columns))[0].values())
+        arguments = [given if isinstance(given, tuple) else (given,) for given in inputs]
+        cases = [{f"c{n}_{i}": F.lit(x) for i, x in enumerate(xs)} for n, xs in enumerate(arguments)]
+        row = spark.range(1).withColumns({name: x for case in cases for name, x in case.items()})
+        results = (function(*case).alias(f"r{n}") for n, case in enumerate(cases))
+        return list(records(row.select(*results))[0].values())
 
     return apply
 
