@@ -101,7 +101,8 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
     while True:
         try:
             store, landing = Store(spark, arguments.store_dir), Landing(spark, arguments.data_dir)
-            refresh_warehouse(store, landing, all_or_nothing=not arguments.set_rejects_aside)
+            strict, incremental = not arguments.set_rejects_aside, arguments.incremental
+            refresh_warehouse(store, landing, all_or_nothing=strict, incremental=incremental)
             status = 0
         except Exception as error:
             log_event("error", RUN_FAILED, error=error_summary(error))
@@ -142,6 +143,9 @@ def build_parser() -> argparse.ArgumentParser:
         action="store_true",
         help="load the valid rows of a table that has invalid ones, instead of skipping it",
     )
+    refresh.add_argument(
+        "--incremental", action="store_true", help="load only what has landed since the last pass"
+    )
 
     command("sql", _sql, "run SQL on stored tables", store, output).add_argument("statement")
     command("stale", _stale, "list the folders that a store no longer uses", store)

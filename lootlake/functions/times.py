@@ -30,6 +30,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def from_micros(since_epoch: int | None) -> datetime | None:
+    """An instant fetched with `unix_micros`. A fetched timestamp would lose its zone."""
+    return None if since_epoch is None else EPOCH + timedelta(microseconds=since_epoch)
+
+
 def time_slice(instant: ColumnOrName, width: timedelta) -> Column:
     """The number of the slice of time that holds an instant, counted from the epoch."""
     return floor_div(F.unix_micros(instant), micros(width))

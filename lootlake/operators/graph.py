@@ -21,19 +21,19 @@ _MOVES_PER_CHECK = 6
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Label every node of the undirected edges (a, b): returns (node, component).
 
-    Each pass contracts bounded blocks of edges, wherever they lie, to one root per piece. Roots
+    Each pass collapses bounded blocks of edges, wherever they lie, to one root per piece. Roots
     that share a node form the next, smaller graph. Edges are never grouped by node, so a hub
     costs one row per block. Roots are drawn by a fresh hash in each pass, which shrinks even a
     long chain by a constant share. The label is an arbitrary node of the component.
     """
     node_type = edges.schema["a"].dataType.simpleString()
-    contract = partial(portable(_contract_blocks), edges_per_block=edges_per_block)
+    collapse = partial(portable(_collapse_blocks), edges_per_block=edges_per_block)
     levels: list[DataFrame] = []
     while not levels or not edges.isEmpty():
         draws = (F.xxhash64(F.lit(len(levels)), end).alias(f"draw_{end}") for end in "ab")
         pieces = materialize(
             edges.select("a", "b", *draws)
-            .mapInArrow(contract, f"node {node_type}, root {node_type}")
+            .mapInArrow(collapse, f"node {node_type}, root {node_type}")
             .repartition("node")
             .distinct()
             .withColumn("component", F.min("root").over(Window.partitionBy("node")))
@@ -51,7 +51,7 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     return labels
 
 
-def _contract_blocks(
+def _collapse_blocks(
     batches: Iterator[pa.RecordBatch], edges_per_block: int
 ) -> Iterator[pa.RecordBatch]:
     """Yield (node, root) for the nodes of each block of edges in a partition."""
@@ -61,13 +61,13 @@ def _contract_blocks(
             block.append(batch.slice(start, edges_per_block))
             size += block[-1].num_rows
             if size >= edges_per_block:
-                yield _contract(pa.Table.from_batches(block))
+                yield _collapse(pa.Table.from_batches(block))
                 block, size = [], 0
     if block:
-        yield _contract(pa.Table.from_batches(block))
+        yield _collapse(pa.Table.from_batches(block))
 
 
-def _contract(block: pa.Table) -> pa.RecordBatch:
+def _collapse(block: pa.Table) -> pa.RecordBatch:
     """Vectorised union-find in which the node with the least draw becomes its piece's root."""
     ends = pa.concat_arrays(block["a"].chunks + block["b"].chunks).dictionary_encode()
     codes = ends.indices.to_numpy()

@@ -51,7 +51,8 @@ def sorted_page(
 
 
 def _with_places(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(ranges)
     sizes = ranges.groupBy("_range").count()
     before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))

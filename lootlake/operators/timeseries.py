@@ -19,7 +19,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lootlake.functions.columns import ColumnOrName, as_column, let, with_columns_once
+from lootlake.functions.columns import ColumnOrName, let, with_columns_once
 from lootlake.functions.numbers import ceil_div, floor_div, is_finite
 from lootlake.functions.times import EPOCH, micros
 
@@ -103,8 +103,10 @@ def pack(samples: DataFrame, window: timedelta, grid: Grid) -> DataFrame:
 
 
 def _labelled(chunks: DataFrame, by: Grouping) -> DataFrame:
-    columns = {name: as_column(value) for name, value in by.items()}
-    return with_columns_once(chunks, **columns) if columns else chunks
+    """Add the `by` columns. A later filter reaches the scan only if it parses no labels there."""
+    computed = {name: value for name, value in by.items() if isinstance(value, Column)}
+    chunks = chunks.withColumns({name: F.col(by[name]) for name in by if name not in computed})
+    return with_columns_once(chunks, **computed) if computed else chunks
 
 
 def _lost_to_resets(values: Column) -> Column:
@@ -119,8 +121,8 @@ def _lost_to_resets(values: Column) -> Column:
 
     indexes = F.sequence(F.lit(0), F.size(values) - 1)
     drops = F.filter(indexes, lambda index: F.get(values, index + 1) < values[index])
-    never_drops = values == F.sort_array(values)
-    return F.when(never_drops, F.array_repeat(F.lit(0.0), F.size(values))).otherwise(let(drops, totals))
+    nothing = F.array_repeat(F.lit(0.0), F.size(values))
+    return F.when(values == F.sort_array(values), nothing).otherwise(let(drops, totals))
 
 
 def _windows(chunks: DataFrame, by: Grouping, width: int, grid: Grid) -> DataFrame:
@@ -143,15 +145,16 @@ def _windows(chunks: DataFrame, by: Grouping, width: int, grid: Grid) -> DataFra
         position = F.array_position(merged, edge(F.col("number"), back)).cast("int")
         return position - 1 - F.col("edges_before")
 
-    return chunks.select(
+    steps = chunks.select(
         *by,
         "points",
         _lost_to_resets(F.col("points.value")).alias("lost"),
         with_edges(width).alias("starts"),
         with_edges(0).alias("ends"),
         numbers.alias("numbers"),
-    ).select("*", F.posexplode_outer("numbers").alias("edges_before", "number")).transform(
-        with_columns_once, first=points_before("starts", width), last=points_before("ends", 0) - 1
+    ).select("*", F.posexplode_outer("numbers").alias("edges_before", "number"))
+    return with_columns_once(
+        steps, first=points_before("starts", width), last=points_before("ends", 0) - 1
     )
 
 

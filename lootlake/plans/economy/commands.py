@@ -164,7 +164,8 @@ def node_stock(nodes: DataFrame, commands: DataFrame) -> DataFrame:
         gathered=F.sum("amount"),
     )
     left = F.col("quantity") - F.col("gathered")
-    return stock.select("node_id", "gathered", F.when(left < 0, 0).otherwise(left).alias("remaining"))
+    remaining = F.when(left < 0, 0).otherwise(left)
+    return stock.select("node_id", "gathered", remaining.alias("remaining"))
 
 
 def spendable(

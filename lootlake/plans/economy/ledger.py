@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlake.functions.columns import present
-from lootlake.functions.json_text import Member, QUANTITY, entries_of, read_object
+from lootlake.functions.json_text import QUANTITY, Member, entries_of, read_object
 from lootlake.functions.numbers import or_zero
 from lootlake.functions.times import time_slice
 from lootlake.operators.history import History
@@ -20,7 +20,9 @@ _TOTALS = {"gathered": "gather", "spent": "spend", "refunded": "refund"}
 
 def movements(transactions: DataFrame) -> DataFrame:
     """One row per transaction and resource, with its `amount` and its signed `change`."""
-    gathered = read_object("result", name=Member("resourceType"), value=Member("gathered", QUANTITY))
+    gathered = read_object(
+        "result", name=Member("resourceType"), value=Member("gathered", QUANTITY)
+    )
     costs = read_object("result", costs=Member("costs", entries_of(QUANTITY))).costs
     operation, amount = F.col("operation"), F.col("amount").cast("bigint")
     lines = F.when(operation == "gather", F.array(gathered)).when(

@@ -57,12 +57,15 @@ def _memories(settled: DataFrame, keys: DataFrame) -> DataFrame:
         "outcome",
         *(F.when(took_effect, F.col(name)).alias(name) for name in ("idempotency_key", "costs")),
     )
-    wanted = _with_mentioned_key(traces).join(keys, ["player_id", "key"], "left_semi")
+    keys = keys.select("player_id", "key").distinct()
+    wanted = _with_mentioned_key(traces).join(keys, keys.columns, "left_semi")
     return wanted.drop("key").distinct()
 
 
 def _settle_wave(entries: DataFrame, balances: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    line = F.struct(F.col("resource_type_id").alias("resource_type"), F.col("balance").alias("amount"))
+    line = F.struct(
+        F.col("resource_type_id").alias("resource_type"), F.col("balance").alias("amount")
+    )
     players = entries.select("player_id").distinct()
     parts = [
         entries.select(*ENTRY_COLUMNS, F.lit(None).cast("string").alias("outcome")),
@@ -98,14 +101,20 @@ def settle(
     if busiest <= entries_per_wave:
         return _settle_wave(entries, balances, earlier)
 
-    turns = History.over_time(["player_id"], LOG_ORDER).with_running_total(entries, F.lit(1), "turn")
+    turns = History.over_time(["player_id"], LOG_ORDER).with_running_total(
+        entries, F.lit(1), "turn"
+    )
     wave = floor_div(F.col("turn") - 1, entries_per_wave)
     entries = materialize(turns.withColumn("wave", wave).drop("turn"), partition_by=["wave"])
-    last_uses = _with_mentioned_key(entries).groupBy("player_id", "key").agg(F.max("wave").alias("wave"))
+    last_uses = _with_mentioned_key(entries).groupBy("player_id", "key").agg(
+        F.max("wave").alias("wave")
+    )
     last_uses = materialize(last_uses.where(F.col("wave") > 0))
     results = []
     for number in range(-(-busiest // entries_per_wave)):
-        settled = materialize(_settle_wave(entries.where(F.col("wave") == number), balances, earlier))
+        settled = materialize(
+            _settle_wave(entries.where(F.col("wave") == number), balances, earlier)
+        )
         results.append(settled)
         known = settled if earlier is None else union_all([settled, earlier])
         earlier = materialize(_memories(known, last_uses.where(F.col("wave") > number)))

@@ -17,7 +17,8 @@ COMMANDS = f"""(
           FROM ledger_commands))"""
 
 _MOVEMENTS = f"""(SELECT * FROM (
-    SELECT player_id, created_at, operation, {q.string("result", "resourceType")} AS resource_type_id,
+    SELECT player_id, created_at, operation,
+           {q.string("result", "resourceType")} AS resource_type_id,
            {q.quantity("result", "gathered")}::BIGINT AS amount
     FROM {q.current("resource_transactions")} WHERE operation = 'gather'
     UNION ALL
@@ -43,7 +44,8 @@ MARK_REPLAYS = f"""
 WITH entries AS (SELECT * FROM {COMMANDS} WHERE operation IN ('gather', 'spend', 'refund'))
 SELECT seq, if(seq = first(seq) OVER same_key, 'first', 'replay') AS verdict,
        first(seq) OVER same_key AS original_seq, first(total) OVER same_key AS original_amount,
-       (player_id, operation, total) <> first((player_id, operation, total)) OVER same_key AS differs
+       (player_id, operation, total) <> first((player_id, operation, total))
+           OVER same_key AS differs
 FROM entries WHERE sound WINDOW same_key AS (PARTITION BY idempotency_key ORDER BY ts, seq)
 UNION ALL SELECT seq, 'rejected', NULL, NULL, NULL FROM entries WHERE NOT sound
 """
@@ -79,7 +81,8 @@ SELECT code AS node_id, coalesce(sum(total), 0)::BIGINT AS gathered,
        if(quantity < gathered, 0, quantity - gathered) AS remaining
 FROM {q.catalog("node")}
 LEFT JOIN (SELECT node_id AS code, total FROM {COMMANDS} WHERE sound AND operation = 'gather'
-           QUALIFY row_number() OVER (PARTITION BY idempotency_key ORDER BY ts, seq) = 1) USING (code)
+           QUALIFY row_number() OVER (PARTITION BY idempotency_key ORDER BY ts, seq) = 1)
+               USING (code)
 GROUP BY id, code, quantity
 """
 

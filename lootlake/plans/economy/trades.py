@@ -45,7 +45,7 @@ def net_positions(trades: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def networks(trades: DataFrame) -> DataFrame:
-    """Each trader's network: everyone whom a chain of trades links them to, named by its least id."""
+    """Each trader's network: all whom a chain of trades links them to, named by its least id."""
     pairs = materialize(trades.where(present(*_PARTIES)).groupBy(*_PARTIES).count())
     members = connected_components(pairs.select(*_PARTIES).toDF("a", "b"))
     opened = pairs.withColumnRenamed("from_player_id", "node")

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lootlake.functions.json_text import Member, INTEGER
+from lootlake.functions.json_text import INTEGER, Member
 from lootlake.functions.numbers import or_zero
 from lootlake.functions.times import shift
 from lootlake.sources.logs import logged_events
@@ -22,7 +22,8 @@ MAX_DELIVERY_ATTEMPTS = 3
 
 DEAD_LETTERS = Table(
     "dead_letters",
-    "message_id string, subscriber string, attempts int, outcome string, final_status int",
+    "message_id string, subscriber string, topic string, attempts int, outcome string, "
+    "final_status int",
     key=["message_id", "subscriber"],
 )
 
@@ -72,7 +73,7 @@ def audit_transactions(lines: DataFrame, timeout: timedelta = VOTE_TIMEOUT) -> D
 def audit_sagas(lines: DataFrame) -> DataFrame:
     """Each saga's outcome, what it left uncompensated and whether it compensated in reverse order.
 
-    A step whose result is unknown may have taken effect, so it both fails the saga and needs undoing.
+    A step whose result is unknown may have taken effect, so it fails the saga and needs undoing.
     """
     events = logged_events(
         lines,
@@ -82,7 +83,7 @@ def audit_sagas(lines: DataFrame) -> DataFrame:
             "state": Member("state"),
             "position": Member("position", INTEGER),
         },
-        optional={"attempts": Member("attempts", INTEGER)},
+        optional={"attempts": Member("attempts", INTEGER), "saga": Member("saga")},
     )
     state, order = F.col("state"), F.struct("ts", "seq")
     steps = events.groupBy("saga_id", "position").agg(
@@ -91,6 +92,8 @@ def audit_sagas(lines: DataFrame) -> DataFrame:
         F.bool_or(state.isin("succeeded", "unknown")).alias("took_effect"),
         F.min(F.when(state == "compensated", order)).alias("undone_at"),
         F.max("attempts").alias("attempts"),
+        F.min("saga").alias("saga"),
+        F.min("ts").alias("started_at"),
     )
     saga = Window.partitionBy("saga_id").orderBy("position")
     earlier_undone_at = F.min("undone_at").over(saga.rowsBetween(Window.unboundedPreceding, -1))
@@ -111,6 +114,8 @@ def audit_sagas(lines: DataFrame) -> DataFrame:
         F.when(has_failed, pending).otherwise(0).alias("uncompensated"),
         (F.count_if("undone_late") == 0).alias("reverse_order"),
         or_zero(F.sum("attempts")).alias("attempts"),
+        F.min("saga").alias("saga"),
+        F.min("started_at").alias("started_at"),
     )
 
 
@@ -124,7 +129,7 @@ def deliveries(lines: DataFrame, max_attempts: int = MAX_DELIVERY_ATTEMPTS) -> D
             "subscriber": Member("subscriber"),
             "attempt": Member("attempt", INTEGER),
         },
-        optional={"status": Member("status", INTEGER)},
+        optional={"status": Member("status", INTEGER), "topic": Member("topic")},
     )
     is_final = F.col("status").between(200, 299) | F.col("status").between(400, 499)
     final_status = F.min(F.when(is_final, F.struct("attempt", "seq", "status")))["status"]
@@ -139,4 +144,5 @@ def deliveries(lines: DataFrame, max_attempts: int = MAX_DELIVERY_ATTEMPTS) -> D
         outcome.alias("outcome"),
         final_status.alias("final_status"),
         outcome.isin("refused", "exhausted").alias("dead_letter"),
+        F.min("topic").alias("topic"),
     )

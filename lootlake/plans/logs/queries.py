@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lootlake.functions.columns import equals_given
 from lootlake.functions.times import utc
 from lootlake.plans.defaults import FINAL_WEEK, TELEMETRY_NOW
 from lootlake.plans.logs import protocols, requests, search
@@ -84,7 +86,24 @@ def transaction_audit(
 
 def saga_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out each saga's outcome, and check that it compensated in reverse order."""
-    return protocols.audit_sagas(_lines(spark, data_dir))
+    return protocols.audit_sagas(_lines(spark, data_dir)).drop("saga", "started_at")
+
+
+def recent_sagas(
+    spark: SparkSession,
+    data_dir: str,
+    saga: str | None = None,
+    outcome: str | None = None,
+    count: int = 50,
+) -> DataFrame:
+    """List the newest sagas, optionally those of one kind or with one outcome."""
+    return (
+        protocols.audit_sagas(_lines(spark, data_dir))
+        .where(equals_given(saga=saga, outcome=outcome))
+        .select("saga_id", "saga", "started_at", "outcome", "failed_position")
+        .orderBy(F.desc("started_at"), "saga_id")
+        .limit(count)
+    )
 
 
 def delivery_outcomes(
@@ -97,4 +116,4 @@ def delivery_outcomes(
     outcomes = materialize(protocols.deliveries(_lines(spark, data_dir), max_attempts))
     with Store(spark, store_dir).transaction() as transaction:
         transaction.replace(protocols.DEAD_LETTERS, outcomes.where("dead_letter"))
-    return outcomes
+    return outcomes.drop("topic")

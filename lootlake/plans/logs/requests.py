@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lootlake.functions.json_text import Member, INTEGER, NUMBER
+from lootlake.functions.json_text import INTEGER, NUMBER, Member
 from lootlake.functions.times import micros, shift, time_slice
 from lootlake.sources.logs import logged_events
 

@@ -37,7 +37,8 @@ REQUEST_TRACES = f"""
 SELECT correlation_id, count(*) AS log_lines, count(DISTINCT service) AS services,
        min(ts) AS first_ts, max(ts) AS last_ts, count(*) FILTER (event = 'call') AS calls,
        count(*) FILTER (event = 'call' AND coalesce(status, 500) >= 500) AS failed_calls,
-       (list(status ORDER BY ts, seq) FILTER (event = 'request' AND service = 'gateway-service'))[-1]
+       (list(status ORDER BY ts, seq) FILTER (event = 'request'
+           AND service = 'gateway-service'))[-1]
            AS final_status
 FROM (SELECT DISTINCT seq, ts, service, {_EVENT} AS event, {_STATUS} AS status,
              {q.string("line", "correlationId")} AS correlation_id
@@ -92,7 +93,8 @@ WITH lines AS (
            min(turn) FILTER (state = 'compensated') AS undone
     FROM lines WHERE saga_id IS NOT NULL AND state IS NOT NULL AND place IS NOT NULL GROUP BY 1, 2
 ), sagas AS (
-    SELECT saga_id, min(place) FILTER (list_has_any(states, ['failed', 'unknown'])) AS failed_position,
+    SELECT saga_id, min(place) FILTER (list_has_any(states, ['failed', 'unknown']))
+           AS failed_position,
            count(*) FILTER (list_has_any(states, ['succeeded', 'unknown'])
                             AND states[-1] <> 'compensated') AS open_steps,
            list(DISTINCT states[-1]) AS ends, sum(tries)::BIGINT AS attempts,
@@ -108,6 +110,15 @@ SELECT saga_id,
 FROM sagas
 """
 
+RECENT_SAGAS = f"""
+SELECT saga_id, min({q.string("line", "saga")}) AS saga, min(ts) AS started_at, outcome,
+       failed_position
+FROM ({SAGA_AUDIT}) JOIN log_lines ON {q.string("line", "sagaId")} = saga_id
+WHERE {_EVENT} = 'saga_step' AND {q.string("line", "state")} IS NOT NULL
+  AND {q.integer("line", "position")} IS NOT NULL
+GROUP BY saga_id, outcome, failed_position ORDER BY started_at DESC, saga_id LIMIT 50
+"""
+
 DELIVERY_OUTCOMES = f"""
 SELECT message_id, subscriber, attempts,
        CASE final_status // 100 WHEN 2 THEN 'delivered' WHEN 4 THEN 'refused'

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lootlake.functions.columns import all_of
 from lootlake.functions.json_text import may_contain
 from lootlake.functions.labels import bucket_bound, label, label_pairs
 from lootlake.functions.numbers import is_finite
@@ -58,10 +59,20 @@ def _of(samples: DataFrame, *metrics: str) -> DataFrame:
     return samples.where(F.col("metric").isin(*metrics))
 
 
+def summed_rates(
+    counters: DataFrame, grid: Grid, by: Sequence[str], matchers: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The rates of the counters whose whole label values match the patterns, summed by labels."""
+    matchers = matchers or {}
+    labels = {name: name if name in SERIES else label(name) for name in (*by, *matchers)}
+    rates = counter_rate(counters, labels, RATE_WINDOW, grid)
+    matching = rates.where(all_of(full_match(name, text) for name, text in matchers.items()))
+    return combine(matching.select("step", *by, "value"))
+
+
 def requests_per_replica(samples: DataFrame, grid: Grid) -> DataFrame:
     """Requests per second of each replica."""
-    by = {"job": "job", "instance": "instance"}
-    return combine(counter_rate(_of(samples, REQUESTS), by, RATE_WINDOW, grid))
+    return summed_rates(_of(samples, REQUESTS), grid, by=["job", "instance"])
 
 
 def outcomes_per_second(samples: DataFrame, grid: Grid) -> DataFrame:
@@ -76,8 +87,7 @@ def outcomes_per_second(samples: DataFrame, grid: Grid) -> DataFrame:
 def server_errors(samples: DataFrame, grid: Grid) -> DataFrame:
     """Responses with a 5xx status per second, by job and status code."""
     candidates = _of(samples, REQUESTS).where(may_contain("label_pairs", ['"5']))
-    rates = counter_rate(candidates, {"job": "job", "code": label("code")}, RATE_WINDOW, grid)
-    return combine(rates.where(full_match("code", "5..")))
+    return summed_rates(candidates, grid, by=["job", "code"], matchers={"code": "5.."})
 
 
 def latency(samples: DataFrame, grid: Grid, quantile: float = 0.95) -> DataFrame:

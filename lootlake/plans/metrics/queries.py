@@ -5,9 +5,11 @@ Without a `grid` of their own, panels cover all samples in steps of ten seconds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lootlake.operators.timeseries import Grid
 from lootlake.plans.defaults import TELEMETRY_NOW
@@ -103,6 +105,19 @@ def availability_gauges(spark: SparkSession, data_dir: str, grid: Grid = ALL_TIM
     return panels.availability(_samples(spark, data_dir), grid)
 
 
+def counter_rate_by_labels(
+    spark: SparkSession,
+    data_dir: str,
+    metric: str = panels.REQUESTS,
+    by: Sequence[str] = ("job", "route"),
+    matching: Sequence[str] = ("job=.+-service",),
+    grid: Grid = ALL_TIME,
+) -> DataFrame:
+    """Chart any counter's rate by any labels, over the series that match each 'label=regex'."""
+    counters = _samples(spark, data_dir).where(F.col("metric") == metric)
+    return panels.summed_rates(counters, grid, by, dict(text.split("=", 1) for text in matching))
+
+
 def status_tiles(
     spark: SparkSession, data_dir: str, now: datetime = TELEMETRY_NOW, shown: timedelta = SHOWN
 ) -> DataFrame:

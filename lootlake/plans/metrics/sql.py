@@ -34,7 +34,8 @@ def increases(condition: str, seconds: int) -> str:
                    min(us) - (t - {seconds}000000) AS left_gap, t - max(us) AS right_gap,
                    count(*) - 1 AS spacings,
                    if(10 * left_gap * spacings >= 11 * span, span / spacings / 2, left_gap) AS head,
-                   if(10 * right_gap * spacings >= 11 * span, span / spacings / 2, right_gap) AS tail
+                   if(10 * right_gap * spacings >= 11 * span, span / spacings / 2, right_gap)
+                       AS tail
             FROM (SELECT *, lag(value) OVER (
                       PARTITION BY instance, job, metric, label_pairs, t ORDER BY us) AS earlier
                   FROM {_windowed(condition, seconds)})
@@ -51,6 +52,12 @@ SELECT step, job, instance, sum(value / 60) AS value
 FROM {increases("metric = 'http_requests_received_total'", 60)} GROUP BY ALL
 """
 
+COUNTER_RATE_BY_LABELS = f"""
+SELECT step, job, {_label("route")} AS route, sum(value / 60) AS value
+FROM {increases("metric = 'http_requests_received_total'", 60)}
+WHERE job LIKE '_%-service' GROUP BY ALL
+"""
+
 _OUTCOME_COUNTERS = """metric IN ('broker_dispatch_total', 'app_events_published_total',
     'app_events_received_total', 'app_resource_transactions_total')"""
 
@@ -80,9 +87,11 @@ WITH buckets AS (
     FROM (SELECT *, {_label("le")} AS bound FROM {increases(_HISTOGRAMS, 60)})
     WHERE bound = '+Inf' OR isfinite(TRY_CAST(bound AS DOUBLE)) GROUP BY ALL
 ), running AS (
-    SELECT *, max(rate) OVER (PARTITION BY step, metric, subject ORDER BY le) AS reached FROM buckets
+    SELECT *, max(rate) OVER (PARTITION BY step, metric, subject ORDER BY le) AS reached
+    FROM buckets
 ), histograms AS (
-    SELECT step, metric, subject, list(le ORDER BY le) AS bounds, list(reached ORDER BY le) AS counts
+    SELECT step, metric, subject, list(le ORDER BY le) AS bounds,
+           list(reached ORDER BY le) AS counts
     FROM running GROUP BY ALL
 ), located AS (
     SELECT *, len(list_filter(counts, lambda c: c < 0.95 * counts[-1])) + 1 AS i FROM histograms
@@ -125,7 +134,8 @@ _BROKER_GAUGES = """metric IN ('broker_request_threads', 'broker_inflight_reques
 BROKER_GAUGES_AT_STEPS = f"""
 SELECT step, metric, job, instance,
        coalesce(array_to_string(list_transform({q.json_list("label_pairs")}, lambda pair:
-           concat({q.string("pair", "name")}, '=', {q.string("pair", "value")})), ','), '') AS labels,
+           concat({q.string("pair", "name")}, '=', {q.string("pair", "value")})), ','), '')
+               AS labels,
        value
 FROM {_readings(_BROKER_GAUGES)}
 """

@@ -38,11 +38,15 @@ def predict_churn(actions: DataFrame, cut: datetime) -> DataFrame:
     The model learns from the same question asked a week earlier, whose answers are all known at
     the cut. Actions after the cut only fill in `churned`, for evaluation.
     """
-    day = floor_div(F.unix_micros("created_on_utc") - micros(cut - EPOCH), micros(timedelta(days=1)))
+    day = floor_div(
+        F.unix_micros("created_on_utc") - micros(cut - EPOCH), micros(timedelta(days=1))
+    )
     players = materialize(
         actions.where(day.between(-HISTORY_DAYS - HORIZON_DAYS, HORIZON_DAYS - 1))
         .groupBy("player_id")
         .agg(F.collect_set(day).alias("days"))
     )
     probability = fit_probability(_cohort(players, -HORIZON_DAYS), FEATURES, "churned")
-    return _cohort(players, 0).select("player_id", "churned", probability.alias("churn_probability"))
+    return _cohort(players, 0).select(
+        "player_id", "churned", probability.alias("churn_probability")
+    )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootlake.functions.game import level_from_xp
-from lootlake.functions.json_text import Member, INTEGER
+from lootlake.functions.game import ACTION_STATUSES, level_from_xp
+from lootlake.functions.json_text import INTEGER, Member
+from lootlake.functions.text import decode_enum
 from lootlake.functions.times import utc_date
 from lootlake.operators.history import History
 from lootlake.operators.joins import union_all
@@ -45,6 +48,18 @@ def experience(messages: DataFrame, player_versions: DataFrame) -> DataFrame:
     )
 
 
+def status_changes(action_versions: DataFrame) -> DataFrame:
+    """The extracts in which an action first shows each new status."""
+    sightings = action_versions.select(
+        F.col("id").alias("action_id"),
+        "player_id",
+        F.col("extracted_at").alias("seen_at"),
+        decode_enum("status", ACTION_STATUSES).alias("status"),
+    )
+    history = History.over_time(["action_id"], ["seen_at"], timedelta(days=1))
+    return history.changes(sightings.distinct(), "status", "previous_status")
+
+
 def active_players(activity: DataFrame) -> DataFrame:
     """Estimate daily and trailing seven-day players from rows of (player_id, active_at).
 

@@ -70,6 +70,11 @@ def xp_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.experience(landing.rows("topic_messages"), landing.rows("players"))
 
 
+def action_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the extracts of each timed action to those in which its progress changed."""
+    return players.status_changes(Landing(spark, data_dir).rows("player_actions"))
+
+
 def active_players_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily and trailing seven-day active players across the services."""
     landing = Landing(spark, data_dir)

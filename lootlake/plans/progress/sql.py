@@ -8,7 +8,8 @@ _STOCK = q.inventory_quantities(q.service("inventories"))
 
 PUBLIC_EXAM_CATALOG = f"""
 SELECT id AS exam_id, name AS course_name, course_category, passing_threshold,
-       list_transform({q.json_list("questions")}, lambda x: CASE WHEN json_type(x) = 'OBJECT' THEN {{
+       list_transform({q.json_list("questions")}, lambda x:
+           CASE WHEN json_type(x) = 'OBJECT' THEN {{
            'id': {q.string("x", "id")}, 'text': {q.string("x", "text")},
            'options': list_transform({q.json_list(q.member("x", "options"))},
                                      lambda choice: {q.string("choice")})}} END) AS questions
@@ -26,11 +27,13 @@ WITH asked AS (
     FROM (SELECT id, unnest({q.json_entries("answers")}) AS answer FROM {_ATTEMPTS})
 ), marks AS (
     SELECT id, status, passing_threshold, count(hit) AS hits, count(*) AS total
-    FROM {_ATTEMPTS} JOIN asked USING (exam_record_id) LEFT JOIN given USING (id, question_id, choice)
+    FROM {_ATTEMPTS} JOIN asked USING (exam_record_id) LEFT JOIN given
+        USING (id, question_id, choice)
     WHERE status IN ('passed', 'failed') GROUP BY ALL
 )
 SELECT id AS attempt_id, hits::INTEGER AS correct_count, total::INTEGER AS total_questions,
-       ((200 * hits + total) // (2 * total))::INTEGER AS grade, grade >= passing_threshold AS passed,
+       ((200 * hits + total) // (2 * total))::INTEGER AS grade,
+       grade >= passing_threshold AS passed,
        passed <> (status = 'passed') AS verdict_changed
 FROM marks
 """
@@ -63,7 +66,8 @@ WHERE exam.course_category IS NOT NULL GROUP BY 1, 2, 3
 
 RETRY_ELIGIBILITY = f"""
 SELECT player_id, exam_record_id AS exam_id, bool_or(status = 'in_progress') AS in_progress,
-       max(finished_at) FILTER (status IN ('failed', 'abandoned')) + INTERVAL 24 HOUR AS available_at,
+       max(finished_at) FILTER (status IN ('failed', 'abandoned')) + INTERVAL 24 HOUR
+           AS available_at,
        NOT in_progress AND coalesce(available_at <= {q.instant("2026-03-30 00:00:00")}, true)
            AS can_retry
 FROM {_ATTEMPTS} GROUP BY 1, 2
@@ -77,11 +81,21 @@ FROM (SELECT message_id, player_id, published_at, xp_delta,
       FROM (SELECT *, {q.string("payload", "playerId")} AS player_id,
                    {q.integer("payload", "xpAwarded")} AS xp_delta
             FROM {q.events("ExamPassed", "AchievementUnlocked")})
-      LEFT JOIN (SELECT id AS player_id, arg_min(xp, extracted_at) AS opening FROM players GROUP BY 1)
+      LEFT JOIN (SELECT id AS player_id, arg_min(xp, extracted_at) AS opening
+                 FROM players GROUP BY 1)
       USING (player_id)
       WHERE player_id IS NOT NULL AND xp_delta IS NOT NULL)
 """
 
+ACTION_STATUS_CHANGES = """
+SELECT *, lag(status) OVER (PARTITION BY action_id ORDER BY seen_at) AS previous_status
+FROM (SELECT DISTINCT id AS action_id, player_id, extracted_at AS seen_at,
+             CASE status WHEN 0 THEN 'in_progress' WHEN 1 THEN 'completed' WHEN 2 THEN 'cancelled'
+                  WHEN 3 THEN 'completing' ELSE 'unknown' END AS status
+      FROM player_actions)
+QUALIFY status IS DISTINCT FROM previous_status
+"""
+
 RECIPE_UNLOCKS = f"""
 SELECT p.id AS player_id, r.code AS recipe_id,
        coalesce(nullif(r.unlock_type, ''), 'none') AS unlock_type,
@@ -94,7 +108,8 @@ SELECT p.id AS player_id, r.code AS recipe_id,
            WHEN 'zoneUnlocked' THEN r.unlock_ref IN (
                SELECT code FROM {q.catalog("zone")} WHERE unlocked)
            WHEN 'resourceDiscovered' THEN EXISTS (
-               SELECT 1 FROM {_STOCK} s WHERE s.player_id = p.id AND resource_type_id = r.unlock_ref)
+               SELECT 1 FROM {_STOCK} s WHERE s.player_id = p.id
+                      AND resource_type_id = r.unlock_ref)
        END, false) AS unlocked
 FROM {q.current("players")} p, {q.catalog("recipe")} r
 """
@@ -114,7 +129,8 @@ WITH needs AS (
 SELECT player_id, recipe_id,
        coalesce(string_agg(resource_type_id || '=' || gap, ',' ORDER BY resource_type_id)
                 FILTER (gap > 0), '') AS missing,
-       coalesce(sum(gap) FILTER (gap > 0), 0)::BIGINT AS missing_total, missing_total = 0 AS craftable
+       coalesce(sum(gap) FILTER (gap > 0), 0)::BIGINT AS missing_total,
+       missing_total = 0 AS craftable
 FROM gaps GROUP BY 1, 2
 """
 

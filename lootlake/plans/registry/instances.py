@@ -36,7 +36,9 @@ def live_instances(events: DataFrame, now: datetime, ttl: timedelta = HEARTBEAT_
     return (
         latest(recent, INSTANCE, LOG_ORDER)
         .where(is_register())
-        .select(*INSTANCE, F.col("ts").alias("last_registered_at"), "version", topics.alias("topics"))
+        .select(
+            *INSTANCE, F.col("ts").alias("last_registered_at"), "version", topics.alias("topics")
+        )
     )
 
 

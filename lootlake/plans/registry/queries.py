@@ -7,7 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lootlake.plans.defaults import TELEMETRY_NOW
+from lootlake.plans.logs.protocols import deliveries
 from lootlake.plans.registry import health, instances
+from lootlake.plans.registry.topics import topic_states
 from lootlake.sources.landing import Landing
 
 
@@ -29,6 +31,16 @@ def topic_subscribers(
     return instances.subscribers_by_topic(instances.live_instances(_events(spark, data_dir), now))
 
 
+def topic_overview(spark: SparkSession, data_dir: str, now: datetime = TELEMETRY_NOW) -> DataFrame:
+    """List the topics in use with their messages, subscribers, queue depth and dead letters."""
+    landing = Landing(spark, data_dir)
+    return topic_states(
+        landing.rows("topic_messages"),
+        topic_subscribers(spark, data_dir, now),
+        deliveries(landing.rows("log_lines")),
+    )
+
+
 def instance_health_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each instance's health and load status after each of its health checks."""
     return health.statuses(health.judged_checks(_events(spark, data_dir)))

@@ -1,6 +1,7 @@
 """The registry and health queries in DuckDB SQL over the landing tables."""
 
 from lootlake.plans import sql as q
+from lootlake.plans.logs.sql import DELIVERY_OUTCOMES
 
 _NOW = q.instant("2026-03-30 02:00:00")
 _BEATS = "(SELECT DISTINCT * FROM registry_events WHERE kind IN ('register', 'deregister'))"
@@ -27,11 +28,30 @@ FROM lives WHERE next_seq IS NULL AND kind = 'register' AND ts >= {_NOW} - INTER
 VALID_TOPIC = "regexp_full_match(topic, '[a-zA-Z][a-zA-Z0-9._-]*') AND length(topic) <= 100"
 
 TOPIC_SUBSCRIBERS = f"""
-SELECT topic, list_sort(list(DISTINCT service)) AS services, count(DISTINCT service) AS service_count,
+SELECT topic, list_sort(list(DISTINCT service)) AS services,
+       count(DISTINCT service) AS service_count,
        count(DISTINCT (service, host, port)) AS instance_count
 FROM (SELECT *, unnest(topics) AS topic FROM ({REGISTRY_SNAPSHOT})) WHERE {VALID_TOPIC} GROUP BY 1
 """
 
+TOPIC_OVERVIEW = f"""
+WITH copies AS (
+    SELECT message_id, subscriber, outcome, dead_letter, min({q.string("line", "topic")}) AS topic
+    FROM ({DELIVERY_OUTCOMES}) JOIN log_lines ON {q.string("line", "messageId")} = message_id
+         AND {q.string("line", "subscriber")} = subscriber
+    WHERE {q.string("line", "event")} = 'delivery' AND {q.integer("line", "attempt")} IS NOT NULL
+    GROUP BY 1, 2, 3, 4
+)
+SELECT topic, messages, last_published_at, coalesce(services, []) AS services,
+       coalesce(waiting, 0) AS queue_depth, coalesce(dead, 0) AS dead_letters
+FROM (SELECT topic, count(DISTINCT message_id) AS messages, max(published_at) AS last_published_at
+      FROM topic_messages GROUP BY 1)
+LEFT JOIN ({TOPIC_SUBSCRIBERS}) USING (topic)
+LEFT JOIN (SELECT topic, count(*) FILTER (outcome = 'retrying') AS waiting,
+                  count(*) FILTER (dead_letter) AS dead
+           FROM copies GROUP BY 1) USING (topic)
+"""
+
 INSTANCE_HEALTH_CHECKS = f"""
 SELECT seq, service, host, port, ts, if(status // 100 = 2, 'healthy', 'unreachable') AS health,
        turn - max(if(latency_ms > 1000, 0, turn)) OVER timeline AS slow_streak,

@@ -27,7 +27,9 @@ def seed_crafting(
     known = players.groupBy(F.col("id").alias("player_id")).agg(
         F.min("created_on_utc").alias("first_seen_at"), F.lit(call_no).alias("inserted_by")
     )
-    attempts = latest(crafts.withColumnRenamed("row_key", "craft_id"), ["craft_id"], ["extracted_at"])
+    attempts = latest(
+        crafts.withColumnRenamed("row_key", "craft_id"), ["craft_id"], ["extracted_at"]
+    )
     offers = [
         (RECIPES, recipes.withColumnRenamed("code", "recipe_id").dropDuplicates(["recipe_id"])),
         (KNOWN_PLAYERS, known),

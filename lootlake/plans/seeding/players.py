@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lootlake.functions.columns import with_columns_once
 from lootlake.functions.game import answer_key, exam_questions
-from lootlake.functions.json_text import Member, INTEGER, entries
+from lootlake.functions.json_text import INTEGER, Member, entries
 from lootlake.operators.joins import lookup, with_every
 from lootlake.plans.progress.crafting import BY_EXAM, BY_LEVEL
 from lootlake.plans.seeding import tables

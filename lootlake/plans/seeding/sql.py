@@ -43,9 +43,11 @@ WHERE xp > 0 AND id NOT IN (SELECT row_key FROM {q.versions("bases")})
 
 BACKFILL_EXAM_ATTEMPTS = f"""
 SELECT player_id, exam.id AS exam_id, 'seed_encounter_' || exam.id AS encounter_id,
-       'passed' AS status, 100 AS grade, len({q.json_list("questions")})::INTEGER AS total_questions,
+       'passed' AS status, 100 AS grade, len({q.json_list("questions")})::INTEGER
+           AS total_questions,
        list_aggregate(list_transform({q.json_list("questions")}, lambda x:
-           {q.string("x", "id")} || '=' || {q.integer("x", "correct_option_id")}), 'string_agg', ',')
+           {q.string("x", "id")} || '=' || {q.integer("x", "correct_option_id")}), 'string_agg',
+           ',')
            AS answers,
        {_NOW} - INTERVAL 24 HOUR AS started_at, {_NOW} - INTERVAL 1430 MINUTE AS finished_at
 FROM {_VETERANS} veteran, {q.catalog("exam")} exam

@@ -98,7 +98,8 @@ def json_list(text: str) -> str:
 def json_entries(text: str) -> str:
     """A list of (key, value), one per member of a JSON object."""
     return f"""(CASE WHEN {json_kind(text)} = 'OBJECT' THEN list_transform(
-        list_zip(json_keys(TRY_CAST({text} AS JSON)), json_extract(TRY_CAST({text} AS JSON), '$.*')),
+        list_zip(json_keys(TRY_CAST({text} AS JSON)),
+        json_extract(TRY_CAST({text} AS JSON), '$.*')),
         lambda pair: {{'key': pair[1], 'value': pair[2]}}) END)"""
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootlake.functions.game import level_from_xp, recipe_ingredients
-from lootlake.functions.json_text import Member, BOOLEAN, INTEGER, list_length, with_members
+from lootlake.functions.json_text import BOOLEAN, INTEGER, Member, list_length, with_members
 from lootlake.functions.numbers import or_zero
 from lootlake.functions.text import default_if_blank
 from lootlake.functions.times import date_key

@@ -17,10 +17,10 @@ from lootlake.functions.game import (
     SESSION_STATUSES,
 )
 from lootlake.functions.json_text import (
-    Member,
     INSTANT,
     INTEGER,
     QUANTITY,
+    Member,
     entries,
     is_object,
     parse_strictly,

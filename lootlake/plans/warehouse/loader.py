@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from lootlake.functions.times import utc_now
 from lootlake.operators.validation import broken_rules, schema_rules
 from lootlake.operators.versions import latest
-from lootlake.session import cached
-from lootlake.sources.landing import Landing
+from lootlake.plans.warehouse.increments import Increment
+from lootlake.session import cached, temporary_scratch
+from lootlake.sources.landing import Landing, current_rows
 from lootlake.storage import Store, Table, Transaction
 
 REJECT_REASON = "reject_reason"
@@ -28,6 +29,7 @@ class TableLoad:
     `reads_history` is set. It returns any number of rows per input row, with the table's columns
     except `loaded_at`, and may reject rows itself in a column `reject_reason`. Further columns only
     appear in the records of rejects. Set `unique_keys` to spare the search for repeated keys.
+    Without an `increment`, the table is loaded in full even by an incremental pass.
     """
 
     table: Table
@@ -36,11 +38,18 @@ class TableLoad:
     transform: Callable[..., DataFrame]
     reads_history: bool = False
     unique_keys: bool = False
+    increment: Increment | None = None
 
-    def rows(self, landing: Landing) -> DataFrame:
-        """The transformed rows, before validation."""
-        read = landing.rows if self.reads_history else landing.current
-        return self.transform(*map(read, self.inputs))
+    def rows(self, landing: Landing, landed_after: datetime | None = None) -> DataFrame:
+        """The transformed rows before validation: all, or those that recent files bear on."""
+        inputs = [landing.rows(name) for name in self.inputs]
+        if landed_after and self.increment:
+            stamps = [landing.oldest_extract(name, landed_after) for name in self.inputs]
+            since = min(filter(None, stamps), default=None)
+            inputs = self.increment(inputs, since) if since else [rows.limit(0) for rows in inputs]
+        if not self.reads_history:
+            inputs = map(current_rows, self.inputs, inputs)
+        return self.transform(*inputs)
 
 
 class LoadCounts(NamedTuple):
@@ -117,11 +126,15 @@ def upsert_valid(
 
 
 def load_table(
-    store: Store, load: TableLoad, landing: Landing, all_or_nothing: bool = False
+    store: Store,
+    load: TableLoad,
+    landing: Landing,
+    all_or_nothing: bool = False,
+    landed_after: datetime | None = None,
 ) -> LoadCounts:
     """Transform a table's inputs, and `upsert_valid` the result in one commit."""
-    rows = load.rows(landing)
-    if not load.unique_keys:
-        rows = _one_row_per_key(rows, load.table)
-    with store.transaction() as transaction:
+    with temporary_scratch(store.spark), store.transaction() as transaction:
+        rows = load.rows(landing, landed_after)
+        if not load.unique_keys:
+            rows = _one_row_per_key(rows, load.table)
         return upsert_valid(transaction, load.table, rows, all_or_nothing)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +12,22 @@ from pyspark.sql.types import StructType
 from lootlake.operators.joins import child_rollup, union_all
 from lootlake.plans.warehouse.dimensions import dim_date
 from lootlake.plans.warehouse.loader import TableLoad, load_table
-from lootlake.plans.warehouse.runs import Run
+from lootlake.plans.warehouse.runs import ETL_RUNS, Run, last_loads
 from lootlake.plans.warehouse.tables import DIM_DATE, STAR_SCHEMA
 from lootlake.session import literal_rows, run_concurrently
 from lootlake.sources.landing import UNREACHABLE, Landing
 from lootlake.storage import Store
 
+# A file can appear this long after it was written, as an extract publishes its files at its end.
+LANDING_SLACK = timedelta(hours=1)
+
 
 def refresh_warehouse(
     store: Store,
     landing: Landing,
     loads: Sequence[TableLoad] = STAR_SCHEMA,
     all_or_nothing: bool = True,
+    incremental: bool = False,
     workers: int = 8,
 ) -> Run:
     """Load every table, `workers` at a time, and record the pass in the run ledger.
@@ -30,11 +35,14 @@ def refresh_warehouse(
     Each table commits on its own. A source that cannot be reached, or a table that fails, is
     recorded and left as it was while the others load. The pass raises only if the warehouse itself
     cannot be written. Without `all_or_nothing`, invalid rows are set aside and the rest is loaded.
+    An `incremental` pass loads only what has landed since each table's last recorded load.
     """
     with store.transaction() as transaction:
         transaction.create(*(load.table for load in loads))
         transaction.insert_absent(DIM_DATE, dim_date(store.spark))
     run = Run.start(store)
+    loaded_before = last_loads(store.read(ETL_RUNS)) if incremental else {}
+    marks = {table: started_at - LANDING_SLACK for table, started_at in loaded_before.items()}
 
     reachable: list[TableLoad] = []
     for source in dict.fromkeys(load.source for load in loads):
@@ -46,7 +54,7 @@ def refresh_warehouse(
 
     def attempt(load: TableLoad) -> None:
         try:
-            counts = load_table(store, load, landing, all_or_nothing)
+            counts = load_table(store, load, landing, all_or_nothing, marks.get(load.table.name))
         except Exception as error:
             run.note_failure(error, load.source, load.table.name)
         else:

@@ -82,7 +82,8 @@ _CANDIDATES = {
         ), entries AS (
             SELECT {q.date_key("extracted_at")} AS snapshot_date_key, row_key AS player_id,
                    entry.key AS resource_type_id, {q.quantity("entry.value")} AS quantity,
-                   bool_and(quantity IS NOT NULL) OVER (PARTITION BY row_key, extracted_at) AS valid,
+                   bool_and(quantity IS NOT NULL)
+                       OVER (PARTITION BY row_key, extracted_at) AS valid,
                    extracted_at
             FROM members
         )
@@ -103,18 +104,22 @@ _CANDIDATES = {
         FROM (SELECT {q.date_key("extracted_at")} AS snapshot_date_key, row_key AS player_id,
                      pet_mood, extracted_at
               FROM {q.versions("bases")}
-              QUALIFY extracted_at = max(extracted_at) OVER (PARTITION BY snapshot_date_key, row_key))
+              QUALIFY extracted_at = max(extracted_at)
+                  OVER (PARTITION BY snapshot_date_key, row_key))
         LEFT JOIN (SELECT player_id, extracted_at, count(*) rooms, sum(barricade_level) barricades
                    FROM {q.versions("base_rooms")} GROUP BY ALL) USING (player_id, extracted_at)
         LEFT JOIN (SELECT player_id, extracted_at, sum(level) levels
                    FROM {q.versions("facilities")} GROUP BY ALL) USING (player_id, extracted_at)
         LEFT JOIN (SELECT player_id, extracted_at, count(*) items, sum(morale_bonus) morale
-                   FROM {q.versions("decorations")} GROUP BY ALL) USING (player_id, extracted_at)""",
+                   FROM {q.versions("decorations")} GROUP BY ALL)
+                       USING (player_id, extracted_at)""",
     "dim_recipe": f"""
         WITH lines AS (
             SELECT id, {q.integer("line", "position")} AS place,
-                   {q.string("line", "resource_type")} || ' x' || {q.integer("line", "amount")} AS text
-            FROM (SELECT id, unnest({q.json_list("ingredients")}) AS line FROM {q.catalog("recipe")})
+                   {q.string("line", "resource_type")} || ' x' || {q.integer("line", "amount")}
+                       AS text
+            FROM (SELECT id, unnest({q.json_list("ingredients")}) AS line
+                  FROM {q.catalog("recipe")})
         )
         SELECT code AS recipe_id, name, output_item,
                coalesce(nullif(unlock_type, ''), 'none') AS unlock_type,
@@ -276,7 +281,8 @@ FROM {q.current("exam_attempts")} WHERE status <> 'in_progress' GROUP BY ALL
 """
 
 ACTIONS_BY_WEEKDAY = f"""
-SELECT dayname({q.day("started_at")}) AS weekday, {_ACTION_TYPE} AS action_type, count(*) AS actions,
+SELECT dayname({q.day("started_at")}) AS weekday, {_ACTION_TYPE} AS action_type,
+       count(*) AS actions,
        (sign(sum(duration_seconds))
         * ((2 * abs(sum(duration_seconds)) + count(*)) // (2 * count(*))))::BIGINT AS avg_seconds
 FROM {q.current("player_actions")} WHERE {q.day("started_at")} {_IN_CALENDAR} GROUP BY 1, 2
@@ -305,7 +311,8 @@ LEFT JOIN (SELECT player_id, count(*) crafts FROM {q.service("craft_attempts")}
 
 ZONE_ACTIVITY_DAILY = f"""
 WITH games AS {q.service("game_sessions")}, happenings AS (
-    SELECT zone_id, {q.day("created_on_utc")} AS date, 'session' AS what, NULL AS player_id FROM games
+    SELECT zone_id, {q.day("created_on_utc")} AS date, 'session' AS what, NULL AS player_id
+    FROM games
     UNION ALL
     SELECT zone_id, {q.day("a.started_at")}, 'action', player_id
     FROM {q.current("player_actions")} a JOIN games ON games.row_key = a.session_id

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from lootlake.plans.warehouse import dimensions, facts
+from lootlake.plans.warehouse.increments import changed_families, recent_rows
 from lootlake.plans.warehouse.loader import TableLoad
 from lootlake.storage import Table
 
@@ -49,6 +50,7 @@ DIM_PLAYER = TableLoad(
     inputs=["players"],
     transform=dimensions.dim_player,
     unique_keys=True,
+    increment=recent_rows,
 )
 
 FACT_TRADE = TableLoad(
@@ -63,6 +65,7 @@ FACT_TRADE = TableLoad(
     inputs=["trades", "trade_items"],
     transform=facts.fact_trade,
     unique_keys=True,
+    increment=changed_families("trade_id"),
 )
 
 FACT_GAME_SESSION = TableLoad(
@@ -79,6 +82,7 @@ FACT_GAME_SESSION = TableLoad(
     inputs=["game_sessions", "session_players"],
     transform=facts.fact_game_session,
     unique_keys=True,
+    increment=changed_families("session_id"),
 )
 
 FACT_PLAYER_ACTION = TableLoad(
@@ -93,6 +97,7 @@ FACT_PLAYER_ACTION = TableLoad(
     inputs=["player_actions"],
     transform=facts.fact_player_action,
     unique_keys=True,
+    increment=recent_rows,
 )
 
 DIM_EXAM = TableLoad(
@@ -123,6 +128,7 @@ FACT_EXAM_ATTEMPT = TableLoad(
     inputs=["exam_attempts"],
     transform=facts.fact_exam_attempt,
     unique_keys=True,
+    increment=recent_rows,
 )
 
 DIM_ROOM = TableLoad(
@@ -163,6 +169,7 @@ FACT_RESOURCE_TRANSACTION = TableLoad(
     inputs=["resource_transactions"],
     transform=facts.fact_resource_transaction,
     unique_keys=True,
+    increment=recent_rows,
 )
 
 FACT_RESOURCE_BALANCE = TableLoad(
@@ -176,6 +183,7 @@ FACT_RESOURCE_BALANCE = TableLoad(
     inputs=["inventories"],
     transform=facts.fact_resource_balance,
     reads_history=True,
+    increment=recent_rows,
 )
 
 FACT_BASE_SNAPSHOT = TableLoad(
@@ -191,6 +199,7 @@ FACT_BASE_SNAPSHOT = TableLoad(
     transform=facts.fact_base_snapshot,
     reads_history=True,
     unique_keys=True,
+    increment=recent_rows,
 )
 
 DIM_RECIPE = TableLoad(
@@ -218,6 +227,7 @@ FACT_CRAFT = TableLoad(
     inputs=["craft_attempts"],
     transform=facts.fact_craft,
     unique_keys=True,
+    increment=recent_rows,
 )
 
 DIM_ZOMBIE_TYPE = TableLoad(
@@ -245,6 +255,7 @@ FACT_ZOMBIE_INSTANCE = TableLoad(
     inputs=["zombie_instances"],
     transform=facts.fact_zombie_instance,
     unique_keys=True,
+    increment=recent_rows,
 )
 
 STAR_SCHEMA = (
@@ -279,4 +290,5 @@ FACT_EXAM_ANSWER = TableLoad(
     inputs=["exam_attempts"],
     transform=facts.fact_exam_answer,
     unique_keys=True,
+    increment=recent_rows,
 )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlake.functions.columns import ColumnOrName
-from lootlake.functions.json_text import Member, INTEGER
+from lootlake.functions.json_text import INTEGER, Member
 from lootlake.functions.numbers import or_zero
 from lootlake.functions.times import alive_at, shift
 from lootlake.operators.history import History

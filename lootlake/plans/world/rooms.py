@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lootlake.functions.columns import present
 from lootlake.functions.game import ACTION_STATUSES, ACTION_TYPES, started_minutes
-from lootlake.functions.json_text import Member, STRINGS, parse_strictly
+from lootlake.functions.json_text import STRINGS, Member, parse_strictly
 from lootlake.functions.text import slug
 from lootlake.operators.graph import nearest_targets
 from lootlake.operators.versions import earliest

@@ -7,7 +7,7 @@ delivered twice.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lootlake.functions.times import from_micros
 from lootlake.operators.versions import latest
 from lootlake.sources.schemas import (
     CATALOG_KINDS,
@@ -34,6 +35,11 @@ def service_table(service_rows: DataFrame, name: str) -> DataFrame:
     return rows.select("row_key", f"{name}.*", "extracted_at")
 
 
+def current_rows(name: str, rows: DataFrame) -> DataFrame:
+    """Each key's newest row among rows of a source table. The catalogue has no versions."""
+    return rows if name in CATALOG_KINDS else latest(rows, [key_of(name)], ["extracted_at"])
+
+
 def _as_service_rows(rows: DataFrame, name: str) -> DataFrame:
     structs = {other: F.lit(None).cast(f"struct<{ddl}>") for other, ddl in SERVICE_TABLES.items()}
     structs[name] = F.struct(*rows.drop("row_key", "extracted_at").columns)
@@ -66,9 +72,17 @@ class Landing:
 
     def current(self, name: str) -> DataFrame:
         """The most recently extracted row of each key of a source table."""
-        if name in CATALOG_KINDS:
-            return self.rows(name)
-        return latest(self.rows(name), [key_of(name)], ["extracted_at"])
+        return current_rows(name, self.rows(name))
+
+    def oldest_extract(self, name: str, landed_after: datetime) -> datetime | None:
+        """The least `extracted_at` of a source table in the files written after an instant."""
+        table = "service_rows" if name in SERVICE_TABLES else name
+        cutoff = f"{landed_after.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%S}"
+        reader = self.spark.read.schema(LANDING_TABLES[table]).option("timeZone", "UTC")
+        rows = reader.parquet(self.path(table), modifiedAfter=cutoff)
+        if name in SERVICE_TABLES:
+            rows = service_table(rows, name)
+        return from_micros(rows.agg(F.unix_micros(F.min("extracted_at"))).first()[0])
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A landing table as a stream of the files that arrive in it."""

@@ -57,7 +57,8 @@ def _generation(folder: str) -> int:
 def _partition_path(table: Table) -> Column:
     if not table.partition:
         return F.lit(table.name)
-    return F.concat(F.lit(f"{table.name}/{table.partition}="), F.col(table.partition).cast("string"))
+    value = F.col(table.partition).cast("string")
+    return F.concat(F.lit(f"{table.name}/{table.partition}="), value)
 
 
 def _distinct_paths(rows: DataFrame, path: Column) -> set[str]:
@@ -78,7 +79,7 @@ class Snapshot:
         return self._scan(table, self._folders(table)).drop(_WRITE_ID)
 
     def read_partitions(self, table: Table, keys: DataFrame) -> DataFrame:
-        """Read only the partitions that `keys` name, if the partition is part of the table's key."""
+        """Read only the partitions that `keys` name, if the partition is part of the key."""
         return self._scan(table, self._folders_in_reach(table, keys)).drop(_WRITE_ID)
 
     def is_empty(self, table: Table) -> bool:

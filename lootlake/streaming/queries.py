@@ -8,7 +8,6 @@ resulting table; with `Pace(every=...)` it runs until it is stopped.
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,8 +37,7 @@ def stream_warehouse_upsert(
 ) -> DataFrame:
     """Keep the action fact current as extracts arrive, in any order and however often."""
     landing, store = _open(spark, data_dir, store_dir, FACT_PLAYER_ACTION.table)
-    upsert = partial(warehouse.upsert_fact, FACT_PLAYER_ACTION)
-    run_stream(landing, "player_actions", store, "action_fact", upsert, pace)
+    run_stream(landing, "player_actions", store, "action_fact", warehouse.upsert_actions, pace)
     return store.read(FACT_PLAYER_ACTION.table).drop(*BOOKKEEPING)
 
 
@@ -98,7 +96,7 @@ def stream_counter_rate(
     """Keep the sliding per-second rate of every counter, by metric and job."""
     landing, store = _open(spark, data_dir, store_dir, rates.COUNTER_RATES)
     run_stream(landing, "metric_samples", store, "rates", rates.update_counter_rates, pace)
-    return store.read(rates.COUNTER_RATES).drop("hour")
+    return store.read(rates.COUNTER_RATES).drop("chunk")
 
 
 def stream_settle_ledger(

@@ -2,57 +2,44 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootlake.functions.times import time_slice
-from lootlake.operators.timeseries import (
-    SERIES,
-    STEPS_PER_CHUNK,
-    Grid,
-    chunk_increase,
-    combine,
-    pack,
-    per_second,
-)
+from lootlake.operators.timeseries import SERIES, Grid, chunk_increase, combine, pack, per_second
 from lootlake.plans.metrics.panels import RATE_WINDOW
-from lootlake.session import cached, materialize
+from lootlake.session import cached
 from lootlake.storage import Table, Transaction
 
 GRID = Grid()
-_HOUR = timedelta(hours=1)
 
 COUNTER_CHUNKS = Table(
     "counter_chunks",
     "instance string, job string, metric string, label_pairs string, chunk bigint, "
-    "points array<struct<at: bigint, value: double>>, hour bigint",
-    key=["hour", *SERIES, "chunk"],
-    partition="hour",
-    rebalance=False,
+    "points array<struct<at: bigint, value: double>>",
+    key=["chunk", *SERIES],
+    partition="chunk",
 )
 COUNTER_RATES = Table(
     "counter_rates",
-    "step timestamp, metric string, job string, value double, hour bigint",
-    key=["hour", "step", "metric", "job"],
-    partition="hour",
+    "step timestamp, metric string, job string, value double, chunk bigint",
+    key=["chunk", "step", "metric", "job"],
+    partition="chunk",
 )
 
 
 def update_counter_rates(transaction: Transaction, batch: DataFrame) -> None:
     """Add a batch's samples to the stored chunks, and work out the rates that they bear on again.
 
-    A rate is published as soon as it is known, and replaced if a late sample changes it.
+    A rate is published as soon as it is known, and replaced if a late sample changes it. Only the
+    ten-minute chunks that the batch falls into are read or written.
     """
     transaction.create(COUNTER_CHUNKS)
     counters = batch.where(F.col("metric").endswith("_total"))
-    hour = time_slice(GRID.instant(F.col("chunk") * STEPS_PER_CHUNK), _HOUR)
-    with cached(pack(counters, RATE_WINDOW, GRID).withColumn("hour", hour)) as arrived:
-        touched = arrived.select("hour", "metric", "job", "chunk").distinct()
+    by = {name: name for name in ("chunk", "metric", "job")}
+    with cached(pack(counters, RATE_WINDOW, GRID)) as arrived:
         known = (
-            transaction.read_partitions(COUNTER_CHUNKS, touched)
-            .join(touched, touched.columns, "left_semi")
+            transaction.read_partitions(COUNTER_CHUNKS, arrived)
+            .join(arrived.select(*by).distinct(), list(by), "left_semi")
             .withColumnRenamed("points", "known")
         )
         points = F.coalesce(F.sort_array(F.array_union("known", "points")), "known", "points")
@@ -60,7 +47,6 @@ def update_counter_rates(transaction: Transaction, batch: DataFrame) -> None:
             {"points": points, "is_changed": F.col("points").isNotNull()}
         )
         with cached(merged.drop("known")) as chunks:
-            by = {"metric": "metric", "job": "job", "hour": "hour"}
             increases = chunk_increase(chunks, by, RATE_WINDOW, GRID)
-            transaction.upsert(COUNTER_CHUNKS, chunks.where("is_changed"))
             transaction.upsert(COUNTER_RATES, combine(per_second(increases, RATE_WINDOW)))
+            transaction.upsert(COUNTER_CHUNKS, chunks.where("is_changed"))

@@ -15,8 +15,21 @@ from tests.support import LandingBuilder
 NOW = utc("2026-03-30T02:00:00")
 PLAYERS = ["p1", "p1", "p1", "p2", "P2", "p2 ", "é", "e\u0301", "\uffee", "🧟", "", "ghost"]
 RESOURCES = ["timber", "chalk", "lamp_oil", "Timber", "a.b", ""]
-SERVICES = ["gateway-service", "game-service", "message-broker", "etl-service", "étrange/ service", ""]
-TOPICS = ["ExamPassed", "AchievementUnlocked", "BaseDefenseChanged", "RecipeUnlocked", "ZoneUnlocked"]
+SERVICES = [
+    "gateway-service",
+    "game-service",
+    "message-broker",
+    "etl-service",
+    "étrange/ service",
+    "",
+]
+TOPICS = [
+    "ExamPassed",
+    "AchievementUnlocked",
+    "BaseDefenseChanged",
+    "RecipeUnlocked",
+    "ZoneUnlocked",
+]
 ODD_TOPICS = ["Event", "EventEvent", "examPassed", "9 lives", "a" * 101, "Fine\n", ""]
 MISTYPED = [None, "7", 7, 7.0, -2.5, 2**31, -(2**31), 10**30, 1e300, True, [], [1], {}, {"a": 1}]
 BIG = 2**31 - 1
@@ -103,7 +116,9 @@ class MessyTables:
             "exam_record_id": self.random.randrange(13),
             "course_category": self.pick("acoustics", "Acoustics", ""),
             "status": self.pick("passed", "failed", "abandoned", "in_progress", "Passed"),
-            "answers": self.json_text({f"q{n}": self.pick(0, 1) for n in range(self.pick(0, 3, 8))}),
+            "answers": self.json_text(
+                {f"q{n}": self.pick(0, 1) for n in range(self.pick(0, 3, 8))}
+            ),
             "started_at": self.play_time(),
             **self.nullable(
                 grade=self.pick(-5, 0, 55, 100),
@@ -114,7 +129,11 @@ class MessyTables:
     def resource_transactions(self):
         def result():
             gathered = self.pick(0, 3, 4.9, -4.9, BIG)
-            return {"resourceType": self.pick(*RESOURCES), "gathered": gathered, "costs": self.stock()}
+            return {
+                "resourceType": self.pick(*RESOURCES),
+                "gathered": gathered,
+                "costs": self.stock(),
+            }
 
         return self.versions("idempotency_key", [f"t{n}" for n in range(300)], lambda: {
             "player_id": self.pick(*PLAYERS),
@@ -155,7 +174,9 @@ class MessyTables:
                 max_players=4, cycle_number=1, created_on_utc=time(), started_at=time(),
                 finished_at=time(),
             )),
-            "session_players": self.keyed("r", 40, lambda: of_player(session_id=self.one_of("s", 24))),
+            "session_players": self.keyed(
+                "r", 40, lambda: of_player(session_id=self.one_of("s", 24))
+            ),
             "inventories": self.versions(
                 "row_key", PLAYERS, lambda: {"resources": self.json_text(self.stock())}, 6
             ),
@@ -166,7 +187,9 @@ class MessyTables:
             "facilities": self.keyed("f", 60, lambda: of_player(facility_type="shed", level=2), 5),
             "decorations": self.keyed("d", 60, lambda: of_player(item_id="rug", morale_bonus=3), 5),
             "craft_attempts": self.keyed("c", 120, lambda: of_player(
-                recipe_id=self.one_of("recipe", 32), status=pick("completed", "Completed", "failed"),
+                recipe_id=self.one_of("recipe", 32), status=pick(
+                    "completed", "Completed", "failed"
+                ),
                 item_delivered="rope", created_at=time(), completed_at=time(),
             )),
             "zombie_instances": self.keyed("z", 120, self.zombie),
@@ -185,7 +208,11 @@ class MessyTables:
             return {"text": "why?", "options": ["a", "b"], **choice}
 
         def ingredient():
-            return {"resource_type": pick(*RESOURCES), "amount": pick(-1, 1, 10), "position": pick(0, 1)}
+            return {
+                "resource_type": pick(*RESOURCES),
+                "amount": pick(-1, 1, 10),
+                "position": pick(0, 1),
+            }
 
         def recipe():
             kinds = {"examPassed": "exam1", "zoneUnlocked": "zone1", "resourceDiscovered": "chalk"}
@@ -213,11 +240,17 @@ class MessyTables:
             "node": (5, lambda: fields(quantity=pick(-1, 5, 500))),
             "recipe": (30, recipe),
             "zombie_type": (10, lambda: {
-                "doc": self.json_text({**zombie_type, "attackStrength": 2, "curable": pick(True, False)})
+                "doc": self.json_text(
+                    {**zombie_type, "attackStrength": 2, "curable": pick(True, False)}
+                )
             }),
         }
         entries = [
-            {"kind": kind, "code": RESOURCES[n] if kind == "resource_type" else f"{kind}{n}", **make()}
+            {
+                "kind": kind,
+                "code": RESOURCES[n] if kind == "resource_type" else f"{kind}{n}",
+                **make(),
+            }
             for kind, (count, make) in kinds.items()
             for n in range(count)
         ]
@@ -275,7 +308,12 @@ class MessyTables:
         etl = ["etl_run_started", "etl_run_finished", "table_loaded", "table_skipped"]
         trace = {"correlationId": self.one_of("c", 30), "status": status}
         return {"level": pick("ERROR", "Warning", "error", " ERROR", "INFO")} | pick(
-            {"event": "request", **trace, "route": pick("/a", "/A"), "durationMs": pick(1, 2.5, 90)},
+            {
+                "event": "request",
+                **trace,
+                "route": pick("/a", "/A"),
+                "durationMs": pick(1, 2.5, 90),
+            },
             {"event": "call", **trace, "targetService": "t", "instance": pick("i1", "i2")},
             {"event": "delivery", "messageId": self.one_of("m", 40), "subscriber": pick("a", "b"),
              "attempt": pick(1, 2, 3), "status": status},
@@ -320,15 +358,34 @@ class MessyTables:
             app_resource_transactions_total app_saga_compensations_total broker_reroutes_total
             broker_http_requests_total broker_grpc_calls_total broker_queue_pending up
             app_database_up app_circuit_breaker_open broker_circuit_breaker_open""".split()
-        buckets = ["http_request_duration_seconds_bucket", "broker_dispatch_duration_seconds_bucket"]
+        buckets = [
+            "http_request_duration_seconds_bucket",
+            "broker_dispatch_duration_seconds_bucket",
+        ]
         return [sample for metric in metrics * 6 + buckets * 24 for sample in self.series(metric)]
 
     def metric_scrapes(self):
         sound = [
-            "", " \t", "# m 1", "m 1", "m:x{} -.5e3", "\tm  NaN\t1774835999464 ", 'm{b="}",a="1 2",} +Inf',
-            r'm{job="j",a="",f="\\n\n\"\\"} 3.', 'up{instance="é=,"} -Inf -5',
+            "",
+            " \t",
+            "# m 1",
+            "m 1",
+            "m:x{} -.5e3",
+            "\tm  NaN\t1774835999464 ",
+            'm{b="}",a="1 2",} +Inf',
+            r'm{job="j",a="",f="\\n\n\"\\"} 3.',
+            'up{instance="é=,"} -Inf -5',
+        ]
+        broken = [
+            "m",
+            "9m 1",
+            "m many",
+            'm{a="1} 1',
+            "m 1 2 3",
+            "m 1\r",
+            'm{a=1} 1',
+            r'm{a="\t"} 1',
         ]
-        broken = ["m", "9m 1", "m many", 'm{a="1} 1', "m 1 2 3", "m 1\r", 'm{a=1} 1', r'm{a="\t"} 1']
         return [
             {"instance": self.one_of("i", 3), "job": "j", "scraped_at": NOW + timedelta(seconds=n),
              "body": self.maybe("\n".join(self.some(lambda: self.pick(*sound * 9, *broken), 6)))}

@@ -41,8 +41,8 @@ class LandingBuilder(Landing):
         for table in LANDING_TABLES:
             Path(self.path(table)).mkdir(parents=True)
 
-    def add(self, table: str, *records: dict) -> None:
-        """Land records; fields that they leave out are null."""
+    def add(self, table: str, *records: dict) -> Path:
+        """Land records in a new file; fields that they leave out are null."""
         if table in SERVICE_TABLES:
             nested = ({**record, "source_table": table, table: record} for record in records)
             return self.add("service_rows", *nested)
@@ -52,7 +52,7 @@ class LandingBuilder(Landing):
         pq.write_table(pa.Table.from_pylist(list(records), schema), draft)
         # Streams take files in the order of their modification times.
         os.utime(draft, (self._created + self._files,) * 2)
-        draft.rename(f"{self.path(table)}/part-{self._files:04d}.parquet")
+        return draft.rename(f"{self.path(table)}/part-{self._files:04d}.parquet")
 
     def add_empty_files(self) -> None:
         for table in LANDING_TABLES:

@@ -10,7 +10,11 @@ def test_query_options_reach_the_query(spark, landing, tmp_path):
     landing.add("metric_samples", {**series, "ts": at(0), "value": 1.0})
     options = f"--data-dir {landing.folder} --step 60 --end 2026-03-30T01:02 --out {tmp_path}/out"
     assert main(["query", "availability_gauges", *options.split()]) == 0
-    assert tuples(spark.read.parquet(f"{tmp_path}/out"), "step") == [(at(0),), (at(60),), (at(120),)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/out"), "step") == [
+        (at(0),),
+        (at(60),),
+        (at(120),),
+    ]
 
 
 def test_jobs_run_once_unless_asked_to_repeat():
@@ -30,5 +34,6 @@ def test_the_refreshed_warehouse_answers_sql(landing, store, capsys):
 
 def test_a_single_pass_fails_if_the_warehouse_cannot_be_written(landing, tmp_path, capsys):
     (tmp_path / "file").write_text("")
-    assert main(["refresh", "--data-dir", landing.folder, "--store-dir", f"{tmp_path}/file/store"]) == 1
+    unwritable = f"{tmp_path}/file/store"
+    assert main(["refresh", "--data-dir", landing.folder, "--store-dir", unwritable]) == 1
     assert json.loads(capsys.readouterr().err.splitlines()[-1])["event"] == "etl_run_failed"

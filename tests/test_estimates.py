@@ -65,7 +65,9 @@ def test_latency_quantiles_are_close_in_rank(spark, folder):
             assert durations[lowest - 1] <= estimate <= durations[highest - 1]
 
 
-@pytest.mark.parametrize(("model", "least_area"), [(exam_pass_model, 0.85), (player_churn_model, 0.7)])
+@pytest.mark.parametrize(
+    ("model", "least_area"), [(exam_pass_model, 0.85), (player_churn_model, 0.7)]
+)
 def test_models_rank_well_and_are_calibrated(spark, data_root, model, least_area):
     scored = pd.DataFrame(records(model(spark, str(data_root / "sf0.1"))))
     labels, scores = scored.iloc[:, 1], scored.iloc[:, 2]
@@ -90,7 +92,9 @@ def test_pass_probabilities_ignore_the_results_of_scored_attempts(spark, data_ro
     attempts, is_scored = landing.current("exam_attempts"), F.col("started_at") >= F.lit(FINAL_WEEK)
     altered = attempts.withColumns(
         {
-            "status": F.when(is_scored & (F.col("status") == "passed"), "failed").otherwise(F.col("status")),
+            "status": F.when(
+                is_scored & (F.col("status") == "passed"), "failed"
+            ).otherwise(F.col("status")),
             "grade": F.when(is_scored, 0).otherwise(F.col("grade")),
         }
     )
@@ -104,5 +108,7 @@ def test_pass_probabilities_ignore_the_results_of_scored_attempts(spark, data_ro
 def test_churn_probabilities_ignore_actions_after_the_cut(spark, data_root):
     actions = Landing(spark, data_root / "sf0.01").current("player_actions")
     known = actions.where(F.col("created_on_utc") < F.lit(FINAL_WEEK))
-    before, after = (tuples(predict_churn(rows, FINAL_WEEK).drop("churned")) for rows in (actions, known))
+    before, after = (
+        tuples(predict_churn(rows, FINAL_WEEK).drop("churned")) for rows in (actions, known)
+    )
     assert before == after

@@ -15,7 +15,9 @@ def values(spark):
 
     def apply(function, *inputs):
         arguments = [given if isinstance(given, tuple) else (given,) for given in inputs]
-        cases = [{f"c{n}_{i}": F.lit(x) for i, x in enumerate(xs)} for n, xs in enumerate(arguments)]
+        cases = [
+            {f"c{n}_{i}": F.lit(x) for i, x in enumerate(xs)} for n, xs in enumerate(arguments)
+        ]
         row = spark.range(1).withColumns({name: x for case in cases for name, x in case.items()})
         results = (function(*case).alias(f"r{n}") for n, case in enumerate(cases))
         return list(records(row.select(*results))[0].values())
@@ -96,7 +98,18 @@ def test_a_member_of_another_type_is_missing(values, read, written, expected):
 
 def test_only_exactly_one_object_is_an_object(values):
     # The broken documents are made up for the test.
-    broken = ["{} x", "{}{}", "{},{}", "{}]", "{}]}", "{'a':1}", '{"a":NaN}', '{"a":1,}', "[{}]", ""]
+    broken = [
+        "{} x",
+        "{}{}",
+        "{},{}",
+        "{}]",
+        "{}]}",
+        "{'a':1}",
+        '{"a":NaN}',
+        '{"a":1,}',
+        "[{}]",
+        "",
+    ]
     assert values(json_text.is_object, *broken, "null", None) == [False] * 12
     assert values(json_text.is_object, " {}\n", '{"a":{"b":1,"b":2},"a":1}') == [True, True]
 

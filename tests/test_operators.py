@@ -27,7 +27,12 @@ def events(spark):
     draw = random.Random(7)
     keys = ["hot"] * 10 + ["a", "b", "c", None]
     rows = [
-        (seq, draw.choice(keys), at(draw.randrange(0, 3000, 5)), draw.choice([None, -2, 0, 1, 1, 3]))
+        (
+            seq,
+            draw.choice(keys),
+            at(draw.randrange(0, 3000, 5)),
+            draw.choice([None, -2, 0, 1, 1, 3]),
+        )
         for seq in range(600)
     ]
     return spark.createDataFrame(rows, "seq bigint, key string, ts timestamp, value int").cache()
@@ -45,7 +50,9 @@ def test_previous_value_crosses_slices(events, history):
 
 
 def test_recent_values_cross_slices(events, history):
-    expected = events.withColumn("recent", F.collect_list("seq").over(in_order().rowsBetween(-3, -1)))
+    expected = events.withColumn(
+        "recent", F.collect_list("seq").over(in_order().rowsBetween(-3, -1))
+    )
     assert tuples(history.with_recent(events, "seq", 3, "recent")) == tuples(expected)
 
 
@@ -65,7 +72,9 @@ def test_running_total_restarts(events, history):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_is_a_join(spark, events, how):
-    names = spark.createDataFrame([("hot", 1), ("a", None), ("z", 3), (None, 4)], "key string, n int")
+    names = spark.createDataFrame(
+        [("hot", 1), ("a", None), ("z", 3), (None, 4)], "key string, n int"
+    )
     rows = events.union(events)
     expected = rows.join(names, "key", how)
     assert tuples(lookup(rows, names, ["key"], how), *expected.columns) == tuples(expected)
@@ -118,7 +127,9 @@ def test_components_of_a_chain_a_hub_and_scattered_edges(spark, edges_per_block)
     draw.shuffle(edges)
     neighbours = adjacency(edges + [edge[::-1] for edge in edges])
 
-    labels = connected_components(spark.createDataFrame(edges, "a string, b string"), edges_per_block)
+    labels = connected_components(
+        spark.createDataFrame(edges, "a string, b string"), edges_per_block
+    )
     pairs = tuples(labels, "component", "node")
     assert len(pairs) == len(neighbours)
     expected = {frozenset(walk(node, neighbours)) for node in neighbours}
@@ -169,7 +180,13 @@ def test_a_gauge_lasts_until_the_next_sample_or_the_lookback(spark):
     readings = timeseries.gauge_readings(
         series(spark, (570, 1), (581, 2), (589, 3)), {}, Grid(), lookback=timedelta(seconds=31)
     )
-    assert tuples(readings) == [(at(570), 1), (at(580), 1), (at(590), 3), (at(600), 3), (at(610), 3)]
+    assert tuples(readings) == [
+        (at(570), 1),
+        (at(580), 1),
+        (at(590), 3),
+        (at(600), 3),
+        (at(610), 3),
+    ]
 
 
 @pytest.mark.parametrize(

@@ -12,7 +12,13 @@ QUERIES = all_queries()
 
 
 def line(seq: int, text: str, container: str = "/a", service: str = "etl-service") -> dict:
-    return {"seq": seq, "ts": at(seq // 2), "service": service, "container": container, "line": text}
+    return {
+        "seq": seq,
+        "ts": at(seq // 2),
+        "service": service,
+        "container": container,
+        "line": text,
+    }
 
 
 @pytest.mark.parametrize(
@@ -49,10 +55,14 @@ def test_each_container_is_exported_as_one_file_oldest_first(spark, landing, tmp
 
 
 def test_the_exam_catalog_can_be_filtered(spark, messy):
-    exams = tuples(QUERIES["public_exam_catalog"](spark, messy.folder), "exam_id", "course_category")
+    exams = tuples(
+        QUERIES["public_exam_catalog"](spark, messy.folder), "exam_id", "course_category"
+    )
     optics = QUERIES["public_exam_catalog"](spark, messy.folder, category="optics")
-    assert tuples(optics, "exam_id", "course_category") == [e for e in exams if e[1] == "optics"] != []
-    assert tuples(QUERIES["public_exam_catalog"](spark, messy.folder, exam_id=0), "exam_id") == [(0,)]
+    expected = [(exam_id,) for exam_id, category in exams if category == "optics"]
+    assert tuples(optics, "exam_id") == expected != []
+    single = QUERIES["public_exam_catalog"](spark, messy.folder, exam_id=0)
+    assert tuples(single, "exam_id") == [(0,)]
 
 
 def test_an_unreachable_input_locks_only_its_own_recipes(spark, data_root, monkeypatch, caplog):
@@ -60,10 +70,20 @@ def test_an_unreachable_input_locks_only_its_own_recipes(spark, data_root, monke
     complete = tuples(QUERIES["recipe_unlocks"](spark, folder))
     assert any(kind == "examPassed" and unlocked for _, _, kind, unlocked in complete)
 
-    monkeypatch.setattr(Landing, "path", lambda self, table: path(self, table.replace("exam_", "no_")))
+    monkeypatch.setattr(
+        Landing, "path", lambda self, table: path(self, table.replace("exam_", "no_"))
+    )
     degraded = tuples(QUERIES["recipe_unlocks"](spark, folder, flag_unavailable=True))
     assert degraded == [
         (player, recipe, kind, unlocked and kind != "examPassed", kind == "examPassed")
         for player, recipe, kind, unlocked in complete
     ]
     assert "exam attempts are unavailable" in caplog.text
+
+
+def test_sagas_can_be_listed_by_outcome(spark, messy):
+    failed = tuples(
+        QUERIES["saga_audit"](spark, messy.folder).where("outcome = 'failed'"), "saga_id"
+    )
+    listed = QUERIES["recent_sagas"](spark, messy.folder, outcome="failed")
+    assert tuples(listed, "saga_id") == failed != []

@@ -70,7 +70,9 @@ def test_backfill_needs_exams_and_grants_the_achievement(spark, landing, store):
     exam = {"id": 4, "kind": "exam", "code": "e", "name": "E", "course_category": "acoustics"}
     landing.add("game_catalog", exam)
     added = queries.backfill_exam_attempts(spark, landing.folder, store.path)
-    assert tuples(added, "player_id", "encounter_id", "answers") == [("veteran", "seed_encounter_4", None)]
+    assert tuples(added, "player_id", "encounter_id", "answers") == [
+        ("veteran", "seed_encounter_4", None)
+    ]
     achievements = tuples(store.read(tables.ACHIEVEMENTS), "player_id", "achievement")
     assert achievements == [("veteran", "allExamsPassed:acoustics")]
 
@@ -82,4 +84,5 @@ def test_rejected_commands_and_dead_letters_get_their_own_tables(spark, messy, s
     assert rejects == tuples(verdicts.where("NOT valid"), "seq", "reasons")
 
     outcomes = QUERIES["delivery_outcomes"](spark, messy.folder, store.path)
-    assert tuples(store.read(DEAD_LETTERS)) == tuples(outcomes.where("dead_letter").drop("dead_letter"))
+    dead = outcomes.where("dead_letter").drop("dead_letter")
+    assert tuples(store.read(DEAD_LETTERS), *dead.columns) == tuples(dead)

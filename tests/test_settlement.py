@@ -7,8 +7,8 @@ from lootlake.plans import sql
 from lootlake.plans.economy.inventories import inventory_balances
 from lootlake.plans.economy.queries import settle_ledger
 from lootlake.plans.economy.settlement import open_entries, settle
-from lootlake.streaming.ledger import JOURNAL
 from lootlake.plans.economy.sql import COMMANDS
+from lootlake.streaming.ledger import JOURNAL
 from lootlake.streaming.queries import stream_settle_ledger
 from tests.messy import land_messy_tables
 from tests.support import at, forget_last_batch, run_sql, tuples
@@ -19,7 +19,9 @@ OUTCOME = ("seq", "player_id", "outcome", "total_after")
 def outcome_given(past: list[dict], command: dict, balance: Counter) -> str:
     """Decide one command by searching all that its player did before."""
     stored = {c["idempotency_key"]: c for c in past if c["outcome"] in ("applied", "refunded")}
-    key, undoes, operation = command["idempotency_key"], command["compensates"], command["operation"]
+    key, undoes, operation = command["idempotency_key"], command["compensates"], command[
+        "operation"
+    ]
 
     def was_named(name: str, outcome: str) -> bool:
         return any((c["compensates"], c["outcome"]) == (name, outcome) for c in past)
@@ -47,7 +49,8 @@ def brute_force(folder) -> tuple[list[tuple], list[tuple]]:
     inventories = f"FROM {sql.inventory_quantities(sql.service('inventories'))}"
     for row in run_sql(inventories, folder).to_pylist():
         balances.setdefault(row["player_id"], Counter())[row["resource_type_id"]] = row["quantity"]
-    log = f"FROM {COMMANDS} WHERE sound AND operation IN ('gather', 'spend', 'refund') ORDER BY ts, seq"
+    log = f"""FROM {COMMANDS} WHERE sound AND operation IN ('gather', 'spend', 'refund')
+        ORDER BY ts, seq"""
     for command in run_sql(log, folder).to_pylist():
         player, command["costs"] = command["player_id"], Counter()
         for line in command["lines"]:
@@ -57,7 +60,9 @@ def brute_force(folder) -> tuple[list[tuple], list[tuple]]:
         command["outcome"] = outcome_given(past, command, balance)
         past.append(command)
         if command["outcome"] in ("applied", "refunded"):
-            (balance.subtract if command["operation"] == "spend" else balance.update)(command["costs"])
+            (
+                balance.subtract if command["operation"] == "spend" else balance.update
+            )(command["costs"])
         outcomes.append((command["seq"], player, command["outcome"], balance.total()))
     return sorted(outcomes), sorted((who, what, balances[who][what]) for who, what in named)
 

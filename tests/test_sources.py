@@ -29,7 +29,9 @@ def database(spark) -> Database:
         ]),
     }
     for table, (key, rows) in contents.items():
-        writer = spark.createDataFrame(rows).write.option("createTableColumnTypes", f"{key} VARCHAR(99)")
+        writer = spark.createDataFrame(rows).write.option(
+            "createTableColumnTypes", f"{key} VARCHAR(99)"
+        )
         writer.jdbc(f"{url};create=true", table)
     return Database("player", {"players": "players", "trades": "deals"}, url, f"{url}_down")
 
@@ -72,7 +74,9 @@ def test_postgres_sessions_are_read_only_whatever_the_settings_say():
     settings = {"kind": "postgres", "name": "game", "tables": {}, "database": "game"}
     hosts, properties = ["a.invalid:5432", "b.invalid:5432"], {"readOnly": "false"}
     source = source_from_settings({**settings, "hosts": hosts, "properties": properties})
-    assert source.standby_url.endswith("//a.invalid:5432,b.invalid:5432/game?targetServerType=secondary")
+    assert source.standby_url.endswith(
+        "//a.invalid:5432,b.invalid:5432/game?targetServerType=secondary"
+    )
     assert source.properties["readOnly"] == "true"
 
 
@@ -85,7 +89,8 @@ def test_exported_documents_reach_the_warehouse(spark, landing, tmp_path):
     )
     export = DocumentExport("zombie", {"zombie_instances": "zombies.json"}, str(tmp_path))
     missing = replace(export, folder=str(tmp_path / "missing"))
-    assert tuples(extract_sources(landing, [export, missing], at(9)), "rows_extracted") == [(None,), (2,)]
+    report = extract_sources(landing, [export, missing], at(9))
+    assert tuples(report, "rows_extracted") == [(None,), (2,)]
     facts = load_fact_zombie_instance(spark, landing.folder)
     assert tuples(facts, "instance_id", "spawned_at") == [("65f0", at(0))]
 
@@ -99,9 +104,12 @@ def test_metric_pages_worked_by_hand(spark, landing):
         "",
         f'm{{a="{long_value}"}} -Inf',
     ]
-    scrapes = ({"instance": "i", "job": "j", "scraped_at": at(n), "body": b} for n, b in enumerate(bodies))
+    scrapes = (
+        {"instance": "i", "job": "j", "scraped_at": at(n), "body": b} for n, b in enumerate(bodies)
+    )
     landing.add("metric_scrapes", *scrapes)
-    assert tuples(ingest_metric_scrapes(spark, landing.folder), "metric", "ts", "labels", "value") == [
+    samples = ingest_metric_scrapes(spark, landing.folder)
+    assert tuples(samples, "metric", "ts", "labels", "value") == [
         ("m", at(4), "a=" + '"' * 50_000, float("-inf")),
         ("m", at(5), "a=x\\n\n},exported_job=j,z=1", 25.0),
         *(("up", at(second), "", is_up) for second, is_up in enumerate([1, 0, 0, 1, 1])),

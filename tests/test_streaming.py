@@ -30,7 +30,13 @@ STREAMS = {
 
 
 def message(key: str) -> dict:
-    return {"message_id": key, "topic": "T", "publisher": "p", "published_at": at(0), "payload": "{}"}
+    return {
+        "message_id": key,
+        "topic": "T",
+        "publisher": "p",
+        "published_at": at(0),
+        "payload": "{}",
+    }
 
 
 @pytest.mark.parametrize("in_order", [False, True], ids=["shuffled", "in_order"])
@@ -101,9 +107,13 @@ def test_a_correction_can_reject_a_trade_and_accept_it_again(spark, landing, sto
 def test_alerts_look_back_over_idle_hours_and_yield_to_late_events(spark, landing, store):
     def run_with(*arrivals: tuple) -> list:
         instance = {"service": "s", "host": "h", "port": 1, "status": 200, "latency_ms": 2000}
-        rows = ({"seq": second, "ts": at(second), "kind": kind, **instance} for second, kind in arrivals)
+        rows = (
+            {"seq": second, "ts": at(second), "kind": kind, **instance} for second, kind in arrivals
+        )
         landing.add("registry_events", *rows)
-        return tuples(queries.stream_health_alerts(spark, landing.folder, store.path), "seq", "alert")
+        return tuples(
+            queries.stream_health_alerts(spark, landing.folder, store.path), "seq", "alert"
+        )
 
     assert run_with((0, "check"), (7300, "check"), (10790, "register")) == []
     critical = (40000, "service load critical")

@@ -1,4 +1,5 @@
 import json
+import os
 from dataclasses import replace
 from datetime import date
 
@@ -12,6 +13,8 @@ from lootlake.plans.warehouse.loader import RejectedRowsError, TableLoad, load_t
 from lootlake.plans.warehouse.refresh import refresh_warehouse
 from lootlake.plans.warehouse.runs import ETL_RUNS, newest_runs, runs_from_log
 from lootlake.sources.landing import Landing
+from lootlake.storage import Store
+from tests.messy import MessyTables
 from tests.support import assert_matches_sql, at, player, records, tuples
 
 
@@ -21,7 +24,13 @@ def trade(key: str, **fields) -> dict:
 
 
 def item(key: str, trade_id: str, quantity: int) -> dict:
-    return {"row_key": key, "trade_id": trade_id, "side": 0, "quantity": quantity, "extracted_at": at(0)}
+    return {
+        "row_key": key,
+        "trade_id": trade_id,
+        "side": 0,
+        "quantity": quantity,
+        "extracted_at": at(0),
+    }
 
 
 def test_calendar(spark):
@@ -42,7 +51,9 @@ def test_rejects_are_set_aside_once_with_their_reasons(store, landing):
     for _ in range(2):
         assert load_table(store, tables.FACT_TRADE, landing) == (1, 2)
     assert tuples(store.read(tables.FACT_TRADE.table), "trade_id") == [("fine",)]
-    overflow, missing = tuples(store.read(rejects_table(tables.FACT_TRADE.table)), "reason", "record")
+    overflow, missing = tuples(
+        store.read(rejects_table(tables.FACT_TRADE.table)), "reason", "record"
+    )
     assert overflow[0] == "items_offered_out_of_range" and missing[0] == "missing_to_player_id"
     assert json.loads(overflow[1])["items_offered"] == 2**31
 
@@ -69,7 +80,9 @@ def test_a_snapshot_merges_into_its_own_day_only(store, landing):
     balances = tables.FACT_RESOURCE_BALANCE
 
     def load_snapshot(time: str, resources: str) -> set[str]:
-        landing.add("inventories", {"row_key": "a", "resources": resources, "extracted_at": utc(time)})
+        landing.add(
+            "inventories", {"row_key": "a", "resources": resources, "extracted_at": utc(time)}
+        )
         is_new = F.col("extracted_at") == F.lit(utc(time))
         only_new = replace(balances, transform=lambda rows: balances.transform(rows.where(is_new)))
         load_table(store, only_new, landing)
@@ -78,7 +91,8 @@ def test_a_snapshot_merges_into_its_own_day_only(store, landing):
     first_day_files = load_snapshot("2026-03-01T12:00", '{"timber": 1}')
     load_snapshot("2026-03-02T08:00", '{"timber": 2, "chalk": 5.9}')
     assert first_day_files < load_snapshot("2026-03-02T20:00", '{"timber": 0}')
-    assert tuples(store.read(balances.table), "snapshot_date_key", "resource_type_id", "quantity") == [
+    stored = store.read(balances.table)
+    assert tuples(stored, "snapshot_date_key", "resource_type_id", "quantity") == [
         (20260301, "timber", 1), (20260302, "chalk", 5), (20260302, "timber", 0),
     ]
 
@@ -107,13 +121,20 @@ def test_failures_cost_only_their_own_tables_and_are_recorded(spark, store, land
     refresh_warehouse(store, landing, loads, all_or_nothing=False)
 
     second, first = records(newest_runs(store.read(ETL_RUNS)))
-    assert (first["run_id"], first["status"], first["rows_loaded"]) == (1, "partial", [("dim_player", 1)])
-    assert [(e["source"], e["table"]) for e in first["errors"]] == [("exam", None), ("player", "fact_trade")]
+    assert (first["run_id"], first["status"], first["rows_loaded"]) == (
+        1, "partial", [("dim_player", 1)]
+    )
+    assert [(e["source"], e["table"]) for e in first["errors"]] == [
+        ("exam", None),
+        ("player", "fact_trade"),
+    ]
     assert (second["run_id"], second["status"], second["errors"]) == (2, "ok", [])
 
     logged = enumerate(capsys.readouterr().err.splitlines())
     source = {"service": "etl-service", "container": "/etl"}
-    landing.add("log_lines", *({"seq": n, "ts": at(n), "line": line, **source} for n, line in logged))
+    landing.add(
+        "log_lines", *({"seq": n, "ts": at(n), "line": line, **source} for n, line in logged)
+    )
     retold = runs_from_log(landing.rows("log_lines"))
     assert tuples(retold, "run_id", "status", "tables_loaded", "rows_loaded", "errors") == [
         (1, "partial", 1, 1, 2), (2, "ok", 3, 1, 0),
@@ -137,10 +158,31 @@ def test_a_stopped_run_stays_running_and_the_next_one_completes(store, landing):
     assert store.read(tables.FACT_TRADE.table).count() == 1
 
 
+def test_incremental_passes_leave_the_same_tables_as_full_ones(spark, store, landing):
+    loads = [tables.FACT_TRADE, tables.FACT_CRAFT, tables.FACT_BASE_SNAPSHOT]
+    rows = sorted(MessyTables(4).draw()["service_rows"], key=lambda row: row["extracted_at"])
+    newest, overdue = rows[-300:], rows[-900:-300:7]
+    full = Store(spark, f"{store.path}-full")
+    totals = []
+    for arrived in ([row for row in rows[:-300] if row not in overdue], newest, overdue, []):
+        file = landing.add("service_rows", *arrived)
+        os.utime(file)
+        run = refresh_warehouse(store, landing, loads, all_or_nothing=False, incremental=True)
+        refresh_warehouse(full, landing, loads, all_or_nothing=False)
+        os.utime(file, (0, 0))
+        for load in loads:
+            kept, expected = (where.read(load.table).drop("loaded_at") for where in (store, full))
+            assert tuples(kept) == tuples(expected)
+        totals.append(sum(run.rows_loaded.values()))
+    assert totals[0] > totals[1] > totals[3] == 0
+
+
 def test_a_second_pass_changes_no_count_and_reports_run_on_the_store(spark, store, data_root):
     folder = str(data_root / "sf0.001")
     first, second = (
-        tuples(queries.warehouse_refresh(spark, folder, store.path).drop("run_id")) for _ in range(2)
+        tuples(
+            queries.warehouse_refresh(spark, folder, store.path).drop("run_id")
+        ) for _ in range(2)
     )
     assert first == second
     report = reports.gathered_by_day_and_name(
