@@ -14,6 +14,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
         # A zone with daylight saving shows up any job that takes the session's day for the UTC day.
         "spark.sql.session.timeZone": "Europe/Bucharest",
     }
