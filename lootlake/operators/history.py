@@ -1,130 +1,81 @@
 """Order-dependent values over each key's history, without sending a key to a single task.
 
-A plain window partitioned by key would give the busiest player's whole history to one task. Here
-the history is cut into slices that are scanned in parallel. Only one summary per slice meets the
-key's other summaries, and what carries over is fed back into each slice as its opening row.
+A window partitioned by key would give the busiest player's whole history to one task. Here all rows
+are sorted into even ranges, which cut through a busy key wherever they have to, even inside a burst
+at one instant. Only one summary per range meets a key's other summaries, and what carries over is
+fed back into each range as its opening row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lootlake.functions.numbers import or_zero
-from lootlake.functions.times import time_slice
-
-SLICE_WIDTH = timedelta(minutes=2)
-
-
-def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, offset)
-
-
-def _total_since_restart(window: WindowSpec) -> Column:
-    so_far = _up_to(window, 0)
-    total = F.sum("_amount").over(so_far)
-    before_restart = F.when(F.col("_restart"), total - F.col("_amount"))
-    return total - or_zero(F.last(before_restart, ignorenulls=True).over(so_far))
-
-
-@dataclass(frozen=True)
-class History:
-    """How rows line up: per `keys`, sorted by `order`, along which `slice` never decreases."""
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    slice: Column
-
-    @classmethod
-    def over_time(
-        cls, keys: Sequence[str], order: Sequence[str], width: timedelta = SLICE_WIDTH
-    ) -> History:
-        """A history whose first order column is a timestamp."""
-        return cls(keys, order, time_slice(order[0], width))
-
-    def with_previous(self, rows: DataFrame, column: str, alias: str) -> DataFrame:
-        """Add the last non-null value of `column` before each row."""
-        sliced = rows.withColumn("_slice", self.slice)
-        position = F.when(F.col(column).isNotNull(), F.struct(*self.order))
-        closings = sliced.groupBy(*self.keys, "_slice").agg(
-            F.max_by(column, position).alias(column)
-        )
-        previous = F.last(column, ignorenulls=True)
-        openings = closings.withColumn(column, previous.over(_up_to(self._across_slices(), -1)))
-        return self._scan(
-            sliced,
-            openings.where(F.col(column).isNotNull()),
-            previous.over(_up_to(self._within_slice("_is_row"), -1)).alias(alias),
-        ).select(*rows.columns, alias)
-
-    def with_recent(self, rows: DataFrame, column: str, count: int, alias: str) -> DataFrame:
-        """Add the values of `column` in up to `count` rows before each row, oldest first."""
-
-        def recent(window: WindowSpec, end: int) -> Column:
-            frame = window.rowsBetween(end - count + 1, end)
-            values = F.flatten(F.collect_list("_values").over(frame))
-            return F.reverse(F.slice(F.reverse(values), 1, count))
-
-        sliced = rows.withColumns({"_slice": self.slice, "_values": F.array(column)})
-        openings = (
-            sliced.withColumn("_values", recent(self._within_slice(), 0))
-            .groupBy(*self.keys, "_slice")
-            .agg(F.max_by("_values", F.struct(*self.order)).alias("_values"))
-            .withColumn("_values", recent(self._across_slices(), -1))
-        )
-        before = recent(self._within_slice("_is_row"), -1).alias(alias)
-        return self._scan(sliced, openings, before).select(*rows.columns, alias)
-
-    def changes(self, rows: DataFrame, column: str, alias: str) -> DataFrame:
-        """The rows at which `column` takes a new value, with the old one in `alias`."""
-        rows = self.with_previous(rows, column, alias)
-        return rows.where(~F.col(column).eqNullSafe(F.col(alias)))
-
-    def with_running_total(
-        self, rows: DataFrame, amount: Column, alias: str, restart: Column | None = None
-    ) -> DataFrame:
-        """Add the sum of `amount` up to and including each row.
-
-        A row where `restart` is true forgets everything before it.
-        """
-        sliced = rows.withColumns(
-            {
-                "_slice": self.slice,
-                "_amount": or_zero(amount).cast("bigint"),
-                "_restart": F.lit(False) if restart is None else restart,
-            }
-        )
-        if restart is None:
-            counted, closing = sliced, F.sum("_amount")
-        else:
-            counted = sliced.withColumn("_total", _total_since_restart(self._within_slice()))
-            closing = F.max_by("_total", F.struct(*self.order))
-        across = self._across_slices()
-        openings = (
-            counted.groupBy(*self.keys, "_slice")
-            .agg(closing.alias("_amount"), F.bool_or("_restart").alias("_restart"))
-            .withColumn("_total", _total_since_restart(across))
-            .select(*self.keys, "_slice", F.lag("_total").over(across).alias("_amount"))
-            .where(F.col("_amount") != 0)
-        )
-        total = _total_since_restart(self._within_slice("_is_row")).alias(alias)
-        return self._scan(sliced, openings, total).select(*rows.columns, alias)
-
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy("_slice")
-
-    def _within_slice(self, *first_by: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice").orderBy(*first_by, *self.order)
-
-    @staticmethod
-    def _scan(sliced: DataFrame, openings: DataFrame, value: Column) -> DataFrame:
-        return (
-            sliced.withColumn("_is_row", F.lit(True))
-            .unionByName(openings.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
-            .select("*", value)
-            .where("_is_row")
-        )
+from lootlake.functions.columns import ColumnOrName
+from lootlake.session import materialize
+
+# An aggregate that can merge its own results, such as F.sum, F.min or F.max, and what it takes in.
+Measure = tuple[Callable[[str], Column], Column]
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    # The bounds of the ranges come from a sample, so the rows are written before they are used.
+    ranged = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    )
+    extents = sorted(ranged.groupBy("_range").agg(F.min("place"), F.count("*")).collect())
+    starts = accumulate((size for _, _, size in extents), initial=1)
+    shifts = {number: start - first_id for (number, first_id, _), start in zip(extents, starts)}
+    by_number = ", ".join(f"{shifts.get(n, 0)}L" for n in range(max(shifts, default=0) + 1))
+    return ranged.withColumn("place", F.expr(f"place + array({by_number})[_range]"))
+
+
+def numbered(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add each row's `place` in the order, counted from 1, by a distributed sort."""
+    return _in_ranges(rows, order).drop("_range")
+
+
+def with_earlier(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **measures: Measure
+) -> DataFrame:
+    """Add aggregates over the earlier rows of each row's key; they are null for its first row.
+
+    The rows also get a `place`, which measures may use and which grows by 1 from row to row.
+    """
+
+    def so_far(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: merge(name).over(earlier) for name, (merge, _) in measures.items()}
+
+    ranged = _in_ranges(rows, [*keys, *order]).withColumns(
+        {name: value for name, (_, value) in measures.items()}
+    )
+    openings = (
+        ranged.groupBy(*keys, "_range")
+        .agg(*(merge(name).alias(name) for name, (merge, _) in measures.items()))
+        .withColumns(so_far(Window.partitionBy(*keys).orderBy("_range")))
+        .dropna("all", subset=list(measures))
+    )
+    opening_first = Window.partitionBy(*keys, "_range").orderBy(F.asc_nulls_first("place"))
+    return (
+        ranged.unionByName(openings, allowMissingColumns=True)
+        .withColumns(so_far(opening_first))
+        .where(F.col("place").isNotNull())
+        .drop("_range")
+    )
+
+
+def changes(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], column: str, previous: str
+) -> DataFrame:
+    """The rows at which a key's `column` takes a new value, with the old one in `previous`."""
+    return (
+        with_earlier(rows, keys, order, _last=(F.max, F.struct("place", column)))
+        .select(*rows.columns, F.col("_last")[column].alias(previous))
+        .where(~F.col(column).eqNullSafe(F.col(previous)))
+    )

@@ -42,6 +42,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     Adaptive execution cannot split a hot partition if the table comes straight out of an
     aggregation on the join key. Here a key's rows are spread over salts instead, and its table
     row is copied only to the salts that occur, so rare keys are hardly copied at all.
+    Identical rows share a salt, so drop copies first.
     """
     salted = _salted(rows)
     copies = salted.select(*on, "_salt").distinct().join(table, list(on))

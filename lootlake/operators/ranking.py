@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lootlake.functions.columns import ColumnOrName
-from lootlake.session import materialize
+from lootlake.operators.history import numbered
 
 MAX_TOP_ROWS = 10_000
 _HEATS = 64
@@ -46,18 +46,5 @@ def sorted_page(
         top = rows.orderBy(*order).limit(skip + take)
         placed = top.withColumn("place", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     else:
-        placed = _with_places(rows, order)
+        placed = numbered(rows, order)
     return placed.where(F.col("place").between(skip + 1, skip + take)).orderBy("place")
-
-
-def _with_places(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    ranges = materialize(ranges)
-    sizes = ranges.groupBy("_range").count()
-    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return (
-        ranges.withColumn("_within", within)
-        .join(sizes.select("_range", before.alias("_before")), "_range")
-        .select(*rows.columns, (F.col("_before") + F.col("_within")).alias("place"))
-    )

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lootlake.functions.columns import ColumnOrName, let, with_columns_once
-from lootlake.functions.numbers import ceil_div, floor_div, is_finite
+from lootlake.functions.numbers import ceil_div, floor_div, is_finite, or_zero
 from lootlake.functions.times import EPOCH, micros
 
 SERIES = ("instance", "job", "metric", "label_pairs")
@@ -109,20 +109,25 @@ def _labelled(chunks: DataFrame, by: Grouping) -> DataFrame:
     return with_columns_once(chunks, **computed) if computed else chunks
 
 
-def _lost_to_resets(values: Column) -> Column:
-    """For each value, the sum of the earlier values from which the counter dropped."""
+def _successive(points: Column) -> Column:
+    """Each `point` with the `next` one, which is null for the last."""
+    return F.arrays_zip(points.alias("point"), F.slice(points, 2, F.size(points)).alias("next"))
 
-    def totals(drops: Column) -> Column:
-        def before(_: Column, index: Column) -> Column:
-            earlier = F.filter(drops, lambda drop: drop < index)
-            return F.aggregate(earlier, F.lit(0.0), lambda total, drop: total + values[drop])
 
-        return F.transform(values, before)
+def _lost_to_resets(numbers: Column, width: int, grid: Grid) -> Column:
+    """For each step, the sum of the values from which the counter dropped inside its window."""
 
-    indexes = F.sequence(F.lit(0), F.size(values) - 1)
-    drops = F.filter(indexes, lambda index: F.get(values, index + 1) < values[index])
-    nothing = F.array_repeat(F.lit(0.0), F.size(values))
-    return F.when(values == F.sort_array(values), nothing).otherwise(let(drops, totals))
+    def per_step(drops: Column) -> Column:
+        def lost(number: Column) -> Column:
+            end = number * micros(grid.step)
+            inside = F.filter(drops, lambda x: (x.point.at > end - width) & (x.next.at <= end))
+            return F.aggregate(inside.point.value, F.lit(0.0), lambda total, value: total + value)
+
+        return F.transform(numbers, lost)
+
+    values = F.col("points.value")
+    drops = F.filter(_successive(F.col("points")), lambda pair: pair.next.value < pair.point.value)
+    return F.when(values != F.sort_array(values), let(drops, per_step))
 
 
 def _windows(chunks: DataFrame, by: Grouping, width: int, grid: Grid) -> DataFrame:
@@ -143,16 +148,16 @@ def _windows(chunks: DataFrame, by: Grouping, width: int, grid: Grid) -> DataFra
 
     def points_before(merged: str, back: int) -> Column:
         position = F.array_position(merged, edge(F.col("number"), back)).cast("int")
-        return position - 1 - F.col("edges_before")
+        return position - 1 - F.col("steps_before")
 
     steps = chunks.select(
         *by,
         "points",
-        _lost_to_resets(F.col("points.value")).alias("lost"),
+        _lost_to_resets(numbers, width, grid).alias("lost"),
         with_edges(width).alias("starts"),
         with_edges(0).alias("ends"),
         numbers.alias("numbers"),
-    ).select("*", F.posexplode_outer("numbers").alias("edges_before", "number"))
+    ).select("*", F.posexplode_outer("numbers").alias("steps_before", "number"))
     return with_columns_once(
         steps, first=points_before("starts", width), last=points_before("ends", 0) - 1
     )
@@ -168,7 +173,7 @@ def chunk_increase(chunks: DataFrame, by: Grouping, window: timedelta, grid: Gri
         # An edge 1.1 mean spacings away means that the series starts or ends inside the window.
         return F.when(gap * gaps * 10 >= span * 11, span / gaps / 2).otherwise(gap)
 
-    growth = last.value - first.value + (F.get("lost", "last") - F.get("lost", "first"))
+    growth = last.value - first.value + or_zero(F.get("lost", "steps_before"))
     time_since_zero = F.when(growth > 0, span * first.value / growth)
     before = F.least(reach(first.at - (end - micros(window))), time_since_zero)
     increase = growth * ((span + before + reach(end - last.at)) / span)
@@ -201,12 +206,10 @@ def gauge_readings(
     samples: DataFrame, by: Grouping, grid: Grid, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
     """Each series' newest sample at each step, unless it is `lookback` old or older."""
-    points = F.col("points")
-    spells = F.arrays_zip(points.alias("point"), F.slice(points, 2, F.size(points)).alias("next"))
     until = F.least(F.col("next.at"), F.col("point.at") + micros(lookback))
     return (
         _labelled(pack(samples, lookback, grid), by)
-        .select(*by, "chunk", F.inline(spells))
+        .select(*by, "chunk", F.inline(_successive(F.col("points"))))
         .withColumn("number", F.explode(_chunk_steps(grid, F.col("point.at"), until)))
         .select(*by, grid.instant(F.col("number")), "point.value")
     )

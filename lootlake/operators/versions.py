@@ -24,3 +24,8 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by the `order` columns."""
     return earliest(rows, keys, [F.desc(name) for name in order])
+
+
+def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Any one row of each key."""
+    return earliest(rows, keys, keys[:1])

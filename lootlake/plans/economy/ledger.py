@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlake.functions.columns import present
 from lootlake.functions.json_text import QUANTITY, Member, entries_of, read_object
 from lootlake.functions.numbers import or_zero
-from lootlake.functions.times import time_slice
-from lootlake.operators.history import History
+from lootlake.operators.history import with_earlier
 from lootlake.operators.joins import union_all
 from lootlake.plans.economy.inventories import holdings
 
@@ -67,12 +64,12 @@ def unexplained_changes(snapshots: DataFrame, transactions: DataFrame) -> DataFr
     ).scalar()
     moved = movements(transactions.where(F.col("created_at").between(covered.start, covered.end)))
     states = snapshots.distinct().withColumnRenamed("row_key", "player_id")
-    at, is_movement = F.coalesce("extracted_at", "created_at"), F.col("is_movement")
-    timeline = union_all([states, moved.drop("operation", "amount")]).withColumns(
-        {"age": -F.unix_micros(at), "is_movement": F.col("extracted_at").isNull()}
+    timeline = with_earlier(
+        union_all([states, moved.drop("operation", "amount")]),
+        ["player_id"],
+        [F.coalesce("extracted_at", "created_at").desc(), F.desc_nulls_last("extracted_at")],
+        next_snapshot_at=(F.min, F.col("extracted_at")),
     )
-    backwards = History(["player_id"], ["age", "is_movement"], -time_slice(at, timedelta(hours=1)))
-    timeline = backwards.with_previous(timeline, "extracted_at", "next_snapshot_at")
 
     # A quantity is found in its own snapshot and, like a movement, expected in the next one.
     amount, zero = F.coalesce("change", "value"), F.lit(0).cast("bigint")

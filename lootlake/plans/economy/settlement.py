@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootlake.functions.numbers import floor_div, or_zero
-from lootlake.operators.history import History
+from lootlake.operators.history import with_earlier
 from lootlake.operators.joins import union_all
 from lootlake.plans.economy.account import EFFECTIVE, OPENING, settle_in_order
 from lootlake.plans.economy.commands import ENTRY_OPERATIONS, LOG_ORDER, well_formed
@@ -101,22 +103,18 @@ def settle(
     if busiest <= entries_per_wave:
         return _settle_wave(entries, balances, earlier)
 
-    turns = History.over_time(["player_id"], LOG_ORDER).with_running_total(
-        entries, F.lit(1), "turn"
-    )
-    wave = floor_div(F.col("turn") - 1, entries_per_wave)
-    entries = materialize(turns.withColumn("wave", wave).drop("turn"), partition_by=["wave"])
-    last_uses = _with_mentioned_key(entries).groupBy("player_id", "key").agg(
-        F.max("wave").alias("wave")
-    )
-    last_uses = materialize(last_uses.where(F.col("wave") > 0))
+    turns = with_earlier(entries, ["player_id"], LOG_ORDER, turn=(F.sum, F.lit(1)))
+    waves = turns.select(*ENTRY_COLUMNS, floor_div(or_zero("turn"), entries_per_wave).alias("wave"))
+    waves, wave = materialize(waves, partition_by=["wave"]), F.col("wave")
+    later_uses = _with_mentioned_key(waves.where(wave > 0)).groupBy("player_id", "key")
+    last_uses = materialize(later_uses.agg(F.max(wave).alias("wave")))
     results = []
-    for number in range(-(-busiest // entries_per_wave)):
-        settled = materialize(
-            _settle_wave(entries.where(F.col("wave") == number), balances, earlier)
-        )
+    for number in range(math.ceil(busiest / entries_per_wave)):
+        settled = materialize(_settle_wave(waves.where(wave == number), balances, earlier))
         results.append(settled)
         known = settled if earlier is None else union_all([settled, earlier])
-        earlier = materialize(_memories(known, last_uses.where(F.col("wave") > number)))
-        balances = materialize(_add_up(balances, balance_changes(settled)))
+        earlier = materialize(_memories(known, last_uses.where(wave > number)))
+        unfinished = waves.where(wave == number + 1).select("player_id").distinct()
+        closing = _add_up(balances, balance_changes(settled))
+        balances = materialize(closing.join(unfinished, "player_id", "left_semi"))
     return union_all(results)

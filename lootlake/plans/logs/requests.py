@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlake.functions.json_text import INTEGER, NUMBER, Member
-from lootlake.functions.times import micros, shift, time_slice
+from lootlake.functions.numbers import or_zero
+from lootlake.functions.times import shift
+from lootlake.operators.history import with_earlier
 from lootlake.sources.logs import logged_events
 
 GATEWAY = "gateway-service"
@@ -18,8 +20,6 @@ STATUS = {"status": Member("status", INTEGER)}
 BREAKER_FAILURES = 3
 BREAKER_WINDOW = timedelta(seconds=28)
 
-_WINDOWS_PER_SLICE = 4
-
 
 def _is_failed_call() -> Column:
     """A server error or no answer. A 4xx status is the caller's fault and no failure."""
@@ -68,24 +68,28 @@ def bursts(
 ) -> DataFrame:
     """The failed calls at which their instance has `threshold` failures within the window.
 
-    An instance's failures are cut into slices of time, each with a copy of the window before it.
-    Both measures come from frames that only grow, as Spark would rescan a sliding one for each row.
+    Each failure is lined up twice, at its own time and at the start of its window, and the failures
+    between the two are counted. That stays linear and parallel in a storm, which a sliding window
+    frame would rescan for every row, in one task.
     """
     target = {"target_service": Member("targetService"), "instance": Member("instance")}
     calls = logged_events(lines, ["call"], target, STATUS)
     failures = calls.where(_is_failed_call()).select("seq", *target, "ts").distinct()
 
-    width, reach = window * _WINDOWS_PER_SLICE, micros(window)
-    own_slice = time_slice("ts", width)
-    slices = F.sequence(own_slice, time_slice(shift("ts", window), width))
-    sliced = failures.select("*", F.unix_micros("ts").alias("at"), F.explode(slices).alias("slice"))
-
-    peers, start = Window.partitionBy(*target, "slice"), Window.unboundedPreceding
-    so_far = F.row_number().over(peers.orderBy("at", "seq"))
-    too_old = F.count("*").over(peers.orderBy("at").rangeBetween(start, -reach - 1))
-    oldest = F.min("ts").over(peers.orderBy(F.desc("at")).rangeBetween(start, reach))
+    is_start = F.col("is_start")
+    at = F.when(is_start, shift("ts", -window)).otherwise(F.col("ts"))
+    newest_first = with_earlier(
+        failures.withColumn("is_start", F.explode(F.lit([False, True]))),
+        list(target),
+        [at.desc(), is_start, F.desc("seq")],
+        passed=(F.sum, (~is_start).cast("int")),
+        oldest=(F.min, F.when(~is_start, F.col("ts"))),
+    )
     return (
-        sliced.withColumns({"failures": so_far - too_old, "first_failure_at": oldest})
-        .where((F.col("slice") == own_slice) & (F.col("failures") >= threshold))
-        .drop("at", "slice")
+        newest_first.groupBy(*failures.columns)
+        .agg(
+            (F.max("passed") - F.min(or_zero("passed"))).alias("failures"),
+            F.min("oldest").alias("first_failure_at"),
+        )
+        .where(F.col("failures") >= threshold)
     )

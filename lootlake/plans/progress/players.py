@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootlake.functions.game import ACTION_STATUSES, level_from_xp
 from lootlake.functions.json_text import INTEGER, Member
+from lootlake.functions.numbers import or_zero
 from lootlake.functions.text import decode_enum
 from lootlake.functions.times import utc_date
-from lootlake.operators.history import History
+from lootlake.operators.history import changes, with_earlier
 from lootlake.operators.joins import union_all
 from lootlake.operators.versions import earliest
 from lootlake.sources.messages import published_events
@@ -34,17 +33,22 @@ def experience(messages: DataFrame, player_versions: DataFrame) -> DataFrame:
     openings = earliest(player_versions, ["id"], ["extracted_at"]).select(
         F.col("id").alias("player_id"), F.col("xp").alias("xp_delta")
     )
-    history = History.over_time(["player_id"], ["published_at", "message_id"])
-    totals = history.with_running_total(union_all([awards, openings]), F.col("xp_delta"), "xp")
-    level = level_from_xp("xp")
+    totals = with_earlier(
+        union_all([awards, openings]),
+        ["player_id"],
+        ["published_at", "message_id"],
+        xp_before=(F.sum, F.col("xp_delta")),
+    )
+    before = or_zero("xp_before")
+    after = before + F.col("xp_delta")
     return totals.where(F.col("message_id").isNotNull()).select(
         "message_id",
         "player_id",
         "published_at",
         "xp_delta",
-        "xp",
-        level.alias("level"),
-        (level > level_from_xp(F.col("xp") - F.col("xp_delta"))).alias("leveled_up"),
+        after.alias("xp"),
+        level_from_xp(after).alias("level"),
+        (level_from_xp(after) > level_from_xp(before)).alias("leveled_up"),
     )
 
 
@@ -56,8 +60,7 @@ def status_changes(action_versions: DataFrame) -> DataFrame:
         F.col("extracted_at").alias("seen_at"),
         decode_enum("status", ACTION_STATUSES).alias("status"),
     )
-    history = History.over_time(["action_id"], ["seen_at"], timedelta(days=1))
-    return history.changes(sightings.distinct(), "status", "previous_status")
+    return changes(sightings.distinct(), ["action_id"], ["seen_at"], "status", "previous_status")
 
 
 def active_players(activity: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lootlake.functions.times import shift, time_slice
-from lootlake.operators.history import History
+from lootlake.operators.history import with_earlier
 from lootlake.plans.registry.instances import HEARTBEAT_TTL, INSTANCE, LOG_ORDER, heartbeats
 
 # Load is critical after this many checks in a row that took longer than this.
@@ -32,14 +32,31 @@ def judged_checks(events: DataFrame, slow_ms: int = SLOW_MS) -> DataFrame:
     return checks.distinct()
 
 
+def _with_past(checks: DataFrame) -> DataFrame:
+    """Add whether the instance `was_healthy`, and its streak of slow checks before and after."""
+    place = F.col("place")
+    checks = with_earlier(
+        checks,
+        INSTANCE,
+        LOG_ORDER,
+        first=(F.min, place),
+        last_quick=(F.max, F.when(~F.col("is_slow"), place)),
+        last_failed=(F.max, F.when(~F.col("is_healthy"), place)),
+    )
+    streak_before = place - F.coalesce(F.col("last_quick") + 1, "first", place)
+    return checks.withColumns(
+        {
+            "was_healthy": ~F.col("last_failed").eqNullSafe(place - 1),
+            "streak_before": streak_before,
+            "slow_streak": F.when(F.col("is_slow"), streak_before + 1).otherwise(0),
+        }
+    )
+
+
 def statuses(checks: DataFrame, slow_checks: int = SLOW_CHECKS) -> DataFrame:
     """The instance's health, streak of slow checks and load after each of the `judged_checks`."""
-    is_slow = F.col("is_slow")
-    streaks = History.over_time(INSTANCE, LOG_ORDER).with_running_total(
-        checks, is_slow.cast("int"), "slow_streak", restart=~is_slow
-    )
     load = F.when(F.col("slow_streak") >= slow_checks, "critical").otherwise("normal")
-    return streaks.select(
+    return _with_past(checks).select(
         "seq",
         *INSTANCE,
         "ts",
@@ -54,23 +71,16 @@ def change_alerts(checks: DataFrame, slow_checks: int = SLOW_CHECKS) -> DataFram
 
     A check's alerts depend on no more than the `slow_checks` checks before it.
     """
-    results = checks.withColumn("result", F.struct("is_healthy", "is_slow"))
-    history = History.over_time(INSTANCE, LOG_ORDER)
-    before = F.reverse("before")
-
-    def were_slow(count: int) -> Column:
-        return F.slice(before["is_slow"], 1, count) == F.array_repeat(F.lit(True), count)
 
     def change(was: Column, now: Column, on: str, off: str) -> Column:
         return F.when(now & ~was, on).when(was & ~now, off)
 
-    was_healthy = ~F.get(before, 0).is_healthy.eqNullSafe(False)
-    is_critical = F.col("is_slow") & were_slow(slow_checks - 1)
+    was_critical = F.col("streak_before") >= slow_checks
     alerts = F.array(
-        change(was_healthy, F.col("is_healthy"), HEALTHY_AGAIN, UNREACHABLE),
-        change(were_slow(slow_checks), is_critical, LOAD_CRITICAL, LOAD_NORMAL),
+        change(F.col("was_healthy"), F.col("is_healthy"), HEALTHY_AGAIN, UNREACHABLE),
+        change(was_critical, F.col("slow_streak") >= slow_checks, LOAD_CRITICAL, LOAD_NORMAL),
     )
-    return history.with_recent(results, "result", slow_checks, "before").select(
+    return _with_past(checks).select(
         "seq",
         F.explode(F.array_compact(alerts)).alias("alert"),
         *INSTANCE,

@@ -45,31 +45,26 @@ def live_instances(events: DataFrame, now: datetime, ttl: timedelta = HEARTBEAT_
 def _last_lifetimes(events: DataFrame, now: datetime, ttl: timedelta) -> DataFrame:
     """When each instance's last unbroken run of registers began, and how many it holds.
 
-    No silence longer than `ttl` fits inside a slice of that width. So each slice is reduced on its
-    own to the registers after its last deregister, and only those summaries are chained.
+    No silence longer than `ttl` fits inside a slice of that width. So the registers after the last
+    deregister are reduced slice by slice, and only those summaries are chained.
     """
     beats = (
         heartbeats(events)
         .where(F.col("ts") <= F.lit(now))
-        .select(*INSTANCE, *LOG_ORDER, "kind", time_slice("ts", ttl).alias("slice"))
-        .distinct()
+        .select(*INSTANCE, "kind", "ts", F.struct(*LOG_ORDER).alias("position"))
     )
-    backwards = Window.partitionBy(*INSTANCE, "slice").orderBy(*map(F.desc, LOG_ORDER))
-    standing = F.when(F.count_if(~is_register()).over(backwards) == 0, F.col("ts"))
+    exits = beats.where(~is_register()).groupBy(*INSTANCE).agg(F.max("position").alias("exit"))
     slices = (
-        beats.withColumn("standing", standing)
-        .groupBy(*INSTANCE, "slice")
+        lookup(beats.where(is_register()).distinct(), exits, INSTANCE, "left")
+        .where(F.col("exit").isNull() | (F.col("position") > F.col("exit")))
+        .groupBy(*INSTANCE, time_slice("ts", ttl).alias("slice"))
         .agg(
-            F.min("standing").alias("first"),
-            F.max("standing").alias("last"),
-            F.count("standing").alias("heartbeats"),
-            F.bool_and(is_register()).alias("unbroken"),
+            F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("heartbeats")
         )
     )
     in_order = Window.partitionBy(*INSTANCE).orderBy("slice")
-    continues = F.col("unbroken") & (F.col("first") <= shift(F.lag("last").over(in_order), ttl))
     lifetimes = (
-        slices.withColumn("starts", ~continues.eqNullSafe(True))
+        slices.withColumn("starts", F.col("first") > shift(F.lag("last").over(in_order), ttl))
         .withColumn("lifetime", F.count_if("starts").over(in_order))
         .groupBy(*INSTANCE, "lifetime")
         .agg(F.min("first").alias("registered_at"), F.sum("heartbeats").alias("heartbeats"))

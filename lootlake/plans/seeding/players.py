@@ -45,7 +45,7 @@ def import_bases(store: Store, bases: DataFrame, rooms: DataFrame, facilities: D
     bases = bases.withColumnRenamed("row_key", "player_id")
     snapshots = bases.select("player_id", "extracted_at")
     children = [
-        (table, lookup(rows, snapshots, snapshots.columns))
+        (table, lookup(rows.distinct(), snapshots, snapshots.columns))
         for table, rows in ((tables.BASE_ROOMS, rooms), (tables.FACILITIES, facilities))
     ]
     with store.transaction() as transaction:

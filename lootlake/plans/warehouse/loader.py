@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lootlake.functions.times import utc_now
 from lootlake.operators.validation import broken_rules, schema_rules
-from lootlake.operators.versions import latest
+from lootlake.operators.versions import latest, one_per_key
 from lootlake.plans.warehouse.increments import Increment
 from lootlake.session import cached, temporary_scratch
 from lootlake.sources.landing import Landing, current_rows
@@ -98,12 +98,6 @@ def rejected(checked: DataFrame, table: Table, loaded_at: datetime) -> DataFrame
     )
 
 
-def _one_row_per_key(rows: DataFrame, table: Table) -> DataFrame:
-    if table.version:
-        return latest(rows, table.key, [table.version])
-    return rows.dropDuplicates(list(table.key))
-
-
 def upsert_valid(
     transaction: Transaction, table: Table, rows: DataFrame, all_or_nothing: bool = False
 ) -> LoadCounts:
@@ -136,5 +130,6 @@ def load_table(
     with temporary_scratch(store.spark), store.transaction() as transaction:
         rows = load.rows(landing, landed_after)
         if not load.unique_keys:
-            rows = _one_row_per_key(rows, load.table)
+            key, version = load.table.key, load.table.version
+            rows = latest(rows, key, [version]) if version else one_per_key(rows, key)
         return upsert_valid(transaction, load.table, rows, all_or_nothing)

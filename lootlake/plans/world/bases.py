@@ -11,7 +11,7 @@ from lootlake.functions.columns import ColumnOrName
 from lootlake.functions.json_text import INTEGER, Member
 from lootlake.functions.numbers import or_zero
 from lootlake.functions.times import alive_at, shift
-from lootlake.operators.history import History
+from lootlake.operators.history import changes
 from lootlake.operators.joins import lookup, union_all
 from lootlake.sources.messages import published_events
 
@@ -50,8 +50,8 @@ def defense_changes(messages: DataFrame) -> DataFrame:
         player_id=Member("playerId"),
         defense_rating=Member("defenseRating", INTEGER),
     ).distinct()
-    history = History.over_time(["player_id"], ["published_at", "message_id"])
-    return history.changes(reports, "defense_rating", "previous_rating").select(
+    order = ["published_at", "message_id"]
+    return changes(reports, ["player_id"], order, "defense_rating", "previous_rating").select(
         "message_id",
         "player_id",
         F.col("published_at").alias("changed_at"),

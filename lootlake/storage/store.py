@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootlake.files import Folder
-from lootlake.operators.versions import latest
+from lootlake.operators.versions import latest, one_per_key
 from lootlake.session import cached, literal_rows, scratch_dir
 from lootlake.storage.table import Table
 
@@ -141,7 +141,7 @@ class Transaction(Snapshot):
 
     def insert_absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add one row for each key that is not stored yet, and return the rows that were added."""
-        new = self.absent(table, table.conform(rows).dropDuplicates(list(table.key)))
+        new = self.absent(table, one_per_key(table.conform(rows), table.key))
         return self._scan(table, self._write(table, new)).drop(_WRITE_ID)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:

@@ -21,20 +21,20 @@ _OF_INSTANCE = "service string, host string, port int"
 EVENTS = Table(
     "registry_events",
     f"{LANDING_TABLES['registry_events']}, hour bigint",
-    key=["hour", "seq"],
+    key=["seq", "hour"],
     partition="hour",
     rebalance=False,
 )
 CLOSING_CHECKS = Table(
     "closing_checks",
     f"seq bigint, {_OF_INSTANCE}, ts timestamp, is_healthy boolean, is_slow boolean, hour bigint",
-    key=["hour", "seq"],
+    key=["seq", "hour"],
     partition="hour",
 )
 ALERTS = Table(
     "health_alerts",
     f"seq bigint, alert string, {_OF_INSTANCE}, alert_at timestamp, hour bigint",
-    key=["hour", "seq", "alert"],
+    key=["seq", "alert", "hour"],
     partition="hour",
 )
 

@@ -23,7 +23,7 @@ ROUTED = "routed"
 _ENVELOPE = LANDING_TABLES["topic_messages"]
 _COPY = f"{_ENVELOPE}, subscriber string, event_name string, outcome string"
 
-MESSAGES = Table("messages", f"{_ENVELOPE}, day date", ["day", "message_id"], partition="day")
+MESSAGES = Table("messages", f"{_ENVELOPE}, day date", ["message_id", "day"], partition="day")
 SEEN_MESSAGES = Table("seen_messages", "message_id string, day date", MESSAGES.key, partition="day")
 QUEUES = Table("queues", f"{_COPY}, queue string", ["message_id", "subscriber"], partition="queue")
 UNROUTED = Table("unrouted_messages", _COPY, ["message_id"])
@@ -32,7 +32,7 @@ LOG_STORE = Table(
     "logs",
     "seq bigint, ts timestamp, log_date date, service string, container string, level string, "
     "event string, line string",
-    key=["log_date", "seq"],
+    key=["seq", "log_date"],
     partition="log_date",
 )
 

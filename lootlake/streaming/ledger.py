@@ -23,7 +23,7 @@ from lootlake.storage import Table, Transaction
 JOURNAL = Table(
     "ledger_journal",
     f"{SETTLED_ENTRY}, hour bigint",
-    key=["hour", "seq"],
+    key=["seq", "hour"],
     partition="hour",
     rebalance=False,
 )

@@ -43,3 +43,12 @@ def messy(spark, tmp_path_factory) -> LandingBuilder:
     built = LandingBuilder(spark, tmp_path_factory.mktemp("messy"))
     land_messy_tables(built, seed=1)
     return built
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keep small shuffles from being merged into one task, which would hide what only many do."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, False)
+    yield
+    spark.conf.unset(setting)

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from lootlake.operators import timeseries
 from lootlake.operators.graph import connected_components, nearest_targets
-from lootlake.operators.history import History
+from lootlake.operators.history import changes, numbered, with_earlier
 from lootlake.operators.joins import lookup, with_every
 from lootlake.operators.ranking import sorted_page, top_per_key
 from lootlake.operators.timeseries import Grid
 from lootlake.sources.schemas import LANDING_TABLES
 from tests.support import at, tuples
 
+pytestmark = pytest.mark.usefixtures("many_tasks")
+
 
 def in_order():
     return Window.partitionBy("key").orderBy("ts", "seq")
@@ -38,36 +40,24 @@ def events(spark):
     return spark.createDataFrame(rows, "seq bigint, key string, ts timestamp, value int").cache()
 
 
-@pytest.fixture(params=[1, 60, 86400], ids=lambda seconds: f"slices_of_{seconds}s")
-def history(request):
-    return History.over_time(["key"], ["ts", "seq"], timedelta(seconds=request.param))
-
-
-def test_previous_value_crosses_slices(events, history):
-    before = in_order().rowsBetween(Window.unboundedPreceding, -1)
-    expected = events.withColumn("previous", F.last("value", ignorenulls=True).over(before))
-    assert tuples(history.with_previous(events, "value", "previous")) == tuples(expected)
-
-
-def test_recent_values_cross_slices(events, history):
-    expected = events.withColumn(
-        "recent", F.collect_list("seq").over(in_order().rowsBetween(-3, -1))
-    )
-    assert tuples(history.with_recent(events, "seq", 3, "recent")) == tuples(expected)
+def test_rows_are_numbered_across_ranges(events):
+    expected = enumerate((row.seq for row in events.orderBy("value", "seq").collect()), start=1)
+    assert tuples(numbered(events, ["value", "seq"]), "place", "seq") == list(expected)
 
 
-def test_running_total_crosses_slices(events, history):
-    expected = events.withColumn("total", F.sum(F.zeroifnull("value")).over(in_order()))
-    assert tuples(history.with_running_total(events, F.col("value"), "total")) == tuples(expected)
+def test_aggregates_over_earlier_rows_cross_ranges(events):
+    earlier = in_order().rowsBetween(Window.unboundedPreceding, -1)
+    rare = F.when(F.col("seq") % 150 == 0, F.struct("ts", "seq"))
+    measures = {"total": (F.sum, F.col("value")), "first": (F.min, rare), "last": (F.max, rare)}
+    expected = events.withColumns({n: merge(x).over(earlier) for n, (merge, x) in measures.items()})
+    actual = with_earlier(events, ["key"], ["ts", "seq"], **measures)
+    assert tuples(actual.drop("place")) == tuples(expected)
 
 
-def test_running_total_restarts(events, history):
-    restart = F.col("value") == 3
-    runs = events.withColumn("run", F.count_if(restart).over(in_order()))
-    same_run = Window.partitionBy("key", "run").orderBy("ts", "seq")
-    expected = runs.withColumn("total", F.sum(F.zeroifnull("value")).over(same_run)).drop("run")
-    actual = history.with_running_total(events, F.col("value"), "total", restart)
-    assert tuples(actual) == tuples(expected)
+def test_changes_cross_ranges(events):
+    compared = events.withColumn("old", F.lag("value").over(in_order()))
+    actual = changes(events, ["key"], ["ts", "seq"], "value", "old")
+    assert tuples(actual) == tuples(compared.where("value IS DISTINCT FROM old"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootlake.catalog import all_queries
-from lootlake.operators.history import History
+from lootlake.functions.json_text import Member
+from lootlake.operators.history import with_earlier
 from lootlake.operators.joins import lookup
 from lootlake.sources.landing import Landing
+from lootlake.sources.messages import published_events
 
 QUERIES = all_queries()
 
@@ -26,13 +28,14 @@ def plan(spark, data_root, capsys):
 
 @pytest.fixture
 def skewed(spark) -> DataFrame:
-    """Rows of which one key holds half, in a session that neither broadcasts nor merges tasks."""
+    """Rows of one instant, half of them of one key. Nothing is broadcast, no tasks are merged."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 32)
     key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 1000)
     return session.range(100_000).select(
-        "id", key.alias("key"), F.timestamp_seconds("id").alias("ts")
+        "id", key.alias("key"), F.timestamp_seconds(F.lit(0)).alias("ts")
     )
 
 
@@ -42,11 +45,11 @@ def largest_share(rows: DataFrame) -> float:
 
 
 def test_a_hot_key_is_spread_over_tasks(skewed):
-    history = History.over_time(["key"], ["ts", "id"])
+    running = with_earlier(skewed, ["key"], ["ts", "id"], total=(F.sum, F.col("id")))
     totals = skewed.groupBy("key").count()
     assert largest_share(skewed.join(totals, "key")) > 0.5
     assert largest_share(lookup(skewed, totals, ["key"])) < 0.2
-    assert largest_share(history.with_running_total(skewed, F.col("id"), "total")) < 0.2
+    assert largest_share(running) < 0.2
 
 
 def test_versions_are_reduced_before_the_shuffle(spark, data_root, capsys):
@@ -62,13 +65,18 @@ def test_versions_are_reduced_before_the_shuffle(spark, data_root, capsys):
         ("topic_subscribers", "GreaterThanOrEqual(ts,"),
         ("recent_etl_runs", "EqualTo(service,etl-service)"),
         ("trade_net_positions", "EqualTo(source_table,trade_items)"),
-        ("xp_progression", "In(topic,"),
     ],
 )
 def test_filters_reach_the_scan(plan, name, pushed):
     assert any(pushed in filters for filters in re.findall("PushedFilters: .*", plan(name)))
 
 
+def test_the_topics_of_events_reach_the_scan(spark, data_root, capsys):
+    messages = Landing(spark, data_root / "sf0.001").rows("topic_messages")
+    events = published_events(messages, ["ExamPassed"], player_id=Member("playerId"))
+    assert "PushedFilters: [In(topic, [ExamPassed,ExamPassedEvent])]" in plan_of(events, capsys)
+
+
 @pytest.mark.parametrize(
     ("name", "unread"),
     [

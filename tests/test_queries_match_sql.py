@@ -19,7 +19,7 @@ def test_on_typical_tables(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_messy_tables(spark, messy, name):
+def test_on_messy_tables(spark, messy, many_tasks, name):
     assert compare(spark, name, messy.folder) > 0
 
 
