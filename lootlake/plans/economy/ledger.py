@@ -62,10 +62,14 @@ def unexplained_changes(snapshots: DataFrame, transactions: DataFrame) -> DataFr
     covered = snapshots.agg(
         F.struct(F.min("extracted_at").alias("start"), F.max("extracted_at").alias("end"))
     ).scalar()
-    moved = movements(transactions.where(F.col("created_at").between(covered.start, covered.end)))
+    moved = (
+        movements(transactions.where(F.col("created_at").between(covered.start, covered.end)))
+        .groupBy("player_id", "created_at", "resource_type_id")
+        .agg(F.sum("change").alias("change"))
+    )
     states = snapshots.distinct().withColumnRenamed("row_key", "player_id")
     timeline = with_earlier(
-        union_all([states, moved.drop("operation", "amount")]),
+        union_all([states, moved]),
         ["player_id"],
         [F.coalesce("extracted_at", "created_at").desc(), F.desc_nulls_last("extracted_at")],
         next_snapshot_at=(F.min, F.col("extracted_at")),

@@ -83,7 +83,8 @@ def resource_distances(world: DataFrame, base_rooms: DataFrame) -> DataFrame:
     )
     newest = base_rooms.agg(F.max("extracted_at")).scalar()
     starts = base_rooms.where((F.col("extracted_at") == newest) & present("player_id"))
-    reachable = starts.select("player_id", F.col("room_id").alias("node")).join(nearest, "node")
+    homes = starts.select("player_id", F.col("room_id").alias("node")).distinct()
+    reachable = homes.join(nearest, "node")
     return earliest(reachable.drop("node"), ["player_id", "kind"], ["hops", "target"]).toDF(
         "player_id", "resource_type_id", "hops", "room_id"
     )

@@ -86,7 +86,8 @@ class Landing:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A landing table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(LANDING_TABLES[table])
+        # Opening it as a batch first makes a wrong path fail, where a stream would just wait.
+        reader = self.spark.readStream.schema(self.rows(table).schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Only as a pattern may the path of a stream name either a folder or a single file.

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from lootlake.catalog import all_queries, equivalent_sql
 from lootlake.plans.warehouse.loader import rejects_table
@@ -77,6 +77,11 @@ def test_a_stop_before_the_commit_loses_and_doubles_nothing(spark, landing, stor
     assert tuples(routed, "message_id") == [("a",), ("b",)]
 
 
+def test_a_wrong_path_fails_at_once(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        queries.stream_ingest_logs(spark, str(tmp_path))
+
+
 def test_each_subscriber_has_one_queue_folder(spark, landing, store):
     register = {"ts": at(3600), "host": "h", "port": 1, "kind": "register", "topics": '["T", "T"]'}
     landing.add("registry_events", *({"seq": n, "service": f"s{n}", **register} for n in (1, 2)))
