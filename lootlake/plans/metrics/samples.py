@@ -23,7 +23,7 @@ SAMPLES = Table(
     f"{LANDING_TABLES['metric_samples']}, labels string, day date",
     key=["day", *SERIES, "ts"],
     partition="day",
-    rebalance=False,
+    cluster=False,
 )
 STORED_SCRAPES = Table(
     "stored_scrapes",

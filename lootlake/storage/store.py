@@ -205,9 +205,9 @@ class Transaction(Snapshot):
         self.create(table)
         write_id = f"{generation}-{uuid.uuid4().hex}"
         rows = table.conform(rows)
-        if table.partition and table.rebalance:
-            # This gives a small partition one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", table.partition)
+        if table.partition and table.cluster:
+            # Even ranges give a small partition one file and split a large one over many tasks.
+            rows = rows.repartitionByRange(table.partition, *table.key)
         levels = [table.partition, _WRITE_ID] if table.partition else [_WRITE_ID]
         writer = rows.withColumn(_WRITE_ID, F.lit(write_id)).write.mode("append")
         writer.partitionBy(*levels).parquet(f"{self._root.path}/{table.name}")

@@ -17,7 +17,7 @@ class Table:
 
     `partition` is a non-null column with few values, such as a day, that splits the files.
     `version` is a non-null column that keeps an upsert from replacing a row by an older one.
-    `rebalance` shuffles rows by partition before writing them, which avoids small files. It is not
+    `cluster` shuffles rows by partition before writing them, which avoids small files. It is not
     worth its cost for a table whose writes only ever touch a few partitions.
     """
 
@@ -26,7 +26,7 @@ class Table:
     key: Sequence[str]
     partition: str | None = None
     version: str | None = None
-    rebalance: bool = True
+    cluster: bool = True
 
     @cached_property
     def schema(self) -> StructType:

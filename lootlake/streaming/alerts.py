@@ -23,7 +23,7 @@ EVENTS = Table(
     f"{LANDING_TABLES['registry_events']}, hour bigint",
     key=["seq", "hour"],
     partition="hour",
-    rebalance=False,
+    cluster=False,
 )
 CLOSING_CHECKS = Table(
     "closing_checks",

@@ -25,7 +25,7 @@ JOURNAL = Table(
     f"{SETTLED_ENTRY}, hour bigint",
     key=["seq", "hour"],
     partition="hour",
-    rebalance=False,
+    cluster=False,
 )
 # Each batch appends its net effect, so it never rewrites the balances of players it does not touch.
 BALANCE_CHANGES = Table(
