@@ -15,8 +15,8 @@ from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lootlake.catalog import all_queries
 from lootlake.functions.times import utc, utc_now
+from lootlake.index import all_queries
 from lootlake.plans.warehouse.refresh import refresh_warehouse
 from lootlake.plans.warehouse.runs import RUN_FAILED, log_event
 from lootlake.session import build_session, error_summary
@@ -31,6 +31,11 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def instant(text: str) -> datetime:
+    """An ISO 8601 time, or 'now'."""
+    return utc_now() if text == "now" else utc(text)
+
+
 def _options_of(function: Callable) -> dict[str, type]:
     hints = get_type_hints(function)
     return {name: hints[name] for name in hints if name not in ("spark", "data_dir", "return")}
@@ -47,7 +52,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         elif kind is bool:
             parser.add_argument(flag, action="store_true")
         else:
-            convert = {datetime: utc, timedelta: seconds}.get(kind, kind)
+            convert = {datetime: instant, timedelta: seconds}.get(kind, kind)
             count = "*" if get_origin(hint) is Sequence else None
             parser.add_argument(flag, type=convert, nargs=count, metavar=convert.__name__.upper())
 
@@ -113,8 +118,8 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _stale(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    for folder in Store(spark, arguments.store_dir).snapshot().stale_folders():
-        print(folder)
+    for path in Store(spark, arguments.store_dir).snapshot().stale_paths():
+        print(path)
     return 0
 
 
@@ -148,7 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
 
     command("sql", _sql, "run SQL on stored tables", store, output).add_argument("statement")
-    command("stale", _stale, "list the folders that a store no longer uses", store)
+    command("stale", _stale, "list the paths that a store no longer uses", store)
 
     query = command("query", _query, "run a ready-made report, load or stream")
     names = query.add_subparsers(required=True, metavar="NAME")

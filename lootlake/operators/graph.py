@@ -32,7 +32,9 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     while not levels or not edges.isEmpty():
         draws = (F.xxhash64(F.lit(len(levels)), end).alias(f"draw_{end}") for end in "ab")
         pieces = materialize(
-            edges.select("a", "b", *draws)
+            # Sorted edges fall into the same blocks if a lost task has to be run again.
+            edges.sortWithinPartitions("a", "b")
+            .select("a", "b", *draws)
             .mapInArrow(collapse, f"node {node_type}, root {node_type}")
             .repartition("node")
             .distinct()
@@ -41,7 +43,7 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
         is_chosen = F.col("root") == F.col("component")
         levels.append(pieces.where(is_chosen).select("node", "component"))
         links = pieces.where(~is_chosen).select("component", "root").toDF("a", "b").distinct()
-        edges = links.hint("rebalance", "a").sortWithinPartitions("a")
+        edges = links.hint("rebalance", "a")
 
     labels = levels.pop()
     for level in reversed(levels):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -31,9 +32,17 @@ def child_rollup(
     return joined.withColumns({name: or_zero(name) for name in measures})
 
 
+def salt(rows: DataFrame, count: int) -> Column:
+    """A number below `count` that spreads rows evenly and is the same whenever they are computed.
+
+    It leaves out fractions, whose sums depend on the order of adding, and maps, which have no hash.
+    """
+    stable = (name for name, kind in rows.dtypes if not re.search(r"\b(double|float|map)\b", kind))
+    return F.pmod(F.xxhash64(*stable), F.lit(count))
+
+
 def _salted(rows: DataFrame) -> DataFrame:
-    # A hash of the row, unlike a random number, is the same when a lost task is run again.
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
+    return rows.withColumn("_salt", salt(rows, SALTS))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lootlake.functions.columns import ColumnOrName
 from lootlake.operators.history import numbered
+from lootlake.operators.joins import salt
 
 MAX_TOP_ROWS = 10_000
 _HEATS = 64
@@ -21,8 +22,7 @@ def top_per_key(
 
     A key's rows first compete in separate heats, so the final holds a bounded number of them.
     """
-    heat = F.pmod(F.xxhash64(*rows.columns), F.lit(_HEATS))
-    for group in ([*keys, heat], keys):
+    for group in ([*keys, salt(rows, _HEATS)], keys):
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         rows = rows.withColumn("rank", rank).where(F.col("rank") <= limit)
     return rows

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lootlake.functions.labels import label_pairs
 from lootlake.functions.text import pairs_text
 from lootlake.functions.times import time_slice, utc_date
+from lootlake.operators.joins import union_all
 from lootlake.operators.timeseries import BUNDLE_WIDTH, SERIES
 from lootlake.session import cached, materialize
 from lootlake.sources.schemas import LANDING_TABLES
@@ -45,31 +46,35 @@ def store_scrapes(store: Store, scrapes: DataFrame) -> None:
             transaction.append(STORED_SCRAPES, new)
 
 
+def _retention_report(bundles: DataFrame) -> DataFrame:
+    kept, times = F.col("kept"), F.col("readings.ts")
+    return bundles.groupBy("job", "instance", "metric").agg(
+        F.count_distinct(F.when(kept, F.col("label_pairs"))).alias("kept_series"),
+        F.sum(F.when(kept, F.size(times)).otherwise(0)).alias("kept_samples"),
+        F.sum(F.when(kept, 0).otherwise(F.size(times))).alias("expired_samples"),
+        F.min(F.when(kept, F.array_min(times))).alias("first_ts"),
+        F.max(F.when(kept, F.array_max(times))).alias("last_ts"),
+    )
+
+
 def enforce_retention(
-    store: Store, samples: DataFrame, now: datetime, retention: timedelta = RETENTION
+    store: Store, landed: DataFrame, now: datetime, retention: timedelta = RETENTION
 ) -> DataFrame:
-    """Make the unexpired samples, once each, the store's content; report per target and metric.
+    """Keep the stored and landed samples that have not expired, once each; report what was kept.
 
-    `samples` may be read from the store itself, whose old content stays readable throughout.
-    Copies are dropped within bundles of one series, so its name is shuffled once per bundle.
+    The old content stays readable until the new one is complete. Copies are dropped within bundles
+    of one series, so its name is shuffled once per bundle.
     """
-    kept, readings = F.col("kept"), F.col("readings")
-    bundles = samples.groupBy(
-        *SERIES,
-        time_slice("ts", BUNDLE_WIDTH).alias("bundle"),
-        (F.col("ts") > F.lit(now - retention)).alias("kept"),
-    ).agg(F.sort_array(F.collect_set(F.struct("ts", "value"))).alias("readings"))
-
-    with cached(bundles), store.transaction() as transaction:
-        survivors = bundles.where(kept).withColumn("labels", pairs_text(label_pairs()))
-        rows = survivors.select("*", F.inline(readings)).withColumn("day", utc_date("ts"))
-        transaction.replace(SAMPLES, rows)
-        return materialize(
-            bundles.groupBy("job", "instance", "metric").agg(
-                F.count_distinct(F.when(kept, F.col("label_pairs"))).alias("kept_series"),
-                F.sum(F.when(kept, F.size(readings)).otherwise(0)).alias("kept_samples"),
-                F.sum(F.when(kept, 0).otherwise(F.size(readings))).alias("expired_samples"),
-                F.min(F.when(kept, F.array_min(readings.ts))).alias("first_ts"),
-                F.max(F.when(kept, F.array_max(readings.ts))).alias("last_ts"),
-            )
+    with store.transaction() as transaction:
+        transaction.create(SAMPLES)
+        is_kept = F.col("ts") > F.lit(now - retention)
+        bundles = (
+            union_all([landed, transaction.read(SAMPLES)])
+            .groupBy(*SERIES, time_slice("ts", BUNDLE_WIDTH).alias("bundle"), is_kept.alias("kept"))
+            .agg(F.sort_array(F.collect_set(F.struct("ts", "value"))).alias("readings"))
         )
+        with cached(bundles):
+            survivors = bundles.where("kept").withColumn("labels", pairs_text(label_pairs()))
+            samples = survivors.select("*", F.inline("readings"))
+            transaction.replace(SAMPLES, samples.withColumn("day", utc_date("ts")))
+            return materialize(_retention_report(bundles))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lootlake.files import Folder
 from lootlake.operators.versions import latest, one_per_key
-from lootlake.session import cached, literal_rows, scratch_dir
+from lootlake.session import literal_rows, scratch_dir
 from lootlake.storage.table import Table
 
 FOLDERS_PER_MERGE = 16
@@ -85,13 +85,13 @@ class Snapshot:
     def is_empty(self, table: Table) -> bool:
         return not self._folders(table)
 
-    def stale_folders(self) -> list[str]:
-        """Folders that were superseded or never committed, for a clean-up job to remove."""
-        stale = []
+    def stale_paths(self) -> list[str]:
+        """Old manifests, and folders that were superseded or never committed."""
+        stale = self._root.glob(_MANIFESTS)[:-1]
         for table in self.tables():
-            unlisted = set(self._root.glob(_folder_pattern(table, "*"))) - set(self._folders(table))
-            stale += [f"{self._root.path}/{folder}" for folder in sorted(unlisted)]
-        return stale
+            written = self._root.glob(_folder_pattern(table, "*"))
+            stale += sorted(set(written).difference(self._folders(table)))
+        return [f"{self._root.path}/{name}" for name in stale]
 
     def _folders(self, table: Table) -> list[str]:
         if table.name not in self._manifest:
@@ -116,7 +116,10 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """Changes to any number of tables. It reads its own writes, and writing creates a table."""
+    """Changes to any number of tables. It reads its own writes, and writing creates a table.
+
+    The given rows may be evaluated more than once, so cache those that are costly.
+    """
 
     def create(self, *tables: Table) -> None:
         """Create those of the tables that do not exist yet."""
@@ -133,16 +136,17 @@ class Transaction(Snapshot):
         self._write(table, rows, superseding=self._folders(table))
 
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Those of `rows` whose key is not stored."""
+        """One of `rows` for each key that is not stored."""
         self.create(table)
+        unique = one_per_key(rows, table.key)
         if self.is_empty(table):
-            return rows
-        return rows.join(self.read_partitions(table, rows), list(table.key), "left_anti")
+            return unique
+        return unique.join(self.read_partitions(table, rows), list(table.key), "left_anti")
 
     def insert_absent(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add one row for each key that is not stored yet, and return the rows that were added."""
-        new = self.absent(table, one_per_key(table.conform(rows), table.key))
-        return self._scan(table, self._write(table, new)).drop(_WRITE_ID)
+        """Add the `absent` rows, and return them as they were stored."""
+        added = self._write(table, self.absent(table, table.conform(rows)))
+        return self._scan(table, added).drop(_WRITE_ID)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add new keys and overwrite stored ones, given one row per key. Nothing is deleted.
@@ -150,29 +154,19 @@ class Transaction(Snapshot):
         Only folders that hold one of the keys are rewritten. A row may move to another partition.
         """
         self.create(table)
-        if self.is_empty(table):
-            self._write(table, rows)
-            return
-        with cached(table.conform(rows)) as rows:
-            touched = self._folders_holding(table, rows)
-            if touched:
-                stored = self._scan(table, touched).drop(_WRITE_ID)
-                both = stored.withColumn("_is_new", F.lit(False)).unionByName(
-                    rows.withColumn("_is_new", F.lit(True))
-                )
-                order = [table.version, "_is_new"] if table.version else ["_is_new"]
-                self._write(table, latest(both, table.key, order), superseding=touched)
-            else:
-                self._write(table, rows)
+        rows = table.conform(rows)
+        if touched := self._folders_holding(table, rows):
+            stored = self._scan(table, touched).drop(_WRITE_ID).withColumn("_is_new", F.lit(False))
+            offered = rows.withColumn("_is_new", F.lit(True))
+            order = [table.version, "_is_new"] if table.version else ["_is_new"]
+            rows = latest(stored.union(offered), table.key, order)
+        self._write(table, rows, superseding=touched)
 
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Take the rows with these keys out of the table."""
-        if self.is_empty(table):
-            return
-        with cached(keys.select(*table.key)) as keys:
-            if touched := self._folders_holding(table, keys):
-                kept = self._scan(table, touched).join(keys, list(table.key), "left_anti")
-                self._write(table, kept, superseding=touched)
+        if touched := self._folders_holding(table, keys):
+            kept = self._scan(table, touched).join(keys, list(table.key), "left_anti")
+            self._write(table, kept, superseding=touched)
 
     def finish(self, base: Manifest) -> Manifest:
         """Tidy up the tables that differ from `base`, and return their entries."""
@@ -194,6 +188,8 @@ class Transaction(Snapshot):
 
     def _folders_holding(self, table: Table, keys: DataFrame) -> list[str]:
         folders = self._folders_in_reach(table, keys)
+        if not folders:
+            return []
         matches = self._scan(table, folders).join(keys, list(table.key), "left_semi")
         path = F.concat(_partition_path(table), F.lit(f"/{_WRITE_ID}="), _WRITE_ID)
         found = _distinct_paths(matches, path)
@@ -213,7 +209,7 @@ class Transaction(Snapshot):
         writer.partitionBy(*levels).parquet(f"{self._root.path}/{table.name}")
         added = self._root.glob(_folder_pattern(table, write_id))
         live = set(self._folders(table)).difference(superseding).union(added)
-        self._manifest[table.name] = {**self._manifest[table.name], "folders": sorted(live)}
+        self._manifest[table.name] = {"table": asdict(table), "folders": sorted(live)}
         return added
 
 

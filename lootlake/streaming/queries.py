@@ -73,16 +73,18 @@ def stream_route_events(
     data_dir: str,
     store_dir: str | None = None,
     pace: Pace = DRAIN_ONCE,
-    now: datetime | None = TELEMETRY_NOW,
+    now: datetime = TELEMETRY_NOW,
+    follow_registry: bool = False,
 ) -> DataFrame:
     """Copy each message to the queue of every subscribed service, and set the others aside.
 
-    Subscriptions are those that are live at `now` or, if that is None, when a batch runs.
+    Subscriptions are those that are live at `now` or, with `follow_registry`, when a batch runs.
     """
     landing, store = _open(spark, data_dir, store_dir, events.QUEUES, events.UNROUTED)
 
     def route(transaction: Transaction, batch: DataFrame) -> None:
-        live = live_instances(landing.rows("registry_events"), now or utc_now())
+        instant = utc_now() if follow_registry else now
+        live = live_instances(landing.rows("registry_events"), instant)
         events.route_messages(materialize(subscribers_by_topic(live)), transaction, batch)
 
     run_stream(landing, "topic_messages", store, "routing", route, pace)

@@ -46,7 +46,8 @@ def update_counter_rates(transaction: Transaction, batch: DataFrame) -> None:
         merged = arrived.join(known, list(COUNTER_CHUNKS.key), "full").withColumns(
             {"points": points, "is_changed": F.col("points").isNotNull()}
         )
-        with cached(merged.drop("known")) as chunks:
-            increases = chunk_increase(chunks, by, RATE_WINDOW, GRID)
-            transaction.upsert(COUNTER_RATES, combine(per_second(increases, RATE_WINDOW)))
+        chunks = merged.drop("known")
+        rates = combine(per_second(chunk_increase(chunks, by, RATE_WINDOW, GRID), RATE_WINDOW))
+        with cached(chunks), cached(rates):
+            transaction.upsert(COUNTER_RATES, rates)
             transaction.upsert(COUNTER_CHUNKS, chunks.where("is_changed"))

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from lootlake.catalog import all_queries
+from lootlake.index import all_queries
 from lootlake.sources.landing import Landing
 from tests.support import at, records, tuples
 

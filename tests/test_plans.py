@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootlake.catalog import all_queries
 from lootlake.functions.json_text import Member
+from lootlake.index import all_queries
 from lootlake.operators.history import with_earlier
 from lootlake.operators.joins import lookup
 from lootlake.sources.landing import Landing

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lootlake.catalog import all_queries
+from lootlake.index import all_queries
 from lootlake.plans.economy.commands import REJECTED_COMMANDS, VALID_COMMANDS
 from lootlake.plans.logs.protocols import DEAD_LETTERS
 from lootlake.plans.seeding import queries, tables
@@ -86,3 +86,16 @@ def test_rejected_commands_and_dead_letters_get_their_own_tables(spark, messy, s
     outcomes = QUERIES["delivery_outcomes"](spark, messy.folder, store.path)
     dead = outcomes.where("dead_letter").drop("dead_letter")
     assert tuples(store.read(DEAD_LETTERS), *dead.columns) == tuples(dead)
+
+
+def test_retention_keeps_ingested_samples_until_they_expire(spark, landing, store):
+    landing.add("metric_scrapes", {"instance": "i", "job": "j", "scraped_at": at(0), "body": ""})
+    QUERIES["ingest_metric_scrapes"](spark, landing.folder, store.path)
+
+    def enforce(second: int) -> list[tuple]:
+        report = QUERIES["metric_retention"](spark, landing.folder, store.path, now=at(second))
+        return tuples(report, "metric", "kept_samples", "expired_samples")
+
+    assert enforce(2 * 86400 - 1) == [("up", 1, 0)]
+    assert enforce(2 * 86400) == [("up", 0, 1)]
+    assert enforce(2 * 86400) == []

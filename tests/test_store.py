@@ -65,7 +65,8 @@ def test_a_failure_leaves_every_table_of_the_transaction_as_it_was(store, rows):
     assert tuples(store.read(FACTS), "note") == [("before",)]
     with pytest.raises(MissingTableError):
         store.read(NOTES)
-    assert len(store.snapshot().stale_folders()) == 1
+    (uncommitted,) = store.snapshot().stale_paths()
+    assert tuples(store.spark.read.parquet(uncommitted), "note") == [("after",)]
 
 
 def test_a_reader_keeps_its_state_while_the_table_is_replaced(store, rows):

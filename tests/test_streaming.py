@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
-from lootlake.catalog import all_queries, equivalent_sql
+from lootlake.index import all_queries, equivalent_sql
 from lootlake.plans.warehouse.loader import rejects_table
 from lootlake.plans.warehouse.tables import FACT_TRADE
 from lootlake.storage import Store
