@@ -28,6 +28,7 @@ def _in_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
     )
+    # One row per task, from which each range learns how many rows precede it.
     extents = sorted(ranged.groupBy("_range").agg(F.min("place"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in extents), initial=1)
     shifts = {number: start - first_id for (number, first_id, _), start in zip(extents, starts)}

@@ -103,7 +103,7 @@ def pack(samples: DataFrame, window: timedelta, grid: Grid) -> DataFrame:
 
 
 def _labelled(chunks: DataFrame, by: Grouping) -> DataFrame:
-    """Add the `by` columns. A later filter reaches the scan only if it parses no labels there."""
+    """Add the `by` columns. Filters on plain ones reach the scan; those on labels stay here."""
     computed = {name: value for name, value in by.items() if isinstance(value, Column)}
     chunks = chunks.withColumns({name: F.col(by[name]) for name in by if name not in computed})
     return with_columns_once(chunks, **computed) if computed else chunks

@@ -41,7 +41,7 @@ def store_scrapes(store: Store, scrapes: DataFrame) -> None:
     """
     dated = scrapes.withColumn("day", utc_date("scraped_at"))
     with store.transaction() as transaction:
-        with cached(transaction.absent(STORED_SCRAPES, dated.distinct())) as new:
+        with cached(transaction.absent(STORED_SCRAPES, dated)) as new:
             transaction.append(SAMPLES, parse_scrapes(new).withColumn("day", utc_date("ts")))
             transaction.append(STORED_SCRAPES, new)
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from lootlake.functions.columns import let, with_columns_once
 from lootlake.functions.game import level_from_xp, recipe_ingredients, sum_per_resource
+from lootlake.functions.json_text import parse_strictly
 from lootlake.functions.numbers import array_sum, or_zero
 from lootlake.functions.text import default_if_blank, pairs_text
 from lootlake.operators.joins import union_all, with_every
-from lootlake.plans.economy.inventories import holdings, inventory_balances
+from lootlake.plans.economy.inventories import holdings
 
 # The conditions under which a recipe unlocks.
 ALWAYS, BY_LEVEL, BY_EXAM = "none", "playerLevel", "examPassed"
@@ -26,7 +27,9 @@ def passed_exams(attempts: DataFrame, exams: DataFrame) -> DataFrame:
 
 def discovered_resources(inventories: DataFrame) -> DataFrame:
     """(player_id, code) for every resource that an inventory lists, even with none left."""
-    return inventory_balances(inventories).drop("balance").toDF("player_id", "code")
+    entry = F.explode(parse_strictly("resources", "map<string, double>")).alias("code", "number")
+    listed = inventories.select(F.col("row_key").alias("player_id"), entry)
+    return listed.where(F.col("number").isNotNull()).drop("number")
 
 
 def unlock_states(

@@ -108,8 +108,10 @@ SELECT p.id AS player_id, r.code AS recipe_id,
            WHEN 'zoneUnlocked' THEN r.unlock_ref IN (
                SELECT code FROM {q.catalog("zone")} WHERE unlocked)
            WHEN 'resourceDiscovered' THEN EXISTS (
-               SELECT 1 FROM {_STOCK} s WHERE s.player_id = p.id
-                      AND resource_type_id = r.unlock_ref)
+               SELECT 1 FROM (SELECT row_key, unnest({q.json_entries("resources")}) AS entry
+                              FROM {q.service("inventories")})
+               WHERE row_key = p.id AND entry.key = r.unlock_ref
+                 AND {q.number("entry.value")} IS NOT NULL)
        END, false) AS unlocked
 FROM {q.current("players")} p, {q.catalog("recipe")} r
 """

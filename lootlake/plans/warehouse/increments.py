@@ -1,7 +1,8 @@
 """Narrow a load's inputs to what is needed for the rows extracted since an instant.
 
-Each strategy takes every landed row of each input. Loading what it returns changes the table just
-as loading everything would, but shuffles and rewrites only what is affected.
+Each strategy takes every landed row of each input, all of which must be extracted tables. Loading
+what it returns changes the table just as loading everything would, but shuffles and rewrites only
+what is affected.
 """
 
 from __future__ import annotations

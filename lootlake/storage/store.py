@@ -76,33 +76,38 @@ class Snapshot:
         return [Table(**entry["table"]) for entry in self._manifest.values()]
 
     def read(self, table: Table) -> DataFrame:
-        return self._scan(table, self._folders(table)).drop(_WRITE_ID)
+        return self._scan(table, self.folders(table)).drop(_WRITE_ID)
 
     def read_partitions(self, table: Table, keys: DataFrame) -> DataFrame:
         """Read only the partitions that `keys` name, if the partition is part of the key."""
         return self._scan(table, self._folders_in_reach(table, keys)).drop(_WRITE_ID)
 
     def is_empty(self, table: Table) -> bool:
-        return not self._folders(table)
+        return not self.folders(table)
 
     def stale_paths(self) -> list[str]:
         """Old manifests, and folders that were superseded or never committed."""
         stale = self._root.glob(_MANIFESTS)[:-1]
         for table in self.tables():
             written = self._root.glob(_folder_pattern(table, "*"))
-            stale += sorted(set(written).difference(self._folders(table)))
+            stale += sorted(set(written).difference(self.folders(table)))
         return [f"{self._root.path}/{name}" for name in stale]
 
-    def _folders(self, table: Table) -> list[str]:
+    def partitions(self, table: Table) -> set[str]:
+        """The values, as text, that a table's partition column has."""
+        return {unquote(dirname(folder).partition("=")[2]) for folder in self.folders(table)}
+
+    def folders(self, table: Table) -> list[str]:
+        """A table's live folders, one for each write and partition."""
         if table.name not in self._manifest:
             raise MissingTableError(f"table {table.name} does not exist in {self._root.path}")
         return self._manifest[table.name]["folders"]
 
     def _folders_in_reach(self, table: Table, keys: DataFrame) -> list[str]:
         if self.is_empty(table) or table.partition not in table.key:
-            return self._folders(table)
+            return self.folders(table)
         wanted = _distinct_paths(keys, _partition_path(table))
-        return [folder for folder in self._folders(table) if unquote(dirname(folder)) in wanted]
+        return [folder for folder in self.folders(table) if unquote(dirname(folder)) in wanted]
 
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:
@@ -133,7 +138,7 @@ class Transaction(Snapshot):
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
         self.create(table)
-        self._write(table, rows, superseding=self._folders(table))
+        self._write(table, rows, superseding=self.folders(table))
 
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """One of `rows` for each key that is not stored."""
@@ -180,8 +185,8 @@ class Transaction(Snapshot):
 
         A row is thus rewritten only a logarithmic number of times, however long a stream appends.
         """
-        for generation in range(max(map(_generation, self._folders(table)), default=0) + 1):
-            peers = [folder for folder in self._folders(table) if _generation(folder) == generation]
+        for generation in range(max(map(_generation, self.folders(table)), default=0) + 1):
+            peers = [folder for folder in self.folders(table) if _generation(folder) == generation]
             sizes = Counter(map(dirname, peers))
             if crowded := [f for f in peers if sizes[dirname(f)] >= FOLDERS_PER_MERGE]:
                 self._write(table, self._scan(table, crowded), crowded, generation + 1)
@@ -208,7 +213,7 @@ class Transaction(Snapshot):
         writer = rows.withColumn(_WRITE_ID, F.lit(write_id)).write.mode("append")
         writer.partitionBy(*levels).parquet(f"{self._root.path}/{table.name}")
         added = self._root.glob(_folder_pattern(table, write_id))
-        live = set(self._folders(table)).difference(superseding).union(added)
+        live = set(self.folders(table)).difference(superseding).union(added)
         self._manifest[table.name] = {"table": asdict(table), "folders": sorted(live)}
         return added
 

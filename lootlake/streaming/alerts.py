@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -57,16 +58,12 @@ def update_alerts(transaction: Transaction, batch: DataFrame) -> None:
     """
     transaction.create(EVENTS, CLOSING_CHECKS, ALERTS)
     hour = F.col("hour")
-    hours_before = transaction.read(EVENTS).select(hour.alias("hour_before"))
+    clock_hour = max(map(int, transaction.partitions(EVENTS)), default=math.inf)
     new = transaction.insert_absent(EVENTS, _with_hour(batch))
-    first_new_hour, clock_hour = (
-        new.unionByName(hours_before, allowMissingColumns=True)
-        .agg(F.min(hour), F.max("hour_before"))
-        .first()
-    )
+    first_new_hour = new.agg(F.min(hour)).first()[0]
     if first_new_hour is None:
         return
-    first_hour = first_new_hour if clock_hour is None else min(first_new_hour, clock_hour)
+    first_hour = min(first_new_hour, clock_hour)
     since = EPOCH + first_hour * _HOUR
 
     events = transaction.read(EVENTS).where(

@@ -67,10 +67,10 @@ def route(messages: DataFrame, subscribers: DataFrame) -> DataFrame:
     )
 
 
-def route_messages(subscribers: DataFrame, transaction: Transaction, batch: DataFrame) -> None:
+def route_messages(transaction: Transaction, batch: DataFrame, subscribers: DataFrame) -> None:
     """Copy each unseen message to its subscribers' queues, or to the table of unrouted ones."""
     dated = batch.withColumn("day", utc_date("published_at"))
-    with cached(route(transaction.absent(SEEN_MESSAGES, dated.distinct()), subscribers)) as copies:
+    with cached(route(transaction.absent(SEEN_MESSAGES, dated), subscribers)) as copies:
         routed = copies.where(F.col("outcome") == ROUTED)
         transaction.append(QUEUES, routed.withColumn("queue", folder_name("subscriber")))
         transaction.append(UNROUTED, copies.where(F.col("outcome") != ROUTED))

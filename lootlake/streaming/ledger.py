@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from lootlake.plans.economy.settlement import (
 from lootlake.session import materialize
 from lootlake.storage import Table, Transaction
 
+_HOUR = timedelta(hours=1)
+
 JOURNAL = Table(
     "ledger_journal",
     f"{SETTLED_ENTRY}, hour bigint",
@@ -28,6 +31,8 @@ JOURNAL = Table(
     cluster=False,
 )
 # Each batch appends its net effect, so it never rewrites the balances of players it does not touch.
+# Every so many batches, the changes are rolled up into one row per player and resource.
+BATCHES_PER_ROLL_UP = 12
 BALANCE_CHANGES = Table(
     "balance_changes",
     "player_id string, resource_type_id string, balance bigint, requested boolean",
@@ -43,22 +48,42 @@ def add_up(changes: DataFrame) -> DataFrame:
 
 
 def _with_hour(entries: DataFrame) -> DataFrame:
-    return entries.withColumn("hour", time_slice("ts", timedelta(hours=1)))
+    return entries.withColumn("hour", time_slice("ts", _HOUR))
+
 
+def _split_journal(
+    journal: DataFrame, rewinds: DataFrame, key_lifetime: timedelta | None
+) -> tuple[DataFrame, DataFrame]:
+    """The players' entries that stand before their `rewind_to`, and those to be settled again."""
+    first_hour = rewinds.agg(F.min(time_slice("rewind_to.ts", _HOUR))).first()[0]
+    hour, position = F.col("hour"), F.struct(*LOG_ORDER)
+    if key_lifetime is not None:
+        journal = journal.where(hour >= first_hour - math.ceil(key_lifetime / _HOUR))
+    history = journal.join(rewinds, "player_id")
+    standing = history.where(position < F.col("rewind_to"))
+    return standing, history.where((hour >= first_hour) & (position > F.col("rewind_to")))
 
-def settle_requests(inventories: DataFrame, transaction: Transaction, batch: DataFrame) -> None:
+
+def settle_requests(
+    transaction: Transaction,
+    batch: DataFrame,
+    inventories: DataFrame,
+    key_lifetime: timedelta | None = None,
+) -> None:
     """Settle a batch's unseen requests, keeping one outcome per request in the journal.
 
     A player's balances open from `inventories` when their first request arrives. A late request
     rewinds that player alone: what they did after it is undone and settled again behind it.
+    Keys are remembered for good, so each batch searches the whole journal, unless a `key_lifetime`
+    allows the hours before that to be skipped.
     """
     transaction.create(JOURNAL, BALANCE_CHANGES)
     arrived = materialize(transaction.absent(JOURNAL, _with_hour(open_entries(batch))))
-    position = F.struct(*LOG_ORDER)
-    rewinds = materialize(arrived.groupBy("player_id").agg(F.min(position).alias("rewind_to")))
-    history = transaction.read(JOURNAL).join(rewinds, "player_id")
-    standing = history.where(position < F.col("rewind_to"))
-    undone = history.where(position > F.col("rewind_to"))
+    if arrived.isEmpty():
+        return
+    first_arrival = F.min(F.struct(*LOG_ORDER)).alias("rewind_to")
+    rewinds = materialize(arrived.groupBy("player_id").agg(first_arrival))
+    standing, undone = _split_journal(transaction.read(JOURNAL), rewinds, key_lifetime)
 
     stored = transaction.read(BALANCE_CHANGES).join(rewinds, "player_id", "left_semi")
     newcomers = rewinds.join(stored.select("player_id").distinct(), "player_id", "left_anti")
@@ -72,3 +97,5 @@ def settle_requests(inventories: DataFrame, transaction: Transaction, batch: Dat
     effects = balance_changes(settled).withColumn("requested", F.lit(True))
     transaction.upsert(JOURNAL, _with_hour(settled))
     transaction.append(BALANCE_CHANGES, add_up(union_all([adjustments, effects])))
+    if len(transaction.folders(BALANCE_CHANGES)) > BATCHES_PER_ROLL_UP:
+        transaction.replace(BALANCE_CHANGES, add_up(transaction.read(BALANCE_CHANGES)))

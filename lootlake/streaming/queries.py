@@ -7,7 +7,7 @@ resulting table; with `Pace(every=...)` it runs until it is stopped.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,7 +85,7 @@ def stream_route_events(
     def route(transaction: Transaction, batch: DataFrame) -> None:
         instant = utc_now() if follow_registry else now
         live = live_instances(landing.rows("registry_events"), instant)
-        events.route_messages(materialize(subscribers_by_topic(live)), transaction, batch)
+        events.route_messages(transaction, batch, materialize(subscribers_by_topic(live)))
 
     run_stream(landing, "topic_messages", store, "routing", route, pace)
     copies = store.read(events.QUEUES).drop("queue").union(store.read(events.UNROUTED))
@@ -102,14 +102,21 @@ def stream_counter_rate(
 
 
 def stream_settle_ledger(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = DRAIN_ONCE
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = DRAIN_ONCE,
+    key_lifetime: timedelta | None = None,
 ) -> DataFrame:
-    """Settle ledger requests as they arrive, and return the balances that they concern."""
+    """Settle ledger requests as they arrive, and return the balances that they concern.
+
+    Idempotency keys are remembered for at least `key_lifetime`, and by default for good.
+    """
     landing, store = _open(spark, data_dir, store_dir, ledger.BALANCE_CHANGES)
 
     def settle(transaction: Transaction, batch: DataFrame) -> None:
         inventories = inventory_balances(landing.current("inventories"))
-        ledger.settle_requests(inventories, transaction, batch)
+        ledger.settle_requests(transaction, batch, inventories, key_lifetime)
 
     run_stream(landing, "ledger_commands", store, "settlement", settle, pace)
     balances = ledger.add_up(store.read(ledger.BALANCE_CHANGES))

@@ -1,5 +1,6 @@
 import json
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 
@@ -118,7 +119,10 @@ def test_a_busy_player_is_settled_the_same_in_parts(messy, most_entries):
 
 
 @pytest.mark.parametrize("in_order", [False, True])
-def test_stream_survives_late_requests_restarts_and_replays(spark, landing, store, in_order):
+def test_stream_survives_late_requests_restarts_and_replays(
+    spark, landing, store, monkeypatch, in_order
+):
+    monkeypatch.setattr("lootlake.streaming.ledger.BATCHES_PER_ROLL_UP", 1)
     commands = land_messy_tables(landing, seed=2, hold_back="ledger_commands")
     if in_order:
         commands.sort(key=lambda command: command["ts"])
@@ -129,3 +133,13 @@ def test_stream_survives_late_requests_restarts_and_replays(spark, landing, stor
     forget_last_batch(store)
     assert tuples(stream_settle_ledger(spark, landing.folder, store.path)) == balances
     assert tuples(store.read(JOURNAL), *OUTCOME) == outcomes
+
+
+@pytest.mark.parametrize(("lifetime", "balance"), [(None, 1), (timedelta(minutes=90), 2)])
+def test_a_key_is_remembered_for_its_lifetime(spark, landing, store, lifetime, balance):
+    gather = {"player_id": "p", "operation": "gather", "idempotency_key": "k"}
+    gather["costs"] = '[{"resource_type": "timber", "amount": 1}]'
+    for minute in (59, 149, 600):
+        landing.add("ledger_commands", {"seq": minute, "ts": at(minute * 60), **gather})
+        balances = stream_settle_ledger(spark, landing.folder, store.path, key_lifetime=lifetime)
+    assert tuples(balances) == [("p", "timber", balance)]
