@@ -22,11 +22,20 @@ class Account:
     def __init__(self) -> None:
         self.balances: dict[str, int] = defaultdict(int)
         self.total = 0
+        # The used keys, with their costs if they belong to a spend and can thus be refunded.
         self.stored: dict[str, Costs | None] = {}
         self.refunded: set[str] = set()
         self.cancelled: set[str] = set()
 
-    def decide(self, operation: str, key: str, costs: Costs, compensates: str | None) -> str:
+    def settle(self, operation: str, key: str, costs: Costs, compensates: str | None) -> str:
+        """Apply the next entry and return its outcome."""
+        outcome = self._decide(operation, key, costs, compensates)
+        self.remember(operation, key, costs, compensates, outcome)
+        if outcome in EFFECTIVE:
+            self.move(operation, costs)
+        return outcome
+
+    def _decide(self, operation: str, key: str, costs: Costs, compensates: str | None) -> str:
         if key in self.stored:
             return "already_refunded" if operation == "refund" else "already_applied"
         if operation == "gather":
@@ -90,11 +99,7 @@ def settle_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             elif settled_as:
                 account.remember(operation, key, costs, compensates, settled_as)
             else:
-                outcome = account.decide(operation, key, costs, compensates)
-                account.remember(operation, key, costs, compensates, outcome)
-                if outcome in EFFECTIVE:
-                    account.move(operation, costs)
-                outcomes.append(outcome)
+                outcomes.append(account.settle(operation, key, costs, compensates))
                 totals.append(account.total)
         yield (
             batch.filter(batch["seq"].is_valid())

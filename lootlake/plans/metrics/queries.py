@@ -15,7 +15,13 @@ from lootlake.operators.timeseries import Grid
 from lootlake.plans.defaults import TELEMETRY_NOW
 from lootlake.plans.metrics import panels
 from lootlake.plans.metrics.dashboard import SHOWN, panel_summary, publish_panels
-from lootlake.plans.metrics.samples import RETENTION, SAMPLES, enforce_retention, store_scrapes
+from lootlake.plans.metrics.samples import (
+    RETENTION,
+    SAMPLES,
+    enforce_retention,
+    store_scrapes,
+    with_stored_samples,
+)
 from lootlake.sources.landing import Landing
 from lootlake.storage import Store
 
@@ -53,9 +59,13 @@ def dashboard_refresh(
     now: datetime = TELEMETRY_NOW,
     shown: timedelta = SHOWN,
 ) -> DataFrame:
-    """Publish every time-series panel as a table, and summarise each panel step by step."""
+    """Publish every time-series panel as a table, and summarise each panel step by step.
+
+    The panels also cover the samples that were ingested into the same store.
+    """
     store = Store(spark, store_dir)
-    return panel_summary(store, publish_panels(store, _samples(spark, data_dir), now, shown))
+    samples = with_stored_samples(_samples(spark, data_dir), store.snapshot())
+    return panel_summary(store, publish_panels(store, samples, now, shown))
 
 
 def request_rate_by_replica(spark: SparkSession, data_dir: str, grid: Grid = ALL_TIME) -> DataFrame:

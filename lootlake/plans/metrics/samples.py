@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from lootlake.functions.labels import label_pairs
 from lootlake.functions.text import pairs_text
 from lootlake.functions.times import time_slice, utc_date
-from lootlake.operators.joins import union_all
 from lootlake.operators.timeseries import BUNDLE_WIDTH, SERIES
 from lootlake.session import cached, materialize
 from lootlake.sources.schemas import LANDING_TABLES
 from lootlake.sources.scrapes import parse_scrapes
-from lootlake.storage import Store, Table
+from lootlake.storage import Snapshot, Store, Table
 
 RETENTION = timedelta(days=2)
 
@@ -46,6 +45,13 @@ def store_scrapes(store: Store, scrapes: DataFrame) -> None:
             transaction.append(STORED_SCRAPES, new)
 
 
+def with_stored_samples(landed: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Landed samples together with any that are stored. Some may then come twice."""
+    if SAMPLES not in snapshot:
+        return landed
+    return landed.unionByName(snapshot.read(SAMPLES).select(*landed.columns))
+
+
 def _retention_report(bundles: DataFrame) -> DataFrame:
     kept, times = F.col("kept"), F.col("readings.ts")
     return bundles.groupBy("job", "instance", "metric").agg(
@@ -66,10 +72,9 @@ def enforce_retention(
     of one series, so its name is shuffled once per bundle.
     """
     with store.transaction() as transaction:
-        transaction.create(SAMPLES)
         is_kept = F.col("ts") > F.lit(now - retention)
         bundles = (
-            union_all([landed, transaction.read(SAMPLES)])
+            with_stored_samples(landed, transaction)
             .groupBy(*SERIES, time_slice("ts", BUNDLE_WIDTH).alias("bundle"), is_kept.alias("kept"))
             .agg(F.sort_array(F.collect_set(F.struct("ts", "value"))).alias("readings"))
         )

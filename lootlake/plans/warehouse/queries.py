@@ -1,10 +1,13 @@
 """Warehouse loads and reports over a folder of landing tables.
 
 The loads write to the store at `store_dir`, or to a new one in scratch space, and return the table.
+A report that is given a `store_dir` reads the loaded tables there instead of deriving them again.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lootlake.plans.warehouse import audits, reports, tables
@@ -22,6 +25,12 @@ def _load(spark: SparkSession, data_dir: str, store_dir: str | None, load: Table
     return store.read(load.table).drop(*tables.BOOKKEEPING)
 
 
+def _table(spark: SparkSession, data_dir: str, store_dir: str | None, load: TableLoad) -> DataFrame:
+    if store_dir is None:
+        return load.rows(Landing(spark, data_dir))
+    return Store(spark, store_dir).read(load.table)
+
+
 def load_dim_player(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the player dimension, with levels and without private columns."""
     return _load(spark, data_dir, store_dir, tables.DIM_PLAYER)
@@ -145,24 +154,27 @@ def recent_etl_runs(spark: SparkSession, data_dir: str, count: int = 3) -> DataF
     return newest_runs(runs_from_log(Landing(spark, data_dir).rows("log_lines")), count)
 
 
-def gathered_per_player_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def gathered_per_player_day(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Report the resources gathered per day and username."""
-    landing = Landing(spark, data_dir)
+    table = partial(_table, spark, data_dir, store_dir)
     return reports.gathered_by_day_and_name(
-        tables.FACT_RESOURCE_TRANSACTION.rows(landing),
-        dim_date(spark),
-        tables.DIM_PLAYER.rows(landing),
+        table(tables.FACT_RESOURCE_TRANSACTION), dim_date(spark), table(tables.DIM_PLAYER)
     )
 
 
-def exam_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def exam_pass_rate(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Report attempts, pass percentage and mean grade per course category."""
-    return reports.pass_rate_by_category(tables.FACT_EXAM_ATTEMPT.rows(Landing(spark, data_dir)))
+    attempts = _table(spark, data_dir, store_dir, tables.FACT_EXAM_ATTEMPT)
+    return reports.pass_rate_by_category(attempts)
 
 
-def actions_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def actions_by_weekday(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Report how often and how long players act, by weekday and type of action."""
-    actions = tables.FACT_PLAYER_ACTION.rows(Landing(spark, data_dir))
+    actions = _table(spark, data_dir, store_dir, tables.FACT_PLAYER_ACTION)
     return reports.weekday_profile(actions, dim_date(spark))
 
 
@@ -180,14 +192,16 @@ def player_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def zone_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_activity_daily(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Count sessions, actions, players and zombie spawns per zone and day."""
-    landing = Landing(spark, data_dir)
+    table = partial(_table, spark, data_dir, store_dir)
     return reports.zone_activity(
-        tables.FACT_GAME_SESSION.rows(landing),
-        tables.FACT_PLAYER_ACTION.rows(landing),
-        tables.FACT_ZOMBIE_INSTANCE.rows(landing),
-        landing.rows("zone").select("code", "name").toDF("zone_id", "zone_title"),
+        table(tables.FACT_GAME_SESSION),
+        table(tables.FACT_PLAYER_ACTION),
+        table(tables.FACT_ZOMBIE_INSTANCE),
+        Landing(spark, data_dir).rows("zone").select("code", "name").toDF("zone_id", "zone_title"),
     )
 
 
@@ -199,7 +213,11 @@ def first_session_and_action(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_ranking_page(
-    spark: SparkSession, data_dir: str, skip: int = 10, take: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    skip: int = 10,
+    take: int = 100,
 ) -> DataFrame:
     """Return one page of the players ranked by experience."""
-    return reports.ranking_page(tables.DIM_PLAYER.rows(Landing(spark, data_dir)), skip, take)
+    return reports.ranking_page(_table(spark, data_dir, store_dir, tables.DIM_PLAYER), skip, take)

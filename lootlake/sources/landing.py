@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
+from posixpath import dirname
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lootlake.files import Folder
 from lootlake.functions.times import from_micros
 from lootlake.operators.versions import latest
 from lootlake.sources.schemas import (
@@ -29,10 +31,36 @@ from lootlake.sources.schemas import (
 UNREACHABLE = (PySparkException, Py4JJavaError, OSError)
 
 
-def service_table(service_rows: DataFrame, name: str) -> DataFrame:
-    """One source table out of the shared landing table, with its fields as columns."""
-    rows = service_rows.where(F.col("source_table") == name)
-    return rows.select("row_key", f"{name}.*", "extracted_at")
+def _home_of(name: str) -> str:
+    """The landing table that holds a source table."""
+    if name in SERVICE_TABLES:
+        return "service_rows"
+    return "game_catalog" if name in CATALOG_KINDS else name
+
+
+def source_rows(name: str, landed: DataFrame) -> DataFrame:
+    """One source table out of the landing table that holds it, with its own columns."""
+    if name in SERVICE_TABLES:
+        own = landed.where(F.col("source_table") == name)
+        return own.select("row_key", f"{name}.*", "extracted_at")
+    if name in CATALOG_KINDS:
+        own = landed.where(F.col("kind") == name)
+        return own.select(*StructType.fromDDL(SOURCE_TABLES[name]).names)
+    return landed
+
+
+def _landed_rows(name: str, rows: DataFrame, extracted_at: datetime) -> DataFrame:
+    """The reverse of `source_rows`."""
+    key, *others = StructType.fromDDL(SOURCE_TABLES[name]).names
+    values = {key: F.col(key), "extracted_at": F.lit(extracted_at)}
+    if name in SERVICE_TABLES:
+        values |= {"source_table": F.lit(name), name: F.struct(*others)}
+    else:
+        values |= {"kind": F.lit(name), **{column: F.col(column) for column in others}}
+    schema = StructType.fromDDL(LANDING_TABLES[_home_of(name)])
+    return rows.select(
+        *(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema)
+    )
 
 
 def current_rows(name: str, rows: DataFrame) -> DataFrame:
@@ -40,19 +68,8 @@ def current_rows(name: str, rows: DataFrame) -> DataFrame:
     return rows if name in CATALOG_KINDS else latest(rows, [key_of(name)], ["extracted_at"])
 
 
-def _as_service_rows(rows: DataFrame, name: str) -> DataFrame:
-    structs = {other: F.lit(None).cast(f"struct<{ddl}>") for other, ddl in SERVICE_TABLES.items()}
-    structs[name] = F.struct(*rows.drop("row_key", "extracted_at").columns)
-    return rows.select(
-        "row_key",
-        F.lit(name).alias("source_table"),
-        "extracted_at",
-        *(struct.alias(other) for other, struct in structs.items()),
-    )
-
-
 class Landing:
-    """Reads the landing tables with their declared schemas."""
+    """Reads the landing tables with their declared schemas, and adds extracts to them."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder).rstrip("/")
@@ -62,13 +79,11 @@ class Landing:
 
     def rows(self, name: str) -> DataFrame:
         """Every row of a landing table, a source table in it or a kind of catalogue entry."""
-        if name in SERVICE_TABLES:
-            return service_table(self.rows("service_rows"), name)
-        if name in CATALOG_KINDS:
-            entries = self.rows("game_catalog").where(F.col("kind") == name)
-            return entries.select("id", "code", "name", *CATALOG_KINDS[name])
-        schema = StructType.fromDDL(LANDING_TABLES[name])
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        path = self.path(_home_of(name))
+        # Definitions do not accumulate: a kind's last complete extract stands for all of it.
+        if name in CATALOG_KINDS and (done := Folder(self.spark, path).last(f"{name}-*/_SUCCESS")):
+            path = f"{path}/{dirname(done)}"
+        return self._read(name, path)
 
     def current(self, name: str) -> DataFrame:
         """The most recently extracted row of each key of a source table."""
@@ -76,12 +91,8 @@ class Landing:
 
     def oldest_extract(self, name: str, landed_after: datetime) -> datetime | None:
         """The least `extracted_at` of a source table in the files written after an instant."""
-        table = "service_rows" if name in SERVICE_TABLES else name
         cutoff = f"{landed_after.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%S}"
-        reader = self.spark.read.schema(LANDING_TABLES[table]).option("timeZone", "UTC")
-        rows = reader.parquet(self.path(table), modifiedAfter=cutoff)
-        if name in SERVICE_TABLES:
-            rows = service_table(rows, name)
+        rows = self._read(name, self.path(_home_of(name)), modifiedAfter=cutoff, timeZone="UTC")
         return from_micros(rows.agg(F.unix_micros(F.min("extracted_at"))).first()[0])
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -91,16 +102,15 @@ class Landing:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Only as a pattern may the path of a stream name either a folder or a single file.
-        pattern = f"{self.folder}/{{{table}.parquet}}"
-        return reader.option("recursiveFileLookup", True).parquet(pattern)
+        return reader.parquet(f"{self.folder}/{{{table}.parquet}}", recursiveFileLookup=True)
 
     def land(self, name: str, rows: DataFrame, extracted_at: datetime) -> int:
         """Add an extract of a source table, in a folder of its own; return its number of rows."""
-        schema = StructType.fromDDL(SOURCE_TABLES[name])
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
-        table, rows = name, rows.withColumn("extracted_at", F.lit(extracted_at))
-        if name in SERVICE_TABLES:
-            table, rows = "service_rows", _as_service_rows(rows, name)
-        path = f"{self.path(table)}/extract={name}-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path).count()
+        stamp = f"{extracted_at.astimezone(timezone.utc):%Y%m%dT%H%M%S.%f}"
+        path = f"{self.path(_home_of(name))}/{name}-{stamp}-{uuid.uuid4().hex}"
+        _landed_rows(name, rows, extracted_at).write.parquet(path)
+        return self._read(name, path).count()
+
+    def _read(self, name: str, path: str, **options: str) -> DataFrame:
+        reader = self.spark.read.schema(LANDING_TABLES[_home_of(name)]).options(**options)
+        return source_rows(name, reader.parquet(path, recursiveFileLookup=True))

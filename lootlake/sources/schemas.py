@@ -34,21 +34,25 @@ SERVICE_TABLES = {
         nickname string, group_name string""",
 }
 
-# Every extracted table with the columns that it has in its source.
-SOURCE_TABLES = LARGE_TABLES | {
-    name: f"row_key string, {columns}" for name, columns in SERVICE_TABLES.items()
+# Game definitions share `game_catalog`, where each kind leaves the columns of the others null.
+_DEFINITION = "id bigint, code string, name string"
+CATALOG_KINDS = {
+    "exam": "course_category string, passing_threshold int, questions string",
+    "zone": "unlocked boolean",
+    "room": "parent_id bigint, room_type string, resource_type string, connects_to string",
+    "spawn_point": "parent_id bigint",
+    "resource_type": "stackable boolean",
+    "node": "resource_type string, quantity int",
+    "recipe": """output_item string, unlock_type string, unlock_min_level int, unlock_ref string,
+        ingredients string""",
+    "zombie_type": "doc string",
 }
 
-# Game definitions share `game_catalog`. Besides id, code and name, each kind uses these columns.
-CATALOG_KINDS = {
-    "exam": ("course_category", "passing_threshold", "questions"),
-    "zone": ("unlocked",),
-    "room": ("parent_id", "room_type", "resource_type", "connects_to"),
-    "spawn_point": ("parent_id",),
-    "resource_type": ("stackable",),
-    "node": ("resource_type", "quantity"),
-    "recipe": ("output_item", "unlock_type", "unlock_min_level", "unlock_ref", "ingredients"),
-    "zombie_type": ("doc",),
+# Every table that can be extracted, with the columns that it has in its source.
+SOURCE_TABLES = {
+    **LARGE_TABLES,
+    **{name: f"row_key string, {columns}" for name, columns in SERVICE_TABLES.items()},
+    **{kind: f"{_DEFINITION}, {columns}" for kind, columns in CATALOG_KINDS.items()},
 }
 
 LANDING_TABLES = {

@@ -1,6 +1,12 @@
 """Keyed Parquet tables whose changes become visible all at once."""
 
-from lootlake.storage.store import ConcurrentWriteError, MissingTableError, Store, Transaction
+from lootlake.storage.store import (
+    ConcurrentWriteError,
+    MissingTableError,
+    Snapshot,
+    Store,
+    Transaction,
+)
 from lootlake.storage.table import Table
 
-__all__ = ["ConcurrentWriteError", "MissingTableError", "Store", "Table", "Transaction"]
+__all__ = ["ConcurrentWriteError", "MissingTableError", "Snapshot", "Store", "Table", "Transaction"]

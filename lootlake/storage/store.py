@@ -72,6 +72,9 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: Folder, manifest: Manifest):
         self.spark, self._root, self._manifest = spark, root, dict(manifest)
 
+    def __contains__(self, table: Table) -> bool:
+        return table.name in self._manifest
+
     def tables(self) -> list[Table]:
         return [Table(**entry["table"]) for entry in self._manifest.values()]
 
@@ -99,7 +102,7 @@ class Snapshot:
 
     def folders(self, table: Table) -> list[str]:
         """A table's live folders, one for each write and partition."""
-        if table.name not in self._manifest:
+        if table not in self:
             raise MissingTableError(f"table {table.name} does not exist in {self._root.path}")
         return self._manifest[table.name]["folders"]
 

@@ -10,7 +10,7 @@ from lootlake.operators.joins import union_all
 from lootlake.plans.warehouse import loader
 from lootlake.plans.warehouse.tables import FACT_PLAYER_ACTION, FACT_TRADE
 from lootlake.session import cached, materialize
-from lootlake.sources.landing import current_rows, service_table
+from lootlake.sources.landing import current_rows, source_rows
 from lootlake.sources.schemas import SOURCE_TABLES
 from lootlake.storage import Table, Transaction
 
@@ -37,7 +37,7 @@ def _absorb(transaction: Transaction, batch: DataFrame) -> DataFrame:
     """
 
     def newest(name: str) -> DataFrame:
-        rows = current_rows(name, service_table(batch, name))
+        rows = current_rows(name, source_rows(name, batch))
         return rows.withColumn("day", utc_date("extracted_at"))
 
     with cached(newest("trades")) as trades, cached(newest("trade_items")) as items:

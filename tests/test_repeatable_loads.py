@@ -99,3 +99,10 @@ def test_retention_keeps_ingested_samples_until_they_expire(spark, landing, stor
     assert enforce(2 * 86400 - 1) == [("up", 1, 0)]
     assert enforce(2 * 86400) == [("up", 0, 1)]
     assert enforce(2 * 86400) == []
+
+
+def test_the_dashboard_shows_ingested_samples(spark, landing, store):
+    landing.add("metric_scrapes", {"instance": "i", "job": "j", "scraped_at": at(0), "body": ""})
+    QUERIES["ingest_metric_scrapes"](spark, landing.folder, store.path)
+    summary = QUERIES["dashboard_refresh"](spark, landing.folder, store.path, now=at(0))
+    assert ("availability_gauges", 1.0) in tuples(summary, "panel", "value_sum")

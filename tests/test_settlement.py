@@ -3,12 +3,16 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lootlake.plans import sql
+from lootlake.plans.economy.account import Account
 from lootlake.plans.economy.inventories import inventory_balances
 from lootlake.plans.economy.queries import settle_ledger
 from lootlake.plans.economy.settlement import open_entries, settle
 from lootlake.plans.economy.sql import COMMANDS
+from lootlake.sources.landing import Landing
 from lootlake.streaming.ledger import JOURNAL
 from lootlake.streaming.queries import stream_settle_ledger
 from tests.messy import land_messy_tables
@@ -102,6 +106,23 @@ def test_outcomes_worked_by_hand(spark, landing):
     assert tuples(settle_ledger(spark, landing.folder)) == expected
 
 
+KEYS = st.sampled_from("abcdef")
+COSTS = st.dictionaries(st.sampled_from("xy"), st.integers(1, 3), min_size=1)
+REQUESTS = st.tuples(st.sampled_from(["gather", "spend", "refund"]), KEYS, COSTS, KEYS)
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(REQUESTS, max_size=40))
+def test_an_account_is_never_overdrawn_and_refunds_create_nothing(requests):
+    account, gathered = Account(), 0
+    for operation, key, costs, compensates in requests:
+        outcome = account.settle(operation, key, sorted(costs.items()), compensates)
+        if (operation, outcome) == ("gather", "applied"):
+            gathered += sum(costs.values())
+        assert min(account.balances.values(), default=0) >= 0
+        assert account.total == sum(account.balances.values()) <= gathered
+
+
 def test_batch_and_stream_match_brute_force_on_typical_tables(spark, data_root):
     folder = str(data_root / "sf0.01")
     outcomes, balances = brute_force(folder)
@@ -111,9 +132,12 @@ def test_batch_and_stream_match_brute_force_on_typical_tables(spark, data_root):
 
 
 @pytest.mark.parametrize("most_entries", [40, 10_000])
-def test_a_busy_player_is_settled_the_same_in_parts(messy, most_entries):
-    entries = open_entries(messy.rows("ledger_commands"))
-    opening = inventory_balances(messy.current("inventories"))
+def test_a_busy_player_is_settled_the_same_in_parts(spark, messy, most_entries):
+    with_tiny_batches = spark.newSession()
+    with_tiny_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    landing = Landing(with_tiny_batches, messy.folder)
+    entries = open_entries(landing.rows("ledger_commands"))
+    opening = inventory_balances(landing.current("inventories"))
     settled = settle(entries, opening, None, most_entries)
     assert tuples(settled, *OUTCOME) == brute_force(messy.folder)[0]
 

@@ -46,12 +46,13 @@ def test_a_table_is_read_in_even_ranges_without_private_columns(spark, database)
 
 
 def test_extracts_land_where_batches_and_streams_find_them(spark, landing, database):
+    landing.add("players", player("landed by other means"))
     for second in (1, 2):
         report = extract_sources(landing, [database], at(second))
     assert tuples(report, "table_name", "node", "rows_extracted", "error") == [
         ("players", "standby", 40, None), ("trades", "standby", 1, None),
     ]
-    assert landing.rows("players").count() == 80
+    assert landing.rows("players").count() == 81
     assert tuples(landing.current("trades")) == [("t", "a", "b", at(0), at(2))]
     assert tuples(stream_trade_totals(spark, landing.folder), "trade_id") == [("t",)]
 
@@ -95,6 +96,16 @@ def test_exported_documents_reach_the_warehouse(spark, landing, tmp_path):
     assert tuples(facts, "instance_id", "spawned_at") == [("65f0", at(0))]
 
 
+def test_the_last_extract_of_a_kind_of_definition_replaces_it(landing, tmp_path):
+    landing.add("game_catalog", {"id": 1, "kind": "zone", "code": "yard", "name": "Yard"})
+    export = DocumentExport("zombie", {"zombie_type": "types.json"}, str(tmp_path))
+    for second, codes in enumerate(["ab", "bc"]):
+        (tmp_path / "types.json").write_text("".join(f'{{"_id": "{code}"}}\n' for code in codes))
+        extract_sources(landing, [export], at(second))
+    assert tuples(landing.current("zombie_type"), "code") == [("b",), ("c",)]
+    assert tuples(landing.current("zone"), "code") == [("yard",)]
+
+
 def test_metric_pages_worked_by_hand(spark, landing):
     long_value = '\\"' * 50_000
     bodies = [

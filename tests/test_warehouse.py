@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lootlake.functions.times import utc
-from lootlake.plans.warehouse import queries, reports, sql, tables
+from lootlake.plans.warehouse import queries, sql, tables
 from lootlake.plans.warehouse.dimensions import dim_date
 from lootlake.plans.warehouse.loader import RejectedRowsError, TableLoad, load_table, rejects_table
 from lootlake.plans.warehouse.refresh import refresh_warehouse
@@ -185,9 +185,5 @@ def test_a_second_pass_changes_no_count_and_reports_run_on_the_store(spark, stor
         ) for _ in range(2)
     )
     assert first == second
-    report = reports.gathered_by_day_and_name(
-        store.read(tables.FACT_RESOURCE_TRANSACTION.table),
-        store.read(tables.DIM_DATE),
-        store.read(tables.DIM_PLAYER.table),
-    )
+    report = queries.gathered_per_player_day(spark, "not-read", store.path)
     assert assert_matches_sql(report, sql.GATHERED_PER_PLAYER_DAY, folder) > 0
