@@ -27,11 +27,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default INT96 has no min/max statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ADAPTIVE_CACHING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _materialized: ContextVar[list[str]] = ContextVar("materialized")
 
 
@@ -83,10 +83,13 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in executor memory and on disk for the length of a block."""
-    if rows.is_cached:
-        yield rows
-        return
+    """Keep rows in executor memory and on disk for the length of a block.
+
+    Unless the session has decided otherwise, this lets it size cached partitions adaptively.
+    A small table would else be written as one tiny file per shuffle partition.
+    """
+    if rows.sparkSession.conf.get(_ADAPTIVE_CACHING, None) is None:
+        rows.sparkSession.conf.set(_ADAPTIVE_CACHING, True)
     try:
         yield rows.persist()
     finally:
