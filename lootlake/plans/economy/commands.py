@@ -79,11 +79,11 @@ def with_reasons(commands: DataFrame) -> DataFrame:
     return parsed.withColumn("reasons", broken_rules(rules)).drop("lines")
 
 
-def file_by_validity(store: Store, judged: DataFrame) -> None:
+def file_by_validity(store: Store, checked: DataFrame) -> None:
     """Add the result of `with_reasons` to the table of valid commands and that of rejects."""
     with store.transaction() as transaction:
-        transaction.insert_absent(VALID_COMMANDS, judged.where(F.col("reasons") == ""))
-        transaction.insert_absent(REJECTED_COMMANDS, judged.where(F.col("reasons") != ""))
+        transaction.insert_absent(VALID_COMMANDS, checked.where(F.col("reasons") == ""))
+        transaction.insert_absent(REJECTED_COMMANDS, checked.where(F.col("reasons") != ""))
 
 
 def replays(commands: DataFrame) -> DataFrame:
@@ -148,8 +148,8 @@ def refund_matches(commands: DataFrame) -> DataFrame:
         .when(F.col("position") == F.col("first"), "refunded")
         .otherwise("already_refunded")
     )
-    judged_claims = lookup(claims, targets, ["compensates"])
-    return lookup(refunds, judged_claims, ["compensates", "claim"]).select(
+    matched_claims = lookup(claims, targets, ["compensates"])
+    return lookup(refunds, matched_claims, ["compensates", "claim"]).select(
         "position.seq", "compensates", "target_seq", outcome.alias("outcome")
     )
 

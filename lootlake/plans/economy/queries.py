@@ -20,9 +20,9 @@ def validate_ledger_commands(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Store valid ledger requests and rejects apart, and return each request's verdict."""
-    judged = materialize(commands.with_reasons(Landing(spark, data_dir).rows("ledger_commands")))
-    commands.file_by_validity(Store(spark, store_dir), judged)
-    return judged.select("seq", (F.col("reasons") == "").alias("valid"), "reasons")
+    checked = materialize(commands.with_reasons(Landing(spark, data_dir).rows("ledger_commands")))
+    commands.file_by_validity(Store(spark, store_dir), checked)
+    return checked.select("seq", (F.col("reasons") == "").alias("valid"), "reasons")
 
 
 def mark_replays(spark: SparkSession, data_dir: str) -> DataFrame:

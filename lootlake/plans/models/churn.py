@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlake.functions.numbers import floor_div
@@ -13,13 +13,13 @@ from lootlake.plans.models.logistic import fit_probability
 from lootlake.session import materialize
 
 HISTORY_DAYS, HORIZON_DAYS = 14, 7
-FEATURES = ("days_idle", "active_days", "active_days_last_week")
+FEATURES = ("days_idle", "log_active_days", "log_active_days_last_week")
 
 
 def _cohort(players: DataFrame, cut_day: int) -> DataFrame:
     """The players active in the history before a day, their features then and whether they left."""
 
-    def days_between(first: int, end: int):
+    def days_between(first: int, end: int) -> Column:
         return F.filter("days", lambda day: (day >= cut_day + first) & (day < cut_day + end))
 
     history = days_between(-HISTORY_DAYS, 0)
@@ -27,8 +27,8 @@ def _cohort(players: DataFrame, cut_day: int) -> DataFrame:
         "player_id",
         (F.size(days_between(0, HORIZON_DAYS)) == 0).alias("churned"),
         (cut_day - 1 - F.array_max(history)).alias("days_idle"),
-        F.log(F.size(history)).alias("active_days"),
-        F.log1p(F.size(days_between(-7, 0))).alias("active_days_last_week"),
+        F.log(F.size(history)).alias("log_active_days"),
+        F.log1p(F.size(days_between(-7, 0))).alias("log_active_days_last_week"),
     )
 
 
@@ -38,9 +38,8 @@ def predict_churn(actions: DataFrame, cut: datetime) -> DataFrame:
     The model learns from the same question asked a week earlier, whose answers are all known at
     the cut. Actions after the cut only fill in `churned`, for evaluation.
     """
-    day = floor_div(
-        F.unix_micros("created_on_utc") - micros(cut - EPOCH), micros(timedelta(days=1))
-    )
+    since_cut = F.unix_micros("created_on_utc") - micros(cut - EPOCH)
+    day = floor_div(since_cut, micros(timedelta(days=1)))
     players = materialize(
         actions.where(day.between(-HISTORY_DAYS - HORIZON_DAYS, HORIZON_DAYS - 1))
         .groupBy("player_id")

@@ -20,7 +20,7 @@ LOAD_CRITICAL, LOAD_NORMAL = "service load critical", "service load back to norm
 EXPIRED = "Instance expired and removed"
 
 
-def judged_checks(events: DataFrame, slow_ms: int = SLOW_MS) -> DataFrame:
+def check_results(events: DataFrame, slow_ms: int = SLOW_MS) -> DataFrame:
     """Each health check once, with whether it `is_healthy` and whether it `is_slow`."""
     checks = events.where(F.col("kind") == "check").select(
         "seq",
@@ -54,7 +54,7 @@ def _with_past(checks: DataFrame) -> DataFrame:
 
 
 def statuses(checks: DataFrame, slow_checks: int = SLOW_CHECKS) -> DataFrame:
-    """The instance's health, streak of slow checks and load after each of the `judged_checks`."""
+    """The instance's health, streak of slow checks and load after each of the `check_results`."""
     load = F.when(F.col("slow_streak") >= slow_checks, "critical").otherwise("normal")
     return _with_past(checks).select(
         "seq",

@@ -43,4 +43,4 @@ def topic_overview(spark: SparkSession, data_dir: str, now: datetime = TELEMETRY
 
 def instance_health_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each instance's health and load status after each of its health checks."""
-    return health.statuses(health.judged_checks(_events(spark, data_dir)))
+    return health.statuses(health.check_results(_events(spark, data_dir)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lootlake.functions.times import EPOCH, from_micros, time_slice
 from lootlake.operators.ranking import top_per_key
-from lootlake.plans.registry.health import SLOW_CHECKS, change_alerts, expiry_alerts, judged_checks
+from lootlake.plans.registry.health import SLOW_CHECKS, change_alerts, check_results, expiry_alerts
 from lootlake.plans.registry.instances import HEARTBEAT_TTL, INSTANCE, LOG_ORDER
 from lootlake.session import cached
 from lootlake.sources.schemas import LANDING_TABLES
@@ -70,7 +70,7 @@ def update_alerts(transaction: Transaction, batch: DataFrame) -> None:
         (hour >= first_hour - 1) & (F.col("ts") >= F.lit(since - HEARTBEAT_TTL))
     )
     now = from_micros(events.agg(F.max(F.unix_micros("ts"))).first()[0])
-    checks = _with_hour(judged_checks(events.where(hour >= first_hour)))
+    checks = _with_hour(check_results(events.where(hour >= first_hour)))
     context = _last_checks(transaction.read(CLOSING_CHECKS).where(hour < first_hour), *INSTANCE)
     # A check that a late one has pushed out of an hour's last few does no harm by staying.
     transaction.insert_absent(CLOSING_CHECKS, _last_checks(checks, *INSTANCE, "hour"))

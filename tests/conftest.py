@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,28 @@ from lootlake.storage import Store
 from tests.messy import land_messy_tables
 from tests.support import LandingBuilder
 
+_pool = ThreadPoolExecutor(6)
+_started: dict[pytest.Item, Future] = {}
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Start all cases of a `side_by_side` test at once, as each mostly waits for small jobs."""
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if pyfuncitem not in _started:
+        test = pyfuncitem.obj
+        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        for case in pyfuncitem.session.items:
+            if case.obj is test:
+                _started[case] = _pool.submit(test, **(shared | case.callspec.params))
+    _started[pyfuncitem].result()
+    return True
+
+
+def pytest_sessionfinish():
+    _pool.shutdown(cancel_futures=True)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -24,18 +48,16 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture
-def store(spark, tmp_path) -> Store:
-    return Store(spark, str(tmp_path / "store"))
+def many_tasks(spark):
+    """A session that never merges small shuffles into one task, which hides faults across tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
 
 
-@pytest.fixture
-def landing(spark, tmp_path) -> LandingBuilder:
-    return LandingBuilder(spark, tmp_path / "landing")
+@pytest.fixture(scope="session")
+def data_root() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
@@ -46,9 +68,10 @@ def messy(spark, tmp_path_factory) -> LandingBuilder:
 
 
 @pytest.fixture
-def many_tasks(spark):
-    """Keep small shuffles from being merged into one task, which would hide what only many do."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, False)
-    yield
-    spark.conf.unset(setting)
+def landing(spark, tmp_path) -> LandingBuilder:
+    return LandingBuilder(spark, tmp_path / "landing")
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "store"))

@@ -17,15 +17,13 @@ from lootlake.operators.timeseries import Grid
 from lootlake.sources.schemas import LANDING_TABLES
 from tests.support import at, tuples
 
-pytestmark = pytest.mark.usefixtures("many_tasks")
-
 
 def in_order():
     return Window.partitionBy("key").orderBy("ts", "seq")
 
 
 @pytest.fixture(scope="module")
-def events(spark):
+def events(many_tasks):
     draw = random.Random(7)
     keys = ["hot"] * 10 + ["a", "b", "c", None]
     rows = [
@@ -37,7 +35,8 @@ def events(spark):
         )
         for seq in range(600)
     ]
-    return spark.createDataFrame(rows, "seq bigint, key string, ts timestamp, value int").cache()
+    columns = "seq bigint, key string, ts timestamp, value int"
+    return many_tasks.createDataFrame(rows, columns).cache()
 
 
 def test_rows_are_numbered_across_ranges(events):
@@ -61,8 +60,8 @@ def test_changes_cross_ranges(events):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_lookup_is_a_join(spark, events, how):
-    names = spark.createDataFrame(
+def test_lookup_is_a_join(many_tasks, events, how):
+    names = many_tasks.createDataFrame(
         [("hot", 1), ("a", None), ("z", 3), (None, 4)], "key string, n int"
     )
     rows = events.union(events)
@@ -72,8 +71,8 @@ def test_lookup_is_a_join(spark, events, how):
 
 @pytest.mark.parametrize("inline_bytes", [0, 1000])
 @pytest.mark.parametrize("entries", [0, 3])
-def test_every_subject_gets_every_entry(spark, events, inline_bytes, entries):
-    pairs = with_every(events.select("seq"), spark.range(entries), inline_bytes)
+def test_every_subject_gets_every_entry(many_tasks, events, inline_bytes, entries):
+    pairs = with_every(events.select("seq"), many_tasks.range(entries), inline_bytes)
     assert tuples(pairs) == [(seq, entry) for seq in range(600) for entry in range(entries)]
 
 
@@ -109,7 +108,7 @@ def adjacency(edges) -> dict:
 
 
 @pytest.mark.parametrize("edges_per_block", [5, 100_000])
-def test_components_of_a_chain_a_hub_and_scattered_edges(spark, edges_per_block):
+def test_components_of_a_chain_a_hub_and_scattered_edges(many_tasks, edges_per_block):
     draw = random.Random(3)
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(400)]
     edges += [("hub", f"spoke{n}") for n in range(300)] + [("", ""), ("é", "🧟"), ("🧟", "é")]
@@ -118,7 +117,7 @@ def test_components_of_a_chain_a_hub_and_scattered_edges(spark, edges_per_block)
     neighbours = adjacency(edges + [edge[::-1] for edge in edges])
 
     labels = connected_components(
-        spark.createDataFrame(edges, "a string, b string"), edges_per_block
+        many_tasks.createDataFrame(edges, "a string, b string"), edges_per_block
     )
     pairs = tuples(labels, "component", "node")
     assert len(pairs) == len(neighbours)
@@ -126,7 +125,7 @@ def test_components_of_a_chain_a_hub_and_scattered_edges(spark, edges_per_block)
     assert set(map(frozenset, adjacency(pairs).values())) == expected
 
 
-def test_nearest_targets_match_a_search_from_every_node(spark):
+def test_nearest_targets_match_a_search_from_every_node(many_tasks):
     draw = random.Random(5)
     edges = [(n, n + 1) for n in range(30)] + [(30, 0), (4, 4)]
     edges += [(draw.randrange(40, 70), draw.randrange(40, 70)) for _ in range(50)]
@@ -138,8 +137,8 @@ def test_nearest_targets_match_a_search_from_every_node(spark):
         expected += [(node, kind, *min(offers)) for kind, offers in reached.items()]
 
     found = nearest_targets(
-        spark.createDataFrame(edges, "origin int, destination int"),
-        spark.createDataFrame(targets, "node int, kind string"),
+        many_tasks.createDataFrame(edges, "origin int, destination int"),
+        many_tasks.createDataFrame(targets, "node int, kind string"),
     )
     assert tuples(found) == sorted(expected)
 

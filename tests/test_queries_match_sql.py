@@ -1,54 +1,43 @@
 """Every query that SQL can state gives the rows, column names and types that DuckDB gives."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from lootlake.index import all_queries, equivalent_sql
 from tests.support import LandingBuilder, assert_matches_sql
 
+pytestmark = pytest.mark.side_by_side
+
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 
 
-def compare(spark, folder: str, name: str) -> int:
-    rows = QUERIES[name](spark, folder)
-    statement = equivalent_sql(QUERIES[name])
-    return assert_matches_sql(rows, statement, folder) if statement else rows.count()
+@pytest.fixture(scope="module")
+def empty(spark, tmp_path_factory) -> LandingBuilder:
+    landing = LandingBuilder(spark, tmp_path_factory.mktemp("empty"))
+    landing.add_empty_files()
+    return landing
 
 
-@pytest.fixture(scope="module")
-def compared_rows(request, spark, data_root, messy, tmp_path_factory):
-    """Run the selected comparisons side by side, since each mostly waits for small Spark jobs."""
-    empty = LandingBuilder(spark, tmp_path_factory.mktemp("empty"))
-    empty.add_empty_files()
-    # Merging small shuffles into one task would hide what goes wrong only across tasks.
-    with_many_tasks = spark.newSession()
-    with_many_tasks.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    settings = {
-        "typical": (spark, str(data_root / "sf0.01")),
-        "messy": (with_many_tasks, messy.folder),
-        "empty": (spark, empty.folder),
-    }
-    own_tests = (item for item in request.session.items if item.module is request.module)
-    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in own_tests]
-    pool = ThreadPoolExecutor(4)
-    pending = {case: pool.submit(compare, *settings[case[0]], case[1]) for case in cases}
-    yield lambda tables, name: pending[tables, name].result()
-    pool.shutdown(cancel_futures=True)
+def compare(spark, name: str, folder: str) -> int:
+    return assert_matches_sql(QUERIES[name](spark, folder), equivalent_sql(QUERIES[name]), folder)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_typical_tables(spark, data_root, name):
+    assert compare(spark, name, str(data_root / "sf0.01")) > 0
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("tables", ["typical", "messy"])
-def test_rows_match(compared_rows, tables, name):
-    assert compared_rows(tables, name) > 0
+def test_on_messy_tables(many_tasks, messy, name):
+    assert compare(many_tasks, name, messy.folder) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["empty"])
-def test_no_input_is_handled(compared_rows, tables, name):
+def test_on_empty_tables(spark, empty, name):
     if name == "backfill_exam_attempts":
         with pytest.raises(ValueError, match="no exams"):
-            compared_rows(tables, name)
+            QUERIES[name](spark, empty.folder)
+    elif name in WITH_SQL:
+        compare(spark, name, empty.folder)
     else:
-        assert compared_rows(tables, name) == 0 or name in WITH_SQL
+        assert QUERIES[name](spark, empty.folder).isEmpty()

@@ -6,7 +6,7 @@ from lootlake.index import all_queries
 from lootlake.plans.economy.commands import REJECTED_COMMANDS, VALID_COMMANDS
 from lootlake.plans.logs.protocols import DEAD_LETTERS
 from lootlake.plans.seeding import queries, tables
-from lootlake.storage import MissingTableError, Transaction
+from lootlake.storage import MissingTableError, Store, Transaction
 from tests.support import at, player, tuples
 
 QUERIES = all_queries()
@@ -17,13 +17,15 @@ def row_counts(store) -> dict[str, int]:
     return {table.name: snapshot.read(table).count() for table in snapshot.tables()}
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "name",
     """apply_player_changes backfill_exam_attempts claimable_rooms dashboard_refresh
     delivery_outcomes grant_recipe_unlocks ingest_metric_scrapes load_custom_table metric_retention
     provision_starter_bases register_known_players validate_ledger_commands""".split(),
 )
-def test_a_second_run_adds_and_removes_nothing(spark, messy, store, name):
+def test_a_second_run_adds_and_removes_nothing(spark, messy, tmp_path, name):
+    store = Store(spark, str(tmp_path / name))
     QUERIES[name](spark, messy.folder, store.path)
     counts = row_counts(store)
     QUERIES[name](spark, messy.folder, store.path)

@@ -15,7 +15,7 @@ from lootlake.storage import Store
 from lootlake.streaming import events, queries
 from lootlake.streaming.runner import Pace
 from tests.messy import land_messy_tables
-from tests.support import assert_matches_sql, at, forget_last_batch, tuples
+from tests.support import LandingBuilder, assert_matches_sql, at, forget_last_batch, tuples
 
 # Each stream's landing table, and the column by which its rows would arrive if none were late.
 STREAMS = {
@@ -39,9 +39,12 @@ def message(key: str) -> dict:
     }
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("in_order", [False, True], ids=["shuffled", "in_order"])
 @pytest.mark.parametrize("name", STREAMS)
-def test_result_is_right_after_every_restart_and_a_replay(spark, landing, store, name, in_order):
+def test_result_is_right_after_every_restart_and_a_replay(spark, tmp_path, name, in_order):
+    folder = tmp_path / f"{name}-{in_order}"
+    landing, store = LandingBuilder(spark, folder / "landing"), Store(spark, str(folder / "store"))
     query, (table, time_column) = all_queries()[name], STREAMS[name]
     rows = land_messy_tables(landing, seed=3, hold_back=table)
     if in_order:
