@@ -10,20 +10,21 @@ from importlib.util import find_spec
 
 from pyspark.sql import DataFrame
 
-import lootlake
+from lootlake import plans, streaming
 
 Query = Callable[..., DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of every `queries` module; each takes (spark, data_dir) first."""
+    """The batch and streaming queries on the game's data; each takes (spark, data_dir) first."""
+    areas = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
     found = {}
-    for module in pkgutil.walk_packages(lootlake.__path__, "lootlake."):
-        if module.name.endswith(".queries"):
-            for name, value in vars(import_module(module.name)).items():
-                is_own = inspect.isfunction(value) and value.__module__ == module.name
-                if is_own and not name.startswith("_"):
-                    found[name] = value
+    for package in [*(area.name for area in areas if area.ispkg), streaming.__name__]:
+        module = import_module(f"{package}.queries")
+        for name, value in vars(module).items():
+            is_own = inspect.isfunction(value) and value.__module__ == module.__name__
+            if is_own and not name.startswith("_"):
+                found[name] = value
     return found
 
 

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -69,12 +69,16 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 @contextmanager
-def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """At the end of a block, remove the folders that `materialize` made in it."""
+def temporary_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """At the end of a block, remove the folders that `materialize` made in it.
+
+    The block is given a function that materializes a result which is to outlive it.
+    """
     made: list[str] = []
+    outside = copy_context()
     token = _materialized.set(made)
     try:
-        yield
+        yield lambda rows: outside.run(materialize, rows)
     finally:
         _materialized.reset(token)
         for path in made:
