@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from lootlake.llm.corpus import read_table, tokenizer_file
 from lootlake.llm.decontamination import measure_contamination
+from lootlake.llm.identifiers import IDENTIFIERS
 from lootlake.llm.jaccard import near_duplicate_groups
 from lootlake.llm.language import identify_languages, learn_languages
 from lootlake.llm.line_dedup import remove_repeated_lines
 from lootlake.llm.packing import pack_by_mixture
 from lootlake.llm.quality import judge_by_host
+from lootlake.llm.sanitisation import TERM, sanitise
 from lootlake.llm.shingles import Similarity
+from lootlake.llm.token_counts import count_tokens
 from lootlake.llm.tokenizing import TextEncoder
 
 END_OF_DOCUMENT_ID = 2
@@ -32,8 +35,31 @@ def word_encoder(tokenizer_dir: str | None = None) -> TextEncoder:
     return TextEncoder(path, END_OF_DOCUMENT_ID, by_word=True)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal identifiers, and all spans to sanitise as 'kind:start:end'."""
+
+    def spans(*kinds: str) -> Column:
+        chosen = F.filter("spans", lambda span: span["kind"].isin(*kinds))
+        return F.transform(chosen, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+
+    kinds = [identifier.kind for identifier in IDENTIFIERS]
+    return sanitise(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(spans(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        _digest(spans(*kinds)).alias("base_sha256"),
+        F.array_join(spans(*kinds, TERM), ",").alias("spans"),
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many pieces the best split of each document has in a vocabulary of 32,000."""
+    model_path = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    counted = count_tokens(_documents(spark, data_dir), model_path)
+    return counted.select("doc_id", "source", "n_tokens")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in 13-word windows of benchmark items, and of which."""
     found = measure_contamination(
         _documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     )
