@@ -65,7 +65,8 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     path = scratch_dir(spark, "rows")
     rows.write.partitionBy(*partition_by).parquet(path)
     _materialized.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 @contextmanager
