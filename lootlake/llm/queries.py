@@ -52,7 +52,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """How many pieces the best split of each document has in a vocabulary of 32,000."""
+    """How many pieces the best unigram split of each document has in a vocabulary of 32,000."""
     model_path = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
     counted = count_tokens(_documents(spark, data_dir), model_path)
     return counted.select("doc_id", "source", "n_tokens")

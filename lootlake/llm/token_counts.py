@@ -7,6 +7,7 @@ go as in SentencePiece: to the path whose last piece starts first, and to a piec
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -26,11 +27,29 @@ UNKNOWN_PENALTY = 10.0
 SPACE = "▁"
 
 
+def as_unigram(model: bytes) -> bytes:
+    """A serialised SentencePiece model as a unigram model, which SentencePiece can load as well.
+
+    A unigram model is returned as it is. Another kind has ranks in place of log-probabilities, so
+    its pieces are scored by Zipf's law, in sixteenths, which add up without rounding. Its best
+    split is close to the split that the original makes, but is not the same.
+    """
+    proto = sentencepiece_model_pb2.ModelProto.FromString(model)
+    if proto.trainer_spec.model_type == proto.trainer_spec.UNIGRAM:
+        return model
+    proto.trainer_spec.model_type = proto.trainer_spec.UNIGRAM
+    pieces = [piece for piece in proto.pieces if piece.type == piece.NORMAL]
+    total = sum(1 / rank for rank in range(1, len(pieces) + 1))
+    for rank, piece in enumerate(pieces, start=1):
+        piece.score = round(-16 * math.log(rank * total)) / 16
+    return proto.SerializeToString()
+
+
 class UnigramCounter:
-    """Counts tokens by the pieces, scores and normaliser of a serialised SentencePiece model.
+    """The length of a text's encoding by a serialised SentencePiece unigram model.
 
-    For a unigram model that is the length of its encoding. The pieces of a BPE model are read as a
-    unigram vocabulary, which gives the best-scoring split and not the one that its merges make.
+    Scores are added in double precision. SentencePiece adds them in single precision, so on a long
+    text it may take two paths for a tie that differ by less than its rounding error.
     """
 
     def __init__(self, model: bytes):
@@ -91,10 +110,11 @@ class UnigramCounter:
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """Add `n_tokens` to every row, for its whole `text` and without special tokens.
 
-    Nothing is shuffled, and executors need no access to the model file. A null or empty text has 0
-    tokens. Repeated rows and null ids stay, and a column of that name is replaced.
+    The model is read `as_unigram`. Nothing is shuffled, and executors need no access to its file.
+    A null or empty text has 0 tokens. Repeated rows and null ids stay, and a column of that name is
+    replaced.
     """
-    model = Path(model_path).read_bytes()
+    model = as_unigram(Path(model_path).read_bytes())
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
