@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from lootlake.session import materialize, temporary_scratch
 
 CONTEXT_CHARS = 48
 NEIGHBOUR_WORDS = 3
+SHAPE_FEATURES = 20
 
 # What credentials look like, most telling first. Group 1 is the candidate. Python and RE2 read
 # these alike, and no repetition before the group is unbounded, so each takes linear time.
@@ -105,6 +106,7 @@ def train_secret_filter(
             return None
         stages = [
             CountVectorizer(inputCol="words", outputCol="context", vocabSize=96, binary=True),
+            VectorSizeHint(inputCol="shape", size=SHAPE_FEATURES),
             VectorAssembler(inputCols=["shape", "context"], outputCol="features"),
             RandomForestClassifier(
                 numTrees=trees, maxDepth=20, featureSubsetStrategy="onethird", seed=seed
