@@ -11,6 +11,8 @@ unless the lists of copies or candidates are too large to be broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +29,9 @@ TOKENS_PER_BUCKET = 2_500_000
 TOKENS_PER_BLOCK = 250_000
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), tokens_per_block: int = TOKENS_PER_BLOCK
+) -> DataFrame:
     """For every doc_id: its set's `n_shingles`, and `component_id`, the least id it is linked to.
 
     Words are split at ASCII white space, with A-Z in lower case, and shingles are compared by
@@ -42,7 +46,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     with temporary_scratch(docs.sparkSession) as keep:
         profiles = _profiles(texts, similarity)
         sets = materialize(_candidate_sets(texts, profiles, similarity))
-        components = _least_ids(_linked(sets, similarity)).toDF("original", "component_id")
+        verify = partial(_verify, sets=sets, ratio=similarity.ratio, block_size=tokens_per_block)
+        linked = _linked(_index(sets, similarity), verify)
+        components = _least_ids(linked).toDF("original", "component_id")
         found = join_to_one(profiles.where("stands"), components, ["original"], "left")
         return keep(
             found.select(
@@ -171,18 +177,18 @@ def _index(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return listed.select("signature", "pivot", "doc_id", "size")
 
 
-def _linked(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _linked(index: DataFrame, verify: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """(node, component) for every set with a link.
 
     Each signature's sets are first compared with its pivot, which connects nearly all that belong
     together. Where a signature's other sets still lie in several components, those outside the
     largest are then compared with all of them. No link can be missed after that.
     """
-    members = materialize(_index(sets, similarity).where(F.col("doc_id") != F.col("pivot")))
+    members = materialize(index.where(F.col("doc_id") != F.col("pivot")))
     targets = members.select(F.col("pivot").alias("group"), "doc_id", "size").distinct()
     pivots = members.select("pivot", "pivot", F.lit(1)).toDF(*targets.columns).distinct()
     alone = (side.withColumn("label", F.col("doc_id")) for side in (pivots, targets))
-    links = materialize(_verify(*alone, sets, similarity))
+    links = materialize(verify(*alone))
     components = connected_components(links)
 
     labelled = members.join(components.toDF("doc_id", "label"), "doc_id", "left").withColumn(
@@ -200,12 +206,12 @@ def _linked(sets: DataFrame, similarity: Similarity) -> DataFrame:
     targets = labelled.join(undecided, "signature").select("group", "doc_id", "size", "label")
     targets = materialize(targets.distinct())
     outsiders = targets.where(F.col("label") != F.col("group"))
-    more = materialize(_verify(outsiders, targets, sets, similarity))
+    more = materialize(verify(outsiders, targets))
     return components if more.isEmpty() else connected_components(links.union(more))
 
 
 def _verify(
-    probes: DataFrame, targets: DataFrame, sets: DataFrame, similarity: Similarity
+    probes: DataFrame, targets: DataFrame, sets: DataFrame, ratio: Fraction, block_size: int
 ) -> DataFrame:
     """The labels (a, b) that links between the probes and targets of one group connect.
 
@@ -217,7 +223,7 @@ def _verify(
     sides = materialize(sides.unionByName(targets.withColumn("is_probe", F.lit(False))))
 
     def block_count(is_own: Column) -> Column:
-        return F.ceil(F.sum(F.when(is_own, F.col("size"))) / TOKENS_PER_BLOCK)
+        return F.ceil(F.sum(F.when(is_own, F.col("size"))) / block_size)
 
     def blocks(is_own: Column, count: str) -> Column:
         n = F.coalesce(count, F.lit(1))
@@ -236,7 +242,7 @@ def _verify(
         .withColumn("column", blocks(~is_probe, "n_columns"))
         .select("group", "row", "column", "label", "is_probe", "tokens")
         .groupBy("group", "row", "column")
-        .applyInArrow(lambda tile: shingles.verify_tile(tile, similarity.ratio), "a long, b long")
+        .applyInArrow(lambda tile: shingles.verify_tile(tile, ratio), "a long, b long")
     )
 
 
