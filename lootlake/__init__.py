@@ -1,3 +1,3 @@
 """Warehouse, telemetry and ledger analytics for a multi-service online game, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

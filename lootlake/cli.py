@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lootlake.functions.times import utc, utc_now
 from lootlake.index import all_queries
+from lootlake.plans.logs.dead_letters import queue_again
 from lootlake.plans.warehouse.refresh import refresh_warehouse
 from lootlake.plans.warehouse.runs import RUN_FAILED, log_event
 from lootlake.session import build_session, error_summary
-from lootlake.sources.extract import extract_sources, source_from_settings
+from lootlake.sources.extract import Source, extract_sources, source_from_settings
 from lootlake.sources.landing import Landing
 from lootlake.storage import Store
 
@@ -96,18 +97,27 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return _deliver(spark.sql(arguments.statement), arguments)
 
 
+def _sources(path: Path | None) -> list[Source]:
+    return list(map(source_from_settings, json.loads(path.read_text()))) if path else []
+
+
 def _extract(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    sources = list(map(source_from_settings, json.loads(arguments.sources.read_text())))
-    report = extract_sources(Landing(spark, arguments.data_dir), sources, utc_now())
-    return _deliver(report, arguments)
+    landing = Landing(spark, arguments.data_dir)
+    report = extract_sources(landing, _sources(arguments.sources), utc_now())
+    _deliver(report, arguments)
+    return 0 if report.where("error IS NOT NULL").isEmpty() else 1
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
     while True:
         try:
-            store, landing = Store(spark, arguments.store_dir), Landing(spark, arguments.data_dir)
-            strict, incremental = not arguments.set_rejects_aside, arguments.incremental
-            refresh_warehouse(store, landing, all_or_nothing=strict, incremental=incremental)
+            refresh_warehouse(
+                Store(spark, arguments.store_dir),
+                Landing(spark, arguments.data_dir),
+                all_or_nothing=not arguments.set_rejects_aside,
+                incremental=not arguments.full,
+                sources=_sources(arguments.sources),
+            )
             status = 0
         except Exception as error:
             log_event("error", RUN_FAILED, error=error_summary(error))
@@ -117,6 +127,11 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
         time.sleep(arguments.every.total_seconds())
 
 
+def _redeliver(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    chosen = (arguments.topic, arguments.subscriber, arguments.message_id)
+    return _deliver(queue_again(Store(spark, arguments.store_dir), *chosen), arguments)
+
+
 def _stale(spark: SparkSession, arguments: argparse.Namespace) -> int:
     for path in Store(spark, arguments.store_dir).snapshot().stale_paths():
         print(path)
@@ -149,8 +164,15 @@ def build_parser() -> argparse.ArgumentParser:
         help="load the valid rows of a table that has invalid ones, instead of skipping it",
     )
     refresh.add_argument(
-        "--incremental", action="store_true", help="load only what has landed since the last pass"
+        "--full", action="store_true", help="read all landed files again, not just the new ones"
     )
+    refresh.add_argument(
+        "--sources", type=Path, help="first extract the sources in this JSON file, in the same run"
+    )
+
+    redeliver = command("redeliver", _redeliver, "queue dead letters again", store, output)
+    for option in ("--topic", "--subscriber", "--message-id"):
+        redeliver.add_argument(option, help="only the dead letters with this value")
 
     command("sql", _sql, "run SQL on stored tables", store, output).add_argument("statement")
     command("stale", _stale, "list the paths that a store no longer uses", store)

@@ -32,6 +32,14 @@ class Folder:
         found = self._matches(pattern)
         return self._relative(found[-1]) if found else None
 
+    def last_nested(self, folder: str, *patterns: str) -> str | None:
+        """The greatest name that matches one pattern per level, listing as few folders as it can."""
+        for found in reversed(self._matches(f"{folder}/{patterns[0]}")):
+            name = self._relative(found)
+            if name := self.last_nested(name, *patterns[1:]) if patterns[1:] else name:
+                return name
+        return None
+
     def _matches(self, pattern: str):
         return self._files.globStatus(self._resolve(pattern)) or []
 
@@ -52,6 +60,13 @@ class Folder:
             stream.close()
         return not self._files.exists(target) and self._files.rename(draft, target)
 
+    def publish_as(self, path: str) -> None:
+        """Make this folder, which the running job has filled, appear whole at a new path."""
+        target = self._new_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._new_path(self.path), target):
+            raise OSError(f"cannot publish {path}")
+
     def remove(self) -> None:
         """Remove the folder. This is only for scratch folders that the running job has made."""
         self._files.delete(self._new_path(self.path), True)

@@ -40,10 +40,14 @@ def _let(name: str, value: str, body: str) -> str:
 
 
 def _from_json(column: str, ddl: str) -> str:
-    """Parse text inside an envelope, where trailing characters are an error; null on any error."""
-    envelope = f"""concat('{{"items":[', `{column}`, '],"closed":true}}')"""
-    schema = f"items array<{ddl}>, closed boolean, corrupt string"
-    is_whole = "parsed.corrupt IS NULL AND parsed.closed AND size(parsed.items) = 1"
+    """Parse text inside an envelope, where trailing characters are an error; null on any error.
+
+    The envelope ends with the hash of the text, so the text cannot close it by itself.
+    """
+    seal = f"xxhash64(`{column}`)"
+    envelope = f"""concat('{{"items":[', `{column}`, '],"seal":', string({seal}), '}}')"""
+    schema = f"items array<{ddl}>, seal bigint, corrupt string"
+    is_whole = f"parsed.corrupt IS NULL AND parsed.seal = {seal} AND size(parsed.items) = 1"
     parsed = f"from_json({envelope}, '{schema}', {_STRICT})"
     return _let("parsed", parsed, f"if({is_whole}, get(parsed.items, 0), NULL)")
 
@@ -55,7 +59,7 @@ def _with_variant_leaves(kind: DataType) -> str:
         case MapType():
             return f"map<string, {_with_variant_leaves(kind.valueType)}>"
         case StructType():
-            fields = (f"{field.name} {_with_variant_leaves(field.dataType)}" for field in kind)
+            fields = (f"`{field.name}` {_with_variant_leaves(field.dataType)}" for field in kind)
             return f"struct<{', '.join(fields)}>"
     return "variant"
 
@@ -68,7 +72,7 @@ def _typed(value: str, kind: DataType) -> str:
         case MapType():
             return f"transform_values({value}, (_, entry) -> {_typed('entry', kind.valueType)})"
         case StructType():
-            fields = (f"'{f.name}', {_typed(f'{value}.{f.name}', f.dataType)}" for f in kind)
+            fields = (f"'{f.name}', {_typed(f'{value}.`{f.name}`', f.dataType)}" for f in kind)
             return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
     leaf = kind.simpleString()
     is_accepted = f"schema_of_variant({value}) RLIKE '{_ACCEPTED[leaf]}'"
@@ -86,7 +90,7 @@ def _has_lookalike(value: str, kind: DataType) -> str | None:
         case MapType():
             return _has_lookalike(f"map_values({value})", ArrayType(kind.valueType))
         case StructType():
-            in_fields = (_has_lookalike(f"{value}.{field.name}", field.dataType) for field in kind)
+            in_fields = (_has_lookalike(f"{value}.`{f.name}`", f.dataType) for f in kind)
             return " OR ".join(filter(None, in_fields))
     return None
 
@@ -152,7 +156,7 @@ def read_object(column: str, /, **members: Member) -> Column:
         fields = (kind.finish(parsed[name]).alias(alias) for alias, (name, kind) in members.items())
         return F.when(parsed.isNotNull(), F.struct(*fields))
 
-    ddl = ", ".join(f"{name} {kind.ddl}" for name, kind in members.values())
+    ddl = ", ".join(f"`{name}` {kind.ddl}" for name, kind in members.values())
     return let(parse_strictly(column, f"struct<{ddl}>"), finish)
 
 

@@ -5,19 +5,95 @@ Whether a spend succeeds depends on which earlier spends did, so no running sum
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import pyarrow as pa
 
 OPENING = "opening"
+HOLD_OPERATIONS = ("prepare", "commit", "abort")
+HOLD_MICROS = 60_000_000
+
+# The outcomes that store an entry's key, and the state in which others leave a transaction.
 EFFECTIVE = ("applied", "refunded")
+HOLD_STATES = {
+    "prepared": "prepared",
+    "committed": "committed",
+    "aborted": "aborted",
+    "aborted_before_prepare": "aborted",
+    "rejected_insufficient": "aborted",
+}
+
+# The answer to a commit or an abort for each state of its transaction.
+_DECISIONS = {
+    "commit": {
+        None: "tx_not_found",
+        "prepared": "committed",
+        "committed": "already_committed",
+        "aborted": "tx_aborted",
+    },
+    "abort": {
+        None: "aborted_before_prepare",
+        "prepared": "aborted",
+        "committed": "tx_committed",
+        "aborted": "already_aborted",
+    },
+}
 
 Costs = list[tuple[str, int]]
 
 
+class Holds:
+    """One player's transactions, whose keys are separate from those of their entries."""
+
+    def __init__(self) -> None:
+        self.states: dict[str, str] = {}
+        self.costs: dict[str, Costs] = {}
+        self.held: dict[str, int] = defaultdict(int)
+        self.total = 0
+        self._oldest_first: deque[tuple[int, str]] = deque()
+
+    def decide(self, operation: str, key: str, costs: Costs, is_covered: bool) -> str:
+        state = self.states.get(key)
+        if operation != "prepare":
+            return _DECISIONS[operation][state]
+        if state is None:
+            return "prepared" if is_covered else "rejected_insufficient"
+        return f"already_{state}" if self.costs.get(key, costs) == costs else "tx_mismatch"
+
+    def remember(self, operation: str, key: str, costs: Costs, at: int, outcome: str) -> None:
+        """Note an outcome. A decision is final, even if it is noted before its prepare."""
+        state, before = HOLD_STATES.get(outcome), self.states.get(key)
+        if state is None:
+            return
+        if operation == "prepare":
+            self.costs[key] = costs
+        if state != "prepared":
+            self._end(key, state)
+        elif before is None:
+            self.states[key] = state
+            self._oldest_first.append((at, key))
+            self._hold(costs, 1)
+
+    def expire(self, now: int) -> None:
+        while self._oldest_first and self._oldest_first[0][0] + HOLD_MICROS <= now:
+            _, key = self._oldest_first.popleft()
+            if self.states[key] == "prepared":
+                self._end(key, "aborted")
+
+    def _end(self, key: str, state: str) -> None:
+        if self.states.get(key) == "prepared":
+            self._hold(self.costs[key], -1)
+        self.states[key] = state
+
+    def _hold(self, costs: Costs, sign: int) -> None:
+        for resource, amount in costs:
+            self.held[resource] += sign * amount
+            self.total += sign * amount
+
+
 class Account:
-    """One player's balances, and what is remembered about their keys."""
+    """One player's balances and holds, and what is remembered about their keys."""
 
     def __init__(self) -> None:
         self.balances: dict[str, int] = defaultdict(int)
@@ -26,6 +102,7 @@ class Account:
         self.stored: dict[str, Costs | None] = {}
         self.refunded: set[str] = set()
         self.cancelled: set[str] = set()
+        self.holds = Holds()
 
     def settle(self, operation: str, key: str, costs: Costs, compensates: str | None) -> str:
         """Apply the next entry and return its outcome."""
@@ -35,6 +112,18 @@ class Account:
             self.move(operation, costs)
         return outcome
 
+    def transact(self, operation: str, key: str, costs: Costs, at: int) -> str:
+        """Apply the next prepare, commit or abort and return its outcome."""
+        outcome = self.holds.decide(operation, key, costs, self._covers(costs))
+        self.holds.remember(operation, key, costs, at, outcome)
+        if outcome == "committed":
+            self.move("spend", self.holds.costs[key])
+        return outcome
+
+    def _covers(self, costs: Costs) -> bool:
+        held = self.holds.held
+        return all(amount <= self.balances[resource] - held[resource] for resource, amount in costs)
+
     def _decide(self, operation: str, key: str, costs: Costs, compensates: str | None) -> str:
         if key in self.stored:
             return "already_refunded" if operation == "refund" else "already_applied"
@@ -43,8 +132,7 @@ class Account:
         if operation == "spend":
             if key in self.cancelled:
                 return "spend_cancelled"
-            is_short = any(amount > self.balances[resource] for resource, amount in costs)
-            return "rejected_insufficient" if is_short else "applied"
+            return "applied" if self._covers(costs) else "rejected_insufficient"
         if compensates is None:
             return "refunded"
         if compensates not in self.stored:
@@ -81,29 +169,39 @@ def _cost_lists(costs: pa.ListArray) -> list[Costs]:
 
 
 def settle_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give every open entry its `outcome` and `total_after`, holding one account at a time.
+    """Give every open entry its `outcome` and totals, holding one account at a time.
 
     Rows arrive sorted by player. A player's opening balances and the settled entries that have to
-    be remembered come first, and then the open entries in the order of the log.
+    be remembered come first, and then the open entries in the order of the log. A commit that
+    succeeds is given the costs of its hold in `paid`.
     """
     owner, account = None, Account()
     for batch in batches:
         names = ("player_id", "operation", "idempotency_key", "compensates", "outcome")
-        rows = zip(*(_values(batch[name]) for name in names), _cost_lists(batch["costs"]))
-        outcomes, totals = [], []
-        for player, operation, key, compensates, settled_as, costs in rows:
+        times = _values(batch["ts"].cast(pa.int64()).fill_null(0))
+        rows = zip(*(_values(batch[name]) for name in names), _cost_lists(batch["costs"]), times)
+        results = []
+        for player, operation, key, compensates, settled_as, costs, at in rows:
             if player != owner:
                 owner, account = player, Account()
             if operation == OPENING:
                 account.move(operation, costs)
+            elif settled_as and operation in HOLD_OPERATIONS:
+                account.holds.remember(operation, key, costs, at, settled_as)
             elif settled_as:
                 account.remember(operation, key, costs, compensates, settled_as)
             else:
-                outcomes.append(account.settle(operation, key, costs, compensates))
-                totals.append(account.total)
-        yield (
-            batch.filter(batch["seq"].is_valid())
-            .drop_columns(["outcome"])
-            .append_column("outcome", pa.array(outcomes, batch["outcome"].type))
-            .append_column("total_after", pa.array(totals, pa.int64()))
-        )
+                account.holds.expire(at)
+                if operation in HOLD_OPERATIONS:
+                    outcome = account.transact(operation, key, costs, at)
+                else:
+                    outcome = account.settle(operation, key, costs, compensates)
+                paid = account.holds.costs[key] if outcome == "committed" else None
+                results.append((outcome, account.total, account.holds.total, paid))
+        if results:
+            settled = batch.filter(batch["seq"].is_valid()).drop_columns(["outcome"])
+            added = {"outcome": batch["outcome"].type, "total_after": pa.int64()}
+            added |= {"held_after": pa.int64(), "paid": batch["costs"].type}
+            for (name, kind), values in zip(added.items(), zip(*results)):
+                settled = settled.append_column(name, pa.array(values, kind))
+            yield settled

@@ -16,6 +16,7 @@ from lootlake.functions.times import alive_at
 from lootlake.operators.joins import child_rollup, lookup, union_all
 from lootlake.operators.validation import broken_rules
 from lootlake.operators.versions import earliest
+from lootlake.plans.economy.account import HOLD_MICROS
 from lootlake.session import materialize
 from lootlake.sources.schemas import LANDING_TABLES
 from lootlake.storage import Store, Table
@@ -24,7 +25,7 @@ ENTRY_OPERATIONS = ("gather", "spend", "refund")
 HOLD_DECISIONS = ("commit", "abort")
 LOG_ORDER = ("ts", "seq")
 MAX_LOOT_LINES = 20
-HOLD_LIFETIME = timedelta(seconds=60)
+HOLD_LIFETIME = timedelta(microseconds=HOLD_MICROS)
 
 VALID_COMMANDS = Table("valid_commands", LANDING_TABLES["ledger_commands"], key=["seq"])
 REJECTED_COMMANDS = Table("rejected_commands", f"{VALID_COMMANDS.columns}, reasons string", ["seq"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lootlake.plans.defaults import TELEMETRY_NOW
 from lootlake.plans.economy import commands, ledger, trades
 from lootlake.plans.economy.inventories import inventory_balances
-from lootlake.plans.economy.settlement import open_entries, settle
+from lootlake.plans.economy.settlement import open_entries, open_entries_and_holds, settle
 from lootlake.session import materialize
 from lootlake.sources.landing import Landing
 from lootlake.storage import Store
@@ -56,6 +56,14 @@ def settle_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return settled.select("seq", "player_id", "outcome", "total_after")
 
 
+def settle_ledger_with_holds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settle prepares, commits and aborts too, so that nothing else can use held resources."""
+    landing = Landing(spark, data_dir)
+    balances = inventory_balances(landing.current("inventories"))
+    settled = settle(open_entries_and_holds(landing.rows("ledger_commands")), balances)
+    return settled.select("seq", "player_id", "outcome", "total_after", "held_after")
+
+
 def ledger_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each player's gathers, spends and refunds per resource from the stored ledger."""
     return ledger.balances(Landing(spark, data_dir).current("resource_transactions"))

@@ -8,18 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootlake.functions.numbers import floor_div, or_zero
+from lootlake.functions.text import is_filled
+from lootlake.functions.times import shift
 from lootlake.operators.history import with_earlier
 from lootlake.operators.joins import union_all
-from lootlake.plans.economy.account import EFFECTIVE, OPENING, settle_in_order
-from lootlake.plans.economy.commands import ENTRY_OPERATIONS, LOG_ORDER, well_formed
+from lootlake.plans.economy.account import (
+    EFFECTIVE,
+    HOLD_OPERATIONS,
+    HOLD_STATES,
+    OPENING,
+    settle_in_order,
+)
+from lootlake.plans.economy.commands import (
+    ENTRY_OPERATIONS,
+    HOLD_DECISIONS,
+    HOLD_LIFETIME,
+    LOG_ORDER,
+    well_formed,
+)
 from lootlake.session import materialize, portable
 
 ENTRIES_PER_WAVE = 1_000_000
 
+_COSTS = "array<struct<resource_type: string, amount: bigint>>"
 SETTLED_ENTRY = (
     "seq bigint, ts timestamp, player_id string, operation string, idempotency_key string, "
-    "compensates string, costs array<struct<resource_type: string, amount: bigint>>, "
-    "outcome string, total_after bigint"
+    f"compensates string, costs {_COSTS}, outcome string, total_after bigint, held_after bigint"
 )
 ENTRY_COLUMNS = ("seq", "ts", "player_id", "operation", "idempotency_key", "compensates", "costs")
 
@@ -29,9 +43,19 @@ def open_entries(commands: DataFrame) -> DataFrame:
     return well_formed(commands, *ENTRY_OPERATIONS).select(*ENTRY_COLUMNS).distinct()
 
 
+def open_entries_and_holds(commands: DataFrame) -> DataFrame:
+    """The `open_entries`, well-formed prepares, and the commits and aborts of a key and player."""
+    is_decision = F.col("operation").isin(*HOLD_DECISIONS)
+    decisions = commands.where(is_decision & is_filled("idempotency_key") & is_filled("player_id"))
+    with_costs = well_formed(commands, *ENTRY_OPERATIONS, "prepare")
+    return union_all([with_costs, decisions.drop("costs")]).select(*ENTRY_COLUMNS).distinct()
+
+
 def balance_changes(settled: DataFrame) -> DataFrame:
     """What each cost line of settled entries did to its `balance`; 0 if it had no effect."""
-    sign = F.when(~F.col("outcome").isin(*EFFECTIVE), 0).when(F.col("operation") == "spend", -1)
+    sign = F.when(~F.col("outcome").isin(*EFFECTIVE, "committed"), 0).when(
+        F.col("operation").isin("spend", "commit"), -1
+    )
     return settled.select("*", F.inline("costs")).select(
         "player_id",
         F.col("resource_type").alias("resource_type_id"),
@@ -39,28 +63,41 @@ def balance_changes(settled: DataFrame) -> DataFrame:
     )
 
 
-def _add_up(*parts: DataFrame) -> DataFrame:
+def add_up(*parts: DataFrame) -> DataFrame:
+    """The sum of several tables of balances or their changes, per player and resource."""
     totals = union_all(parts).groupBy("player_id", "resource_type_id")
     return totals.agg(F.sum("balance").alias("balance"))
 
 
-def _with_mentioned_key(entries: DataFrame) -> DataFrame:
+def with_mentioned_key(entries: DataFrame) -> DataFrame:
+    """Each entry once for its own `key`, and once more for a key that it compensates."""
     keys = F.array_compact(F.array("idempotency_key", "compensates"))
     return entries.withColumn("key", F.explode(keys))
 
 
-def _memories(settled: DataFrame, keys: DataFrame) -> DataFrame:
-    """What settled entries did to the given (player_id, key): stored, refunded or cancelled it."""
-    took_effect = F.col("outcome").isin(*EFFECTIVE)
-    traces = settled.where(took_effect | (F.col("outcome") == "nothing_to_refund")).select(
+def _memories(settled: DataFrame, keys: DataFrame, following: DataFrame) -> DataFrame:
+    """What settled entries did to the given (player_id, key), and the holds that may still last.
+
+    An entry may have stored, refunded or cancelled a key, or prepared or decided a transaction.
+    """
+    outcome, is_hold = F.col("outcome"), F.col("operation").isin(*HOLD_OPERATIONS)
+    took_effect = outcome.isin(*EFFECTIVE) | (is_hold & outcome.isin(*HOLD_STATES))
+    traces = settled.where(took_effect | (outcome == "nothing_to_refund")).select(
         "player_id",
         "operation",
         "compensates",
         "outcome",
+        F.when(outcome == "prepared", F.col("ts")).alias("ts"),
         *(F.when(took_effect, F.col(name)).alias(name) for name in ("idempotency_key", "costs")),
     )
-    keys = keys.select("player_id", "key").distinct()
-    wanted = _with_mentioned_key(traces).join(keys, keys.columns, "left_semi")
+    lasting = (
+        settled.where(outcome == "prepared")
+        .join(following.groupBy("player_id").agg(F.min("ts").alias("resumes_at")), "player_id")
+        .where(shift("ts", HOLD_LIFETIME) > F.col("resumes_at"))
+        .select("player_id", "idempotency_key")
+    )
+    keys = keys.select("player_id", "key").union(lasting).distinct()
+    wanted = with_mentioned_key(traces).join(keys, keys.columns, "left_semi")
     return wanted.drop("key").distinct()
 
 
@@ -76,12 +113,14 @@ def _settle_wave(entries: DataFrame, balances: DataFrame, earlier: DataFrame | N
         ),
     ]
     if earlier is not None:
-        parts.append(_memories(earlier, _with_mentioned_key(entries)))
+        parts.append(_memories(earlier, with_mentioned_key(entries), entries))
     return (
         union_all(parts)
         .repartition("player_id")
         .sortWithinPartitions("player_id", *map(F.asc_nulls_first, LOG_ORDER))
-        .mapInArrow(portable(settle_in_order), SETTLED_ENTRY)
+        .mapInArrow(portable(settle_in_order), f"{SETTLED_ENTRY}, paid {_COSTS}")
+        .withColumn("costs", F.coalesce("paid", "costs"))
+        .drop("paid")
     )
 
 
@@ -93,10 +132,11 @@ def settle(
 ) -> DataFrame:
     """The `open_entries` with their outcomes, given opening balances and any `earlier` results.
 
-    A spend takes all its costs or none, a replay does nothing, and a compensation that overtakes
-    its spend cancels it. Players are settled in parallel. One with more than `entries_per_wave`
-    entries is settled in successive waves, with balances and remembered keys carried between them
-    in tables, so no task has to hold more than that and a lost executor costs only one wave.
+    A spend takes all its costs or none, and nothing that is held. A replay does nothing, and a
+    compensation that overtakes its spend cancels it. Players are settled in parallel. One with more
+    than `entries_per_wave` entries is settled in successive waves, with balances and remembered
+    keys carried between them in tables, so no task has to hold more than that and a lost executor
+    costs only one wave.
     """
     entries = materialize(entries)
     busiest = entries.groupBy("player_id").count().agg(or_zero(F.max("count"))).first()[0]
@@ -106,15 +146,16 @@ def settle(
     turns = with_earlier(entries, ["player_id"], LOG_ORDER, turn=(F.sum, F.lit(1)))
     waves = turns.select(*ENTRY_COLUMNS, floor_div(or_zero("turn"), entries_per_wave).alias("wave"))
     waves, wave = materialize(waves, partition_by=["wave"]), F.col("wave")
-    later_uses = _with_mentioned_key(waves.where(wave > 0)).groupBy("player_id", "key")
+    later_uses = with_mentioned_key(waves.where(wave > 0)).groupBy("player_id", "key")
     last_uses = materialize(later_uses.agg(F.max(wave).alias("wave")))
     results = []
     for number in range(math.ceil(busiest / entries_per_wave)):
         settled = materialize(_settle_wave(waves.where(wave == number), balances, earlier))
         results.append(settled)
         known = settled if earlier is None else union_all([settled, earlier])
-        earlier = materialize(_memories(known, last_uses.where(wave > number)))
-        unfinished = waves.where(wave == number + 1).select("player_id").distinct()
-        closing = _add_up(balances, balance_changes(settled))
+        following = waves.where(wave == number + 1)
+        earlier = materialize(_memories(known, last_uses.where(wave > number), following))
+        unfinished = following.select("player_id").distinct()
+        closing = add_up(balances, balance_changes(settled))
         balances = materialize(closing.join(unfinished, "player_id", "left_semi"))
     return union_all(results)

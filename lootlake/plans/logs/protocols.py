@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lootlake.functions.columns import present
 from lootlake.functions.json_text import INTEGER, Member
 from lootlake.functions.numbers import or_zero
 from lootlake.functions.times import shift
@@ -70,11 +71,8 @@ def audit_transactions(lines: DataFrame, timeout: timedelta = VOTE_TIMEOUT) -> D
     )
 
 
-def audit_sagas(lines: DataFrame) -> DataFrame:
-    """Each saga's outcome, what it left uncompensated and whether it compensated in reverse order.
-
-    A step whose result is unknown may have taken effect, so it fails the saga and needs undoing.
-    """
+def _saga_steps(lines: DataFrame) -> DataFrame:
+    """One row per saga and position. A step whose result is unknown may have taken effect."""
     events = logged_events(
         lines,
         ["saga_step"],
@@ -83,10 +81,18 @@ def audit_sagas(lines: DataFrame) -> DataFrame:
             "state": Member("state"),
             "position": Member("position", INTEGER),
         },
-        optional={"attempts": Member("attempts", INTEGER), "saga": Member("saga")},
+        optional={
+            "attempts": Member("attempts", INTEGER),
+            "saga": Member("saga"),
+            "step": Member("step"),
+        },
     )
     state, order = F.col("state"), F.struct("ts", "seq")
-    steps = events.groupBy("saga_id", "position").agg(
+
+    def first_named(name: str) -> Column:
+        return F.min(F.when(present(name), F.struct(order, name))).alias(f"first_{name}")
+
+    return events.groupBy("saga_id", "position").agg(
         F.max_by(state, order).alias("last_state"),
         F.bool_or(state.isin("failed", "unknown")).alias("failed"),
         F.bool_or(state.isin("succeeded", "unknown")).alias("took_effect"),
@@ -94,11 +100,14 @@ def audit_sagas(lines: DataFrame) -> DataFrame:
         F.max("attempts").alias("attempts"),
         F.min("saga").alias("saga"),
         F.min("ts").alias("started_at"),
+        F.max("ts").alias("updated_at"),
+        first_named("saga"),
+        first_named("step"),
     )
-    saga = Window.partitionBy("saga_id").orderBy("position")
-    earlier_undone_at = F.min("undone_at").over(saga.rowsBetween(Window.unboundedPreceding, -1))
-    steps = steps.withColumn("undone_late", earlier_undone_at < F.col("undone_at"))
 
+
+def _saga_outcome() -> tuple[Column, Column]:
+    """Aggregates over a saga's steps: its outcome, and how many steps it has yet to undo."""
     last_state, has_failed = F.col("last_state"), F.bool_or("failed")
     pending = F.count_if(F.col("took_effect") & (last_state != "compensated"))
     outcome = (
@@ -108,10 +117,39 @@ def audit_sagas(lines: DataFrame) -> DataFrame:
         .when(pending > 0, "compensating")
         .otherwise("compensated")
     )
+    return outcome, F.when(has_failed, pending).otherwise(0)
+
+
+def nested_sagas(lines: DataFrame) -> DataFrame:
+    """Each saga as one record with its state, the first step that failed, and all its steps."""
+    step = F.col("first_step.step")
+    entry = F.struct(
+        "position", step, F.col("last_state").alias("state"), or_zero("attempts").alias("attempts")
+    )
+    first_failure = F.min(F.when(F.col("failed"), F.struct("position", step)))
+    return _saga_steps(lines).groupBy("saga_id").agg(
+        F.min("first_saga")["saga"].alias("saga"),
+        _saga_outcome()[0].alias("state"),
+        first_failure["step"].alias("failed_step"),
+        F.min("started_at").alias("created_at"),
+        F.max("updated_at").alias("updated_at"),
+        F.sort_array(F.collect_list(entry)).alias("steps"),
+    )
+
+
+def audit_sagas(lines: DataFrame) -> DataFrame:
+    """Each saga's outcome, what it left uncompensated and whether it compensated in reverse order.
+
+    A step whose result is unknown fails the saga and needs undoing.
+    """
+    saga = Window.partitionBy("saga_id").orderBy("position")
+    earlier_undone_at = F.min("undone_at").over(saga.rowsBetween(Window.unboundedPreceding, -1))
+    steps = _saga_steps(lines).withColumn("undone_late", earlier_undone_at < F.col("undone_at"))
+    outcome, uncompensated = _saga_outcome()
     return steps.groupBy("saga_id").agg(
         outcome.alias("outcome"),
         F.min(F.when(F.col("failed"), F.col("position"))).alias("failed_position"),
-        F.when(has_failed, pending).otherwise(0).alias("uncompensated"),
+        uncompensated.alias("uncompensated"),
         (F.count_if("undone_late") == 0).alias("reverse_order"),
         or_zero(F.sum("attempts")).alias("attempts"),
         F.min("saga").alias("saga"),
@@ -120,7 +158,10 @@ def audit_sagas(lines: DataFrame) -> DataFrame:
 
 
 def deliveries(lines: DataFrame, max_attempts: int = MAX_DELIVERY_ATTEMPTS) -> DataFrame:
-    """What became of each message at each subscriber. The first 2xx or 4xx answer is final."""
+    """What became of each message at each subscriber.
+
+    The first 2xx or 4xx answer is final. That line, or else the last one, is the `closing` line.
+    """
     events = logged_events(
         lines,
         ["delivery"],
@@ -132,7 +173,9 @@ def deliveries(lines: DataFrame, max_attempts: int = MAX_DELIVERY_ATTEMPTS) -> D
         optional={"status": Member("status", INTEGER), "topic": Member("topic")},
     )
     is_final = F.col("status").between(200, 299) | F.col("status").between(400, 499)
-    final_status = F.min(F.when(is_final, F.struct("attempt", "seq", "status")))["status"]
+    line = F.struct("attempt", "seq", "status", "ts", "topic")
+    final_line = F.min(F.when(is_final, line))
+    final_status = final_line["status"]
     outcome = (
         F.when(final_status < 300, "delivered")
         .when(final_status.isNotNull(), "refused")
@@ -145,4 +188,5 @@ def deliveries(lines: DataFrame, max_attempts: int = MAX_DELIVERY_ATTEMPTS) -> D
         final_status.alias("final_status"),
         outcome.isin("refused", "exhausted").alias("dead_letter"),
         F.min("topic").alias("topic"),
+        F.coalesce(final_line, F.max(line)).alias("closing"),
     )

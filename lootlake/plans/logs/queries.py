@@ -1,4 +1,7 @@
-"""Log searches and audits over a folder of landing tables."""
+"""Log searches and audits over a folder of landing tables.
+
+A search that is given a `store_dir` reads the log store there instead, and only the days it needs.
+"""
 
 from __future__ import annotations
 
@@ -11,16 +14,21 @@ from pyspark.sql import functions as F
 from lootlake.functions.columns import equals_given
 from lootlake.functions.times import utc
 from lootlake.plans.defaults import FINAL_WEEK, TELEMETRY_NOW
-from lootlake.plans.logs import protocols, requests, search
-from lootlake.session import materialize, scratch_dir
+from lootlake.plans.logs import dead_letters, protocols, requests, search
+from lootlake.plans.logs.store import LogSearch, as_landed
+from lootlake.session import materialize, scratch_dir, temporary_scratch
 from lootlake.sources.landing import Landing
 from lootlake.storage import Store
 
 DOWNLOAD_SINCE = utc("2026-03-25")
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Landing(spark, data_dir).rows("log_lines")
+def _lines(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, **time_range: datetime
+) -> DataFrame:
+    if store_dir is None:
+        return Landing(spark, data_dir).rows("log_lines")
+    return as_landed(LogSearch(**time_range).lines(Store(spark, store_dir)))
 
 
 def service_log_lines(
@@ -29,9 +37,11 @@ def service_log_lines(
     pattern: str = "|".join(search.CORE_SERVICES),
     start: datetime = FINAL_WEEK,
     end: datetime = TELEMETRY_NOW,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """List all that the services matching a pattern logged in a time range, newest first."""
-    return search.lines_of_services(_lines(spark, data_dir), pattern, start, end)
+    lines = _lines(spark, data_dir, store_dir, start=start, end=end + timedelta.resolution)
+    return search.lines_of_services(lines, pattern, start, end)
 
 
 def warning_log_lines(
@@ -39,9 +49,10 @@ def warning_log_lines(
     data_dir: str,
     services: Sequence[str] = search.CORE_SERVICES,
     levels: Sequence[str] = search.WARNING_LEVELS,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """List the warnings and errors of the core services, newest first."""
-    return search.lines_at_levels(_lines(spark, data_dir), services, levels)
+    return search.lines_at_levels(_lines(spark, data_dir, store_dir), services, levels)
 
 
 def log_download(
@@ -89,6 +100,11 @@ def saga_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return protocols.audit_sagas(_lines(spark, data_dir)).drop("saga", "started_at")
 
 
+def saga_documents(spark: SparkSession, data_dir: str, saga_id: str | None = None) -> DataFrame:
+    """Assemble each saga, or the one named, as a record with its state, failure and all steps."""
+    return protocols.nested_sagas(_lines(spark, data_dir)).where(equals_given(saga_id=saga_id))
+
+
 def recent_sagas(
     spark: SparkSession,
     data_dir: str,
@@ -116,4 +132,15 @@ def delivery_outcomes(
     outcomes = materialize(protocols.deliveries(_lines(spark, data_dir), max_attempts))
     with Store(spark, store_dir).transaction() as transaction:
         transaction.replace(protocols.DEAD_LETTERS, outcomes.where("dead_letter"))
-    return outcomes.drop("topic")
+    return outcomes.drop("topic", "closing")
+
+
+def dead_letters_by_topic(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, topic: str | None = None
+) -> DataFrame:
+    """Store every undeliverable event with its envelope, and list those of a topic or all."""
+    landing, store = Landing(spark, data_dir), Store(spark, store_dir)
+    with temporary_scratch(spark):
+        outcomes = materialize(protocols.deliveries(landing.rows("log_lines")))
+        dead_letters.update_channel(store, outcomes, landing.rows("topic_messages"))
+    return dead_letters.listing(store, topic)

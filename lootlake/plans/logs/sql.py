@@ -133,3 +133,42 @@ FROM (SELECT message_id, subscriber, max(attempt) AS attempts,
       WHERE message_id IS NOT NULL AND subscriber IS NOT NULL AND attempt IS NOT NULL
       GROUP BY 1, 2)
 """
+
+SAGA_DOCUMENTS = f"""
+WITH lines AS (
+    SELECT {q.string("line", "sagaId")} AS saga_id, {q.string("line", "state")} AS state,
+           {q.integer("line", "position")} AS place, {q.integer("line", "attempts")} AS tries,
+           {q.string("line", "saga")} AS saga, {q.string("line", "step")} AS step, ts, seq
+    FROM log_lines
+    WHERE {_EVENT} = 'saga_step' AND saga_id IS NOT NULL AND state IS NOT NULL AND place IS NOT NULL
+), steps AS (
+    SELECT saga_id, place, any_value(step ORDER BY ts, seq) AS step,
+           last(state ORDER BY ts, seq) AS state, coalesce(max(tries), 0) AS tries
+    FROM lines GROUP BY 1, 2
+), sagas AS (
+    SELECT saga_id, any_value(saga ORDER BY ts, seq) AS saga, min(ts) AS created_at,
+           max(ts) AS updated_at
+    FROM lines GROUP BY 1
+)
+SELECT saga_id, saga, outcome AS state, max(step) FILTER (place = failed_position) AS failed_step,
+       created_at, updated_at,
+       list({{'position': place, 'step': step, 'state': steps.state, 'attempts': tries}}
+            ORDER BY place) AS steps
+FROM sagas JOIN ({SAGA_AUDIT}) USING (saga_id) JOIN steps USING (saga_id)
+GROUP BY saga_id, saga, outcome, created_at, updated_at
+"""
+
+DEAD_LETTERS_BY_TOPIC = f"""
+SELECT message_id, subscriber, coalesce(m.topic, l.topic) AS topic, outcome AS reason, attempts,
+       status AS last_status, ts AS dead_at, publisher, published_at, payload,
+       m.topic IS NOT NULL AS redeliverable
+FROM ({DELIVERY_OUTCOMES})
+JOIN (SELECT seq, ts, {q.string("line", "messageId")} AS message_id, {_STATUS} AS status,
+             {q.string("line", "subscriber")} AS subscriber, {q.string("line", "topic")} AS topic,
+             {q.integer("line", "attempt")} AS attempt
+      FROM log_lines WHERE {_EVENT} = 'delivery') l USING (message_id, subscriber)
+LEFT JOIN topic_messages m USING (message_id)
+WHERE dead_letter AND attempt IS NOT NULL AND (outcome = 'exhausted' OR status = final_status)
+QUALIFY row_number() OVER (PARTITION BY message_id, subscriber ORDER BY
+    if(outcome = 'refused', [attempt, seq], [-attempt::BIGINT, -seq])) = 1
+"""

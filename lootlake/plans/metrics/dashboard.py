@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootlake.operators.joins import union_all
-from lootlake.operators.timeseries import Grid
+from lootlake.operators.timeseries import LOOKBACK, Grid
 from lootlake.plans.metrics import panels
-from lootlake.session import run_concurrently
+from lootlake.session import cached, run_concurrently
 from lootlake.storage import Store, Table
 
 SHOWN = timedelta(minutes=15)
@@ -33,13 +33,14 @@ def publish_panels(
 ) -> list[Table]:
     """Replace each panel's table with its steps from `now - shown` to `now`, in one commit.
 
-    Each panel's metrics and time range reach the scan, so the age of the store does not matter.
+    The few minutes of samples that the panels can see are read once and shared among them.
     """
     grid = Grid(start=now - shown, end=now)
-    with store.transaction() as transaction:
+    visible = grid.usable(samples, max(LOOKBACK, panels.INCREASE_WINDOW))
+    with cached(visible), store.transaction() as transaction:
 
         def publish(name: str) -> Table:
-            rows = PANELS[name](samples, grid)
+            rows = PANELS[name](visible, grid)
             columns = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
             table = Table(name, columns, key=rows.drop("value").columns)
             transaction.replace(table, rows)

@@ -146,8 +146,8 @@ def availability(samples: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def _band(bands: Mapping[str, float]) -> Column:
-    reached = (F.when(F.col("value") >= start, colour) for colour, start in reversed(bands.items()))
+def _band(bands: Mapping[str, float], value: str = "value") -> Column:
+    reached = (F.when(F.col(value) >= start, colour) for colour, start in reversed(bands.items()))
     return F.coalesce(*reached).alias("band")
 
 
@@ -165,6 +165,29 @@ def tiles(samples: DataFrame, grid: Grid) -> DataFrame:
     return replicas.union(breakers)
 
 
+def service_status(samples: DataFrame, grid: Grid) -> DataFrame:
+    """Each job's replicas, databases, open breakers and request rate while it has a reading of up.
+
+    A page may repeat a sample that is stored already; the greatest value of one instant counts.
+    """
+    gauges = dict(zip(("replicas_up", "databases_up"), AVAILABILITY), open_breakers=SERVICE_BREAKERS)
+
+    def distinct(window: timedelta, *metrics: str) -> DataFrame:
+        instants = grid.usable(_of(samples, *metrics), window).groupBy(*SERIES, "ts")
+        return instants.agg(F.max("value").alias("value"))
+
+    by = {"metric": "metric", "job": "job"}
+    readings = gauge_readings(distinct(LOOKBACK, *gauges.values()), by, grid)
+    rates = counter_rate(distinct(RATE_WINDOW, REQUESTS), by, RATE_WINDOW, grid)
+    sums = (
+        F.sum(F.when(F.col("metric") == metric, F.col("value"))).alias(name)
+        for name, metric in (gauges | {"request_rate": REQUESTS}).items()
+    )
+    status = readings.unionByName(rates).groupBy("step", "job").agg(*sums)
+    is_scraped = F.col("replicas_up").isNotNull()
+    return status.where(is_scraped).select("*", _band(REPLICA_BANDS, "replicas_up"))
+
+
 def breaker_states(samples: DataFrame, now: datetime) -> DataFrame:
     """The current state of each of the broker's circuit breakers, with labels as columns."""
     fresh = _of(samples, BROKER_BREAKERS).where(alive_at("ts", LOOKBACK, now) & is_finite("value"))

@@ -1,6 +1,7 @@
 """Metric ingestion, retention and dashboard panels over a folder of landing tables.
 
-Without a `grid` of their own, panels cover all samples in steps of ten seconds.
+Without a `grid` of their own, panels cover all samples in steps of ten seconds. A panel that is
+given a `store_dir` also shows the samples in that store, of which it reads only the hours it needs.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lootlake.functions.times import from_micros
 from lootlake.operators.timeseries import Grid
 from lootlake.plans.defaults import TELEMETRY_NOW
 from lootlake.plans.metrics import panels
@@ -18,9 +20,12 @@ from lootlake.plans.metrics.dashboard import SHOWN, panel_summary, publish_panel
 from lootlake.plans.metrics.samples import (
     RETENTION,
     SAMPLES,
+    STORED_SCRAPES,
     enforce_retention,
+    known_samples,
+    store_landed_samples,
     store_scrapes,
-    with_stored_samples,
+    stored_samples,
 )
 from lootlake.sources.landing import Landing
 from lootlake.storage import Store
@@ -28,17 +33,42 @@ from lootlake.storage import Store
 ALL_TIME = Grid()
 
 
-def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Landing(spark, data_dir).rows("metric_samples")
+def _samples(spark: SparkSession, data_dir: str, store_dir: str | None, grid: Grid) -> DataFrame:
+    landing = Landing(spark, data_dir)
+    if store_dir is None:
+        return landing.rows("metric_samples")
+    return known_samples(Store(spark, store_dir).snapshot(), landing, grid)
 
 
 def ingest_metric_scrapes(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Parse the waiting metric pages into the sample store, and return its samples."""
+    """Parse the waiting metric pages into the sample store, and return the scraped samples."""
     store = Store(spark, store_dir)
     store_scrapes(store, Landing(spark, data_dir).rows("metric_scrapes"))
-    return store.read(SAMPLES).select("job", "instance", "metric", "labels", "ts", "value")
+    scraped = store.read(SAMPLES).where(F.col("labels").isNotNull())
+    return scraped.select("job", "instance", "metric", "labels", "ts", "value")
+
+
+def monitor_services(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    start: datetime = TELEMETRY_NOW,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Take samples and scraped pages into the store, and chart each service's status from there.
+
+    The chart ends at `end`, or else at the newest scrape.
+    """
+    landing, store = Landing(spark, data_dir), Store(spark, store_dir)
+    store_landed_samples(store, landing)
+    store_scrapes(store, landing.rows("metric_scrapes"))
+    if end is None:
+        newest = store.read(STORED_SCRAPES).agg(F.unix_micros(F.max("scraped_at"))).first()[0]
+        end = from_micros(newest) or start - timedelta.resolution
+    grid = Grid(start=start, end=end)
+    return panels.service_status(stored_samples(store.snapshot(), grid), grid)
 
 
 def metric_retention(
@@ -49,7 +79,7 @@ def metric_retention(
     retention: timedelta = RETENTION,
 ) -> DataFrame:
     """Store the samples that have not expired, and report what each target and metric keeps."""
-    return enforce_retention(Store(spark, store_dir), _samples(spark, data_dir), now, retention)
+    return enforce_retention(Store(spark, store_dir), Landing(spark, data_dir), now, retention)
 
 
 def dashboard_refresh(
@@ -59,60 +89,73 @@ def dashboard_refresh(
     now: datetime = TELEMETRY_NOW,
     shown: timedelta = SHOWN,
 ) -> DataFrame:
-    """Publish every time-series panel as a table, and summarise each panel step by step.
-
-    The panels also cover the samples that were ingested into the same store.
-    """
+    """Publish every time-series panel as a table, and summarise each panel step by step."""
     store = Store(spark, store_dir)
-    samples = with_stored_samples(_samples(spark, data_dir), store.snapshot())
+    samples = _samples(spark, data_dir, store_dir, Grid(start=now - shown, end=now))
     return panel_summary(store, publish_panels(store, samples, now, shown))
 
 
-def request_rate_by_replica(spark: SparkSession, data_dir: str, grid: Grid = ALL_TIME) -> DataFrame:
+def request_rate_by_replica(
+    spark: SparkSession, data_dir: str, grid: Grid = ALL_TIME, store_dir: str | None = None
+) -> DataFrame:
     """Chart the requests per second of every service replica."""
-    return panels.requests_per_replica(_samples(spark, data_dir), grid)
+    return panels.requests_per_replica(_samples(spark, data_dir, store_dir, grid), grid)
 
 
-def outcome_rates(spark: SparkSession, data_dir: str, grid: Grid = ALL_TIME) -> DataFrame:
+def outcome_rates(
+    spark: SparkSession, data_dir: str, grid: Grid = ALL_TIME, store_dir: str | None = None
+) -> DataFrame:
     """Chart deliveries, events and ledger operations per second, by subject and outcome."""
-    return panels.outcomes_per_second(_samples(spark, data_dir), grid)
+    return panels.outcomes_per_second(_samples(spark, data_dir, store_dir, grid), grid)
 
 
-def server_error_rate(spark: SparkSession, data_dir: str, grid: Grid = ALL_TIME) -> DataFrame:
+def server_error_rate(
+    spark: SparkSession, data_dir: str, grid: Grid = ALL_TIME, store_dir: str | None = None
+) -> DataFrame:
     """Chart server errors per second, by job and status code."""
-    return panels.server_errors(_samples(spark, data_dir), grid)
+    return panels.server_errors(_samples(spark, data_dir, store_dir, grid), grid)
 
 
-def latency_p95(spark: SparkSession, data_dir: str, grid: Grid = ALL_TIME) -> DataFrame:
+def latency_p95(
+    spark: SparkSession, data_dir: str, grid: Grid = ALL_TIME, store_dir: str | None = None
+) -> DataFrame:
     """Chart the 95th percentile of request and delivery latency."""
-    return panels.latency(_samples(spark, data_dir), grid, quantile=0.95)
+    return panels.latency(_samples(spark, data_dir, store_dir, grid), grid, quantile=0.95)
 
 
 def saga_compensation_increase(
-    spark: SparkSession, data_dir: str, grid: Grid = ALL_TIME
+    spark: SparkSession, data_dir: str, grid: Grid = ALL_TIME, store_dir: str | None = None
 ) -> DataFrame:
     """Chart the saga compensations of the trailing five minutes."""
-    return panels.compensations(_samples(spark, data_dir), grid)
+    return panels.compensations(_samples(spark, data_dir, store_dir, grid), grid)
 
 
-def broker_reroutes(spark: SparkSession, data_dir: str, grid: Grid = ALL_TIME) -> DataFrame:
+def broker_reroutes(
+    spark: SparkSession, data_dir: str, grid: Grid = ALL_TIME, store_dir: str | None = None
+) -> DataFrame:
     """Chart the requests that the broker rerouted in the trailing five minutes."""
-    return panels.reroutes(_samples(spark, data_dir), grid)
+    return panels.reroutes(_samples(spark, data_dir, store_dir, grid), grid)
 
 
-def broker_throughput(spark: SparkSession, data_dir: str, grid: Grid = ALL_TIME) -> DataFrame:
+def broker_throughput(
+    spark: SparkSession, data_dir: str, grid: Grid = ALL_TIME, store_dir: str | None = None
+) -> DataFrame:
     """Chart the broker's requests per second over both of its protocols."""
-    return panels.throughput(_samples(spark, data_dir), grid)
+    return panels.throughput(_samples(spark, data_dir, store_dir, grid), grid)
 
 
-def broker_gauges_at_steps(spark: SparkSession, data_dir: str, grid: Grid = ALL_TIME) -> DataFrame:
+def broker_gauges_at_steps(
+    spark: SparkSession, data_dir: str, grid: Grid = ALL_TIME, store_dir: str | None = None
+) -> DataFrame:
     """Chart the broker's threads, requests in flight and queue depths."""
-    return panels.broker_gauges(_samples(spark, data_dir), grid)
+    return panels.broker_gauges(_samples(spark, data_dir, store_dir, grid), grid)
 
 
-def availability_gauges(spark: SparkSession, data_dir: str, grid: Grid = ALL_TIME) -> DataFrame:
+def availability_gauges(
+    spark: SparkSession, data_dir: str, grid: Grid = ALL_TIME, store_dir: str | None = None
+) -> DataFrame:
     """Chart replicas up, databases up and open circuit breakers per job."""
-    return panels.availability(_samples(spark, data_dir), grid)
+    return panels.availability(_samples(spark, data_dir, store_dir, grid), grid)
 
 
 def counter_rate_by_labels(
@@ -122,19 +165,28 @@ def counter_rate_by_labels(
     by: Sequence[str] = ("job", "route"),
     matching: Sequence[str] = ("job=.+-service",),
     grid: Grid = ALL_TIME,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Chart any counter's rate by any labels, over the series that match each 'label=regex'."""
-    counters = _samples(spark, data_dir).where(F.col("metric") == metric)
+    counters = _samples(spark, data_dir, store_dir, grid).where(F.col("metric") == metric)
     return panels.summed_rates(counters, grid, by, dict(text.split("=", 1) for text in matching))
 
 
 def status_tiles(
-    spark: SparkSession, data_dir: str, now: datetime = TELEMETRY_NOW, shown: timedelta = SHOWN
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = TELEMETRY_NOW,
+    shown: timedelta = SHOWN,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Give the last value and the colour of each availability and breaker tile."""
-    return panels.tiles(_samples(spark, data_dir), Grid(start=now - shown, end=now))
+    grid = Grid(start=now - shown, end=now)
+    return panels.tiles(_samples(spark, data_dir, store_dir, grid), grid)
 
 
-def breaker_table(spark: SparkSession, data_dir: str, now: datetime = TELEMETRY_NOW) -> DataFrame:
+def breaker_table(
+    spark: SparkSession, data_dir: str, now: datetime = TELEMETRY_NOW, store_dir: str | None = None
+) -> DataFrame:
     """List the broker's circuit breakers and whether each is open."""
-    return panels.breaker_states(_samples(spark, data_dir), now)
+    samples = _samples(spark, data_dir, store_dir, Grid(start=now, end=now))
+    return panels.breaker_states(samples, now)

@@ -1,4 +1,4 @@
-"""The sample store: adding scraped pages and enforcing retention."""
+"""The sample store: taking in samples and scraped pages, reading by time, enforcing retention."""
 
 from __future__ import annotations
 
@@ -7,22 +7,26 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootlake.functions.labels import label_pairs
-from lootlake.functions.text import pairs_text
-from lootlake.functions.times import time_slice, utc_date
-from lootlake.operators.timeseries import BUNDLE_WIDTH, SERIES
+from lootlake.functions.times import EPOCH, time_slice, utc_date
+from lootlake.operators.timeseries import BUNDLE_WIDTH, LOOKBACK, SERIES, Grid
 from lootlake.session import cached, materialize
+from lootlake.sources.intake import take_new_rows, untaken_rows
+from lootlake.sources.landing import Landing
 from lootlake.sources.schemas import LANDING_TABLES
 from lootlake.sources.scrapes import parse_scrapes
-from lootlake.storage import Snapshot, Store, Table
+from lootlake.storage import Snapshot, Store, Table, minute_of
 
 RETENTION = timedelta(days=2)
 
+_HOUR = timedelta(hours=1)
+_LANDED = "metric_samples"
+
+# Only samples from scraped pages have their `labels` spelled out as well.
 SAMPLES = Table(
     "metric_samples",
-    f"{LANDING_TABLES['metric_samples']}, labels string, day date",
-    key=["day", *SERIES, "ts"],
-    partition="day",
+    f"{LANDING_TABLES[_LANDED]}, labels string, hour bigint",
+    key=["hour", *SERIES, "ts"],
+    partition="hour",
     cluster=False,
 )
 STORED_SCRAPES = Table(
@@ -30,9 +34,18 @@ STORED_SCRAPES = Table(
     "instance string, job string, scraped_at timestamp, day date",
     key=["day", "instance", "job", "scraped_at"],
     partition="day",
+    locator=minute_of("scraped_at"),
 )
 
 
+def _with_hour(samples: DataFrame) -> DataFrame:
+    return samples.withColumn("hour", time_slice("ts", _HOUR))
+
+
+def _as_stored(landed: DataFrame) -> DataFrame:
+    return SAMPLES.conform(_with_hour(landed).withColumn("labels", F.lit(None)))
+
+
 def store_scrapes(store: Store, scrapes: DataFrame) -> None:
     """Add the samples of the pages that are new, and note those pages in the same commit.
 
@@ -41,15 +54,34 @@ def store_scrapes(store: Store, scrapes: DataFrame) -> None:
     dated = scrapes.withColumn("day", utc_date("scraped_at"))
     with store.transaction() as transaction:
         with cached(transaction.absent(STORED_SCRAPES, dated)) as new:
-            transaction.append(SAMPLES, parse_scrapes(new).withColumn("day", utc_date("ts")))
+            transaction.append(SAMPLES, _with_hour(parse_scrapes(new)))
             transaction.append(STORED_SCRAPES, new)
 
 
-def with_stored_samples(landed: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """Landed samples together with any that are stored. Some may then come twice."""
+def store_landed_samples(store: Store, landing: Landing) -> None:
+    """Add the sample files that are new, without a shuffle. Readers count copies once."""
+    with store.transaction() as transaction:
+        transaction.create(SAMPLES)
+        if (landed := take_new_rows(transaction, SAMPLES.name, landing, _LANDED)) is not None:
+            transaction.append(SAMPLES, _as_stored(landed))
+
+
+def stored_samples(snapshot: Snapshot, grid: Grid, reach: timedelta = LOOKBACK) -> DataFrame:
+    """The stored hours that a grid's steps can see if they look `reach` back."""
+    samples, hour = snapshot.read(SAMPLES), F.col("hour")
+    if grid.start:
+        samples = samples.where(hour >= (grid.start - reach - EPOCH) // _HOUR)
+    if grid.end:
+        samples = samples.where(hour <= (grid.end - EPOCH) // _HOUR)
+    return samples.drop("labels", "hour")
+
+
+def known_samples(snapshot: Snapshot, landing: Landing, grid: Grid) -> DataFrame:
+    """The `stored_samples`, and those of landed files that the store has not taken in yet."""
     if SAMPLES not in snapshot:
-        return landed
-    return landed.unionByName(snapshot.read(SAMPLES).select(*landed.columns))
+        return landing.rows(_LANDED)
+    waiting = untaken_rows(snapshot, SAMPLES.name, landing, _LANDED)
+    return stored_samples(snapshot, grid).unionByName(waiting)
 
 
 def _retention_report(bundles: DataFrame) -> DataFrame:
@@ -64,22 +96,31 @@ def _retention_report(bundles: DataFrame) -> DataFrame:
 
 
 def enforce_retention(
-    store: Store, landed: DataFrame, now: datetime, retention: timedelta = RETENTION
+    store: Store, landing: Landing, now: datetime, retention: timedelta = RETENTION
 ) -> DataFrame:
-    """Keep the stored and landed samples that have not expired, once each; report what was kept.
+    """Keep the stored and newly landed samples that have not expired, once each, and report them.
 
-    The old content stays readable until the new one is complete. Copies are dropped within bundles
-    of one series, so its name is shuffled once per bundle.
+    An expired hour is dropped. Of the others, only those with new, repeated or expired samples are
+    written again, so a second run writes nothing. Copies are found within bundles of one series,
+    so its name is shuffled once per bundle.
     """
     with store.transaction() as transaction:
-        is_kept = F.col("ts") > F.lit(now - retention)
-        bundles = (
-            with_stored_samples(landed, transaction)
-            .groupBy(*SERIES, time_slice("ts", BUNDLE_WIDTH).alias("bundle"), is_kept.alias("kept"))
-            .agg(F.sort_array(F.collect_set(F.struct("ts", "value"))).alias("readings"))
+        transaction.create(SAMPLES)
+        samples = transaction.read(SAMPLES).withColumn("is_stored", F.lit(True))
+        if (landed := take_new_rows(transaction, SAMPLES.name, landing, _LANDED)) is not None:
+            samples = samples.union(_as_stored(landed).withColumn("is_stored", F.lit(False)))
+        is_kept = (F.col("ts") > F.lit(now - retention)).alias("kept")
+        bundles = samples.groupBy(*SERIES, "hour", time_slice("ts", BUNDLE_WIDTH), is_kept).agg(
+            F.sort_array(F.collect_set(F.struct("ts", "value"))).alias("readings"),
+            F.count_if("is_stored").alias("stored"),
+            F.count("*").alias("rows"),
+            F.max("labels").alias("labels"),
         )
+        is_as_stored = (F.col("stored") == F.col("rows")) & (F.col("rows") == F.size("readings"))
+        changes = F.when(F.col("kept"), ~is_as_stored).otherwise(F.col("stored") > 0)
         with cached(bundles):
-            survivors = bundles.where("kept").withColumn("labels", pairs_text(label_pairs()))
-            samples = survivors.select("*", F.inline("readings"))
-            transaction.replace(SAMPLES, samples.withColumn("day", utc_date("ts")))
+            if hours := [row.hour for row in bundles.where(changes).groupBy("hour").count().collect()]:
+                survivors = bundles.where(F.col("kept") & F.col("hour").isin(hours))
+                rows = survivors.select("*", F.inline("readings"))
+                transaction.replace_partitions(SAMPLES, set(map(str, hours)), rows)
             return materialize(_retention_report(bundles))

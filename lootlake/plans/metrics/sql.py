@@ -198,7 +198,7 @@ _LINE = (
     r"([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN|[+-]Inf)(?:[ \t]+(-?\d+))?$"
 )
 
-INGEST_METRIC_SCRAPES = rf"""
+_SCRAPED_SAMPLES = rf"""
 WITH pages AS (SELECT DISTINCT * FROM metric_scrapes), parts AS (
     SELECT instance, job, scraped_at,
            regexp_extract(line, '{_LINE}', ['metric', 'inside', 'number', 'millis']) AS part
@@ -226,7 +226,36 @@ SELECT job, instance, part.metric AS metric,
            list_sort(list_filter(pairs, lambda pair: pair.text <> '')),
            lambda pair: pair.name || '=' || pair.text), ','), '') AS labels,
        coalesce(make_timestamptz(TRY_CAST(part.millis AS BIGINT) * 1000), scraped_at) AS ts,
-       TRY_CAST(part.number AS DOUBLE) AS value
+       TRY_CAST(part.number AS DOUBLE) AS value,
+       to_json(list_transform(list_sort(list_filter(pairs, lambda pair: pair.text <> '')),
+           lambda pair: {{'name': pair.name, 'value': pair.text}}))::VARCHAR AS label_pairs
 FROM samples
-UNION ALL SELECT job, instance, 'up', '', scraped_at, is_up::DOUBLE FROM verdicts
+UNION ALL SELECT job, instance, 'up', '', scraped_at, is_up::DOUBLE, '[]' FROM verdicts
+"""
+
+INGEST_METRIC_SCRAPES = f"SELECT * EXCLUDE (label_pairs) FROM ({_SCRAPED_SAMPLES})"
+
+
+def _job_total(metric: str, name: str) -> str:
+    readings = _readings(f"metric = '{metric}'")
+    return f"(SELECT step, job, sum(value) AS {name} FROM {readings} GROUP BY ALL)"
+
+
+MONITOR_SERVICES = f"""
+WITH stored AS MATERIALIZED (
+    SELECT instance, job, metric, label_pairs, ts, max(value) AS value
+    FROM (FROM metric_samples UNION ALL BY NAME FROM ({_SCRAPED_SAMPLES}))
+    WHERE isfinite(value) AND ts > {_NOW} - INTERVAL 5 MINUTE GROUP BY ALL
+)
+FROM (
+    WITH metric_samples AS (FROM stored)
+    SELECT step, job, replicas_up, databases_up, open_breakers, request_rate,
+           CASE WHEN replicas_up < 1 THEN 'red' WHEN replicas_up < 3 THEN 'orange' ELSE 'green' END
+               AS band
+    FROM {_job_total("up", "replicas_up")}
+    LEFT JOIN {_job_total("app_database_up", "databases_up")} USING (step, job)
+    LEFT JOIN {_job_total("app_circuit_breaker_open", "open_breakers")} USING (step, job)
+    LEFT JOIN (SELECT step, job, sum(value) AS request_rate
+               FROM ({REQUEST_RATE_BY_REPLICA}) GROUP BY ALL) USING (step, job))
+WHERE step BETWEEN {_NOW} AND (SELECT max(scraped_at) FROM metric_scrapes)
 """

@@ -127,6 +127,23 @@ def completion(attempts: DataFrame, exams: DataFrame) -> DataFrame:
     )
 
 
+def laurels(attempts: DataFrame, exams: DataFrame) -> DataFrame:
+    """The achievement for passing all exams of a category, earned with the last first pass."""
+    courses = exams.select(F.col("id").alias("exam_id"), "course_category")
+    totals = courses.groupBy("course_category").agg(F.count("*").alias("exams"))
+    return (
+        _by_exam_id(attempts.where(F.col("status") == "passed"), "exam_record_id")
+        .groupBy("player_id", "exam_id")
+        .agg(F.min(F.coalesce("finished_at", "started_at")).alias("passed_at"))
+        .join(courses, "exam_id")
+        .groupBy("player_id", "course_category")
+        .agg(F.count("*").alias("exams"), F.max("passed_at").alias("earned_at"))
+        .join(totals, ["course_category", "exams"])
+        .withColumn("achievement_id", F.concat(F.lit("laurel_"), "course_category"))
+        .select("player_id", "achievement_id", "earned_at")
+    )
+
+
 def retries(attempts: DataFrame, now: datetime, cooldown: timedelta = COOLDOWN) -> DataFrame:
     """A player may retry unless an attempt is under way or an unsuccessful one is too recent."""
     setback = F.when(F.col("status").isin("failed", "abandoned"), F.col("finished_at"))

@@ -1,4 +1,4 @@
-"""Experience over time, and how many players are active."""
+"""Experience and achievements over time, and how many players are active."""
 
 from __future__ import annotations
 
@@ -52,6 +52,22 @@ def experience(messages: DataFrame, player_versions: DataFrame) -> DataFrame:
     )
 
 
+def achievements(earned: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each achievement that a player has `earned` or been granted, unlocked by the earlier."""
+    grants = published_events(
+        messages,
+        ["AchievementUnlocked"],
+        player_id=Member("playerId"),
+        achievement_id=Member("achievementId"),
+    )
+    return (
+        union_all([earned, grants])
+        .groupBy("player_id", "achievement_id")
+        .agg(F.min("earned_at").alias("earned_at"), F.min("published_at").alias("granted_at"))
+        .withColumn("unlocked_at", F.least("earned_at", "granted_at"))
+    )
+
+
 def status_changes(action_versions: DataFrame) -> DataFrame:
     """The extracts in which an action first shows each new status."""
     sightings = action_versions.select(
@@ -81,3 +97,28 @@ def active_players(activity: DataFrame) -> DataFrame:
         )
         .where(F.col("daily_players").isNotNull())
     )
+
+
+def retention(players: DataFrame, activity: DataFrame) -> DataFrame:
+    """For each day's new players and each day since: how many of them are in `activity` on it.
+
+    Activity is reduced to one row per player and day before the join, so a busy player is no skew.
+    """
+    members = players.select("id", utc_date("created_on_utc")).toDF("player_id", "cohort_date")
+    active = (
+        activity.select("player_id", utc_date("active_at").alias("day"))
+        .distinct()
+        .join(members, "player_id")
+        .groupBy("cohort_date", F.date_diff("day", "cohort_date").alias("days_since"))
+        .agg(F.count("*").alias("active"))
+        .where(F.col("days_since") >= 0)
+    )
+    cohorts = members.groupBy("cohort_date").agg(F.count("*").alias("cohort_players"))
+    first_days = cohorts.select("cohort_date", F.lit(0), F.lit(0))
+    return (
+        active.union(first_days)
+        .join(cohorts, "cohort_date")
+        .groupBy("cohort_date", "days_since", "cohort_players")
+        .agg(F.sum("active").alias("active_players"))
+        .withColumn("retention", F.col("active_players") / F.col("cohort_players"))
+    )

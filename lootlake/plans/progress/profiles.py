@@ -7,23 +7,17 @@ from pyspark.sql import functions as F
 
 from lootlake.functions.columns import present
 from lootlake.operators.joins import lookup
-from lootlake.session import materialize
-from lootlake.storage import Store, Table
+from lootlake.session import materialize, temporary_scratch
+from lootlake.storage import Store, hashed_table
 
 FIELDS = ("username", "nickname", "group_name")
 
-PROFILES = Table(
+PROFILES = hashed_table(
     "player_profiles",
     "player_id string, username string, nickname string, group_name string, "
     "last_changed_at timestamp",
     key=["player_id"],
 )
-APPLIED_CHANGES = Table(
-    "applied_player_changes",
-    "row_key string, op string, player_id string, changed_at timestamp, username string, "
-    "nickname string, group_name string",
-    key=["row_key"],
-)
 
 
 def _is_after(position: Column, other: Column) -> Column:
@@ -82,19 +76,19 @@ def changed_profiles(profiles: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def start_profiles(store: Store, players: DataFrame) -> None:
-    """Fill the profile table from the current players, unless changes were applied already."""
-    with store.transaction() as transaction:
-        transaction.create(APPLIED_CHANGES)
-        if transaction.is_empty(APPLIED_CHANGES):
-            profiles = players.withColumnRenamed("id", "player_id")
-            transaction.replace(PROFILES, profiles.withColumn("last_changed_at", F.lit(None)))
-
+def merge_changes(store: Store, players: DataFrame, changes: DataFrame) -> None:
+    """Make the stored profiles those of the current players after all current changes.
 
-def merge_changes(store: Store, changes: DataFrame) -> None:
-    """Apply those changes that were not applied before to the stored profiles, in one commit."""
-    with store.transaction() as transaction:
-        new = transaction.insert_absent(APPLIED_CHANGES, changes)
-        results = materialize(changed_profiles(transaction.read(PROFILES), new))
-        transaction.delete(PROFILES, results)
-        transaction.append(PROFILES, results.where(F.col("exists")))
+    Each player is rebuilt from their own row and changes, so a late or corrected change ends up as
+    if it had been there from the start. Only profiles that differ are written, in one commit.
+    """
+    unchanged = players.withColumn("last_changed_at", F.lit(None))
+    unchanged = PROFILES.conform(unchanged.withColumnRenamed("id", "player_id"))
+    with temporary_scratch(store.spark), store.transaction() as transaction:
+        changed = materialize(changed_profiles(unchanged, changes))
+        untouched = unchanged.join(changed, "player_id", "left_anti")
+        wanted = materialize(untouched.union(changed.where(F.col("exists")).drop("exists")))
+        transaction.create(PROFILES)
+        stored = transaction.read(PROFILES)
+        transaction.delete(PROFILES, stored.join(wanted, "player_id", "left_anti"))
+        transaction.upsert(PROFILES, materialize(wanted.subtract(stored)))

@@ -54,6 +54,13 @@ def course_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     return exams.completion(landing.current("exam_attempts"), landing.rows("exam"))
 
 
+def player_achievements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each player's achievements, earned by exams or granted by events, and since when."""
+    landing = Landing(spark, data_dir)
+    earned = exams.laurels(landing.current("exam_attempts"), landing.rows("exam"))
+    return players.achievements(earned, landing.rows("topic_messages"))
+
+
 def retry_eligibility(
     spark: SparkSession,
     data_dir: str,
@@ -75,14 +82,22 @@ def action_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.status_changes(Landing(spark, data_dir).rows("player_actions"))
 
 
+def _activity(read: Callable[[str], DataFrame]) -> DataFrame:
+    return union_all(
+        read(table).select("player_id", column).toDF("player_id", "active_at")
+        for table, column in ACTIVITY_TIMES.items()
+    )
+
+
 def active_players_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily and trailing seven-day active players across the services."""
+    return players.active_players(_activity(Landing(spark, data_dir).rows))
+
+
+def player_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how many of each day's new players are active on each later day."""
     landing = Landing(spark, data_dir)
-    activity = union_all(
-        landing.rows(table).select("player_id", column).toDF("player_id", "active_at")
-        for table, column in ACTIVITY_TIMES.items()
-    )
-    return players.active_players(activity)
+    return players.retention(landing.current("players"), _activity(landing.current))
 
 
 def _if_reachable(what: str, read: Callable[[], DataFrame]) -> DataFrame | None:
@@ -125,6 +140,5 @@ def apply_player_changes(
 ) -> DataFrame:
     """Merge the feed of profile changes into the stored profiles, and return them."""
     landing, store = Landing(spark, data_dir), Store(spark, store_dir)
-    profiles.start_profiles(store, landing.current("players"))
-    profiles.merge_changes(store, landing.current("player_changes"))
+    profiles.merge_changes(store, landing.current("players"), landing.current("player_changes"))
     return store.read(profiles.PROFILES)

@@ -158,3 +158,39 @@ SELECT player_id, profile.u AS username, profile.n AS nickname, profile.g AS gro
        profile.t AS last_changed_at
 FROM states QUALIFY turn = max(turn) OVER (PARTITION BY player_id) AND profile IS NOT NULL
 """
+
+PLAYER_ACHIEVEMENTS = f"""
+WITH passes AS (
+    SELECT player_id, e.course_category, e.id, min(coalesce(finished_at, started_at)) AS passed_at
+    FROM {_ATTEMPTS} a JOIN {_EXAMS} e ON e.id = exam_record_id WHERE status = 'passed' GROUP BY ALL
+), earned AS (
+    SELECT player_id, 'laurel_' || course_category AS achievement_id, max(passed_at) AS earned_at
+    FROM passes GROUP BY player_id, course_category
+    HAVING count(*) = (SELECT count(*) FROM {_EXAMS} e
+                       WHERE e.course_category = passes.course_category)
+), granted AS (
+    SELECT {q.string("payload", "playerId")} AS player_id,
+           {q.string("payload", "achievementId")} AS achievement_id, min(published_at) AS granted_at
+    FROM {q.events("AchievementUnlocked")} GROUP BY ALL
+)
+SELECT player_id, achievement_id, earned_at, granted_at, least(earned_at, granted_at) AS unlocked_at
+FROM earned FULL JOIN granted USING (player_id, achievement_id)
+WHERE player_id IS NOT NULL AND achievement_id IS NOT NULL
+"""
+
+PLAYER_RETENTION_COHORTS = f"""
+WITH members AS (
+    SELECT id AS player_id, {q.day("created_on_utc")} AS cohort_date FROM {q.current("players")}
+), visits AS (
+    SELECT player_id, cohort_date, ({q.day("seen")} - cohort_date)::INTEGER AS days_since
+    FROM (SELECT player_id, created_on_utc AS seen FROM {q.current("player_actions")}
+          UNION ALL SELECT player_id, started_at FROM {_ATTEMPTS}
+          UNION ALL SELECT player_id, created_at FROM {q.current("resource_transactions")})
+    JOIN members USING (player_id)
+    UNION ALL SELECT NULL, cohort_date, 0 FROM members
+)
+SELECT cohort_date, days_since, cohort_players, count(DISTINCT player_id) AS active_players,
+       active_players / cohort_players AS retention
+FROM visits JOIN (SELECT cohort_date, count(*) AS cohort_players FROM members GROUP BY 1)
+USING (cohort_date) WHERE days_since >= 0 GROUP BY 1, 2, 3
+"""

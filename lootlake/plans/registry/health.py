@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lootlake.functions.times import shift, time_slice
 from lootlake.operators.history import with_earlier
+from lootlake.operators.ranking import top_per_key
 from lootlake.plans.registry.instances import HEARTBEAT_TTL, INSTANCE, LOG_ORDER, heartbeats
 
 # Load is critical after this many checks in a row that took longer than this.
@@ -66,6 +67,36 @@ def statuses(checks: DataFrame, slow_checks: int = SLOW_CHECKS) -> DataFrame:
     )
 
 
+def nested_services(registry: DataFrame, events: DataFrame, now: datetime) -> DataFrame:
+    """Each service with its live instances, and their state by the checks of their lifetime."""
+    checks = events.where((F.col("kind") == "check") & (F.col("ts") <= F.lit(now)))
+    checks = checks.select(*INSTANCE, *LOG_ORDER, "status", "latency_ms").distinct()
+    newest_first = F.sort_array(F.collect_list(F.struct("rank", "ts", "status", "latency_ms")))
+    last_checks = (
+        top_per_key(checks, INSTANCE, [F.desc(name) for name in LOG_ORDER], SLOW_CHECKS)
+        .groupBy(*INSTANCE)
+        .agg(newest_first.alias("checks"))
+    )
+    own = F.filter("checks", lambda check: check["ts"] >= F.col("registered_at"))
+    last, slow = F.get(own, 0), F.filter(own, lambda check: check["latency_ms"] > SLOW_MS)
+    health = F.when(last.isNull(), "unknown").when(last["status"].between(200, 299), "healthy")
+    load = F.when(F.array_size(slow) == SLOW_CHECKS, "critical").otherwise("normal")
+    instance = F.struct(
+        *("host", "port", "version", "registered_at", "last_registered_at"),
+        health.otherwise("unreachable").alias("health_status"),
+        load.alias("load_status"),
+        last["ts"].alias("last_checked_at"),
+        last["latency_ms"].alias("last_latency_ms"),
+    )
+    listed = F.collect_list(F.struct("registered_at", instance.alias("instance")))
+    return (
+        registry.join(last_checks, list(INSTANCE), "left")
+        .groupBy("service")
+        .agg(F.count("*").alias("instance_count"), F.sort_array(listed).instance.alias("instances"))
+        .orderBy("service")
+    )
+
+
 def change_alerts(checks: DataFrame, slow_checks: int = SLOW_CHECKS) -> DataFrame:
     """An alert for each change of health or load. An instance starts healthy and normal.
 

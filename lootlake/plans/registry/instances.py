@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lootlake.functions.game import is_valid_topic
 from lootlake.functions.json_text import parse_strictly
 from lootlake.functions.times import shift, time_slice
-from lootlake.operators.joins import lookup
 from lootlake.operators.versions import latest
 
 INSTANCE = ("service", "host", "port")
@@ -55,7 +54,9 @@ def _last_lifetimes(events: DataFrame, now: datetime, ttl: timedelta) -> DataFra
     )
     exits = beats.where(~is_register()).groupBy(*INSTANCE).agg(F.max("position").alias("exit"))
     slices = (
-        lookup(beats.where(is_register()).distinct(), exits, INSTANCE, "left")
+        beats.where(is_register())
+        .distinct()
+        .join(exits, list(INSTANCE), "left")
         .where(F.col("exit").isNull() | (F.col("position") > F.col("exit")))
         .groupBy(*INSTANCE, time_slice("ts", ttl).alias("slice"))
         .agg(
@@ -77,7 +78,7 @@ def registry_at(events: DataFrame, now: datetime, ttl: timedelta = HEARTBEAT_TTL
     live = live_instances(events, now, ttl)
     counts = live.groupBy("service").agg(F.count("*").alias("instance_count"))
     return (
-        lookup(live, counts, ["service"])
+        live.join(counts, "service")
         .join(_last_lifetimes(events, now, ttl), list(INSTANCE))
         .select(
             *INSTANCE,

@@ -24,6 +24,14 @@ def registry_snapshot(
     return instances.registry_at(_events(spark, data_dir), now)
 
 
+def service_documents(
+    spark: SparkSession, data_dir: str, now: datetime = TELEMETRY_NOW
+) -> DataFrame:
+    """Assemble each service as one record with its live instances and their health and load."""
+    events = _events(spark, data_dir)
+    return health.nested_services(instances.registry_at(events, now), events, now)
+
+
 def topic_subscribers(
     spark: SparkSession, data_dir: str, now: datetime = TELEMETRY_NOW
 ) -> DataFrame:

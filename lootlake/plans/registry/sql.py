@@ -25,6 +25,27 @@ SELECT service, host, port, registered_at, ts AS last_registered_at, heartbeats,
 FROM lives WHERE next_seq IS NULL AND kind = 'register' AND ts >= {_NOW} - INTERVAL 90 SECOND
 """
 
+SERVICE_DOCUMENTS = f"""
+WITH checked AS (
+    SELECT *, (SELECT list({{'ts': ts, 'status': status, 'ms': latency_ms}} ORDER BY ts, seq)
+               FROM (SELECT DISTINCT * FROM registry_events) e
+               WHERE kind = 'check' AND e.service = r.service AND e.host = r.host AND e.port = r.port
+                 AND ts BETWEEN r.registered_at AND {_NOW}) AS checks
+    FROM ({REGISTRY_SNAPSHOT}) r
+)
+SELECT service, count(*) AS instance_count,
+       list({{'host': host, 'port': port, 'version': version, 'registered_at': registered_at,
+              'last_registered_at': last_registered_at,
+              'health_status': CASE WHEN checks IS NULL THEN 'unknown'
+                                    WHEN checks[-1].status BETWEEN 200 AND 299 THEN 'healthy'
+                                    ELSE 'unreachable' END,
+              'load_status': if(checks[-1].ms > 1000 AND checks[-2].ms > 1000
+                                AND checks[-3].ms > 1000, 'critical', 'normal'),
+              'last_checked_at': checks[-1].ts, 'last_latency_ms': checks[-1].ms}}
+            ORDER BY registered_at, host, port) AS instances
+FROM checked GROUP BY service
+"""
+
 VALID_TOPIC = "regexp_full_match(topic, '[a-zA-Z][a-zA-Z0-9._-]*') AND length(topic) <= 100"
 
 TOPIC_SUBSCRIBERS = f"""

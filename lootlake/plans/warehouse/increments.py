@@ -1,44 +1,91 @@
-"""Narrow a load's inputs to what is needed for the rows extracted since an instant.
+"""Turn newly landed rows into the inputs that a load needs in order to catch up.
 
-Each strategy takes every landed row of each input, all of which must be extracted tables. Loading
-what it returns changes the table just as loading everything would, but shuffles and rewrites only
-what is affected.
+Loading what a strategy returns changes the table just as loading everything would. What it has to
+know about earlier rows it keeps in tables of the same transaction, so no landed file is read twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from lootlake.functions.times import utc_date
+from lootlake.operators.joins import union_all
 from lootlake.session import materialize
+from lootlake.sources.intake import absorb_newer
+from lootlake.sources.schemas import SOURCE_TABLES, key_of
+from lootlake.storage import Table, Transaction, hashed_table
 
-Increment = Callable[[Sequence[DataFrame], datetime], Sequence[DataFrame]]
+# Takes the name of the table to load and the new rows of each input, all of them extracted tables.
+Increment = Callable[[Transaction, str, Mapping[str, DataFrame]], Sequence[DataFrame]]
 
 
-def recent_rows(inputs: Sequence[DataFrame], since: datetime) -> list[DataFrame]:
-    """For a table whose rows each come from one source row or from one snapshot."""
-    return [rows.where(F.col("extracted_at") >= F.lit(since)) for rows in inputs]
+def _mirror(table: str, name: str, columns: str) -> Table:
+    columns = f"{columns}, extracted_at timestamp"
+    return hashed_table(f"{table}_{name}", columns, [key_of(name)], version="extracted_at")
 
 
-def _having(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    return rows.join(materialize(values.toDF(column).distinct()), column, "left_semi")
+def every_new_row(
+    transaction: Transaction, table: str, new: Mapping[str, DataFrame]
+) -> list[DataFrame]:
+    """For a table to which each version of a source row contributes on its own."""
+    return list(new.values())
+
+
+def newer_rows(
+    transaction: Transaction, table: str, new: Mapping[str, DataFrame]
+) -> list[DataFrame]:
+    """For a table whose rows each come from one current row. Late, older versions are left out."""
+    ((name, rows),) = new.items()
+    versions = _mirror(table, name, columns=SOURCE_TABLES[name].partition(",")[0])
+    return [absorb_newer(transaction, versions, name, rows)]
+
+
+def changed_days(
+    transaction: Transaction, table: str, new: Mapping[str, DataFrame]
+) -> list[DataFrame]:
+    """For a daily table over snapshots whose parts may land at different times."""
+    dated = {name: rows.withColumn("day", utc_date("extracted_at")) for name, rows in new.items()}
+    days = materialize(union_all(rows.select("day") for rows in dated.values()).distinct())
+    inputs = []
+    for name, rows in dated.items():
+        columns = f"{SOURCE_TABLES[name]}, extracted_at timestamp, day date"
+        kept = Table(f"{table}_{name}", columns, ["day", "extracted_at", "row_key"], "day")
+        transaction.append(kept, rows)
+        inputs.append(transaction.read_near(kept, days).drop("day"))
+    return inputs
 
 
 def changed_families(link: str) -> Increment:
     """For a table that totals children, which name their parent in the column `link`.
 
-    A parent is affected if it has changed, or if any version of a changed child names it.
+    A parent is affected if it has changed, or if a child has joined it, changed or left it.
     """
 
-    def narrow(inputs: Sequence[DataFrame], since: datetime) -> list[DataFrame]:
-        parents, children = inputs
-        new_parents, new_children = (rows.select("row_key") for rows in recent_rows(inputs, since))
-        named = _having(children, "row_key", new_children).select(link)
-        affected = materialize(new_parents.union(named))
-        members = _having(children, link, affected).select("row_key")
-        return [_having(parents, "row_key", affected), _having(children, "row_key", members)]
+    def gather(
+        transaction: Transaction, table: str, new: Mapping[str, DataFrame]
+    ) -> list[DataFrame]:
+        (parent_name, new_parents), (child_name, new_children) = new.items()
+        parents, children = (_mirror(table, name, SOURCE_TABLES[name]) for name in new)
+        members = hashed_table(
+            f"{table}_members", f"{link} string, row_key string", [link, "row_key"], by=[link]
+        )
+        transaction.create(parents, children)
+        is_first = transaction.is_empty(parents) and transaction.is_empty(children)
+        replaced = transaction.read_matching(children, new_children.select("row_key"))
+        new_parents = absorb_newer(transaction, parents, parent_name, new_parents)
+        new_children = absorb_newer(transaction, children, child_name, new_children)
+        transaction.append(members, new_children)
+        if is_first:
+            return [new_parents, new_children]
+
+        named = [new_parents.withColumnRenamed("row_key", link), new_children, replaced]
+        affected = materialize(union_all(rows.select(link) for rows in named).dropna().distinct())
+        ever_members = materialize(transaction.read_matching(members, affected).select("row_key"))
+        return [
+            transaction.read_matching(parents, affected.toDF("row_key")),
+            transaction.read_matching(children, ever_members),
+        ]
 
-    return narrow
+    return gather

@@ -10,13 +10,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lootlake.functions.columns import present
 from lootlake.functions.times import utc_now
 from lootlake.operators.validation import broken_rules, schema_rules
 from lootlake.operators.versions import latest, one_per_key
 from lootlake.plans.warehouse.increments import Increment
 from lootlake.session import cached, temporary_scratch
+from lootlake.sources.intake import take_new_rows
 from lootlake.sources.landing import Landing, current_rows
-from lootlake.storage import Store, Table, Transaction
+from lootlake.storage import MissingTableError, Store, Table, Transaction, hashed_table
 
 REJECT_REASON = "reject_reason"
 
@@ -29,7 +31,7 @@ class TableLoad:
     `reads_history` is set. It returns any number of rows per input row, with the table's columns
     except `loaded_at`, and may reject rows itself in a column `reject_reason`. Further columns only
     appear in the records of rejects. Set `unique_keys` to spare the search for repeated keys.
-    Without an `increment`, the table is loaded in full even by an incremental pass.
+    Without an `increment`, an incremental pass loads the table in full if any input file is new.
     """
 
     table: Table
@@ -40,17 +42,24 @@ class TableLoad:
     unique_keys: bool = False
     increment: Increment | None = None
 
-    def rows(self, landing: Landing, landed_after: datetime | None = None) -> DataFrame:
-        """The transformed rows before validation: all, or those that recent files bear on."""
+    def rows(self, landing: Landing) -> DataFrame:
+        """All transformed rows, before validation."""
         inputs = [landing.rows(name) for name in self.inputs]
-        if landed_after and self.increment:
-            stamps = [landing.oldest_extract(name, landed_after) for name in self.inputs]
-            since = min(filter(None, stamps), default=None)
-            inputs = self.increment(inputs, since) if since else [rows.limit(0) for rows in inputs]
         if not self.reads_history:
             inputs = map(current_rows, self.inputs, inputs)
         return self.transform(*inputs)
 
+    def new_rows(self, transaction: Transaction, landing: Landing) -> DataFrame | None:
+        """Take in the new files, and return the `rows` that they bear on; None without any."""
+        table = self.table.name
+        new = {name: take_new_rows(transaction, table, landing, name) for name in self.inputs}
+        if all(rows is None for rows in new.values()):
+            return None
+        if self.increment is None:
+            return self.rows(landing)
+        new |= {name: landing.rows_in(name, []) for name in new if new[name] is None}
+        return self.transform(*self.increment(transaction, table, new))
+
 
 class LoadCounts(NamedTuple):
     loaded: int
@@ -64,11 +73,22 @@ class RejectedRowsError(ValueError):
 def rejects_table(table: Table) -> Table:
     """Where a table's rejected rows go, each as JSON with its reasons."""
     columns = "row_key string, reason string, record string, loaded_at timestamp"
-    return Table(f"{table.name}_rejects", columns, key=["row_key"])
+    return hashed_table(f"{table.name}_rejects", columns, key=["row_key"], buckets=1)
 
 
 def reject_key(table: Table) -> Column:
-    return F.to_json(F.struct(*table.key)).alias("row_key")
+    """A row's key as text. Where part of it is missing, the version keeps rejects apart."""
+    version = F.when(~present(*table.key), F.col(table.version)) if table.version else F.lit(None)
+    return F.to_json(F.struct(*table.key, version.alias("version")), {"timeZone": "UTC"})
+
+
+def read_loaded(store: Store, table: Table) -> DataFrame:
+    """Read a warehouse table. One that every pass has skipped is an error, not an empty table."""
+    snapshot = store.snapshot()
+    # Every load that commits creates the table of rejects.
+    if rejects_table(table) not in snapshot:
+        raise MissingTableError(f"{table.name} has never loaded in {store.path}; see etl_runs")
+    return snapshot.read(table)
 
 
 def check(rows: DataFrame, table: Table) -> DataFrame:
@@ -91,31 +111,52 @@ def accepted(checked: DataFrame, loaded_at: datetime) -> DataFrame:
 
 def rejected(checked: DataFrame, table: Table, loaded_at: datetime) -> DataFrame:
     return checked.where(F.col(REJECT_REASON).isNotNull()).select(
-        reject_key(table),
+        reject_key(table).alias("row_key"),
         F.col(REJECT_REASON).alias("reason"),
         F.col("reject_record").alias("record"),
         F.lit(loaded_at).alias("loaded_at"),
     )
 
 
+def _newest_per_key(checked: DataFrame, table: Table) -> DataFrame:
+    """One accepted row for each key, and one rejected row for each `reject_key`."""
+    apart = checked.withColumn("_apart", F.when(present(REJECT_REASON), reject_key(table)))
+    keys = [*table.key, "_apart"]
+    unique = latest(apart, keys, [table.version]) if table.version else one_per_key(apart, keys)
+    return unique.drop("_apart")
+
+
 def upsert_valid(
-    transaction: Transaction, table: Table, rows: DataFrame, all_or_nothing: bool = False
+    transaction: Transaction,
+    table: Table,
+    rows: DataFrame,
+    all_or_nothing: bool = False,
+    unique_keys: bool = True,
+    withdraw_rejected: bool = False,
 ) -> LoadCounts:
-    """Upsert the rows that fit a table, given one per key, and set the others aside.
+    """Upsert the rows that fit a table, and set the others aside.
 
-    With `all_or_nothing`, a single rejected row raises instead and nothing is written.
+    A reject is cleared once its key is accepted. A stored row whose newer version is rejected stays
+    as the last good version, beside the reject, unless `withdraw_rejected` is set. With
+    `all_or_nothing`, a single rejected row raises instead and nothing is written.
     """
-    loaded_at = utc_now()
-    with cached(check(rows, table)) as checked:
+    loaded_at, set_aside = utc_now(), rejects_table(table)
+    checked = check(rows, table)
+    with cached(checked if unique_keys else _newest_per_key(checked, table)) as checked:
         total, rejects, example = checked.agg(
             F.count("*"), F.count(REJECT_REASON), F.min(REJECT_REASON)
         ).first()
         if rejects and all_or_nothing:
             raise RejectedRowsError(f"{rejects} of {total} rows are invalid, such as: {example}")
-        transaction.create(rejects_table(table))
-        transaction.upsert(table, accepted(checked, loaded_at))
+        transaction.create(table, set_aside)
+        if total > rejects:
+            valid = accepted(checked, loaded_at)
+            transaction.upsert(table, valid)
+            transaction.delete(set_aside, valid.select(reject_key(table).alias("row_key")))
         if rejects:
-            transaction.upsert(rejects_table(table), rejected(checked, table, loaded_at))
+            transaction.upsert(set_aside, rejected(checked, table, loaded_at))
+        if rejects and withdraw_rejected:
+            transaction.delete(table, checked.where(present(REJECT_REASON)).select(*table.key))
     return LoadCounts(total - rejects, rejects)
 
 
@@ -124,12 +165,12 @@ def load_table(
     load: TableLoad,
     landing: Landing,
     all_or_nothing: bool = False,
-    landed_after: datetime | None = None,
+    incremental: bool = False,
 ) -> LoadCounts:
-    """Transform a table's inputs, and `upsert_valid` the result in one commit."""
+    """Transform all of a table's inputs, or what is new, and `upsert_valid` it in one commit."""
     with temporary_scratch(store.spark), store.transaction() as transaction:
-        rows = load.rows(landing, landed_after)
-        if not load.unique_keys:
-            key, version = load.table.key, load.table.version
-            rows = latest(rows, key, [version]) if version else one_per_key(rows, key)
-        return upsert_valid(transaction, load.table, rows, all_or_nothing)
+        rows = load.new_rows(transaction, landing) if incremental else load.rows(landing)
+        if rows is None:
+            transaction.create(load.table, rejects_table(load.table))
+            return LoadCounts(0, 0)
+        return upsert_valid(transaction, load.table, rows, all_or_nothing, load.unique_keys)

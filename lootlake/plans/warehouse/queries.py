@@ -2,6 +2,7 @@
 
 The loads write to the store at `store_dir`, or to a new one in scratch space, and return the table.
 A report that is given a `store_dir` reads the loaded tables there instead of deriving them again.
+It fails if one of them has never loaded.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lootlake.plans.warehouse import audits, reports, tables
 from lootlake.plans.warehouse.dimensions import dim_date
-from lootlake.plans.warehouse.loader import TableLoad, load_table
+from lootlake.plans.warehouse.loader import TableLoad, load_table, read_loaded
 from lootlake.plans.warehouse.refresh import refresh_warehouse, run_summary
 from lootlake.plans.warehouse.runs import newest_runs, runs_from_log
 from lootlake.sources.landing import Landing
@@ -28,7 +29,7 @@ def _load(spark: SparkSession, data_dir: str, store_dir: str | None, load: Table
 def _table(spark: SparkSession, data_dir: str, store_dir: str | None, load: TableLoad) -> DataFrame:
     if store_dir is None:
         return load.rows(Landing(spark, data_dir))
-    return Store(spark, store_dir).read(load.table)
+    return read_loaded(Store(spark, store_dir), load.table)
 
 
 def load_dim_player(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -3,24 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lootlake.functions.numbers import or_zero
 from lootlake.operators.joins import child_rollup, union_all
 from lootlake.plans.warehouse.dimensions import dim_date
 from lootlake.plans.warehouse.loader import TableLoad, load_table
-from lootlake.plans.warehouse.runs import ETL_RUNS, Run, last_loads
+from lootlake.plans.warehouse.runs import Run
 from lootlake.plans.warehouse.tables import DIM_DATE, STAR_SCHEMA
-from lootlake.session import literal_rows, run_concurrently
+from lootlake.session import error_summary, literal_rows, run_concurrently
+from lootlake.sources.extract import Extract, Source, extract_tables
 from lootlake.sources.landing import UNREACHABLE, Landing
 from lootlake.storage import Store
 
-# A file can appear this long after it was written, as an extract publishes its files at its end.
-LANDING_SLACK = timedelta(hours=1)
-
 
 def refresh_warehouse(
     store: Store,
@@ -29,53 +27,59 @@ def refresh_warehouse(
     all_or_nothing: bool = True,
     incremental: bool = False,
     workers: int = 8,
+    sources: Sequence[Source] = (),
 ) -> Run:
     """Load every table, `workers` at a time, and record the pass in the run ledger.
 
     Each table commits on its own. A source that cannot be reached, or a table that fails, is
     recorded and left as it was while the others load. The pass raises only if the warehouse itself
     cannot be written. Without `all_or_nothing`, invalid rows are set aside and the rest is loaded.
-    An `incremental` pass loads only what has landed since each table's last recorded load.
+
+    An `incremental` pass reads only the files that a table has not taken in yet, however old they
+    are. Given `sources`, the pass extracts them first, and skips each table whose input failed.
     """
     with store.transaction() as transaction:
-        transaction.create(*(load.table for load in loads))
-        transaction.insert_absent(DIM_DATE, dim_date(store.spark))
+        transaction.create(DIM_DATE, *(load.table for load in loads))
+        if transaction.is_empty(DIM_DATE):
+            transaction.append(DIM_DATE, dim_date(store.spark))
     run = Run.start(store)
-    loaded_before = last_loads(store.read(ETL_RUNS)) if incremental else {}
-    marks = {table: started_at - LANDING_SLACK for table, started_at in loaded_before.items()}
-
-    reachable: list[TableLoad] = []
-    for source in dict.fromkeys(load.source for load in loads):
-        own = [load for load in loads if load.source == source]
-        if error := _outage(landing, [name for load in own for name in load.inputs]):
-            run.note_failure(error, source)
-        else:
-            reachable += own
+    failed = [result for result in extract_tables(landing, sources, run.started_at) if result.error]
+    outages = _outages(landing, loads, failed)
+    for source, error in outages.items():
+        run.note_failure(error, source)
 
     def attempt(load: TableLoad) -> None:
+        if error := next((it.error for it in failed if it.table_name in load.inputs), None):
+            run.note_failure(error, load.source, load.table.name)
+            return
         try:
-            counts = load_table(store, load, landing, all_or_nothing, marks.get(load.table.name))
+            counts = load_table(store, load, landing, all_or_nothing, incremental)
         except Exception as error:
-            run.note_failure(error, load.source, load.table.name)
+            run.note_failure(error_summary(error), load.source, load.table.name)
         else:
             run.note_loaded(load.source, load.table.name, counts.loaded)
 
+    reachable = [load for load in loads if load.source not in outages]
     run_concurrently(store.spark, attempt, reachable, workers)
     run.finish(store)
     return run
 
 
-def _outage(landing: Landing, inputs: Sequence[str]) -> Exception | None:
-    """Why none of a source's tables can be opened; None if any of them can."""
-    failure = None
-    for name in inputs:
-        try:
-            landing.rows(name)
-        except UNREACHABLE as error:
-            failure = error
-        else:
-            return None
-    return failure
+def _outages(
+    landing: Landing, loads: Sequence[TableLoad], failed: Sequence[Extract]
+) -> dict[str, str]:
+    """The error of each source that did not answer, or none of whose landed tables opens."""
+    outages = {result.source: result.error for result in failed if result.node is None}
+    for source in sorted({load.source for load in loads} - {result.source for result in failed}):
+        for name in (name for load in loads if load.source == source for name in load.inputs):
+            try:
+                landing.rows(name)
+            except UNREACHABLE as error:
+                outages[source] = error_summary(error)
+            else:
+                outages.pop(source, None)
+                break
+    return outages
 
 
 def run_summary(store: Store, run: Run, loads: Sequence[TableLoad] = STAR_SCHEMA) -> DataFrame:
@@ -99,3 +103,29 @@ def run_summary(store: Store, run: Run, loads: Sequence[TableLoad] = STAR_SCHEMA
     return child_rollup(tables, stored, ["table_name"], rows_stored=F.count("*")).withColumns(
         {"run_id": F.lit(run.run_id).cast("bigint"), "run_status": F.lit(run.status)}
     )
+
+
+def run_audit(store: Store, run: Run, loads: Sequence[TableLoad] = STAR_SCHEMA) -> DataFrame:
+    """For each table, its status in a run and control totals to compare with another warehouse.
+
+    `int_total` adds up all values of its int columns as they are now.
+    """
+    snapshot = store.snapshot()
+    unavailable = {error["source"] for error in run.errors if error["table"] is None}
+
+    def totals(load: TableLoad) -> DataFrame:
+        stored = snapshot.read(load.table)
+        sums = (or_zero(F.sum(name)) for name, kind in stored.dtypes if kind == "int")
+        failure = "source_unavailable" if load.source in unavailable else "skipped"
+        return stored.agg(
+            F.lit(run.run_id).cast("bigint").alias("run_id"),
+            F.lit(load.table.name).alias("table_name"),
+            F.lit(load.source).alias("source"),
+            F.lit("loaded" if load.table.name in run.rows_loaded else failure).alias("table_status"),
+            F.count("*").alias("rows_stored"),
+            sum(sums, F.lit(0).cast("bigint")).alias("int_total"),
+            F.lit(len(run.errors)).cast("bigint").alias("run_errors"),
+            F.lit(run.status).alias("run_status"),
+        )
+
+    return union_all(map(totals, loads))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from lootlake.functions.json_text import INTEGER, Member
 from lootlake.functions.numbers import or_zero
-from lootlake.functions.times import from_micros, utc_now
-from lootlake.session import error_summary, literal_rows
+from lootlake.functions.times import utc_now
+from lootlake.session import literal_rows
 from lootlake.sources.logs import logged_events
 from lootlake.storage import Store, Table, Transaction
 
@@ -64,9 +64,9 @@ class Run:
         self.rows_loaded[table] = rows
         log_event("info", TABLE_LOADED, run_id=self.run_id, source=source, table=table, rows=rows)
 
-    def note_failure(self, error: Exception, source: str, table: str | None = None) -> None:
+    def note_failure(self, error: str, source: str, table: str | None = None) -> None:
         """Record that a table, or without one a whole source, was left as it was."""
-        failure = {"source": source, "table": table, "error": error_summary(error)}
+        failure = {"source": source, "table": table, "error": error}
         self.errors.append(failure)
         event = TABLE_SKIPPED if table else SOURCE_UNAVAILABLE
         log_event("warning", event, run_id=self.run_id, **failure)
@@ -82,13 +82,6 @@ class Run:
         transaction.upsert(ETL_RUNS, row)
 
 
-def last_loads(runs: DataFrame) -> dict[str, datetime]:
-    """For each table, when the last run that loaded it began."""
-    loads = runs.select("started_at", F.explode(F.map_keys("rows_loaded")).alias("table"))
-    starts = loads.groupBy("table").agg(F.unix_micros(F.max("started_at")))
-    return {table: from_micros(started_at) for table, started_at in starts.collect()}
-
-
 def newest_runs(runs: DataFrame, count: int = 3) -> DataFrame:
     """The latest runs of the ledger table or of `runs_from_log`."""
     return runs.orderBy(F.desc("run_id")).limit(count)

@@ -8,9 +8,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from lootlake.plans.warehouse import dimensions, facts
-from lootlake.plans.warehouse.increments import changed_families, recent_rows
+from lootlake.plans.warehouse.increments import (
+    changed_days,
+    changed_families,
+    every_new_row,
+    newer_rows,
+)
 from lootlake.plans.warehouse.loader import TableLoad
-from lootlake.storage import Table
+from lootlake.storage import Table, hash_of
 
 BOOKKEEPING = ("extracted_at", "loaded_at")
 
@@ -22,15 +27,18 @@ def warehouse_table(
     optional: Sequence[str] = (),
     partition: str | None = None,
     versioned: bool = True,
+    buckets: int = 1,
 ) -> Table:
     """Declare a table from 'name type' pairs, which are required unless listed as `optional`.
 
-    It also gets `loaded_at`, and a `versioned` one the `extracted_at` of its source row.
+    It also gets `loaded_at`, and a `versioned` one the `extracted_at` of its source row. Rows are
+    found by the hash of their key. Give `buckets` to a growing table that has no partition.
     """
     fields = [" ".join(field.split()) for field in columns.split(", ")]
     fields += ["extracted_at timestamp"] * versioned + ["loaded_at timestamp"]
     ddl = ", ".join(f if f.split()[0] in optional else f"{f} not null" for f in fields)
-    return Table(name, ddl, key, partition, version="extracted_at" if versioned else None)
+    version = "extracted_at" if versioned else None
+    return Table(name, ddl, key, partition, version, locator=hash_of(*key), buckets=buckets)
 
 
 DIM_DATE = Table(
@@ -45,12 +53,13 @@ DIM_PLAYER = TableLoad(
         "player_id string, username string, nickname string, group_name string, xp int, "
         "level int, registered_at timestamp",
         key=["player_id"],
+        buckets=16,
     ),
     source="player",
     inputs=["players"],
     transform=dimensions.dim_player,
     unique_keys=True,
-    increment=recent_rows,
+    increment=newer_rows,
 )
 
 FACT_TRADE = TableLoad(
@@ -97,7 +106,7 @@ FACT_PLAYER_ACTION = TableLoad(
     inputs=["player_actions"],
     transform=facts.fact_player_action,
     unique_keys=True,
-    increment=recent_rows,
+    increment=newer_rows,
 )
 
 DIM_EXAM = TableLoad(
@@ -128,7 +137,7 @@ FACT_EXAM_ATTEMPT = TableLoad(
     inputs=["exam_attempts"],
     transform=facts.fact_exam_attempt,
     unique_keys=True,
-    increment=recent_rows,
+    increment=newer_rows,
 )
 
 DIM_ROOM = TableLoad(
@@ -169,7 +178,7 @@ FACT_RESOURCE_TRANSACTION = TableLoad(
     inputs=["resource_transactions"],
     transform=facts.fact_resource_transaction,
     unique_keys=True,
-    increment=recent_rows,
+    increment=newer_rows,
 )
 
 FACT_RESOURCE_BALANCE = TableLoad(
@@ -183,7 +192,7 @@ FACT_RESOURCE_BALANCE = TableLoad(
     inputs=["inventories"],
     transform=facts.fact_resource_balance,
     reads_history=True,
-    increment=recent_rows,
+    increment=every_new_row,
 )
 
 FACT_BASE_SNAPSHOT = TableLoad(
@@ -199,7 +208,7 @@ FACT_BASE_SNAPSHOT = TableLoad(
     transform=facts.fact_base_snapshot,
     reads_history=True,
     unique_keys=True,
-    increment=recent_rows,
+    increment=changed_days,
 )
 
 DIM_RECIPE = TableLoad(
@@ -227,7 +236,7 @@ FACT_CRAFT = TableLoad(
     inputs=["craft_attempts"],
     transform=facts.fact_craft,
     unique_keys=True,
-    increment=recent_rows,
+    increment=newer_rows,
 )
 
 DIM_ZOMBIE_TYPE = TableLoad(
@@ -255,7 +264,7 @@ FACT_ZOMBIE_INSTANCE = TableLoad(
     inputs=["zombie_instances"],
     transform=facts.fact_zombie_instance,
     unique_keys=True,
-    increment=recent_rows,
+    increment=newer_rows,
 )
 
 STAR_SCHEMA = (
@@ -290,5 +299,5 @@ FACT_EXAM_ANSWER = TableLoad(
     inputs=["exam_attempts"],
     transform=facts.fact_exam_answer,
     unique_keys=True,
-    increment=recent_rows,
+    increment=newer_rows,
 )

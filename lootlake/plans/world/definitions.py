@@ -5,39 +5,89 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootlake.functions.columns import present, with_columns_once
-from lootlake.functions.json_text import parse_strictly
+from lootlake.functions.json_text import (
+    BOOLEAN,
+    INTEGER,
+    NUMBER,
+    STRING,
+    Kind,
+    Member,
+    with_members,
+)
 from lootlake.functions.numbers import or_zero
 from lootlake.functions.text import is_filled
 from lootlake.operators.validation import broken_rules
-from lootlake.plans.warehouse.dimensions import dim_zombie_type
+from lootlake.sources.messages import published_events
+from lootlake.storage import Store, Table
 
-# The categories that a zombie type may have.
+# The categories that a zombie type may have, and the members that its document must have.
 ZOMBIE_CATEGORIES = ("professor", "tourist", "infected")
+REQUIRED_MEMBERS = {
+    "category": STRING,
+    "name": STRING,
+    "baseHealth": INTEGER,
+    "attackStrength": INTEGER,
+    "moveSpeed": NUMBER,
+    "specialAbility": STRING,
+}
 
+VALID_ZOMBIE_TYPES = Table(
+    "valid_zombie_types", "zombie_type_id string, doc string", key=["zombie_type_id"]
+)
+REJECTED_ZOMBIE_TYPES = Table(
+    "rejected_zombie_types",
+    f"{VALID_ZOMBIE_TYPES.columns}, reasons string, missing_fields string",
+    key=["zombie_type_id"],
+)
 
-def zones_with_rooms(zones: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Each zone with the sorted codes of its rooms."""
+
+def zones_with_rooms(zones: DataFrame, rooms: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each zone with its first unlock event, if any, and the sorted codes of its rooms."""
     contents = rooms.groupBy(F.col("parent_id").alias("id")).agg(
         F.sort_array(F.collect_list("code")).alias("rooms")
     )
-    return zones.join(contents, "id", "left").select(
-        F.col("code").alias("zone_id"),
-        "name",
-        "unlocked",
-        F.coalesce("rooms", F.array()).alias("rooms"),
+    unlocks = (
+        published_events(messages, ["ZoneUnlocked"], code=Member("zoneId"))
+        .groupBy("code")
+        .agg(F.min("published_at").alias("unlocked_at"))
+    )
+    is_unlocked = F.col("unlocked").eqNullSafe(True) | F.col("unlocked_at").isNotNull()
+    return (
+        zones.join(contents, "id", "left")
+        .join(unlocks, "code", "left")
+        .select(
+            F.col("code").alias("zone_id"),
+            "name",
+            is_unlocked.alias("unlocked"),
+            "unlocked_at",
+            F.coalesce("rooms", F.array()).alias("rooms"),
+        )
     )
 
 
 def zombie_type_faults(zombie_types: DataFrame) -> DataFrame:
-    """The `reasons` for which each zombie type would be refused; '' for a sound one."""
-    cure = parse_strictly("doc", "struct<cureRequirement struct<resourceType string, amount int>>")
+    """Each zombie type with the `reasons` for which it would be refused and its `missing_fields`."""
+    members = {name: Member(name, kind) for name, kind in REQUIRED_MEMBERS.items()}
+    parsed = with_members(
+        zombie_types.select(F.col("code").alias("zombie_type_id"), "doc"),
+        "doc",
+        **members,
+        curable=Member("curable", BOOLEAN),
+        cure=Member("cureRequirement", Kind("struct<resourceType string, amount double>")),
+    )
+    missing = broken_rules({name: ~is_filled(F.col(name).cast("string")) for name in members})
     has_cure = is_filled("cure.resourceType") & (or_zero("cure.amount") > 0)
-    required = ("name", "category", "base_health", "attack_strength", "special_ability")
     rules = {
-        "missing_field": ~present(*required),
-        "bad_category": ~F.col("category").isin(*ZOMBIE_CATEGORIES),
-        "missing_cure": F.col("curable") & ~has_cure,
+        "missing_fields": missing != "",
+        "bad_category": ~F.col("category").isin("", *ZOMBIE_CATEGORIES),
+        "bad_cure_requirement": F.col("curable") & ~has_cure,
     }
-    types = with_columns_once(dim_zombie_type(zombie_types), cure=cure.cureRequirement)
-    return types.select("zombie_type_id", broken_rules(rules).alias("reasons"))
+    reasons = broken_rules(rules).alias("reasons")
+    return parsed.select("zombie_type_id", "doc", reasons, missing.alias("missing_fields"))
+
+
+def file_zombie_types(store: Store, checked: DataFrame) -> None:
+    """Replace the tables of valid and rejected types by the result of `zombie_type_faults`."""
+    with store.transaction() as transaction:
+        transaction.replace(VALID_ZOMBIE_TYPES, checked.where(F.col("reasons") == ""))
+        transaction.replace(REJECTED_ZOMBIE_TYPES, checked.where(F.col("reasons") != ""))

@@ -1,15 +1,16 @@
-"""Room, base and zombie queries over a folder of landing tables."""
+"""Zone, room, base and zombie queries over a folder of landing tables."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lootlake.plans.defaults import SEASON_END
 from lootlake.plans.warehouse.facts import base_children
 from lootlake.plans.warehouse.tables import DIM_ZOMBIE_TYPE, FACT_ZOMBIE_INSTANCE
-from lootlake.plans.world import bases, rooms
+from lootlake.plans.world import bases, definitions, rooms
 from lootlake.sources.landing import Landing
 from lootlake.storage import Store
 
@@ -18,6 +19,12 @@ def _world(landing: Landing) -> DataFrame:
     return rooms.room_map(landing.rows("room"), landing.rows("zone"))
 
 
+def zone_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assemble each zone as one record with its rooms, whether it is unlocked and since when."""
+    inputs = map(Landing(spark, data_dir).rows, ("zone", "room", "topic_messages"))
+    return definitions.zones_with_rooms(*inputs)
+
+
 def room_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rooms that each room leads to, with their zone and the resource that they yield."""
     landing = Landing(spark, data_dir)
@@ -54,6 +61,16 @@ def defense_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return bases.defense_changes(Landing(spark, data_dir).rows("topic_messages"))
 
 
+def validate_zombie_types(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Store valid zombie type definitions and rejects apart, and return each one's verdict."""
+    checked = definitions.zombie_type_faults(Landing(spark, data_dir).rows("zombie_type"))
+    definitions.file_zombie_types(Store(spark, store_dir), checked)
+    is_valid = (F.col("reasons") == "").alias("valid")
+    return checked.select("zombie_type_id", is_valid, "reasons", "missing_fields")
+
+
 def live_zombies(spark: SparkSession, data_dir: str, now: datetime = SEASON_END) -> DataFrame:
     """List the zombies that are alive at an instant."""
     landing = Landing(spark, data_dir)

@@ -100,3 +100,32 @@ LEFT JOIN (SELECT code AS zombie_type_id, {q.is_true("doc", "curable")} AS curab
            FROM {q.catalog("zombie_type")}) USING (zombie_type_id)
 WHERE spawned_at <= {_NOW} AND expires_at > {_NOW}
 """
+
+ZONE_DOCUMENTS = f"""
+SELECT code AS zone_id, name, coalesce(unlocked, false) OR first_unlock IS NOT NULL AS unlocked,
+       first_unlock AS unlocked_at,
+       coalesce((SELECT list(r.code ORDER BY r.code) FROM {q.catalog("room")} r
+                 WHERE r.parent_id = z.id), []) AS rooms
+FROM {q.catalog("zone")} z
+LEFT JOIN (SELECT {q.string("payload", "zoneId")} AS code, min(published_at) AS first_unlock
+           FROM {q.events("ZoneUnlocked")} GROUP BY 1) USING (code)
+"""
+
+VALIDATE_ZOMBIE_TYPES = f"""
+SELECT code AS zombie_type_id, reasons = '' AS valid, reasons, missing_fields FROM (
+    SELECT code, coalesce({q.string("doc", "category")}, '') AS category,
+           concat_ws(',', if(category = '', 'category', NULL),
+               if(coalesce({q.string("doc", "name")}, '') = '', 'name', NULL),
+               if({q.integer("doc", "baseHealth")} IS NULL, 'baseHealth', NULL),
+               if({q.integer("doc", "attackStrength")} IS NULL, 'attackStrength', NULL),
+               if({q.number("doc", "moveSpeed")} IS NULL, 'moveSpeed', NULL),
+               if(coalesce({q.string("doc", "specialAbility")}, '') = '', 'specialAbility', NULL)
+           ) AS missing_fields,
+           coalesce({q.string("doc", "cureRequirement.resourceType")} <> ''
+                    AND {q.number("doc", "cureRequirement.amount")} > 0, false) AS has_cure,
+           concat_ws(',', if(missing_fields <> '', 'missing_fields', NULL),
+               if(category IN ('', 'professor', 'tourist', 'infected'), NULL, 'bad_category'),
+               if({q.is_true("doc", "curable")} AND NOT has_cure, 'bad_cure_requirement', NULL)
+           ) AS reasons
+    FROM {q.catalog("zombie_type")})
+"""

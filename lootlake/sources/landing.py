@@ -6,9 +6,10 @@ delivered twice.
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
-from posixpath import dirname
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lootlake.files import Folder
-from lootlake.functions.times import from_micros
 from lootlake.operators.versions import latest
+from lootlake.session import literal_rows
 from lootlake.sources.schemas import (
     CATALOG_KINDS,
     LANDING_TABLES,
@@ -52,7 +53,8 @@ def source_rows(name: str, landed: DataFrame) -> DataFrame:
 def _landed_rows(name: str, rows: DataFrame, extracted_at: datetime) -> DataFrame:
     """The reverse of `source_rows`."""
     key, *others = StructType.fromDDL(SOURCE_TABLES[name]).names
-    values = {key: F.col(key), "extracted_at": F.lit(extracted_at)}
+    own_time = ["extracted_at"] if "extracted_at" in rows.columns else []
+    values = {key: F.col(key), "extracted_at": F.coalesce(*own_time, F.lit(extracted_at))}
     if name in SERVICE_TABLES:
         values |= {"source_table": F.lit(name), name: F.struct(*others)}
     else:
@@ -79,22 +81,25 @@ class Landing:
 
     def rows(self, name: str) -> DataFrame:
         """Every row of a landing table, a source table in it or a kind of catalogue entry."""
-        path = self.path(_home_of(name))
-        # Definitions do not accumulate: a kind's last complete extract stands for all of it.
-        if name in CATALOG_KINDS and (done := Folder(self.spark, path).last(f"{name}-*/_SUCCESS")):
-            path = f"{path}/{dirname(done)}"
-        return self._read(name, path)
+        return self._read(name, self._folder_of(name))
+
+    def files(self, name: str) -> DataFrame:
+        """The (path, length, modified) of each file that `rows` reads."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        modified = F.unix_millis("modificationTime").alias("modified")
+        return reader.load(self._folder_of(name)).select("path", "length", modified)
+
+    def rows_in(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """Those of `rows` that lie in these of its `files`."""
+        if not paths:
+            schema = StructType.fromDDL(LANDING_TABLES[_home_of(name)])
+            return source_rows(name, literal_rows(self.spark, [], schema))
+        return self._read(name, *(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths))
 
     def current(self, name: str) -> DataFrame:
         """The most recently extracted row of each key of a source table."""
         return current_rows(name, self.rows(name))
 
-    def oldest_extract(self, name: str, landed_after: datetime) -> datetime | None:
-        """The least `extracted_at` of a source table in the files written after an instant."""
-        cutoff = f"{landed_after.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%S}"
-        rows = self._read(name, self.path(_home_of(name)), modifiedAfter=cutoff, timeZone="UTC")
-        return from_micros(rows.agg(F.unix_micros(F.min("extracted_at"))).first()[0])
-
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A landing table as a stream of the files that arrive in it."""
         # Opening it as a batch first makes a wrong path fail, where a stream would just wait.
@@ -104,13 +109,31 @@ class Landing:
         # Only as a pattern may the path of a stream name either a folder or a single file.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}", recursiveFileLookup=True)
 
-    def land(self, name: str, rows: DataFrame, extracted_at: datetime) -> int:
-        """Add an extract of a source table, in a folder of its own; return its number of rows."""
-        stamp = f"{extracted_at.astimezone(timezone.utc):%Y%m%dT%H%M%S.%f}"
-        path = f"{self.path(_home_of(name))}/{name}-{stamp}-{uuid.uuid4().hex}"
-        _landed_rows(name, rows, extracted_at).write.parquet(path)
-        return self._read(name, path).count()
+    def land(self, extracts: Mapping[str, DataFrame], extracted_at: datetime) -> dict[str, int]:
+        """Add extracts of source tables that share a landing table, all at once or not at all.
 
-    def _read(self, name: str, path: str, **options: str) -> DataFrame:
-        reader = self.spark.read.schema(LANDING_TABLES[_home_of(name)]).options(**options)
-        return source_rows(name, reader.parquet(path, recursiveFileLookup=True))
+        Returns the number of rows of each.
+        """
+        first, counts = next(iter(extracts)), {}
+        stamp = f"{extracted_at.astimezone(timezone.utc):%Y%m%dT%H%M%S.%f}"
+        title = f"{first}-{stamp}-{uuid.uuid4().hex}"
+        draft = Folder(self.spark, f"{self.folder}/drafts/{title}")
+        try:
+            for name, rows in extracts.items():
+                _landed_rows(name, rows, extracted_at).write.parquet(f"{draft.path}/{name}")
+                counts[name] = self._read(name, f"{draft.path}/{name}").count()
+            draft.publish_as(f"{self.path(_home_of(first))}/{title}")
+        finally:
+            draft.remove()
+        return counts
+
+    def _folder_of(self, name: str) -> str:
+        path = self.path(_home_of(name))
+        # Definitions do not accumulate: a kind's last extract stands for all of it.
+        if name in CATALOG_KINDS and (last := Folder(self.spark, path).last(f"{name}-*")):
+            return f"{path}/{last}"
+        return path
+
+    def _read(self, name: str, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(LANDING_TABLES[_home_of(name)])
+        return source_rows(name, reader.parquet(*paths, recursiveFileLookup=True))

@@ -34,6 +34,9 @@ SERVICE_TABLES = {
         nickname string, group_name string""",
 }
 
+# The tables that only mean something together, as one snapshot of all bases.
+BASE_SNAPSHOT = ("bases", "base_rooms", "facilities", "decorations")
+
 # Game definitions share `game_catalog`, where each kind leaves the columns of the others null.
 _DEFINITION = "id bigint, code string, name string"
 CATALOG_KINDS = {

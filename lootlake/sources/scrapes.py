@@ -15,12 +15,28 @@ from lootlake.operators.timeseries import BUNDLE_WIDTH
 TARGET_LABELS = ("job", "instance")
 EXPORTED_PREFIX = "exported_"
 
+# A timestamp counts microseconds in 64 bits.
+MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
+
+
+def _integers_up_to(bound: int) -> str:
+    """A pattern for the integers from -bound to bound, with any number of leading zeros."""
+    digits = str(bound)
+    smaller = (
+        rf"{digits[:place]}[0-{int(digit) - 1}]\d{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    )
+    return rf"-?0*(?:\d{{1,{len(digits) - 1}}}|{'|'.join(smaller)}|{digits})"
+
+
 # Possessive quantifiers keep the regex engine from recursing on long values and pages.
 _NAME = r"[A-Za-z_:][A-Za-z0-9_:]*+"
 _QUOTED = r'"[^"\\\n]*+(?:\\["\\n][^"\\\n]*+)*+"'
 _LABEL = rf"{_NAME}={_QUOTED}"
 _LABELS = rf"\{{(?:{_LABEL}(?:,{_LABEL})*+,?)?\}}"
-_SAMPLE = rf"{_NAME}(?:{_LABELS})?[ \t]++(?:{DECIMAL_NUMBER}|NaN|[+-]Inf)(?:[ \t]++-?\d{{1,15}})?"
+_MILLIS = _integers_up_to(MAX_EPOCH_MILLIS)
+_SAMPLE = rf"{_NAME}(?:{_LABELS})?[ \t]++(?:{DECIMAL_NUMBER}|NaN|[+-]Inf)(?:[ \t]++{_MILLIS})?"
 _PAGE = rf"\A(?:[ \t]*+(?:#[^\n]*+|{_SAMPLE})?[ \t]*+\n)*+\z"
 
 

@@ -7,6 +7,16 @@ from lootlake.storage.store import (
     Store,
     Transaction,
 )
-from lootlake.storage.table import Table
+from lootlake.storage.table import Table, hash_of, hashed_table, minute_of
 
-__all__ = ["ConcurrentWriteError", "MissingTableError", "Snapshot", "Store", "Table", "Transaction"]
+__all__ = [
+    "ConcurrentWriteError",
+    "MissingTableError",
+    "Snapshot",
+    "Store",
+    "Table",
+    "Transaction",
+    "hash_of",
+    "hashed_table",
+    "minute_of",
+]

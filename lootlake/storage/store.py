@@ -4,8 +4,9 @@ Spark computes every change with joins and writes it to new folders; no file is
 A small numbered manifest then lists each table's live folders. Until that one file appears, readers
 see the previous state, so a job that stops at any point leaves all its tables as they were.
 
-    <root>/_manifests/000000000007.json
+    <root>/_manifests/000/000/007.json
     <root>/fact_trade/date_key=20260302/write_id=<id>/part-....parquet
+    <root>/dim_player/key_bucket=5/write_id=<id>/part-....parquet
 """
 
 from __future__ import annotations
@@ -22,16 +23,25 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lootlake.files import Folder
 from lootlake.operators.versions import latest, one_per_key
 from lootlake.session import literal_rows, scratch_dir
-from lootlake.storage.table import Table
+from lootlake.storage.table import LOCATOR_VALUES, Table
 
 FOLDERS_PER_MERGE = 16
-
-_WRITE_ID = "write_id"
-_MANIFESTS = "_manifests/*.json"
+# A search for more locator values than this would skip too few rows to be worth a filter.
+MAX_SOUGHT_LOCATORS = 4096
+
+_WRITE_ID, _BUCKET, _LOCATOR = "write_id", "key_bucket", "key_locator"
+# Manifests are filed a thousand to a folder, so finding the newest takes three short listings.
+_MANIFESTS = ("_manifests", "???", "???", "???.json")
+_LOCATOR_FILTER = {
+    f"parquet.bloom.filter.enabled#{_LOCATOR}": "true",
+    f"parquet.bloom.filter.expected.ndv#{_LOCATOR}": str(LOCATOR_VALUES // 4),
+}
+_LAYOUT = ("partition", "locator", "buckets")
 _commit_lock = threading.Lock()
 
 Manifest = dict[str, dict]
@@ -45,25 +55,29 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed a table between the start and the end of a transaction."""
 
 
+def _levels(table: Table) -> dict[str, Column]:
+    """The columns that name a row's folder, apart from its write."""
+    levels = {table.partition: F.col(table.partition)} if table.partition else {}
+    if table.buckets > 1:
+        levels[_BUCKET] = F.expr(table.locator) % table.buckets
+    return levels
+
+
 def _folder_pattern(table: Table, write_id: str) -> str:
-    level = f"{table.partition}=*/" if table.partition else ""
-    return f"{table.name}/{level}{_WRITE_ID}={write_id}"
+    levels = (f"{name}=*" for name in _levels(table))
+    return "/".join([table.name, *levels, f"{_WRITE_ID}={write_id}"])
 
 
-def _generation(folder: str) -> int:
-    return int(folder.rpartition("=")[2].partition("-")[0])
+def _level_values(folder: str) -> dict[str, str]:
+    return dict(map(unquote, level.split("=")) for level in folder.split("/")[1:])
 
 
-def _partition_path(table: Table) -> Column:
-    if not table.partition:
-        return F.lit(table.name)
-    value = F.col(table.partition).cast("string")
-    return F.concat(F.lit(f"{table.name}/{table.partition}="), value)
+def _manifest_name(number: int) -> str:
+    return f"_manifests/{number:011,d}.json".replace(",", "/")
 
 
-def _distinct_paths(rows: DataFrame, path: Column) -> set[str]:
-    """The folders that rows lie in or belong in; there are no more than a manifest lists."""
-    return {row[0] for row in rows.select(path).distinct().collect()}
+def _generation(folder: str) -> int:
+    return int(folder.rpartition("=")[2].partition("-")[0])
 
 
 class Snapshot:
@@ -79,18 +93,26 @@ class Snapshot:
         return [Table(**entry["table"]) for entry in self._manifest.values()]
 
     def read(self, table: Table) -> DataFrame:
-        return self._scan(table, self.folders(table)).drop(_WRITE_ID)
+        return self._read(table, self.folders(table))
 
-    def read_partitions(self, table: Table, keys: DataFrame) -> DataFrame:
-        """Read only the partitions that `keys` name, if the partition is part of the key."""
-        return self._scan(table, self._folders_in_reach(table, keys)).drop(_WRITE_ID)
+    def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Read only the part of a table in which `keys` can lie.
+
+        That is their partitions, if the partition is part of the key and they name it, and within
+        those the rows with their locator values. `keys` must have the locator's columns.
+        """
+        return self._scan_near(table, keys).drop(_WRITE_ID, _BUCKET, _LOCATOR)
+
+    def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that agree with one of `keys` in all its columns."""
+        return self.read_near(table, keys).join(keys, keys.columns, "left_semi")
 
     def is_empty(self, table: Table) -> bool:
         return not self.folders(table)
 
     def stale_paths(self) -> list[str]:
         """Old manifests, and folders that were superseded or never committed."""
-        stale = self._root.glob(_MANIFESTS)[:-1]
+        stale = sorted(self._root.glob("/".join(_MANIFESTS)))[:-1]
         for table in self.tables():
             written = self._root.glob(_folder_pattern(table, "*"))
             stale += sorted(set(written).difference(self.folders(table)))
@@ -98,7 +120,7 @@ class Snapshot:
 
     def partitions(self, table: Table) -> set[str]:
         """The values, as text, that a table's partition column has."""
-        return {unquote(dirname(folder).partition("=")[2]) for folder in self.folders(table)}
+        return {_level_values(folder)[table.partition] for folder in self.folders(table)}
 
     def folders(self, table: Table) -> list[str]:
         """A table's live folders, one for each write and partition."""
@@ -106,20 +128,40 @@ class Snapshot:
             raise MissingTableError(f"table {table.name} does not exist in {self._root.path}")
         return self._manifest[table.name]["folders"]
 
-    def _folders_in_reach(self, table: Table, keys: DataFrame) -> list[str]:
-        if self.is_empty(table) or table.partition not in table.key:
-            return self.folders(table)
-        wanted = _distinct_paths(keys, _partition_path(table))
-        return [folder for folder in self.folders(table) if unquote(dirname(folder)) in wanted]
+    def _scan_near(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Locator values are bounded, and there are no more partitions than a manifest lists."""
+        folders, sought = self.folders(table), {}
+        if table.partition in table.key and table.partition in keys.columns:
+            sought[table.partition] = F.col(table.partition).cast("string")
+        if table.locator:
+            sought[_LOCATOR] = F.expr(table.locator)
+        if not (folders and sought):
+            return self._scan(table, folders)
+        found = keys.agg(*map(F.collect_set, sought.values())).first()
+        wanted = dict(zip(sought, map(set, found)))
+        locators = wanted.pop(_LOCATOR, None)
+        if table.buckets > 1:
+            wanted[_BUCKET] = {str(value % table.buckets) for value in locators}
+        for level, values in wanted.items():
+            folders = [folder for folder in folders if _level_values(folder)[level] in values]
+        rows = self._scan(table, folders if all(found) else [])
+        if locators and len(locators) <= MAX_SOUGHT_LOCATORS:
+            rows = rows.where(f"{_LOCATOR} IN ({', '.join(map(str, sorted(locators)))})")
+        return rows
+
+    def _read(self, table: Table, folders: Collection[str]) -> DataFrame:
+        return self._scan(table, folders).drop(_WRITE_ID, _BUCKET, _LOCATOR)
 
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        schema = StructType(list(table.schema)).add(_WRITE_ID, "string")
+        schema = schema.add(_BUCKET, "integer").add(_LOCATOR, "integer")
         if not folders:
-            return literal_rows(self.spark, [], table.schema).withColumn(_WRITE_ID, F.lit(""))
+            return literal_rows(self.spark, [], schema)
         return (
-            self.spark.read.schema(f"{table.columns}, {_WRITE_ID} string")
+            self.spark.read.schema(schema)
             .option("basePath", f"{self._root.path}/{table.name}")
             .parquet(*(f"{self._root.path}/{folder}" for folder in folders))
-            .select(*table.schema.names, _WRITE_ID)
+            .select(*schema.names)
         )
 
 
@@ -130,9 +172,12 @@ class Transaction(Snapshot):
     """
 
     def create(self, *tables: Table) -> None:
-        """Create those of the tables that do not exist yet."""
+        """Create those of the tables that do not exist yet. The others must keep their layout."""
         for table in tables:
-            self._manifest.setdefault(table.name, {"table": asdict(table), "folders": []})
+            declared = asdict(table)
+            entry = self._manifest.setdefault(table.name, {"table": declared, "folders": []})
+            if any(entry["table"][part] != declared[part] for part in _LAYOUT):
+                raise ValueError(f"table {table.name} is stored in another layout")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without looking at their keys."""
@@ -143,18 +188,23 @@ class Transaction(Snapshot):
         self.create(table)
         self._write(table, rows, superseding=self.folders(table))
 
+    def replace_partitions(self, table: Table, values: Collection[str], rows: DataFrame) -> None:
+        """Put `rows` in place of these partitions. One that gets no row is dropped unread."""
+        folders = (f for f in self.folders(table) if _level_values(f)[table.partition] in values)
+        self._write(table, rows, superseding=list(folders))
+
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """One of `rows` for each key that is not stored."""
         self.create(table)
         unique = one_per_key(rows, table.key)
         if self.is_empty(table):
             return unique
-        return unique.join(self.read_partitions(table, rows), list(table.key), "left_anti")
+        return unique.join(self.read_near(table, rows), list(table.key), "left_anti")
 
     def insert_absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the `absent` rows, and return them as they were stored."""
         added = self._write(table, self.absent(table, table.conform(rows)))
-        return self._scan(table, added).drop(_WRITE_ID)
+        return self._read(table, added)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add new keys and overwrite stored ones, given one row per key. Nothing is deleted.
@@ -164,7 +214,7 @@ class Transaction(Snapshot):
         self.create(table)
         rows = table.conform(rows)
         if touched := self._folders_holding(table, rows):
-            stored = self._scan(table, touched).drop(_WRITE_ID).withColumn("_is_new", F.lit(False))
+            stored = self._read(table, touched).withColumn("_is_new", F.lit(False))
             offered = rows.withColumn("_is_new", F.lit(True))
             order = [table.version, "_is_new"] if table.version else ["_is_new"]
             rows = latest(stored.union(offered), table.key, order)
@@ -195,26 +245,27 @@ class Transaction(Snapshot):
                 self._write(table, self._scan(table, crowded), crowded, generation + 1)
 
     def _folders_holding(self, table: Table, keys: DataFrame) -> list[str]:
-        folders = self._folders_in_reach(table, keys)
-        if not folders:
+        if self.is_empty(table):
             return []
-        matches = self._scan(table, folders).join(keys, list(table.key), "left_semi")
-        path = F.concat(_partition_path(table), F.lit(f"/{_WRITE_ID}="), _WRITE_ID)
-        found = _distinct_paths(matches, path)
-        return [folder for folder in folders if unquote(folder) in found]
+        matches = self._scan_near(table, keys).join(keys, list(table.key), "left_semi")
+        levels = (F.col(name).cast("string") for name in (*_levels(table), _WRITE_ID))
+        found = set(map(tuple, matches.select(*levels).distinct().collect()))
+        return [f for f in self.folders(table) if tuple(_level_values(f).values()) in found]
 
     def _write(
         self, table: Table, rows: DataFrame, superseding: Collection[str] = (), generation: int = 0
     ) -> list[str]:
         self.create(table)
         write_id = f"{generation}-{uuid.uuid4().hex}"
-        rows = table.conform(rows)
-        if table.partition and table.cluster:
+        levels, order = _levels(table), {_LOCATOR: F.expr(table.locator)} if table.locator else {}
+        rows = table.conform(rows).withColumns({**levels, **order, _WRITE_ID: F.lit(write_id)})
+        if levels and table.cluster:
             # Even ranges give a small partition one file and split a large one over many tasks.
-            rows = rows.repartitionByRange(table.partition, *table.key)
-        levels = [table.partition, _WRITE_ID] if table.partition else [_WRITE_ID]
-        writer = rows.withColumn(_WRITE_ID, F.lit(write_id)).write.mode("append")
-        writer.partitionBy(*levels).parquet(f"{self._root.path}/{table.name}")
+            rows = rows.repartitionByRange(*levels, *order, *table.key)
+        if order:
+            rows = rows.sortWithinPartitions(*levels, _WRITE_ID, *order)
+        writer = rows.write.mode("append").options(**_LOCATOR_FILTER)
+        writer.partitionBy(*levels, _WRITE_ID).parquet(f"{self._root.path}/{table.name}")
         added = self._root.glob(_folder_pattern(table, write_id))
         live = set(self.folders(table)).difference(superseding).union(added)
         self._manifest[table.name] = {"table": asdict(table), "folders": sorted(live)}
@@ -260,15 +311,17 @@ class Store:
                     raise ConcurrentWriteError(f"another writer changed {', '.join(clashes)}")
                 wanted = number + 1
                 text = json.dumps({"number": wanted, "tables": newest | changes}, indent=1)
-                if self._root.publish_text(_MANIFESTS.replace("*", f"{wanted:012d}"), text):
+                if self._root.publish_text(_manifest_name(wanted), text):
                     return
                 number, newest = self._newest_manifest()
                 if number < wanted:
                     raise OSError(f"cannot publish a manifest in {self.path}")
 
     def _newest_manifest(self) -> tuple[int, Manifest]:
-        name = self._root.last(_MANIFESTS)
+        name = self._root.last_nested(*_MANIFESTS)
         if name is None:
+            if self._root.last("_manifests/*.json"):
+                raise OSError(f"{self.path} has the layout of version 0.1; load a new store")
             return 0, {}
         content = json.loads(self._root.read_text(name))
         return content["number"], content["tables"]

@@ -10,6 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+LOCATOR_VALUES = 2**16
+
+
+def hash_of(*columns: str) -> str:
+    """A locator that spreads rows evenly by these columns."""
+    texts = ", ".join(f"string({column})" for column in columns)
+    return f"int(pmod(xxhash64({texts}), {LOCATOR_VALUES}))"
+
+
+def minute_of(column: str) -> str:
+    """A locator for rows that arrive roughly in order of time: the minute of the UTC day."""
+    return f"int(pmod(unix_seconds({column}), 86400) div 60)"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -19,6 +32,10 @@ class Table:
     `version` is a non-null column that keeps an upsert from replacing a row by an older one.
     `cluster` shuffles rows by partition before writing them, which avoids small files. It is not
     worth its cost for a table whose writes only ever touch a few partitions.
+
+    `locator` is SQL over key columns, as `hash_of` and `minute_of` write it. Files are sorted by
+    its value, so a search for a few keys skips nearly all row groups. That value also deals the
+    rows over `buckets` folders, so that changing a few keys rewrites only their folders.
     """
 
     name: str
@@ -27,6 +44,8 @@ class Table:
     partition: str | None = None
     version: str | None = None
     cluster: bool = True
+    locator: str | None = None
+    buckets: int = 1
 
     @cached_property
     def schema(self) -> StructType:
@@ -35,3 +54,15 @@ class Table:
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of `rows`, in the declared order and types."""
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+
+
+def hashed_table(
+    name: str,
+    columns: str,
+    key: Sequence[str],
+    version: str | None = None,
+    by: Sequence[str] = (),
+    buckets: int = 16,
+) -> Table:
+    """A growing table without a time to split it by, whose rows are sought `by` key columns."""
+    return Table(name, columns, key, version=version, locator=hash_of(*by or key), buckets=buckets)

@@ -1,10 +1,12 @@
 """Store and route the broker's messages and the containers' log lines, each exactly once.
 
-Copies of a row share its day, so a batch is compared only with the stored days that it touches.
+Copies of a row share its time, so a batch is compared only with the stored minutes that it touches.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,28 +15,26 @@ from lootlake.functions.game import event_name, is_valid_topic
 from lootlake.functions.json_text import is_object
 from lootlake.functions.text import folder_name
 from lootlake.functions.times import utc_date
+from lootlake.plans.logs.dead_letters import MESSAGE_COPY, QUEUES
+from lootlake.plans.logs.store import LOG_STORE
 from lootlake.session import cached
 from lootlake.sources.logs import labelled_lines
 from lootlake.sources.schemas import LANDING_TABLES
-from lootlake.storage import Table, Transaction
+from lootlake.storage import Table, Transaction, minute_of
 
 ROUTED = "routed"
 
-_ENVELOPE = LANDING_TABLES["topic_messages"]
-_COPY = f"{_ENVELOPE}, subscriber string, event_name string, outcome string"
-
-MESSAGES = Table("messages", f"{_ENVELOPE}, day date", ["message_id", "day"], partition="day")
-SEEN_MESSAGES = Table("seen_messages", "message_id string, day date", MESSAGES.key, partition="day")
-QUEUES = Table("queues", f"{_COPY}, queue string", ["message_id", "subscriber"], partition="queue")
-UNROUTED = Table("unrouted_messages", _COPY, ["message_id"])
-
-LOG_STORE = Table(
-    "logs",
-    "seq bigint, ts timestamp, log_date date, service string, container string, level string, "
-    "event string, line string",
-    key=["seq", "log_date"],
-    partition="log_date",
+MESSAGES = Table(
+    "messages",
+    f"{LANDING_TABLES['topic_messages']}, day date",
+    key=["message_id", "day", "published_at"],
+    partition="day",
+    locator=minute_of("published_at"),
+)
+SEEN_MESSAGES = replace(
+    MESSAGES, name="seen_messages", columns="message_id string, published_at timestamp, day date"
 )
+UNROUTED = Table("unrouted_messages", MESSAGE_COPY, ["message_id"])
 
 
 def store_log_lines(transaction: Transaction, batch: DataFrame) -> None:

@@ -1,101 +1,126 @@
-"""Keep balances settled from a stream of ledger requests that arrive in any order."""
+"""Keep balances settled from a stream of ledger requests that arrive in any order.
+
+All state is found by the hash of its player or key, so a batch reads only what it names.
+"""
 
 from __future__ import annotations
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lootlake.functions.numbers import or_zero
 from lootlake.functions.times import time_slice
 from lootlake.operators.joins import union_all
 from lootlake.plans.economy.commands import LOG_ORDER
+from lootlake.plans.economy.inventories import inventory_balances
 from lootlake.plans.economy.settlement import (
     ENTRY_COLUMNS,
     SETTLED_ENTRY,
+    add_up,
     balance_changes,
     open_entries,
     settle,
+    with_mentioned_key,
 )
 from lootlake.session import materialize
-from lootlake.storage import Table, Transaction
+from lootlake.sources.intake import absorb_newer, take_new_rows
+from lootlake.sources.landing import Landing
+from lootlake.storage import Snapshot, Table, Transaction, hash_of, hashed_table
 
 _HOUR = timedelta(hours=1)
 
 JOURNAL = Table(
     "ledger_journal",
     f"{SETTLED_ENTRY}, hour bigint",
-    key=["seq", "hour"],
+    key=["player_id", "seq", "hour"],
     partition="hour",
     cluster=False,
+    locator=hash_of("player_id"),
+)
+# The hours of the journal in which a player has used or compensated a key.
+KEY_HOURS = hashed_table(
+    "ledger_key_hours",
+    "player_id string, key string, hour bigint",
+    key=["player_id", "key", "hour"],
+    by=["player_id", "key"],
+    buckets=1,
 )
-# Each batch appends its net effect, so it never rewrites the balances of players it does not touch.
-# Every so many batches, the changes are rolled up into one row per player and resource.
-BATCHES_PER_ROLL_UP = 12
-BALANCE_CHANGES = Table(
-    "balance_changes",
-    "player_id string, resource_type_id string, balance bigint, requested boolean",
-    key=[],
+OPENINGS = hashed_table(
+    "ledger_openings",
+    "row_key string, resources string, extracted_at timestamp",
+    key=["row_key"],
+    version="extracted_at",
 )
+# The net effect of a player's requests on each resource that any of them has named.
+MOVEMENTS = hashed_table(
+    "ledger_movements",
+    "player_id string, resource_type_id string, balance bigint",
+    key=["player_id", "resource_type_id"],
+    by=["player_id"],
+)
+TABLES = (JOURNAL, KEY_HOURS, OPENINGS, MOVEMENTS)
 
 
-def add_up(changes: DataFrame) -> DataFrame:
-    """The balances that changes amount to, and whether any request has named the resource."""
-    return changes.groupBy("player_id", "resource_type_id").agg(
-        F.sum("balance").alias("balance"), (F.count_if("requested") > 0).alias("requested")
-    )
+def balances(snapshot: Snapshot) -> DataFrame:
+    """The balance of each player in each resource that their requests have named."""
+    opening = inventory_balances(snapshot.read(OPENINGS)).withColumnRenamed("balance", "opening")
+    both = snapshot.read(MOVEMENTS).join(opening, list(MOVEMENTS.key), "left")
+    return both.select(*MOVEMENTS.key, (F.col("balance") + or_zero("opening")).alias("balance"))
 
 
-def _with_hour(entries: DataFrame) -> DataFrame:
-    return entries.withColumn("hour", time_slice("ts", _HOUR))
+def reopen_accounts(transaction: Transaction, landing: Landing) -> None:
+    """Take in newly landed inventories, and settle their players again from the start."""
+    transaction.create(*TABLES)
+    landed = take_new_rows(transaction, OPENINGS.name, landing, "inventories")
+    if landed is None:
+        return
+    players = absorb_newer(transaction, OPENINGS, "inventories", landed).select("row_key")
+    if not transaction.is_empty(JOURNAL):
+        undone = materialize(transaction.read_matching(JOURNAL, players.toDF("player_id")))
+        if not undone.isEmpty():
+            _settle_again(transaction, undone, undone, earlier=None)
 
 
-def _split_journal(
-    journal: DataFrame, rewinds: DataFrame, key_lifetime: timedelta | None
-) -> tuple[DataFrame, DataFrame]:
-    """The players' entries that stand before their `rewind_to`, and those to be settled again."""
-    first_hour = rewinds.agg(F.min(time_slice("rewind_to.ts", _HOUR))).first()[0]
-    hour, position = F.col("hour"), F.struct(*LOG_ORDER)
-    if key_lifetime is not None:
-        journal = journal.where(hour >= first_hour - math.ceil(key_lifetime / _HOUR))
-    history = journal.join(rewinds, "player_id")
-    standing = history.where(position < F.col("rewind_to"))
-    return standing, history.where((hour >= first_hour) & (position > F.col("rewind_to")))
-
-
-def settle_requests(
-    transaction: Transaction,
-    batch: DataFrame,
-    inventories: DataFrame,
-    key_lifetime: timedelta | None = None,
-) -> None:
+def settle_requests(transaction: Transaction, batch: DataFrame) -> None:
     """Settle a batch's unseen requests, keeping one outcome per request in the journal.
 
-    A player's balances open from `inventories` when their first request arrives. A late request
-    rewinds that player alone: what they did after it is undone and settled again behind it.
-    Keys are remembered for good, so each batch searches the whole journal, unless a `key_lifetime`
-    allows the hours before that to be skipped.
+    A late request rewinds its player alone: what they did after it is undone and settled again
+    behind it. Keys are remembered for good.
     """
-    transaction.create(JOURNAL, BALANCE_CHANGES)
+    transaction.create(*TABLES)
     arrived = materialize(transaction.absent(JOURNAL, _with_hour(open_entries(batch))))
-    if arrived.isEmpty():
+    first_hour = arrived.agg(F.min("hour")).first()[0]
+    if first_hour is None:
         return
-    first_arrival = F.min(F.struct(*LOG_ORDER)).alias("rewind_to")
-    rewinds = materialize(arrived.groupBy("player_id").agg(first_arrival))
-    standing, undone = _split_journal(transaction.read(JOURNAL), rewinds, key_lifetime)
+    entries, undone, earlier = arrived, transaction.read(JOURNAL), None
+    if not transaction.is_empty(JOURNAL):
+        position = F.struct(*LOG_ORDER)
+        rewinds = materialize(arrived.groupBy("player_id").agg(F.min(position).alias("rewind_to")))
+        recent = transaction.read_near(JOURNAL, rewinds).where(F.col("hour") >= first_hour)
+        undone = materialize(recent.join(rewinds, "player_id").where(position > F.col("rewind_to")))
+        entries = union_all(rows.select(*ENTRY_COLUMNS) for rows in (arrived, undone))
+        keys = with_mentioned_key(entries).select("player_id", "key")
+        hours = transaction.read_matching(KEY_HOURS, keys)
+        history = transaction.read_near(JOURNAL, hours).join(rewinds, "player_id")
+        earlier = history.where(position < F.col("rewind_to"))
+    _settle_again(transaction, entries, undone, earlier)
+    transaction.append(KEY_HOURS, KEY_HOURS.conform(with_mentioned_key(arrived)).distinct())
 
-    stored = transaction.read(BALANCE_CHANGES).join(rewinds, "player_id", "left_semi")
-    newcomers = rewinds.join(stored.select("player_id").distinct(), "player_id", "left_anti")
-    opened = inventories.join(newcomers, "player_id", "left_semi")
-    reversals = balance_changes(undone).withColumn("balance", -F.col("balance"))
-    adjustments = materialize(opened.unionByName(reversals))
 
-    entries = union_all(rows.select(*ENTRY_COLUMNS) for rows in (arrived, undone))
-    opening = add_up(union_all([stored, adjustments]))
-    settled = materialize(settle(entries, opening, earlier=standing))
-    effects = balance_changes(settled).withColumn("requested", F.lit(True))
+def _with_hour(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("hour", time_slice("ts", _HOUR))
+
+
+def _settle_again(
+    transaction: Transaction, entries: DataFrame, undone: DataFrame, earlier: DataFrame | None
+) -> None:
+    """Take back the `undone` journal rows, and settle `entries`, which include them, from there."""
+    players = entries.select("player_id").distinct()
+    reversals = balance_changes(undone).withColumn("balance", -F.col("balance"))
+    moved = materialize(add_up(transaction.read_matching(MOVEMENTS, players), reversals))
+    opening = inventory_balances(transaction.read_matching(OPENINGS, players.toDF("row_key")))
+    settled = materialize(settle(entries.select(*ENTRY_COLUMNS), add_up(opening, moved), earlier))
     transaction.upsert(JOURNAL, _with_hour(settled))
-    transaction.append(BALANCE_CHANGES, add_up(union_all([adjustments, effects])))
-    if len(transaction.folders(BALANCE_CHANGES)) > BATCHES_PER_ROLL_UP:
-        transaction.replace(BALANCE_CHANGES, add_up(transaction.read(BALANCE_CHANGES)))
+    transaction.upsert(MOVEMENTS, materialize(add_up(moved, balance_changes(settled))))

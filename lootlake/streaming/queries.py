@@ -7,20 +7,34 @@ resulting table; with `Pace(every=...)` it runs until it is stopped.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lootlake.functions.times import utc_now
+from lootlake.functions.times import utc, utc_now
+from lootlake.operators.joins import union_all
 from lootlake.plans.defaults import TELEMETRY_NOW
-from lootlake.plans.economy.inventories import inventory_balances
+from lootlake.plans.logs.store import LOG_STORE, LogSearch
 from lootlake.plans.registry.instances import live_instances, subscribers_by_topic
 from lootlake.plans.warehouse.tables import BOOKKEEPING, FACT_PLAYER_ACTION, FACT_TRADE
 from lootlake.session import materialize
 from lootlake.sources.landing import Landing
 from lootlake.storage import Store, Table, Transaction
 from lootlake.streaming import alerts, events, ledger, rates, warehouse
-from lootlake.streaming.runner import DRAIN_ONCE, Pace, run_stream
+from lootlake.streaming.runner import DRAIN_ONCE, Pace, batch_transaction, run_stream
+
+SAVED_SEARCHES = {
+    "resource_calls": LogSearch(
+        {"service": "message-broker"},
+        {"targetService": "resource-service"},
+        start=utc("2026-03-27T12:00"),
+        end=utc("2026-03-29T12:00"),
+    ),
+    "loader_warnings": LogSearch({"service": "etl-service", "level": "warning"}),
+    "error_text": LogSearch(text="ERROR"),
+}
 
 
 def _open(
@@ -54,9 +68,34 @@ def stream_ingest_logs(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = DRAIN_ONCE
 ) -> DataFrame:
     """Ship container output into a log table labelled by day, container, level and event."""
-    landing, store = _open(spark, data_dir, store_dir, events.LOG_STORE)
+    landing, store = _open(spark, data_dir, store_dir, LOG_STORE)
     run_stream(landing, "log_lines", store, "logs", events.store_log_lines, pace)
-    return store.read(events.LOG_STORE)
+    return store.read(LOG_STORE)
+
+
+def search_log_store(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    labels: Sequence[str] = (),
+    members: Sequence[str] = (),
+    text: str = "",
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Bring the log store up to date and search it, newest first.
+
+    Labels and JSON members are given as 'name=value'. Without a condition, the saved searches run.
+    """
+    store = Store(spark, store_dir)
+    stream_ingest_logs(spark, data_dir, store.path)
+    pairs = (dict(pair.split("=", 1) for pair in given) for given in (labels, members))
+    asked = LogSearch(*pairs, text, start, end)
+    searches = SAVED_SEARCHES if asked == LogSearch() else {"asked": asked}
+    shown = ("seq", "ts", "service", "container", "line")
+    found = (it.lines(store).select(F.lit(name), *shown) for name, it in searches.items())
+    named = union_all(lines.toDF("search", *shown) for lines in found)
+    return named.orderBy("search", F.desc("ts"), F.desc("seq"))
 
 
 def stream_dedup_events(
@@ -73,22 +112,23 @@ def stream_route_events(
     data_dir: str,
     store_dir: str | None = None,
     pace: Pace = DRAIN_ONCE,
-    now: datetime = TELEMETRY_NOW,
-    follow_registry: bool = False,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Copy each message to the queue of every subscribed service, and set the others aside.
 
-    Subscriptions are those that are live at `now` or, with `follow_registry`, when a batch runs.
+    Subscriptions are those that are live at `now`. Without it, a stream that keeps running follows
+    the registry by the clock, and a single drain takes the default instant.
     """
     landing, store = _open(spark, data_dir, store_dir, events.QUEUES, events.UNROUTED)
 
     def route(transaction: Transaction, batch: DataFrame) -> None:
-        instant = utc_now() if follow_registry else now
+        instant = now or (TELEMETRY_NOW if pace.every is None else utc_now())
         live = live_instances(landing.rows("registry_events"), instant)
         events.route_messages(transaction, batch, materialize(subscribers_by_topic(live)))
 
     run_stream(landing, "topic_messages", store, "routing", route, pace)
-    copies = store.read(events.QUEUES).drop("queue").union(store.read(events.UNROUTED))
+    routed = store.read(events.QUEUES).where(F.col("outcome") == events.ROUTED)
+    copies = routed.drop("queue").union(store.read(events.UNROUTED))
     return copies.select("message_id", "subscriber", "event_name", "outcome")
 
 
@@ -98,29 +138,26 @@ def stream_counter_rate(
     """Keep the sliding per-second rate of every counter, by metric and job."""
     landing, store = _open(spark, data_dir, store_dir, rates.COUNTER_RATES)
     run_stream(landing, "metric_samples", store, "rates", rates.update_counter_rates, pace)
-    return store.read(rates.COUNTER_RATES).drop("chunk")
+    return store.read(rates.COUNTER_RATES).drop("chunk", "day")
 
 
 def stream_settle_ledger(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    pace: Pace = DRAIN_ONCE,
-    key_lifetime: timedelta | None = None,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = DRAIN_ONCE
 ) -> DataFrame:
     """Settle ledger requests as they arrive, and return the balances that they concern.
 
-    Idempotency keys are remembered for at least `key_lifetime`, and by default for good.
+    New inventories are taken in with each batch, and once more when the backlog is drained.
     """
-    landing, store = _open(spark, data_dir, store_dir, ledger.BALANCE_CHANGES)
+    landing, store = _open(spark, data_dir, store_dir, *ledger.TABLES)
 
     def settle(transaction: Transaction, batch: DataFrame) -> None:
-        inventories = inventory_balances(landing.current("inventories"))
-        ledger.settle_requests(transaction, batch, inventories, key_lifetime)
+        ledger.reopen_accounts(transaction, landing)
+        ledger.settle_requests(transaction, batch)
 
     run_stream(landing, "ledger_commands", store, "settlement", settle, pace)
-    balances = ledger.add_up(store.read(ledger.BALANCE_CHANGES))
-    return balances.where("requested").drop("requested")
+    with batch_transaction(store) as transaction:
+        ledger.reopen_accounts(transaction, landing)
+    return ledger.balances(store.snapshot())
 
 
 def stream_health_alerts(

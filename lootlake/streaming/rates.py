@@ -2,28 +2,45 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootlake.operators.timeseries import SERIES, Grid, chunk_increase, combine, pack, per_second
+from lootlake.functions.times import utc_date
+from lootlake.operators.timeseries import (
+    SERIES,
+    STEPS_PER_CHUNK,
+    Grid,
+    chunk_increase,
+    combine,
+    pack,
+    per_second,
+)
 from lootlake.plans.metrics.panels import RATE_WINDOW
 from lootlake.session import cached
 from lootlake.storage import Table, Transaction
 
 GRID = Grid()
 
+_CHUNK_OF_DAY = f"int(pmod(chunk, {timedelta(days=1) // (GRID.step * STEPS_PER_CHUNK)}))"
+
+# Each batch appends its own part of a chunk, so stored samples are never written again.
 COUNTER_CHUNKS = Table(
     "counter_chunks",
     "instance string, job string, metric string, label_pairs string, chunk bigint, "
-    "points array<struct<at: bigint, value: double>>",
-    key=["chunk", *SERIES],
-    partition="chunk",
+    "points array<struct<at: bigint, value: double>>, day date",
+    key=["day", "chunk", *SERIES],
+    partition="day",
+    cluster=False,
+    locator=_CHUNK_OF_DAY,
 )
 COUNTER_RATES = Table(
     "counter_rates",
-    "step timestamp, metric string, job string, value double, chunk bigint",
-    key=["chunk", "step", "metric", "job"],
-    partition="chunk",
+    "step timestamp, metric string, job string, value double, chunk bigint, day date",
+    key=["day", "chunk", "step", "metric", "job"],
+    partition="day",
+    locator=_CHUNK_OF_DAY,
 )
 
 
@@ -31,23 +48,20 @@ def update_counter_rates(transaction: Transaction, batch: DataFrame) -> None:
     """Add a batch's samples to the stored chunks, and work out the rates that they bear on again.
 
     A rate is published as soon as it is known, and replaced if a late sample changes it. Only the
-    ten-minute chunks that the batch falls into are read or written.
+    ten-minute chunks that the batch falls into are read.
     """
     transaction.create(COUNTER_CHUNKS)
     counters = batch.where(F.col("metric").endswith("_total"))
-    by = {name: name for name in ("chunk", "metric", "job")}
-    with cached(pack(counters, RATE_WINDOW, GRID)) as arrived:
-        known = (
-            transaction.read_partitions(COUNTER_CHUNKS, arrived)
-            .join(arrived.select(*by).distinct(), list(by), "left_semi")
-            .withColumnRenamed("points", "known")
-        )
-        points = F.coalesce(F.sort_array(F.array_union("known", "points")), "known", "points")
-        merged = arrived.join(known, list(COUNTER_CHUNKS.key), "full").withColumns(
-            {"points": points, "is_changed": F.col("points").isNotNull()}
-        )
-        chunks = merged.drop("known")
-        rates = combine(per_second(chunk_increase(chunks, by, RATE_WINDOW, GRID), RATE_WINDOW))
-        with cached(chunks), cached(rates):
+    day = utc_date(GRID.instant(F.col("chunk") * STEPS_PER_CHUNK))
+    by = {name: name for name in ("day", "chunk", "metric", "job")}
+    with cached(pack(counters, RATE_WINDOW, GRID).withColumn("day", day)) as arrived:
+        chunks = arrived
+        if not transaction.is_empty(COUNTER_CHUNKS):
+            known = transaction.read_matching(COUNTER_CHUNKS, arrived.select(*by).distinct())
+            points = F.sort_array(F.array_distinct(F.flatten(F.collect_list("points"))))
+            parts = arrived.unionByName(known).groupBy(*COUNTER_CHUNKS.key)
+            chunks = parts.agg(points.alias("points"))
+        increases = chunk_increase(chunks, by, RATE_WINDOW, GRID)
+        with cached(combine(per_second(increases, RATE_WINDOW))) as rates:
             transaction.upsert(COUNTER_RATES, rates)
-            transaction.upsert(COUNTER_CHUNKS, chunks.where("is_changed"))
+        transaction.append(COUNTER_CHUNKS, arrived)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -29,6 +30,13 @@ class Pace:
 DRAIN_ONCE = Pace()
 
 
+@contextmanager
+def batch_transaction(store: Store) -> Iterator[Transaction]:
+    """A transaction that leaves no intermediate results behind."""
+    with temporary_scratch(store.spark), store.transaction() as transaction:
+        yield transaction
+
+
 def run_stream(
     landing: Landing,
     table: str,
@@ -43,7 +51,7 @@ def run_stream(
     """
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        with temporary_scratch(store.spark), store.transaction() as transaction:
+        with batch_transaction(store) as transaction:
             apply_batch(transaction, batch)
 
     query = (

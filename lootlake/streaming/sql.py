@@ -11,6 +11,17 @@ STREAM_TRADE_TOTALS = LOAD_FACT_TRADE
 STREAM_INGEST_LOGS = LABELLED_LINES
 STREAM_HEALTH_ALERTS = HEALTH_ALERTS
 
+SEARCH_LOG_STORE = f"""
+SELECT search, seq, ts, service, container, line
+FROM ({LABELLED_LINES}), (VALUES ('resource_calls'), ('loader_warnings'), ('error_text')) s(search)
+WHERE CASE search
+    WHEN 'resource_calls' THEN service = 'message-broker'
+        AND {q.string("line", "targetService")} = 'resource-service'
+        AND ts >= {q.instant("2026-03-27 12:00:00")} AND ts < {q.instant("2026-03-29 12:00:00")}
+    WHEN 'loader_warnings' THEN service = 'etl-service' AND level = 'warning'
+    ELSE contains(line, 'ERROR') END
+"""
+
 STREAM_DEDUP_EVENTS = """
 SELECT DISTINCT message_id, topic, publisher, published_at, payload FROM topic_messages
 """

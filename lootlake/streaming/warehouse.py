@@ -3,67 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lootlake.functions.times import utc_date, utc_now
-from lootlake.operators.joins import union_all
-from lootlake.plans.warehouse import loader
+from lootlake.plans.warehouse.loader import upsert_valid
 from lootlake.plans.warehouse.tables import FACT_PLAYER_ACTION, FACT_TRADE
-from lootlake.session import cached, materialize
+from lootlake.session import cached
 from lootlake.sources.landing import current_rows, source_rows
-from lootlake.sources.schemas import SOURCE_TABLES
-from lootlake.storage import Table, Transaction
-
-
-def _mirror(name: str) -> Table:
-    """A source table's current rows, by day, since most corrections concern the last few days."""
-    columns = f"{SOURCE_TABLES[name]}, extracted_at timestamp, day date"
-    return Table(f"current_{name}", columns, ["row_key"], partition="day", version="extracted_at")
-
-
-TRADES, TRADE_ITEMS = _mirror("trades"), _mirror("trade_items")
+from lootlake.storage import Transaction
 
 
 def upsert_actions(transaction: Transaction, batch: DataFrame) -> None:
     """Apply a batch of `player_actions` to their fact. An older version never replaces a newer."""
     facts = FACT_PLAYER_ACTION.transform(current_rows("player_actions", batch))
-    loader.upsert_valid(transaction, FACT_PLAYER_ACTION.table, facts)
-
-
-def _absorb(transaction: Transaction, batch: DataFrame) -> DataFrame:
-    """Store a batch's trades and items, and return the ids of the trades that they bear on.
-
-    Those include a trade from which an item has moved away.
-    """
-
-    def newest(name: str) -> DataFrame:
-        rows = current_rows(name, source_rows(name, batch))
-        return rows.withColumn("day", utc_date("extracted_at"))
-
-    with cached(newest("trades")) as trades, cached(newest("trade_items")) as items:
-        replaced_items = transaction.read(TRADE_ITEMS).join(items, "row_key", "left_semi")
-        named = [trades.select(F.col("row_key").alias("trade_id")), items, replaced_items]
-        touched = materialize(union_all(rows.select("trade_id") for rows in named).distinct())
-        transaction.upsert(TRADES, trades)
-        transaction.upsert(TRADE_ITEMS, items)
-    return touched
+    upsert_valid(transaction, FACT_PLAYER_ACTION.table, facts)
 
 
 def update_trade_totals(transaction: Transaction, batch: DataFrame) -> None:
     """Apply a batch of `service_rows` to the trade fact.
 
     A batch holds only some of a trade's items, so every trade that it touches is totalled again
-    from all current rows. A correction can get a trade rejected, or accepted after all.
+    from its current rows. Its earlier total may have been partial, so that goes even if the new
+    one is rejected. A later correction can get the trade accepted after all.
     """
-    fact, rejects, now = FACT_TRADE.table, loader.rejects_table(FACT_TRADE.table), utc_now()
-    transaction.create(TRADES, TRADE_ITEMS, fact, rejects)
-    touched = _absorb(transaction, batch)
-    totals = FACT_TRADE.transform(
-        transaction.read(TRADES).join(touched.toDF("row_key"), "row_key", "left_semi"),
-        transaction.read(TRADE_ITEMS).join(touched, "trade_id", "left_semi"),
-    )
-    with cached(loader.check(totals, fact)) as checked:
-        transaction.delete(fact, checked)
-        transaction.append(fact, loader.accepted(checked, now))
-        transaction.delete(rejects, checked.select(loader.reject_key(fact)))
-        transaction.append(rejects, loader.rejected(checked, fact, now))
+    new = {name: source_rows(name, batch) for name in FACT_TRADE.inputs}
+    families = FACT_TRADE.increment(transaction, FACT_TRADE.table.name, new)
+    with cached(FACT_TRADE.transform(*families)) as totals:
+        upsert_valid(transaction, FACT_TRADE.table, totals, withdraw_rejected=True)

@@ -281,7 +281,7 @@ class MessyTables:
             return {
                 "playerId": self.pick(*PLAYERS), "xpAwarded": self.pick(-300, 0, 150, BIG),
                 "defenseRating": self.pick(1, 2), "recipeId": self.one_of("recipe", 32),
-                "zoneId": self.one_of("zone", 9),
+                "zoneId": self.one_of("zone", 9), "achievementId": "laurel_optics",
                 "roomsAdded": self.some(lambda: self.one_of("room", 60), 3),
             }
 
@@ -321,7 +321,8 @@ class MessyTables:
              "participant": pick("a", "b"), "vote": pick(*["commit"] * 5, "abort"),
              "ack": pick("committed", "aborted", "other")},
             {"event": "saga_step", "sagaId": self.one_of("s", 60), "position": pick(-1, 0, 1),
-             "state": pick(*states), "attempts": pick(0, 1, 3)},
+             "state": pick(*states), "attempts": pick(0, 1, 3), "step": pick("a", "b"),
+             "saga": pick("a", "b")},
             {"event": pick(*etl), "run_id": pick(1, 2, 9, 10), "rows": BIG, "status": "ok"},
         )
 

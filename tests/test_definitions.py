@@ -1,30 +1,38 @@
 import json
 
-from lootlake.plans.world.definitions import zombie_type_faults, zones_with_rooms
-from tests.support import tuples
+from lootlake.plans.world.definitions import REJECTED_ZOMBIE_TYPES, VALID_ZOMBIE_TYPES
+from lootlake.plans.world.queries import validate_zombie_types, zone_documents
+from tests.rows import definition, message
+from tests.support import at, tuples
 
 
-def test_zones_list_their_rooms(landing):
-    zones = [{"kind": "zone", "code": "wing"}, {"kind": "zone", "code": "yard"}]
-    rooms = [{"kind": "room", "code": code, "parent_id": 0} for code in ("lab", "hall")]
-    entries = [*zones, *rooms, {"kind": "room", "code": "nowhere"}]
-    landing.add(
-        "game_catalog", *({"id": n, "name": "", **entry} for n, entry in enumerate(entries))
-    )
-    nested = zones_with_rooms(landing.rows("zone"), landing.rows("room"))
-    assert tuples(nested, "zone_id", "rooms") == [("wing", ["hall", "lab"]), ("yard", [])]
+def test_zones_list_their_rooms_and_first_unlock(spark, landing):
+    zones = [definition("zone", 0, "wing"), definition("zone", 1, "yard")]
+    rooms = [definition("room", 2, "lab", parent_id=0), definition("room", 3, "hall", parent_id=0)]
+    landing.add("game_catalog", *zones, *rooms, definition("room", 4, "nowhere"))
+    unlocks = (message(str(second), second, "ZoneUnlocked", zoneId="wing") for second in (9, 5))
+    landing.add("topic_messages", *unlocks)
+    assert tuples(zone_documents(spark, landing.folder)) == [
+        ("wing", "n", True, at(5), ["hall", "lab"]),
+        ("yard", "n", False, None, []),
+    ]
 
 
-def test_zombie_types_are_checked(spark):
+def test_zombie_types_are_checked_and_filed(spark, landing, store):
     sound = {"name": "n", "category": "infected", "specialAbility": "s"}
-    sound |= {"baseHealth": 1, "attackStrength": 1}
+    sound |= {"baseHealth": 1, "attackStrength": 1, "moveSpeed": 0.5}
+    curable = {"curable": True, "cureRequirement": {"resourceType": "chalk", "amount": 0.5}}
     cases = [
-        ({}, ""),
-        ({"curable": True, "cureRequirement": {"resourceType": "chalk", "amount": 2}}, ""),
-        ({"curable": True, "cureRequirement": {"resourceType": "chalk"}}, "missing_cure"),
-        ({"curable": True, "cureRequirement": 5, "category": "cat"}, "bad_category,missing_cure"),
-        ({"category": None}, "missing_field"),
+        ({}, "", ""),
+        (curable, "", ""),
+        (curable | {"cureRequirement": {"resourceType": "chalk"}}, "bad_cure_requirement", ""),
+        ({"curable": True, "category": "cat"}, "bad_category,bad_cure_requirement", ""),
+        ({"baseHealth": 1.5, "category": ""}, "missing_fields", "category,baseHealth"),
+    ]
+    documents = (json.dumps(sound | changes) for changes, _, _ in cases)
+    types = (definition("zombie_type", n, str(n), doc=doc) for n, doc in enumerate(documents))
+    landing.add("game_catalog", *types)
+    assert tuples(validate_zombie_types(spark, landing.folder, store.path)) == [
+        (str(n), not reasons, reasons, missing) for n, (_, reasons, missing) in enumerate(cases)
     ]
-    documents = [(str(n), json.dumps(sound | changes)) for n, (changes, _) in enumerate(cases)]
-    faults = zombie_type_faults(spark.createDataFrame(documents, "code string, doc string"))
-    assert tuples(faults) == [(str(n), reasons) for n, (_, reasons) in enumerate(cases)]
+    assert [store.read(t).count() for t in (VALID_ZOMBIE_TYPES, REJECTED_ZOMBIE_TYPES)] == [2, 3]

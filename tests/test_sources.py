@@ -10,6 +10,7 @@ from lootlake.plans.warehouse.queries import load_fact_zombie_instance
 from lootlake.sources.documents import DocumentExport
 from lootlake.sources.extract import extract_sources, source_from_settings
 from lootlake.sources.jdbc import Database
+from lootlake.sources.scrapes import parse_scrapes
 from lootlake.streaming.queries import stream_trade_totals
 from tests.support import at, player, tuples
 
@@ -125,3 +126,11 @@ def test_metric_pages_worked_by_hand(spark, landing):
         ("m", at(5), "a=x\\n\n},exported_job=j,z=1", 25.0),
         *(("up", at(second), "", is_up) for second, is_up in enumerate([1, 0, 0, 1, 1])),
     ]
+
+
+def test_a_sample_may_have_any_time_that_fits_a_timestamp(spark, landing):
+    times = ["0001774832405000", "9223372036854775", "-1000000000000000", "9223372036854776"]
+    pages = [(time, "j", at(0), f"m 2 {time}") for time in times]
+    samples = parse_scrapes(spark.createDataFrame(pages, landing.rows("metric_scrapes").schema))
+    found = samples.where("metric = 'm'").selectExpr("instance", "unix_millis(ts)")
+    assert tuples(found) == sorted((time, int(time)) for time in times[:3])

@@ -165,11 +165,9 @@ def test_incremental_passes_leave_the_same_tables_as_full_ones(spark, store, lan
     full = Store(spark, f"{store.path}-full")
     totals = []
     for arrived in ([row for row in rows[:-300] if row not in overdue], newest, overdue, []):
-        file = landing.add("service_rows", *arrived)
-        os.utime(file)
+        os.utime(landing.add("service_rows", *arrived), (0, 0))
         run = refresh_warehouse(store, landing, loads, all_or_nothing=False, incremental=True)
         refresh_warehouse(full, landing, loads, all_or_nothing=False)
-        os.utime(file, (0, 0))
         for load in loads:
             kept, expected = (where.read(load.table).drop("loaded_at") for where in (store, full))
             assert tuples(kept) == tuples(expected)
