@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 PASSAGE_CHARS = 256
 LANE_BYTES = 256
 
+_LETTER = r"\p{L}"
 _CHUNK_BYTES = 12 * 2**20
 _BITS_FOR_PHRASE_LENGTH = 8
 _PADDING, _FOREIGN, _SPACE = 0, 1, ord(" ")
@@ -96,7 +97,12 @@ def identify_languages(docs: DataFrame, models: Sequence[LanguageModel]) -> Data
 def keep_identified(
     docs: DataFrame, models: Sequence[LanguageModel], min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, whose language is identified with at least `min_score`."""
+    """The rows, unchanged, whose language is identified with at least `min_score`.
+
+    Without models there is nothing to judge by, so all rows with a letter stay.
+    """
+    if not models:
+        return docs.where(F.col("text").rlike(_LETTER))
     judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), models)
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return judged.where(is_known).select("row.*")
@@ -217,7 +223,7 @@ def _parse_lanes(steps: np.ndarray, model: LanguageModel) -> np.ndarray:
 
 def _predict(texts: pa.Array, models: Sequence[LanguageModel]) -> pa.StructArray:
     winners, scores = np.full(len(texts), len(models)), np.zeros(len(texts))
-    has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
+    has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False)
     judged = np.flatnonzero(has_letter.to_numpy(zero_copy_only=False))
     if len(models) and len(judged):
         data, lengths = fold(texts.take(judged))

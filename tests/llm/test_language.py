@@ -83,6 +83,8 @@ def test_empty_tables(spark, models):
     assert values(language.identify_languages(documents(spark, []), models), "score") == []
     unaided = language.identify_languages(documents(spark, [(1, "text")]), [])
     assert values(unaided, "lang_pred", "score") == [("und", 0)]
+    unlabelled = documents(spark, [(1, "text"), (2, "2"), (3, None)])
+    assert values(language.keep_identified(unlabelled, []), "doc_id") == [(1,)]
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
