@@ -6,6 +6,8 @@ all that the stage before it kept. All but the last return the columns that they
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,9 @@ from lootlake.llm.decontamination import drop_contaminated
 from lootlake.llm.jaccard import drop_near_duplicates
 from lootlake.llm.language import keep_identified, learn_languages
 from lootlake.llm.line_dedup import without_repeated_lines
-from lootlake.llm.packing import pack_by_mixture
+from lootlake.llm.packing import assemble_sequences, pack_by_mixture
 from lootlake.llm.queries import word_encoder
-from lootlake.session import materialize, temporary_scratch
+from lootlake.session import build_session, materialize, temporary_scratch
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = materialize(stage(spark, docs, sf_dir))
         return keep(last_stage(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the padded sequences")
+    folders = parser.parse_args()
+    assemble_sequences(run(build_session(), folders.corpus)).write.parquet(folders.out)

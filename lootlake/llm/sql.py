@@ -1,6 +1,8 @@
 """The results of the ready-made jobs in plain DuckDB SQL, which compares all with all."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _BETWEEN_BLANKS = r"'[^\x20\x09-\x0D]+'"
 _ALPHANUMERIC = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
@@ -117,7 +119,8 @@ WITH lines AS (
 )
 SELECT doc_id,
        if(count(line) > 0,
-          coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (goes IS NULL), ''), NULL) AS text,
+          coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (goes IS NULL), ''),
+          NULL) AS text,
        coalesce(list(number::INT ORDER BY number) FILTER (goes), []) AS removed_lines
 FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN removed USING (doc_id, number)
 GROUP BY doc_id

@@ -98,7 +98,8 @@ class UnigramCounter:
             matches[last].append(piece)
         paths = [(0.0, 0, False)]
         for last, character in enumerate(text):
-            options = [(paths[-n][0] + score, paths[-n][1] + 1, False) for n, score in matches[last]]
+            extended = ((paths[-length], score) for length, score in matches[last])
+            options = [(best + score, count + 1, False) for (best, count, _), score in extended]
             if character not in self._known:
                 score, count, follows_unknown = paths[-1]
                 cost = len(character.encode()) if self._falls_back_to_bytes else not follows_unknown

@@ -43,7 +43,8 @@ def test_parts_become_numbered_placeholders_with_references_and_token_counts(spa
         (2, "audio", "b.wav", first["text"].index("<audio 2>"), 51),
         (3, "document", "c.pdf", first["text"].index("<document 3>"), 768),
     ]
-    assert [first["text"][s["start"] : s["end"]] for s in first["loss_spans"]] == ["See <\\image 1>"]
+    (trained,) = first["loss_spans"]
+    assert first["text"][trained["start"] : trained["end"]] == "See <\\image 1>"
     assert (first["n_turns"], first["n_tokens"]) == (2, 2 + 800 + 51 + 768 + 4)
     assert [(a["kind"], a["tokens"]) for a in second["attachments"]] == [
         ("image", 1600),
@@ -55,13 +56,15 @@ def test_parts_become_numbered_placeholders_with_references_and_token_counts(spa
 
 def test_any_text_reads_back_exactly_across_segments(many_tasks):
     draw = random.Random(1)
-    bits = ["<", "\\", "/", "turn>", "</turn>\n", "<role>", "</role>", "<\\/turn>", "\n", "é😀", "$1"]
+    bits = ["<", "\\", "/", "turn>", "</turn>\n", "<role>", "</role>", "<\\/turn>"]
+    bits += ["\n", "é😀", "$1"]
 
     def noise():
         return "".join(draw.choices(bits, k=draw.randrange(8)))
 
+    turn_numbers = [None, *range(9)]
     rows = [
-        (conv_id, draw.choice([None, *range(9)]), draw.choice(["assistant", noise(), None]), noise())
+        (conv_id, draw.choice(turn_numbers), draw.choice(["assistant", noise(), None]), noise())
         for conv_id in [None, 1, 1, 1, 2, 3] * 12
     ]
     rows += rows[:5] + [(4, 0, "assistant", None), (5, 0, "assistant", "long </turn> " * 50_000)]

@@ -64,7 +64,7 @@ def test_one_word_in_twenty_contaminates_and_long_texts_are_read_to_their_end(sp
         4: item[:12],
     }
     docs = documents(spark, [(key, " ".join(body)) for key, body in texts.items()])
-    benchmark = table(spark, BENCHMARK, [(7, " ".join(item))])
+    benchmark = table(spark, BENCHMARK, [(7, " ".join(item)), (8, "absent")])
     spans = dict(values(measure_contamination(docs, benchmark), "doc_id", "spans"))
     assert [tuple(span.values()) for span in spans[3]] == [(0, 14), (15, 29), (200_029, 200_042)]
     kept = drop_contaminated(docs, benchmark)

@@ -36,7 +36,8 @@ def drifting_texts(seed, count, vocabulary):
         text = list(draw.choice(texts))
         for _ in range(draw.randint(0, 1 + len(text) // 20)):
             place = draw.randint(0, len(text))
-            text[place : place + draw.randint(0, 2)] = draw.choices(vocabulary, k=draw.randint(0, 2))
+            inserted = draw.choices(vocabulary, k=draw.randint(0, 2))
+            text[place : place + draw.randint(0, 2)] = inserted
         texts.append(text)
     return texts
 

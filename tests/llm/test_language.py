@@ -27,7 +27,7 @@ def greedy_phrases(text, reference):
 
 
 @settings(deadline=None)
-@given(st.text("abé ", max_size=60), st.lists(st.text("abcé .", max_size=40), min_size=1, max_size=4))
+@given(st.text("abé ", max_size=60), st.lists(st.text("abcé .", max_size=40), min_size=1))
 def test_phrases_equal_a_plain_substring_search(sample, texts):
     reference = language.fold(pa.array([sample]))[0].tobytes()
     model = language.LanguageModel("xx", len(reference), language.suffix_automaton(reference))

@@ -16,7 +16,7 @@ def brute_force(text):
     lines = [line for line in text.split("\n") if line.split()]
     runs = [tuple(own[start : start + 8]) for start in range(len(own) - 7)]
     seen = Counter(runs)
-    repeated = {start + step for start, run in enumerate(runs) if seen[run] > 1 for step in range(8)}
+    repeated = {start + n for start, run in enumerate(runs) if seen[run] > 1 for n in range(8)}
     symbols = sum(map(text.count, "#*$%&|<>"))
     return len(own), len("".join(own)), symbols, len(lines) - len(set(lines)), len(repeated)
 

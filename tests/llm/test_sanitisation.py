@@ -64,7 +64,7 @@ def test_query_reports_every_identifier_and_leaves_clean_documents_alone(spark,
 
 
 def town_corpus(spark):
-    """Of 200 documents, 3 name the address. 'Zyx' and 'plumber' occur in those and in few others."""
+    """Of 200 documents, 3 name the address. 'Zyx' and 'plumber' hardly occur elsewhere."""
     about_ann = [f"Ask the plumber in Zyx, {greeting}: ann@example.org" for greeting in "abc"]
     others = ["ask the plum in town a b c"] * 196 + ["Greetings from Zyx!"]
     return documents(spark, enumerate(about_ann + others))

@@ -80,7 +80,8 @@ def test_each_rule_finds_its_candidate_and_without_labels_all_count(spark):
         "random_looking": body,
     }
     untrained = secrets.train_secret_filter(table(spark, FINDINGS, []))
-    found = secrets.scan_secrets(documents(spark, enumerate(texts.values())), untrained, min_score=1)
+    docs = documents(spark, enumerate(texts.values()))
+    found = secrets.scan_secrets(docs, untrained, min_score=1)
     assert values(found, "doc_id", "rule", "is_secret") == [(*it, True) for it in enumerate(texts)]
 
 

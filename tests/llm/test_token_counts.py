@@ -35,8 +35,8 @@ def test_a_tie_goes_to_the_path_whose_last_piece_starts_first():
 def test_counts_equal_the_encoder_on_vocabularies_full_of_ties(seed):
     draw = random.Random(seed)
     letters = "abc▁" if seed % 3 == 0 else "abc"
-    starts = (draw.choice(["", "▁"]) for _ in range(25))
-    pieces = ["▁", *(start + "".join(draw.choices(letters, k=draw.randint(1, 3))) for start in starts)]
+    stems = ("".join(draw.choices(letters, k=draw.randint(1, 3))) for _ in range(25))
+    pieces = ["▁", *(draw.choice(["", "▁"]) + stem for stem in stems)]
     model = handmade_model({piece: -draw.randint(1, 3) for piece in pieces})
     assert as_unigram(model) == model
     counter, encoder = UnigramCounter(model), SentencePieceProcessor(model_proto=model)
