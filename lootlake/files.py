@@ -33,7 +33,7 @@ class Folder:
         return self._relative(found[-1]) if found else None
 
     def last_nested(self, folder: str, *patterns: str) -> str | None:
-        """The greatest name that matches one pattern per level, listing as few folders as it can."""
+        """The greatest name that matches one pattern per level, without listing every folder."""
         for found in reversed(self._matches(f"{folder}/{patterns[0]}")):
             name = self._relative(found)
             if name := self.last_nested(name, *patterns[1:]) if patterns[1:] else name:
@@ -70,3 +70,7 @@ class Folder:
     def remove(self) -> None:
         """Remove the folder. This is only for scratch folders that the running job has made."""
         self._files.delete(self._new_path(self.path), True)
+
+    def remove_on_exit(self) -> None:
+        """`remove` the folder when the Spark application ends."""
+        self._files.deleteOnExit(self._new_path(self.path))

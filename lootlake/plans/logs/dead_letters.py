@@ -54,7 +54,8 @@ def update_channel(store: Store, deliveries: DataFrame, messages: DataFrame) ->
     """Store new and changed dead letters, and withdraw those that a late line shows delivered."""
     with store.transaction() as transaction:
         transaction.create(CHANNEL)
-        with cached(with_envelopes(deliveries, messages).subtract(transaction.read(CHANNEL))) as new:
+        letters = with_envelopes(deliveries, messages)
+        with cached(letters.subtract(transaction.read(CHANNEL))) as new:
             transaction.delete(CHANNEL, deliveries.where(~F.col("dead_letter")))
             transaction.upsert(CHANNEL, new)
 

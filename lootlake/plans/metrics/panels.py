@@ -170,7 +170,8 @@ def service_status(samples: DataFrame, grid: Grid) -> DataFrame:
 
     A page may repeat a sample that is stored already; the greatest value of one instant counts.
     """
-    gauges = dict(zip(("replicas_up", "databases_up"), AVAILABILITY), open_breakers=SERVICE_BREAKERS)
+    replicas, databases = AVAILABILITY
+    gauges = {"replicas_up": replicas, "databases_up": databases, "open_breakers": SERVICE_BREAKERS}
 
     def distinct(window: timedelta, *metrics: str) -> DataFrame:
         instants = grid.usable(_of(samples, *metrics), window).groupBy(*SERIES, "ts")

@@ -119,7 +119,7 @@ def enforce_retention(
         is_as_stored = (F.col("stored") == F.col("rows")) & (F.col("rows") == F.size("readings"))
         changes = F.when(F.col("kept"), ~is_as_stored).otherwise(F.col("stored") > 0)
         with cached(bundles):
-            if hours := [row.hour for row in bundles.where(changes).groupBy("hour").count().collect()]:
+            if hours := bundles.where(changes).agg(F.collect_set("hour")).first()[0]:
                 survivors = bundles.where(F.col("kept") & F.col("hour").isin(hours))
                 rows = survivors.select("*", F.inline("readings"))
                 transaction.replace_partitions(SAMPLES, set(map(str, hours)), rows)

@@ -29,8 +29,8 @@ SERVICE_DOCUMENTS = f"""
 WITH checked AS (
     SELECT *, (SELECT list({{'ts': ts, 'status': status, 'ms': latency_ms}} ORDER BY ts, seq)
                FROM (SELECT DISTINCT * FROM registry_events) e
-               WHERE kind = 'check' AND e.service = r.service AND e.host = r.host AND e.port = r.port
-                 AND ts BETWEEN r.registered_at AND {_NOW}) AS checks
+               WHERE kind = 'check' AND e.service = r.service AND e.host = r.host
+                 AND e.port = r.port AND ts BETWEEN r.registered_at AND {_NOW}) AS checks
     FROM ({REGISTRY_SNAPSHOT}) r
 )
 SELECT service, count(*) AS instance_count,

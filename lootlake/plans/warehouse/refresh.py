@@ -39,9 +39,8 @@ def refresh_warehouse(
     are. Given `sources`, the pass extracts them first, and skips each table whose input failed.
     """
     with store.transaction() as transaction:
-        transaction.create(DIM_DATE, *(load.table for load in loads))
-        if transaction.is_empty(DIM_DATE):
-            transaction.append(DIM_DATE, dim_date(store.spark))
+        transaction.create(*(load.table for load in loads))
+        transaction.insert_absent(DIM_DATE, dim_date(store.spark))
     run = Run.start(store)
     failed = [result for result in extract_tables(landing, sources, run.started_at) if result.error]
     outages = _outages(landing, loads, failed)
@@ -117,11 +116,12 @@ def run_audit(store: Store, run: Run, loads: Sequence[TableLoad] = STAR_SCHEMA)
         stored = snapshot.read(load.table)
         sums = (or_zero(F.sum(name)) for name, kind in stored.dtypes if kind == "int")
         failure = "source_unavailable" if load.source in unavailable else "skipped"
+        status = "loaded" if load.table.name in run.rows_loaded else failure
         return stored.agg(
             F.lit(run.run_id).cast("bigint").alias("run_id"),
             F.lit(load.table.name).alias("table_name"),
             F.lit(load.source).alias("source"),
-            F.lit("loaded" if load.table.name in run.rows_loaded else failure).alias("table_status"),
+            F.lit(status).alias("table_status"),
             F.count("*").alias("rows_stored"),
             sum(sums, F.lit(0).cast("bigint")).alias("int_total"),
             F.lit(len(run.errors)).cast("bigint").alias("run_errors"),

@@ -66,7 +66,7 @@ def zones_with_rooms(zones: DataFrame, rooms: DataFrame, messages: DataFrame) ->
 
 
 def zombie_type_faults(zombie_types: DataFrame) -> DataFrame:
-    """Each zombie type with the `reasons` for which it would be refused and its `missing_fields`."""
+    """Each zombie type with its `missing_fields` and all `reasons` to refuse it."""
     members = {name: Member(name, kind) for name, kind in REQUIRED_MEMBERS.items()}
     parsed = with_members(
         zombie_types.select(F.col("code").alias("zombie_type_id"), "doc"),

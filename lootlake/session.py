@@ -59,12 +59,16 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of executors. It also gives the planner
-    the true size of the rows, so that it broadcasts them only if they are small.
+    the true size of the rows, so that it broadcasts them only if they are small. The files last
+    until the end of the enclosing `temporary_scratch`, or else of the application.
     """
     spark = rows.sparkSession
     path = scratch_dir(spark, "rows")
     rows.write.partitionBy(*partition_by).parquet(path)
-    _materialized.get([]).append(path)
+    if (made := _materialized.get(None)) is None:
+        Folder(spark, path).remove_on_exit()
+    else:
+        made.append(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 

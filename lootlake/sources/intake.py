@@ -1,4 +1,4 @@
-"""Taking in each landed file once, whatever its age, by noting it in the same commit as its rows."""
+"""Taking in each landed file once, whatever its age, by noting it in the commit of its rows."""
 
 from __future__ import annotations
 

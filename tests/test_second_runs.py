@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -207,7 +208,7 @@ def test_searches_read_only_their_days_of_the_log_store(spark, run, landing, sto
     found = run("search_log_store", members=["user-id=u"], start=at(0), end=at(9))
     assert tuples(found, "seq") == [(0,)]
     found.explain("formatted")
-    assert ">= 2026-03-30" in capsys.readouterr().out.partition("PartitionFilters")[2].split("\n")[0]
+    assert re.search("PartitionFilters: .* >= 2026-03-30", capsys.readouterr().out)
     warnings = QUERIES["warning_log_lines"](spark, "not-read", store_dir=store.path)
     assert tuples(warnings, "seq", "container") == [(0, "c"), (1, "c"), (2, "c")]
 

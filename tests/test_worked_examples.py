@@ -252,7 +252,8 @@ def request_traces():
 
 def saga_documents():
     def step(second, position, state, **members):
-        return second, dict(event="saga_step", sagaId="s", position=position, state=state, **members)
+        members |= {"sagaId": "s", "position": position, "state": state}
+        return second, {"event": "saga_step", **members}
 
     lines = logged(
         step(0, 1, "succeeded", step="pay", attempts=2),
