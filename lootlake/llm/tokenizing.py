@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import batched, chain, pairwise
+import string
+import struct
+from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -16,45 +17,93 @@ from lootlake.llm.batches import bounds_of, chunks, split_words
 
 MAX_CACHED_WORDS = 1_000_000
 
-_WORDS_PER_CALL = 256
-_WHOLE_TEXT_BYTES = 2**19
+# The Latin, Greek and Cyrillic letters. No two of them are ever composed into one character.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_PROBE = f" One  two,\n\tit's 4 ΟΔΟΣ {_PLAIN_LETTERS[:250]}{string.punctuation} "
+_BY_WORD_BYTES, _WHOLE_TEXT_BYTES = 2**23, 2**19
+
+
+def _packed(ids: Sequence[int], id_type: np.dtype) -> bytes:
+    return struct.pack(f"<{len(ids)}{id_type.char}", *ids)
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """How the tokenizer's own normaliser and pre-tokenizer spell plain letters for its model."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+
+    def pieces(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    joining = (letter for letter in _PLAIN_LETTERS if len(pieces(f"a{letter}a")) == 1)
+    return {letter: "".join(pieces(letter)) for letter in joining}
+
+
+class _WordCache(dict):
+    """The packed ids of words, which are encoded when first asked for.
+
+    Normalising and splitting cost a tokenizer more than its model does. So a run of plain letters
+    is spelled by table and goes straight to the model, apart from any punctuation after it.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, spellings: Mapping[str, str], id_type: np.dtype):
+        self._tokenizer, self._model, self._id_type = tokenizer, tokenizer.model, id_type
+        self._letters, self._spelling = frozenset(spellings), str.maketrans(spellings)
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(string.punctuation)
+        if not (letters and self._letters.issuperset(letters)):
+            ids = _packed(self._tokenizer.encode(word, add_special_tokens=False).ids, self._id_type)
+        elif letters == word:
+            tokens = self._model.tokenize(word.translate(self._spelling))
+            ids = _packed([token.id for token in tokens], self._id_type)
+        else:
+            ids = self[letters] + self[word[len(letters) :]]
+        self[word] = ids
+        return ids
 
 
 class TextEncoder:
     """Encodes a text, null being empty, without special tokens, and appends `end_id`.
 
-    `by_word` is for tokenizers that drop white space, for which a text's ids are those of its
-    words. Each task then encodes a word only once, which is several times faster.
+    `by_word` is for tokenizers that drop white space and split off punctuation, for which a text's
+    ids are those of its words. Each task then encodes a word only once, which is far faster.
     """
 
     def __init__(self, path: str, end_id: int, by_word: bool = False):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._by_word = by_word
         tokenizer = self._load()
         greatest_id = max(end_id, *tokenizer.get_vocab().values())
         self.id_type = np.dtype("<u2" if greatest_id < 2**16 else "<u4")
-        self._end = np.array([end_id], self.id_type).tobytes()
+        self._end = _packed([end_id], self.id_type)
+        self._spellings = _spellings(tokenizer) if by_word else None
         if by_word:
-            probe = pa.array([" One  two,\n\tthree 4 "])
-            if self._from_words(tokenizer, probe, {}) != self._from_texts(tokenizer, probe):
-                raise ValueError(f"{path} encodes white space, so it cannot be applied by word")
+            probe, cache = pa.array([_PROBE]), _WordCache(tokenizer, self._spellings, self.id_type)
+            if self._from_words(cache, probe) != self._from_texts(tokenizer, probe):
+                raise ValueError(f"{path} does not split at white space and punctuation alone")
 
     def ids(self, text: Column) -> Column:
         """The ids as binary, each in `id_type`."""
 
         @F.arrow_udf("binary")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer, cache = self._load(), {}
-            for texts in batches:
-                if self._by_word:
-                    for part in chunks(texts):
-                        yield self._from_words(tokenizer, texts[part], cache)
-                else:
-                    for part in chunks(texts, _WHOLE_TEXT_BYTES):
-                        yield self._from_texts(tokenizer, texts[part])
+            return self.encode(batches)
 
         return encode(text.cast("string"))
 
+    def encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """What `ids` does within one task."""
+        tokenizer = self._load()
+        cache = _WordCache(tokenizer, self._spellings or {}, self.id_type)
+        for texts in batches:
+            if self._spellings is None:
+                for part in chunks(texts, _WHOLE_TEXT_BYTES):
+                    yield self._from_texts(tokenizer, texts[part])
+            else:
+                for part in chunks(texts, _BY_WORD_BYTES):
+                    yield self._from_words(cache, texts[part])
+
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
@@ -64,22 +113,14 @@ class TextEncoder:
     def _from_texts(self, tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
         whole = texts.fill_null("").to_pylist()
         ids = (tokenizer.encode(text, add_special_tokens=False).ids for text in whole)
-        return pa.array([np.array(own, self.id_type).tobytes() + self._end for own in ids])
+        return pa.array([_packed(own, self.id_type) + self._end for own in ids])
 
-    def _from_words(
-        self, tokenizer: Tokenizer, texts: pa.Array, cache: dict[str, bytes]
-    ) -> pa.Array:
+    def _from_words(self, cache: _WordCache, texts: pa.Array) -> pa.Array:
         if len(cache) > MAX_CACHED_WORDS:
             cache.clear()
         words = split_words(texts)
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        for new in batched([word for word in vocabulary if word not in cache], _WORDS_PER_CALL):
-            encoding = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, self.id_type).tobytes()
-            cuts = np.searchsorted(encoding.word_ids, range(len(new) + 1)) * self.id_type.itemsize
-            cache.update(zip(new, (ids[start:end] for start, end in pairwise(cuts.tolist()))))
-
-        entries = pa.array(list(chain(map(cache.get, vocabulary), [self._end])), pa.binary())
+        entries = pa.array([*map(cache.__getitem__, vocabulary), self._end], pa.binary())
         laid_out = entries.take(np.insert(words.codes, np.cumsum(words.counts), len(vocabulary)))
         _, word_bounds, data = laid_out.buffers()
         text_bounds = np.frombuffer(word_bounds, np.int32)[bounds_of(words.counts + 1)]

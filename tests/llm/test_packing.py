@@ -3,6 +3,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -54,6 +55,14 @@ def test_closed_form_equals_the_sequential_round_robin(seed):
     assert queues[np.argsort(places)].tolist() == served_one_by_one(totals, weights, 16)
 
 
+def test_encoding_by_word_equals_encoding_whole_texts():
+    draw = random.Random(8)
+    signs = [*map(chr, range(0x600)), *"日😀\u2028\u3000", "'s", "<|endoftext|>", *"ab .," * 300]
+    texts = ["".join(draw.choices(signs, k=draw.randrange(12))) for _ in range(20_000)]
+    (encoded,) = word_encoder().encode(iter([pa.array(texts)]))
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded.to_pylist()] == ids_of(texts)
+
+
 def test_every_sequence_has_the_mixture_whatever_the_partitioning(spark, many_tasks):
     sources = ["web"] * 3 + ["code", "books"]
     rows = [(n, prose("ka lo mi", 5 + n % 40, n), None, sources[n % 5]) for n in range(150)]
@@ -78,12 +87,12 @@ def test_every_sequence_has_the_mixture_whatever_the_partitioning(spark, many_ta
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize("file, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_sequences_give_back_every_odd_document(spark, file, by_word):
+@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_sequences_give_back_every_odd_document(spark, file):
     texts = [None, "", " \n", "It's  É́ a b\x1c <|endoftext|>c 12", " ", "long " * 30_000]
     rows = [(n, text, None, [None, "a", "b"][n % 3]) for n, text in enumerate(texts)]
     rows += [(None, "no id", None, "tiny"), rows[3]]
-    encoder = TextEncoder(tokenizer_file(file), 2, by_word)
+    encoder = TextEncoder(tokenizer_file(file), 2, by_word=file.startswith("word"))
     pieces = pack_by_mixture(documents(spark, rows), encoder, 128, {"tiny": 0.0001})
     found, padding = Counter(), []
     for sequence in records(assemble_sequences(pieces, 128, pad_id=70_000)):
