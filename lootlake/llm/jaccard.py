@@ -25,7 +25,7 @@ from lootlake.operators.graph import connected_components
 from lootlake.operators.versions import earliest, one_per_key
 from lootlake.session import materialize, temporary_scratch
 
-TOKENS_PER_BUCKET = 2_500_000
+TOKENS_PER_BUCKET = 3_000_000
 TOKENS_PER_BLOCK = 250_000
 
 
@@ -111,12 +111,13 @@ def _candidate_sets(texts: DataFrame, profiles: DataFrame, similarity: Similarit
 
     The rarest class of tokens, those in one set only, fills the whole prefix of most documents.
     It is found first, from packed tokens, so that only the other documents are indexed row by row.
+    Every task gets as many buckets as keep each one small, and counts them one after the other.
     """
     width, ratio = similarity.shingle_words, similarity.ratio
     is_original = F.col("stands") & (F.col("doc_id") == F.col("original")) & (F.col("size") > 0)
     n_tokens = profiles.where(is_original).agg(F.sum("size")).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(partitions, n_tokens // TOKENS_PER_BUCKET + 1)
+    buckets = partitions * (n_tokens // (partitions * TOKENS_PER_BUCKET) + 1)
     counts = "bucket int, doc_ids array<long>, counts array<int>"
     private = (
         without(texts, profiles.where(~is_original))
@@ -124,9 +125,10 @@ def _candidate_sets(texts: DataFrame, profiles: DataFrame, similarity: Similarit
             partial(shingles.deal_tokens, width=width, buckets=buckets),
             f"{counts}, tokens array<int>",
         )
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(partial(shingles.count_private_tokens, buckets=buckets), counts)
-        .repartitionById(buckets, "bucket")
+        .repartitionById(partitions, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(lambda packets: shingles.count_private_tokens(packets, partitions), counts)
+        .repartitionById(partitions, "bucket")
         .mapInArrow(shingles.sum_private_tokens, "doc_id long, n_private long")
     )
     n_shared = F.col("size") - F.coalesce("n_private", F.lit(0))

@@ -132,26 +132,24 @@ def deal_tokens(batches: Batches, width: int, buckets: int) -> Batches:
         )
 
 
-def count_private_tokens(batches: Batches, buckets: int) -> Batches:
-    """Count each document's private tokens in a bucket, and pack the counts by document."""
-    if received := list(batches):
-        packets = pa.Table.from_batches(received)
-        owners, counts = _flat(packets, "doc_ids"), _flat(packets, "counts").to_numpy()
-        places, is_private = _distinct(_flat(packets, "tokens").to_numpy())
-        runs = np.repeat(np.arange(len(counts), dtype=np.int32), counts)[places[is_private]]
-        counts = np.bincount(runs, minlength=len(counts)).astype(np.int32)
-        is_told = (counts > 0) & owners.is_valid().to_numpy(zero_copy_only=False)
-        doc_ids, counts = owners.filter(is_told).to_numpy(), counts[is_told]
-        homes = chain_hashes(doc_ids.view(np.uint64), np.uint64(1)) % np.uint64(buckets)
-        order = np.argsort(homes, kind="stable")
-        bounds = run_bounds(homes[order])
-        yield pa.record_batch(
-            {
-                "bucket": homes[order[bounds[:-1]]].astype(np.int32),
-                "doc_ids": _lists(bounds, doc_ids[order]),
-                "counts": _lists(bounds, counts[order]),
-            }
-        )
+def count_private_tokens(packets: pa.Table, buckets: int) -> pa.Table:
+    """Count each document's private tokens in one bucket, and deal the counts out by document."""
+    owners, counts = _flat(packets, "doc_ids"), _flat(packets, "counts").to_numpy()
+    places, is_private = _distinct(_flat(packets, "tokens").to_numpy())
+    runs = np.repeat(np.arange(len(counts), dtype=np.int32), counts)[places[is_private]]
+    counts = np.bincount(runs, minlength=len(counts)).astype(np.int32)
+    is_told = (counts > 0) & owners.is_valid().to_numpy(zero_copy_only=False)
+    doc_ids, counts = owners.filter(is_told).to_numpy(), counts[is_told]
+    homes = chain_hashes(doc_ids.view(np.uint64), np.uint64(1)) % np.uint64(buckets)
+    order = np.argsort(homes, kind="stable")
+    bounds = run_bounds(homes[order])
+    return pa.table(
+        {
+            "bucket": homes[order[bounds[:-1]]].astype(np.int32),
+            "doc_ids": _lists(bounds, doc_ids[order]),
+            "counts": _lists(bounds, counts[order]),
+        }
+    )
 
 
 def sum_private_tokens(batches: Batches) -> Batches:
