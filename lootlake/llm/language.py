@@ -1,6 +1,6 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text, which a
+A text is cut greedily into the longest phrases that occur in a sample of a language, which a
 suffix automaton tells in one step per byte. The number of phrases, times the bits it takes to name
 one, estimates the text's cross-entropy with that language. The least wins.
 """
@@ -34,10 +34,10 @@ _PADDING, _FOREIGN, _SPACE = 0, 1, ord(" ")
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The suffix automaton of a language's reference text, as rows of (state, byte, next state)."""
+    """The suffix automaton of a language's sample, as rows of (state, byte, next state)."""
 
     lang: str
-    reference_bytes: int
+    sample_bytes: int
     edges: np.ndarray
 
 
@@ -63,7 +63,7 @@ def learn_languages(
         .withColumn("place", F.row_number().over(by_draw))
         .where(F.col("place") <= passages_per_language)
         .groupBy("lang")
-        .applyInArrow(_learn_language, "lang string, reference_bytes long, edges binary")
+        .applyInArrow(_learn_language, "lang string, sample_bytes long, edges binary")
         .take(max_languages + 1)
     )
     if len(learned) > max_languages:
@@ -126,10 +126,10 @@ def _draw_passages(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa
 
 
 def _learn_language(sample: pa.Table) -> pa.Table:
-    reference, _ = fold(sample.sort_by("place")["passage"].combine_chunks())
-    edges = suffix_automaton(reference.tobytes()).tobytes()
+    sample, _ = fold(sample.sort_by("place")["passage"].combine_chunks())
+    edges = suffix_automaton(sample.tobytes()).tobytes()
     lang = sample["lang"][:1]
-    return pa.table({"lang": lang, "reference_bytes": [len(reference)], "edges": [edges]})
+    return pa.table({"lang": lang, "sample_bytes": [len(sample)], "edges": [edges]})
 
 
 def fold(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +147,7 @@ def fold(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[is_kept], np.add.reduceat(is_kept, bounds[:-1], dtype=np.int32)
 
 
-def suffix_automaton(reference: bytes) -> np.ndarray:
+def suffix_automaton(sample: bytes) -> np.ndarray:
     """The edges of the automaton that can read, from state 0, just the substrings of a text."""
     moves: list[dict[int, int]] = [{}]
     link, longest, last = [-1], [0], 0
@@ -158,7 +158,7 @@ def suffix_automaton(reference: bytes) -> np.ndarray:
         longest.append(length)
         return len(moves) - 1
 
-    for byte in reference:
+    for byte in sample:
         state, last = last, add_state({}, 0, longest[last] + 1)
         while state >= 0 and byte not in moves[state]:
             moves[state][byte] = last
@@ -228,7 +228,7 @@ def _predict(texts: pa.Array, models: Sequence[LanguageModel]) -> pa.StructArray
     if len(models) and len(judged):
         data, lengths = fold(texts.take(judged))
         phrases = count_phrases(data, lengths, models)
-        sizes = np.array([[model.reference_bytes] for model in models])
+        sizes = np.array([[model.sample_bytes] for model in models])
         bits_per_phrase = np.log2(sizes) + _BITS_FOR_PHRASE_LENGTH
         costs = phrases * (bits_per_phrase / bits_per_phrase.max())
         winners[judged] = best = costs.argmin(axis=0)

@@ -15,12 +15,12 @@ from tests.support import records
 SYLLABLES = {"ka": "ka lo mi ne su", "zh": "zh rék ost vy dra", "el": "κα λη μέ ρα"}
 
 
-def greedy_phrases(text, reference):
+def greedy_phrases(text, sample):
     count = 0
     for start in range(0, len(text), language.LANE_BYTES):
         phrase = None
         for byte in text[start : start + language.LANE_BYTES]:
-            if phrase is None or phrase + bytes([byte]) not in reference:
+            if phrase is None or phrase + bytes([byte]) not in sample:
                 count, phrase = count + 1, b""
             phrase += bytes([byte])
     return count
@@ -28,13 +28,13 @@ def greedy_phrases(text, reference):
 
 @settings(deadline=None)
 @given(st.text("abé ", max_size=60), st.lists(st.text("abcé .", max_size=40), min_size=1))
-def test_phrases_equal_a_plain_substring_search(sample, texts):
-    reference = language.fold(pa.array([sample]))[0].tobytes()
-    model = language.LanguageModel("xx", len(reference), language.suffix_automaton(reference))
+def test_phrases_equal_a_plain_substring_search(known, texts):
+    sample = language.fold(pa.array([known]))[0].tobytes()
+    model = language.LanguageModel("xx", len(sample), language.suffix_automaton(sample))
     data, lengths = language.fold(pa.array([text * 9 for text in texts]))
     folded = [part.tobytes() for part in np.split(data, np.cumsum(lengths)[:-1])]
     counts = language.count_phrases(data, lengths, [model])
-    assert counts.tolist() == [[greedy_phrases(text, reference) for text in folded]]
+    assert counts.tolist() == [[greedy_phrases(text, sample) for text in folded]]
 
 
 @pytest.fixture(scope="module")
