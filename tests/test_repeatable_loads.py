@@ -7,7 +7,7 @@ from lootlake.plans.economy.commands import REJECTED_COMMANDS, VALID_COMMANDS
 from lootlake.plans.logs.protocols import DEAD_LETTERS
 from lootlake.plans.seeding import queries, tables
 from lootlake.storage import MissingTableError, Store, Transaction
-from tests.support import at, player, tuples
+from tests.support import assert_same_records, at, player, records, tuples
 
 QUERIES = all_queries()
 
@@ -24,13 +24,15 @@ def row_counts(store) -> dict[str, int]:
     delivery_outcomes grant_recipe_unlocks ingest_metric_scrapes load_custom_table metric_retention
     provision_starter_bases register_known_players validate_ledger_commands""".split(),
 )
-def test_a_second_run_adds_and_removes_nothing(spark, messy, tmp_path, name):
+def test_a_second_run_changes_no_row(spark, messy, tmp_path, name):
     store = Store(spark, str(tmp_path / name))
     QUERIES[name](spark, messy.folder, store.path)
-    counts = row_counts(store)
+    first = store.snapshot()
     QUERIES[name](spark, messy.folder, store.path)
-    assert row_counts(store) == counts
-    assert sum(counts.values()) > 0
+    for table in store.snapshot().tables():
+        before, after = (records(it.read(table).drop("loaded_at")) for it in (first, store))
+        assert_same_records(after, before)
+    assert not all(map(first.is_empty, first.tables()))
 
 
 def test_only_new_bases_are_furnished(spark, landing, store):
