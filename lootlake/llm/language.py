@@ -125,10 +125,10 @@ def _draw_passages(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa
         yield pa.record_batch({"lang": [lang] * len(draws), "draw": draws, "passage": texts})
 
 
-def _learn_language(sample: pa.Table) -> pa.Table:
-    sample, _ = fold(sample.sort_by("place")["passage"].combine_chunks())
+def _learn_language(passages: pa.Table) -> pa.Table:
+    sample, _ = fold(passages.sort_by("place")["passage"].combine_chunks())
     edges = suffix_automaton(sample.tobytes()).tobytes()
-    lang = sample["lang"][:1]
+    lang = passages["lang"][:1]
     return pa.table({"lang": lang, "sample_bytes": [len(sample)], "edges": [edges]})
 
 
