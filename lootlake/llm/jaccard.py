@@ -184,7 +184,8 @@ def _linked(index: DataFrame, verify: Callable[[DataFrame, DataFrame], DataFrame
 
     Each signature's sets are first compared with its pivot, which connects nearly all that belong
     together. Where a signature's other sets still lie in several components, those outside the
-    largest are then compared with all of them. No link can be missed after that.
+    largest are then compared with all of them. No link can be missed after that. Signatures with
+    the same pivot form one group, so a set is not sent once for each of them.
     """
     members = materialize(index.where(F.col("doc_id") != F.col("pivot")))
     targets = members.select(F.col("pivot").alias("group"), "doc_id", "size").distinct()
@@ -200,15 +201,17 @@ def _linked(index: DataFrame, verify: Callable[[DataFrame, DataFrame], DataFrame
         labelled.groupBy("signature", "label")
         .count()
         .groupBy("signature")
-        .agg(F.max(F.struct("count", "label"))["label"].alias("group"), F.count("*").alias("n"))
+        .agg(F.max(F.struct("count", "label"))["label"].alias("major"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )
     if undecided.isEmpty():
         return components
-    targets = labelled.join(undecided, "signature").select("group", "doc_id", "size", "label")
-    targets = materialize(targets.distinct())
-    outsiders = targets.where(F.col("label") != F.col("group"))
-    more = materialize(verify(outsiders, targets))
+    targets = materialize(
+        labelled.join(undecided, "signature")
+        .groupBy(F.col("pivot").alias("group"), "doc_id", "size", "label")
+        .agg(F.bool_or(F.col("label") != F.col("major")).alias("is_outsider"))
+    )
+    more = materialize(verify(targets.where("is_outsider"), targets))
     return components if more.isEmpty() else connected_components(links.union(more))
 
 
