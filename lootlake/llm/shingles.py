@@ -239,6 +239,16 @@ def sign_sets(batches: Batches, similarity: Similarity) -> Batches:
         )
 
 
+def _bitmaps(tokens: pa.Array, sizes: np.ndarray) -> np.ndarray:
+    """One row for each set, with one bit for each distinct token of all these sets."""
+    encoded = tokens.dictionary_encode()
+    words, bits = np.divmod(encoded.indices.to_numpy(), 64)
+    bitmaps = np.zeros((len(sizes), len(encoded.dictionary) // 64 + 1), np.uint64)
+    places = np.repeat(np.arange(len(sizes)) * bitmaps.shape[1], sizes) + words
+    np.add.at(bitmaps.reshape(-1), places, np.uint64(1) << bits.astype(np.uint64))
+    return bitmaps
+
+
 def verify_tile(tile: pa.Table, ratio: Fraction) -> pa.Table:
     """Compare a tile's probes with its other sets, and return the labels (a, b) that must merge.
 
@@ -247,23 +257,16 @@ def verify_tile(tile: pa.Table, ratio: Fraction) -> pa.Table:
     labels = tile["label"].to_numpy().copy()
     is_probe = tile["is_probe"].to_numpy()
     sizes = pc.list_value_length(tile["tokens"]).to_numpy().astype(np.int64)
-    encoded = _flat(tile, "tokens").dictionary_encode()
-    codes, bounds = encoded.indices.to_numpy(), bounds_of(sizes)
-    in_probe = np.zeros(len(encoded.dictionary), np.int32)
+    bitmaps = _bitmaps(_flat(tile, "tokens"), sizes)
     part, whole = ratio.as_integer_ratio()
     merges = []
     for probe in np.flatnonzero(is_probe):
         fits = whole * np.minimum(sizes, sizes[probe]) >= part * np.maximum(sizes, sizes[probe])
         others = np.flatnonzero(fits & ~is_probe & (labels != labels[probe]))
-        if len(others):
-            own = codes[bounds[probe] : bounds[probe + 1]]
-            in_probe[own] = 1
-            matches = in_probe[codes[ranges(bounds[others], sizes[others])]]
-            in_probe[own] = 0
-            overlaps = np.add.reduceat(matches, bounds_of(sizes[others])[:-1], dtype=np.int64)
-            unions = sizes[probe] + sizes[others] - overlaps
-            linked = np.unique(labels[others[whole * overlaps >= part * unions]])
-            merges += [(labels[probe], label) for label in linked]
-            labels[np.isin(labels, linked)] = labels[probe]
+        overlaps = np.bitwise_count(bitmaps[others] & bitmaps[probe]).sum(axis=1, dtype=np.int64)
+        unions = sizes[probe] + sizes[others] - overlaps
+        for label in set(labels[others[whole * overlaps >= part * unions]].tolist()):
+            merges.append((labels[probe], label))
+            labels[labels == label] = labels[probe]
     a, b = np.array(merges, np.int64).reshape(-1, 2).T
     return pa.table({"a": a, "b": b})
