@@ -32,7 +32,6 @@ def brute_force(text, items, rule):
     return len(own), len(hit), sorted(found - {None}), bool(hit) and 20 * len(hit) >= len(own)
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(6, 2, min_containment=0.5)], ids=str)
 def test_hits_equal_brute_force(spark, rule):
     draw = random.Random(2)
@@ -71,7 +70,6 @@ def test_one_word_in_twenty_contaminates_and_long_texts_are_read_to_their_end(sp
     assert (kept.columns, values(kept, "doc_id")) == (docs.columns, [(2,), (3,), (4,)])
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("rows, items", [([], [(1, "a b")]), ([(1, "a b")], [])])
 def test_empty_tables(spark, rows, items):
     found = measure_contamination(documents(spark, rows), table(spark, BENCHMARK, items))

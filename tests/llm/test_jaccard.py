@@ -68,7 +68,6 @@ def test_combinations_grow_in_proportion_to_the_set():
     assert len(tokens) // 5 < len(signatures) < 10 * len(tokens)
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("similarity", [Similarity(4, 0.85), Similarity(2, 0.8, (3, 12))], ids=str)
 def test_groups_equal_brute_force_also_in_small_blocks(many_tasks, similarity):
     texts = [" ".join(text) for text in drifting_texts(6, 400, words("w", 12))]
@@ -77,6 +76,15 @@ def test_groups_equal_brute_force_also_in_small_blocks(many_tasks, similarity):
     assert values(groups, "doc_id", "n_shingles", "component_id") == brute_force(texts, similarity)
 
 
+def test_two_sets_link_even_if_a_stranger_is_the_pivot_of_all_their_signatures(spark):
+    rare, common, other = words("r", 5), words("c", 20), words("d", 20)
+    sets = [rare + other, rare + common + ["x"], rare + common + ["y"]]
+    sets += [common + other + [own] for own in "uvw"]
+    docs = documents(spark, enumerate(map(" ".join, sets)))
+    groups = jaccard.near_duplicate_groups(docs, Similarity(1, 0.8))
+    assert values(groups, "doc_id", "component_id") == list(enumerate([0, 1, 1, 3, 3, 3]))
+
+
 def test_odd_rows(spark):
     base, long = words("a", 20), words("b", 150_000)
     cases = [

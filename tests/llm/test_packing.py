@@ -86,7 +86,6 @@ def test_every_sequence_has_the_mixture_whatever_the_partitioning(spark, many_ta
     assert in_any_order(records(again)) == in_any_order(pieces)
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_give_back_every_odd_document(spark, file):
     texts = [None, "", " \n", "It's  É́ a b\x1c <|endoftext|>c 12", " ", "long " * 30_000]

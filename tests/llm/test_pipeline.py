@@ -34,7 +34,6 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, tmp_path):
     assert values(pieces.where("start = 0"), "doc_id") == values(docs, "doc_id")
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("count", [0, 5])
 def test_run_packs_a_corpus_folder(spark, tmp_path_factory, count):
     folder = tmp_path_factory.mktemp(f"corpus{count}-")

@@ -13,7 +13,6 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, data_root, query):
     folder = data_root / "sf0.01"
