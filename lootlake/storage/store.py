@@ -137,7 +137,9 @@ class Snapshot:
             sought[_LOCATOR] = F.expr(table.locator)
         if not (folders and sought):
             return self._scan(table, folders)
-        found = keys.agg(*map(F.collect_set, sought.values())).first()
+        given = (field for field in table.schema if field.name in {*table.key} & {*keys.columns})
+        typed = keys.select(*(F.col(field.name).try_cast(field.dataType) for field in given))
+        found = typed.agg(*map(F.collect_set, sought.values())).first()
         wanted = dict(zip(sought, map(set, found)))
         locators = wanted.pop(_LOCATOR, None)
         if table.buckets > 1:

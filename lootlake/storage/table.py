@@ -15,8 +15,7 @@ LOCATOR_VALUES = 2**16
 
 def hash_of(*columns: str) -> str:
     """A locator that spreads rows evenly by these columns."""
-    texts = ", ".join(f"string({column})" for column in columns)
-    return f"int(pmod(xxhash64({texts}), {LOCATOR_VALUES}))"
+    return f"int(pmod(xxhash64({', '.join(columns)}), {LOCATOR_VALUES}))"
 
 
 def minute_of(column: str) -> str:
