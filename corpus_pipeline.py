@@ -2,6 +2,9 @@
 
 Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the corpus folder, and works on
 all that the stage before it kept. All but the last return the columns that they were given.
+
+Every stage accepts nulls in any column, repeated rows, further columns and empty tables. Repeated
+rows stay until the near duplicates go; the operators' docstrings give the details.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from lootlake.session import build_session, materialize, temporary_scratch
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that the labels teach.
 
-    A text that is null or has no letter goes. A document's own label may be null or wrong.
+    A text that is null or has no letter goes. Labels may be null; if all are, nothing else goes.
     """
     return keep_identified(docs, learn_languages(docs))
 
@@ -59,13 +62,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result to shared scratch space for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    *filters, (_, last_stage) = STAGES
-    with temporary_scratch(spark) as keep:
-        for _, stage in filters:
-            docs = materialize(stage(spark, docs, sf_dir))
-        return keep(last_stage(spark, docs, sf_dir))
+    """Apply the stages to `documents`.
+
+    Each result is written to shared scratch space, and removed once the next one is complete.
+    """
+
+    def result_of(count: int) -> DataFrame:
+        if count == 0:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        with temporary_scratch(spark) as keep:
+            return keep(stage(spark, result_of(count - 1), sf_dir))
+
+    return result_of(len(STAGES))
 
 
 if __name__ == "__main__":
