@@ -10,15 +10,32 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
 CHUNK_BYTES = 4 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(rows: DataFrame) -> None:
+    """Have Spark send tasks one chunk at a time, unless the session has chosen a size itself.
+
+    By default a batch of texts has 64 MB, and both the JVM and the worker hold several at once.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+
 
 def chunks(values: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of about `max_bytes`, which bounds a task's memory. Rows stay whole."""
+    """Cut a batch into runs of about `max_bytes`, which bounds a task's memory. Rows stay whole.
+
+    Freed memory is then handed back, as a worker outlives its task and would else keep its peak.
+    """
     sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
     for start, stop in pairwise(run_bounds((np.cumsum(sizes) - sizes) // max_bytes)):
         yield slice(start, stop)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def run_bounds(values: np.ndarray) -> np.ndarray:

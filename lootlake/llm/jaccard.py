@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lootlake.llm import shingles
+from lootlake.llm.batches import prefer_small_batches
 from lootlake.llm.corpus import document_key, is_small, join_to_one, with_findings, without
 from lootlake.llm.shingles import Similarity
 from lootlake.operators.graph import connected_components
@@ -41,6 +42,7 @@ def near_duplicate_groups(
     Rows without an id take no part. Rows that share an id are one document, counted in `n_rows`; if
     their texts differ, the one with the least hash stands for it. Other columns are ignored.
     """
+    prefer_small_batches(docs)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     texts = texts.where(F.col("doc_id").isNotNull())
     with temporary_scratch(docs.sparkSession) as keep:

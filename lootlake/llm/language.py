@@ -20,14 +20,13 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lootlake.llm.batches import bounds_of, chunks, ranges
+from lootlake.llm.batches import bounds_of, chunks, prefer_small_batches, ranges
 
 UNDETERMINED = "und"
 PASSAGE_CHARS = 256
 LANE_BYTES = 256
 
 _LETTER = r"\p{L}"
-_CHUNK_BYTES = 12 * 2**20
 _BITS_FOR_PHRASE_LENGTH = 8
 _PADDING, _FOREIGN, _SPACE = 0, 1, ord(" ")
 
@@ -51,6 +50,7 @@ def learn_languages(
     Rows with a null label or without a letter teach nothing. More than `max_languages` labels are
     an error, as all models are sent to every task.
     """
+    prefer_small_batches(labelled)
     by_draw = Window.partitionBy("lang").orderBy("draw", "passage")
     learned = (
         labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
@@ -85,9 +85,9 @@ def identify_languages(docs: DataFrame, models: Sequence[LanguageModel]) -> Data
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        parts = chunks(texts, _CHUNK_BYTES)
-        return pa.concat_arrays([_predict(texts[part], models) for part in parts])
+        return pa.concat_arrays([_predict(texts[part], models) for part in chunks(texts)])
 
+    prefer_small_batches(docs)
     # Without this mark, a later filter on the score would make Spark parse each text twice.
     verdict = predict.asNondeterministic()(F.col("text").cast("string"))
     wrapped = docs.drop("lang_pred", "score").select(F.struct("*"), verdict).toDF("row", "verdict")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lootlake.llm.batches import bounds_of, chunks, ranges, run_bounds
+from lootlake.llm.batches import bounds_of, chunks, prefer_small_batches, ranges, run_bounds
 from lootlake.llm.tokenizing import TextEncoder
 from lootlake.operators.history import with_earlier
 from lootlake.session import materialize, temporary_scratch
@@ -98,6 +98,7 @@ def pack_by_mixture(
     shares = dict(shares or {})
     if min(shares.values(), default=1) <= 0 or sum(shares.values()) > 1 + 1e-9:
         raise ValueError("shares must be positive and add up to at most 1")
+    prefer_small_batches(docs)
     encoded = docs.select(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),

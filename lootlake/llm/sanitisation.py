@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lootlake.llm.batches import chunks
+from lootlake.llm.batches import chunks, prefer_small_batches
 from lootlake.llm.bloom import possibly_among
 from lootlake.llm.corpus import document_key, with_findings
 from lootlake.llm.identifiers import IDENTIFIERS, Identifier
@@ -78,6 +78,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     get the result of their own text; copies count as documents but not as different texts. A term
     exactly on the limit stays. Other columns are ignored.
     """
+    prefer_small_batches(docs)
     with temporary_scratch(docs.sparkSession) as keep:
         scanned = docs.select(document_key(), "text", _mentions(policy).alias("mentions"))
         exposed = materialize(scanned.where(F.size("mentions") > 0))

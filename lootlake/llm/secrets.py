@@ -24,6 +24,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lootlake.llm.batches import prefer_small_batches
 from lootlake.llm.terms import partial_document_counts
 from lootlake.session import materialize, temporary_scratch
 
@@ -132,6 +133,7 @@ def find_candidates(docs: DataFrame, path: str | Column = "source") -> DataFrame
             found[row] = sorted(_candidates(texts[row].as_py()))
         return pa.array(found, pa.list_(_CANDIDATE))
 
+    prefer_small_batches(docs)
     place = (F.col(path) if isinstance(path, str) else path).cast("string").alias("path")
     # Without this mark, Spark would scan each text once more to see whether it yields a row.
     found = find.asNondeterministic()(F.col("text").cast("string")).alias("found")

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lootlake.llm.batches import chunks, run_bounds, split_words
+from lootlake.llm.batches import chunks, prefer_small_batches, run_bounds, split_words
 from lootlake.llm.corpus import text_or_empty
 
 PUNCTUATION = string.punctuation + "«»‘’“”„…–—¡¿"
@@ -39,4 +39,5 @@ def partial_document_counts(
                     n_docs = np.bincount(pairs[run_bounds(pairs)[:-1]] >> 32)
                     yield pa.record_batch({"term": terms.dictionary, "n_docs": n_docs})
 
+    prefer_small_batches(docs)
     return docs.select(text_or_empty().alias("text")).mapInArrow(count, "term string, n_docs long")

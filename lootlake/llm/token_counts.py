@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from lootlake.llm.batches import prefer_small_batches
+
 MAX_CACHED_WORDS = 2**19
 UNKNOWN_PENALTY = 10.0
 
@@ -124,4 +126,5 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
             counter = counter or UnigramCounter(model)
             yield pa.array([counter.count(text.as_py() or "") for text in texts], pa.int64())
 
+    prefer_small_batches(docs)
     return docs.withColumn("n_tokens", count(F.col("text").cast("string")))
