@@ -4,9 +4,10 @@ Tokens are ordered by their frequency. A set's prefix is indexed by single token
 rare and by combinations where they are frequent, which keeps the index's lists short (Wang et al.,
 "Local Similarity Search for Unstructured Text", 2016). Sets that share a signature are verified.
 
-Links are wanted only for their connected components, so pairs are never listed: a million copies or
-near copies of a text cost about a million comparisons. Texts are read three times but not shuffled,
-unless the lists of copies or candidates are too large to be broadcast.
+Links are wanted only for their connected components, so pairs are never listed: a million near
+copies of a text cost about a million comparisons. Only a text that just misses such a group is
+compared with all of it. Texts are read three times, but only those that may have a link are
+shuffled, unless the lists of copies or candidates are too large to be broadcast.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from lootlake.operators.versions import earliest, one_per_key
 from lootlake.session import materialize, temporary_scratch
 
 TOKENS_PER_BUCKET = 3_000_000
-TOKENS_PER_BLOCK = 250_000
+TOKENS_PER_BLOCK, SETS_PER_BLOCK = 250_000, 100
 
 
 def near_duplicate_groups(
@@ -222,15 +223,16 @@ def _verify(
 ) -> DataFrame:
     """The labels (a, b) that links between the probes and targets of one group connect.
 
-    Both sides are (group, doc_id, size, label). Each is cut into blocks of a bounded number of
-    tokens, and one task compares one block of each, so no group is ever gathered.
+    Both sides are (group, doc_id, size, label). Each is cut into blocks of a bounded number of sets
+    and tokens, and one task compares one block of each, so no group is ever gathered.
     """
     is_probe = F.col("is_probe")
     sides = probes.withColumn("is_probe", F.lit(True))
     sides = materialize(sides.unionByName(targets.withColumn("is_probe", F.lit(False))))
 
     def block_count(is_own: Column) -> Column:
-        return F.ceil(F.sum(F.when(is_own, F.col("size"))) / block_size)
+        by_tokens = F.sum(F.when(is_own, F.col("size"))) / block_size
+        return F.ceil(F.greatest(by_tokens, F.count_if(is_own) / SETS_PER_BLOCK))
 
     def blocks(is_own: Column, count: str) -> Column:
         n = F.coalesce(count, F.lit(1))
