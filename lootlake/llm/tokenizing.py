@@ -9,13 +9,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lootlake.llm.batches import bounds_of, chunks, split_words
 
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 500_000
 
 # The Latin, Greek and Cyrillic letters. No two of them are ever composed into one character.
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
@@ -44,24 +45,36 @@ class _WordCache(dict):
     """The packed ids of words, which are encoded when first asked for.
 
     Normalising and splitting cost a tokenizer more than its model does. So a run of plain letters
-    is spelled by table and goes straight to the model, apart from any punctuation after it.
+    is spelled by table and goes straight to the model. Punctuation after it is kept as a word of
+    its own, which makes the cache smaller.
     """
 
     def __init__(self, tokenizer: Tokenizer, spellings: Mapping[str, str], id_type: np.dtype):
         self._tokenizer, self._model, self._id_type = tokenizer, tokenizer.model, id_type
         self._letters, self._spelling = frozenset(spellings), str.maketrans(spellings)
+        self._ignores_case = (
+            string.ascii_uppercase.translate(self._spelling) == string.ascii_lowercase
+        )
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        endings = pc.utf8_ltrim(words, "".join(self._letters))
+        is_plain = pc.equal(pc.ascii_trim(endings, string.punctuation), "")
+        letters = pc.ascii_rtrim(words, string.punctuation)
+        letters = pc.ascii_lower(letters) if self._ignores_case else letters
+        parts = pc.if_else(is_plain, letters, words), pc.if_else(is_plain, endings, "")
+        return pc.binary_join_element_wise(*map(self._look_up, parts), b"")
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        return pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(encoded.indices)
 
     def __missing__(self, word: str) -> bytes:
-        letters = word.rstrip(string.punctuation)
-        if not (letters and self._letters.issuperset(letters)):
-            ids = _packed(self._tokenizer.encode(word, add_special_tokens=False).ids, self._id_type)
-        elif letters == word:
-            tokens = self._model.tokenize(word.translate(self._spelling))
-            ids = _packed([token.id for token in tokens], self._id_type)
+        if word and self._letters.issuperset(word):
+            ids = [token.id for token in self._model.tokenize(word.translate(self._spelling))]
         else:
-            ids = self[letters] + self[word[len(letters) :]]
-        self[word] = ids
-        return ids
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return self.setdefault(word, _packed(ids, self._id_type))
 
 
 class TextEncoder:
@@ -119,9 +132,8 @@ class TextEncoder:
         if len(cache) > MAX_CACHED_WORDS:
             cache.clear()
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        entries = pa.array([*map(cache.__getitem__, vocabulary), self._end], pa.binary())
-        laid_out = entries.take(np.insert(words.codes, np.cumsum(words.counts), len(vocabulary)))
+        entries = pa.concat_arrays([cache.ids_of(words.vocabulary), pa.array([self._end])])
+        laid_out = entries.take(np.insert(words.codes, np.cumsum(words.counts), len(entries) - 1))
         _, word_bounds, data = laid_out.buffers()
         text_bounds = np.frombuffer(word_bounds, np.int32)[bounds_of(words.counts + 1)]
         buffers = [None, pa.py_buffer(text_bounds), data]
