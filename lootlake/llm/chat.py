@@ -16,7 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lootlake.llm.corpus import is_small
 from lootlake.operators.history import with_earlier
+from lootlake.session import materialize
 
 PART = (
     "struct<type: string, text: string, uri: string, "
@@ -122,9 +124,10 @@ def format_conversations(
     """Turn messages (conv_id, turn, role, parts) into one row for each conversation and `segment`.
 
     A conversation continues in a new segment after every `turns_per_segment` messages, so no task
-    has to hold all of it. A row has the `text`, the `loss_spans` of the trained role's text parts
-    in code points from 0, the `attachments` in the order of their numbered placeholders, `n_turns`,
-    and `n_tokens` of all parts once attachments are expanded. A line feed separates parts.
+    has to hold all of it; `is_whole` tells a segment that is the only one. A row has the `text`,
+    the `loss_spans` of the trained role's text parts in code points from 0, the `attachments` in
+    the order of their numbered placeholders, `n_turns`, and `n_tokens` of all parts once
+    attachments are expanded. A line feed separates parts.
 
     Messages are ordered by turn, a null one last, and ties by role and content. Repeated rows are
     all formatted. A null role or text is empty, as is a null or empty list of parts. Messages with
@@ -137,11 +140,12 @@ def format_conversations(
         F.coalesce("role", F.lit("")).alias("role"),
         F.transform(parts, flattener.visit).alias("parts"),
     )
-    order = [F.asc_nulls_last("turn"), "role", "parts"]
-    counted = with_earlier(flat, ["conv_id"], order, earlier=(F.sum, F.lit(1)))
-    pieces = counted.select(
+    turns = Window.partitionBy("conv_id", "segment").orderBy(*_message_order())
+    numbered = _in_segments(flat, turns_per_segment).withColumn("place", F.row_number().over(turns))
+    pieces = numbered.select(
         "conv_id",
-        F.floor(F.coalesce("earlier", F.lit(0)) / turns_per_segment).alias("segment"),
+        "segment",
+        "is_whole",
         "place",
         "role",
         F.size("parts").alias("n_parts"),
@@ -165,7 +169,7 @@ def format_conversations(
         return F.sort_array(F.collect_list(F.when(condition, F.struct(*fields))))
 
     reference = ("number", "part.kind", "part.uri", "start", "part.tokens")
-    return laid_out.groupBy("conv_id", "segment").agg(
+    return laid_out.groupBy("conv_id", "segment", "is_whole").agg(
         F.array_join(listed(F.lit(True), "start", "written")["written"], "").alias("text"),
         listed(is_text & (F.col("role") == trained_role), "start", "end").alias("loss_spans"),
         listed(~is_text, *reference).alias("attachments"),
@@ -174,6 +178,25 @@ def format_conversations(
     )
 
 
+def _message_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("parts")]
+
+
+def _in_segments(messages: DataFrame, size: int) -> DataFrame:
+    """Add `segment` and `is_whole`. Only conversations that are too long are sorted to find it."""
+    keyed = messages.withColumn("key", F.struct("conv_id"))
+    too_long = materialize(keyed.groupBy("key").count().where(F.col("count") > size).drop("count"))
+    whole = {"segment": F.lit(0).cast("long"), "is_whole": F.lit(True)}
+    if too_long.isEmpty():
+        return keyed.withColumns(whole)
+    too_long = F.broadcast(too_long) if is_small(too_long) else too_long
+    long = keyed.join(too_long, "key", "left_semi")
+    counted = with_earlier(long, ["conv_id"], _message_order(), segment=(F.sum, F.lit(1)))
+    split = {"segment": F.floor(F.coalesce("segment", F.lit(0)) / size), "is_whole": F.lit(False)}
+    short = keyed.join(too_long, "key", "left_anti").withColumns(whole)
+    return short.unionByName(counted.withColumns(split).drop("place"))
+
+
 def parse_turns(text: Column) -> Column:
     """Read a formatted text back as an array of (role, text), placeholders included."""
 
@@ -198,29 +221,28 @@ def audit_formatting(formatted: DataFrame) -> DataFrame:
     """Read each conversation back from its formatted text, as digests to compare with the source.
 
     `turns_sha256` covers role, line feed, text, line feed of each turn, and `loss_sha256` the text
-    under the loss mask. SHA-256 cannot be merged, so here a conversation must fit in one row.
+    under the loss mask. SHA-256 cannot be merged, so the segments of a split conversation have to
+    meet here, and must fit in one row. No other text is shuffled.
     """
 
     def plain(turn: Column) -> Column:
         return F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
 
-    read_back = F.struct(
-        "segment",
+    def digest(text: Column) -> Column:
+        is_whole, part = F.col("is_whole"), F.struct("segment", text.alias("text"))
+        joined = F.array_join(F.sort_array(F.collect_list(F.when(~is_whole, part)))["text"], "")
+        return F.coalesce(F.max(F.when(is_whole, F.sha2(text, 256))), F.sha2(joined, 256))
+
+    read_back = formatted.select(
+        "*",
         F.transform(parse_turns(F.col("text")), plain).alias("turns"),
         text_under_loss(F.col("text"), F.col("loss_spans")).alias("trained"),
     )
-    whole = formatted.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("segments"),
+    return read_back.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest(F.array_join("turns", "")).alias("turns_sha256"),
+        F.sum(F.length("trained")).alias("loss_chars"),
+        digest(F.col("trained")).alias("loss_sha256"),
         F.sum(F.length("text")).alias("formatted_chars"),
         F.sum("n_tokens").alias("n_tokens"),
     )
-    turns, trained = F.flatten("segments.turns"), F.array_join("segments.trained", "")
-    return whole.select(
-        "conv_id",
-        F.size(turns).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
-        F.length(trained).cast("long").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_tokens",
-    )
