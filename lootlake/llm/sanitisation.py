@@ -24,7 +24,6 @@ from lootlake.llm.bloom import possibly_among
 from lootlake.llm.corpus import document_key, with_findings
 from lootlake.llm.identifiers import IDENTIFIERS, Identifier
 from lootlake.llm.terms import PUNCTUATION, partial_document_counts, terms_of
-from lootlake.operators.joins import lookup
 from lootlake.session import materialize, temporary_scratch
 
 TERM = "term"
@@ -110,15 +109,22 @@ def risky_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFram
         .where(F.col("n_texts") >= policy.min_texts)
     )
     entities = together.where(F.col("term").isNull()).select("entity", "n_both")
-    pairs = together.where(F.col("term").isNotNull())
-    counts = _possibly_in(partial_document_counts(docs, (terms_of, policy.generalise)), pairs)
-    terms = materialize(counts.groupBy("term").agg(F.sum("n_docs").alias("n_term")))
-    pairs = lookup(lookup(pairs, terms, ["term"]), entities.toDF("entity", "n_entity"), ["entity"])
+    # Of entities that are equally frequent, only a term's closest matters. That leaves even the
+    # commonest term a few rows.
+    closest = materialize(
+        together.where(F.col("term").isNotNull())
+        .join(entities.toDF("entity", "n_entity"), "entity")
+        .groupBy("term", "n_entity")
+        .agg(F.max("n_both").alias("n_both"))
+    )
+    counts = _possibly_in(partial_document_counts(docs, (terms_of, policy.generalise)), closest)
+    terms = counts.groupBy("term").agg(F.sum("n_docs").alias("n_term"))
 
     information = F.log(docs.count() / F.col("n_entity"))
     disclosed = information + F.log(F.col("n_both") / F.col("n_term"))
     return (
-        pairs.groupBy("term")
+        closest.join(terms, "term")
+        .groupBy("term")
         .agg(F.max(F.try_divide(disclosed, information)).alias("disclosure"))
         .where(F.col("disclosure") > policy.max_disclosure)
     )
