@@ -21,7 +21,7 @@ from lootlake.llm.language import keep_identified, learn_languages
 from lootlake.llm.line_dedup import without_repeated_lines
 from lootlake.llm.packing import assemble_sequences, pack_by_mixture
 from lootlake.llm.queries import word_encoder
-from lootlake.session import build_session, materialize, temporary_scratch
+from lootlake.session import build_session, temporary_scratch
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
