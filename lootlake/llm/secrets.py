@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from lootlake.llm.batches import prefer_small_batches
 from lootlake.llm.terms import partial_document_counts
+from lootlake.operators.history import numbered
 from lootlake.session import materialize, temporary_scratch
 
 CONTEXT_CHARS = 48
@@ -74,17 +75,22 @@ class SecretFilter:
 
 def corpus_dictionary(docs: DataFrame, size: int = 20_000) -> list[str]:
     """The `size` words of three or more letters that most documents use, and the placeholders."""
-    common = (
+    words = (
         partial_document_counts(docs)
         .where(F.col("term").rlike(r"\A\p{L}{3,30}\z"))
         .groupBy("term")
         .agg(F.sum("n_docs").alias("n_docs"))
-        .orderBy(F.desc("n_docs"), "term")
-        .take(size)
     )
+    with temporary_scratch(docs.sparkSession):
+        common = _first(words, [F.desc("n_docs"), "term"], size).collect()
     return sorted({*PLACEHOLDER_WORDS, *(row.term for row in common)})
 
 
+def _first(rows: DataFrame, order: list[Column | str], count: int) -> DataFrame:
+    """The first rows by a distributed sort. A `limit` would gather that many from every task."""
+    return numbered(rows, order).where(F.col("place") <= count).drop("place")
+
+
 def train_secret_filter(
     labelled: DataFrame,
     dictionary: Collection[str] = PLACEHOLDER_WORDS,
@@ -99,8 +105,10 @@ def train_secret_filter(
     """
     columns = ["path", "before", "value", "after", "is_secret"]
     usable = labelled.select(*columns).dropna(subset=["value", "is_secret"]).distinct()
-    sample = usable.orderBy(F.xxhash64(*columns, F.lit(seed))).limit(max_findings)
     with temporary_scratch(labelled.sparkSession):
+        draw = F.xxhash64(*columns, F.lit(seed))
+        # One sorted partition makes the forest's own draws the same however the input was split.
+        sample = _first(usable, [draw], max_findings).repartition(1).sortWithinPartitions(draw)
         label = F.col("row.is_secret").cast("double")
         examples = materialize(_features(sample, dictionary).withColumn("label", label))
         if examples.select("label").distinct().count() < 2:
@@ -110,7 +118,11 @@ def train_secret_filter(
             VectorSizeHint(inputCol="shape", size=SHAPE_FEATURES),
             VectorAssembler(inputCols=["shape", "context"], outputCol="features"),
             RandomForestClassifier(
-                numTrees=trees, maxDepth=20, featureSubsetStrategy="onethird", seed=seed
+                numTrees=trees,
+                maxDepth=20,
+                featureSubsetStrategy="onethird",
+                maxMemoryInMB=32,
+                seed=seed,
             ),
         ]
         return SecretFilter(Pipeline(stages=stages).fit(examples), dictionary)
