@@ -52,10 +52,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """How many pieces the best unigram split of each document has in a vocabulary of 32,000."""
+    """Each document's pieces in a vocabulary of 32,000, by the best unigram split and by BPE."""
     model_path = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
     counted = count_tokens(_documents(spark, data_dir), model_path)
-    return counted.select("doc_id", "source", "n_tokens")
+    return counted.select("doc_id", "source", "n_tokens", "n_bpe_tokens")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

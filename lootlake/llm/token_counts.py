@@ -1,33 +1,46 @@
 """Counting the tokens of a unigram vocabulary without producing them.
 
 Aho-Corasick lists the pieces that end at each place of a word. The Viterbi recursion carries only
-the best score and the number of pieces on that path, so there is no lattice and no way back. Ties
-go as in SentencePiece: to the path whose last piece starts first, and to a piece before an unknown.
+the best score and the number of pieces on that path, so there is no way back. Ties go as in
+SentencePiece: to the path whose last piece starts first, and to a piece before an unknown.
+
+A BPE model does not take the best-scoring path, but the only one in which no two neighbours would
+have merged in another way. The same recursion finds its count with that rule in place of the score.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cache, lru_cache
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from lootlake.llm.batches import prefer_small_batches
+from lootlake.llm.batches import bounds_of, chunks, prefer_small_batches, ranges
 
-MAX_CACHED_WORDS = 2**19
+MAX_CACHED_WORDS, MAX_CACHED_PAIRS = 2**19, 2**18
 UNKNOWN_PENALTY = 10.0
 
 # SentencePiece writes a space as this character, at the start of the word that follows it.
 SPACE = "▁"
 
+_COUNTS = ("n_tokens", "n_bpe_tokens")
+_NEVER = -math.inf
+# The code points from which UTF-8 takes one, two, three and four bytes.
+_UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
+# Two numbers precede those of the pieces: for no piece, and for a character that is none.
+_NO_PIECE, _UNKNOWN = 0, 1
+
 
 def as_unigram(model: bytes) -> bytes:
     """A serialised SentencePiece model as a unigram model, which SentencePiece can load as well.
@@ -47,84 +60,228 @@ def as_unigram(model: bytes) -> bytes:
     return proto.SerializeToString()
 
 
-class UnigramCounter:
-    """The length of a text's encoding by a serialised SentencePiece unigram model.
+class _MergeRule:
+    """Which pieces a BPE model can put side by side.
+
+    Such a model keeps merging the two neighbours that make the best piece, the leftmost of equals.
+    A row of pieces is its result just if each two neighbours are the result for their own text.
+    """
+
+    def __init__(self, scores: Mapping[str, float]):
+        if not set("".join(scores)) <= scores.keys():
+            raise ValueError("every character of a BPE piece must be a piece itself")
+        self._scores, spelled = scores, ["", "", *scores]
+        self._steps = cache(self._merge_steps)
+        self._allows = lru_cache(MAX_CACHED_PAIRS)(
+            lambda pair: self._stay_apart(spelled[pair >> 32], spelled[pair % 2**32])
+        )
+
+    def allows(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        pairs = pa.array(lefts.astype(np.int64) << 32 | rights).dictionary_encode()
+        verdicts = np.fromiter(map(self._allows, pairs.dictionary.to_numpy().tolist()), bool)
+        return verdicts[pairs.indices.to_numpy()]
+
+    def _merge_steps(self, piece: str) -> list[tuple[str, str, float]]:
+        """As a piece's characters merge: the first and last symbol, and the next merge's score."""
+        symbols, steps = list(piece), []
+        while True:
+            neighbours = itertools.pairwise(symbols)
+            scores = [self._scores.get(left + right, _NEVER) for left, right in neighbours]
+            steps.append((symbols[0], symbols[-1], best := max(scores, default=_NEVER)))
+            if best == _NEVER:
+                return steps
+            place = scores.index(best)
+            symbols[place] += symbols.pop(place + 1)
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether `right` forms after `left`, with no merge across. Either may be empty."""
+        if not right:
+            return True
+        rights = self._steps(right)
+        forms = rights[-1][0] == right
+        if not left or not forms:
+            return forms
+        lefts, on_left, on_right = self._steps(left), 0, 0
+        while True:
+            (_, tail, left_score), (head, _, right_score) = lefts[on_left], rights[on_right]
+            if left_score < self._scores.get(tail + head, _NEVER) >= right_score:
+                return False
+            if left_score < right_score:
+                on_right += 1
+            elif left_score > _NEVER:
+                on_left += 1
+            else:
+                return True
+
+
+@dataclass(frozen=True)
+class _Step:
+    """The `pieces` that end at some `places`, in runs within `bounds` and longest first.
+
+    A piece extends the path that ends at its place in `origins`, where -1 is the empty path.
+    """
+
+    places: np.ndarray
+    bounds: np.ndarray
+    pieces: np.ndarray
+    origins: np.ndarray
+
 
-    Scores are added in double precision. SentencePiece adds them in single precision, so on a long
-    text it may take two paths for a tie that differ by less than its rounding error.
+class _Paths:
+    """For each place, the last piece and the count of the path that ends there."""
+
+    def __init__(self, costs: np.ndarray, joins_unknowns: bool):
+        self._costs, self._joins_unknowns = costs, joins_unknowns
+        self.endings = np.full(len(costs) + 1, _NO_PIECE, np.int32)
+        self.counts = np.zeros(len(costs) + 1, np.int32)
+
+    def extend(self, step: _Step, is_allowed: np.ndarray) -> None:
+        """Reach each of the step's places by the first piece that is allowed there."""
+        allowed = np.flatnonzero(is_allowed)
+        chosen = allowed[np.searchsorted(allowed, step.bounds[:-1])]
+        pieces, origins = step.pieces[chosen], step.origins[chosen]
+        as_unknown = (
+            self.endings[origins] != _UNKNOWN if self._joins_unknowns else self._costs[step.places]
+        )
+        self.endings[step.places] = pieces
+        added = np.where(pieces == _UNKNOWN, as_unknown, 1)
+        self.counts[step.places] = self.counts[origins] + added
+
+
+class TokenCounter:
+    """The lengths of texts' encodings by a serialised SentencePiece model.
+
+    A character that is no piece costs its bytes, or else joins one unknown token. Scores are added
+    in double precision. SentencePiece adds them in single precision, so on a long text it may take
+    two paths for a tie that differ by less than its rounding error.
     """
 
     def __init__(self, model: bytes):
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
-        kinds = proto.SentencePiece
-        if any(piece.type == kinds.USER_DEFINED for piece in proto.pieces):
+        if any(piece.type == piece.USER_DEFINED for piece in proto.pieces):
             raise ValueError("models with user-defined symbols are not supported")
-        scores = {piece.piece: piece.score for piece in proto.pieces if piece.type == kinds.NORMAL}
-        self._pieces = ahocorasick.Automaton()
-        for piece, score in scores.items():
-            self._pieces.add_word(piece, (len(piece), score))
-        self._pieces.make_automaton()
-        self._known = {piece for piece in scores if len(piece) == 1}
-        self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
-        self._falls_back_to_bytes = proto.trainer_spec.byte_fallback
+        scores, spec = _piece_scores(as_unigram(model)), proto.trainer_spec
+        self._automaton = ahocorasick.Automaton()
+        for number, piece in enumerate(scores, start=_UNKNOWN + 1):
+            self._automaton.add_word(piece, number)
+        self._automaton.make_automaton()
+        self._lengths = np.array([0, 1, *map(len, scores)], np.int32)
+        self._scores = np.array([0, min(scores.values()) - UNKNOWN_PENALTY, *scores.values()])
+        self._merges = _MergeRule(_piece_scores(model)) if spec.model_type == spec.BPE else None
+        self._joins_unknowns = not spec.byte_fallback
         self._normalize = SentencePieceProcessor(model_proto=model).normalize
 
+        alphabet = set("".join(scores))
+        self._gap = next(gap for gap in map(chr, itertools.count(1)) if gap not in alphabet)
         # If no piece reaches from one word into the next, every path passes between the two.
-        spans_words = any(SPACE in piece.lstrip(SPACE) for piece in scores)
-        self._by_word = SPACE in scores and not spans_words
-        self._words = re.compile(f"{SPACE}*+[^{SPACE}]+|{SPACE}+").findall
-        self._count_word = lru_cache(MAX_CACHED_WORDS)(self._viterbi)
-
-    def count(self, text: str) -> int:
-        normalized = self._normalize(text)
-        if self._by_word:
-            return sum(map(self._count_word, self._words(normalized)))
-        return self._viterbi(normalized)
-
-    def _viterbi(self, text: str) -> int:
-        if not self._known.issuperset(text):
-            return self._viterbi_with_unknowns(text)
-        best = [0.0] + [float("-inf")] * len(text)
-        counts = [0] * len(best)
-        # Matches come by their end and then longest first, so the first of equals starts first.
-        for last, (length, score) in self._pieces.iter(text):
-            start = last + 1 - length
-            if (total := best[start] + score) > best[last + 1]:
-                best[last + 1], counts[last + 1] = total, counts[start] + 1
-        return counts[-1]
-
-    def _viterbi_with_unknowns(self, text: str) -> int:
-        """A character that is no piece costs its bytes, or else joins one unknown token."""
-        matches = defaultdict(list)
-        for last, piece in self._pieces.iter(text):
-            matches[last].append(piece)
-        paths = [(0.0, 0, False)]
-        for last, character in enumerate(text):
-            extended = ((paths[-length], score) for length, score in matches[last])
-            options = [(best + score, count + 1, False) for (best, count, _), score in extended]
-            if character not in self._known:
-                score, count, follows_unknown = paths[-1]
-                cost = len(character.encode()) if self._falls_back_to_bytes else not follows_unknown
-                options.append((score + self._unknown_score, count + cost, True))
-            paths.append(max(options, key=lambda path: path[0]))
-        return paths[-1][1]
+        by_word = SPACE in scores and not any(SPACE in piece.lstrip(SPACE) for piece in scores)
+        self._words = re.compile(f"{SPACE}*+[^{SPACE}]+|{SPACE}+" if by_word else "(?s).+").findall
+        self._forget_words()
+
+    def count(self, texts: Sequence[str]) -> pa.StructArray:
+        """(n_tokens, n_bpe_tokens) of each text. Only words that are not cached are split."""
+        if len(self._codes) > MAX_CACHED_WORDS:
+            self._forget_words()
+        # The empty word, which counts 0, gives even an empty text something to add up.
+        by_text = (["", *self._words(self._normalize(text))] for text in texts)
+        codes = [np.fromiter(map(self._codes.__getitem__, words), np.int32) for words in by_text]
+        if new := list(itertools.islice(self._codes, self._counts.shape[1], None)):
+            self._counts = np.hstack([self._counts, list(self._count(new))])
+        firsts, words = bounds_of([len(own) for own in codes])[:-1], np.concatenate(codes)
+        by_score, by_merges = (np.add.reduceat(counts[words], firsts) for counts in self._counts)
+        by_merges = by_merges if self._merges else pa.nulls(len(texts), pa.int64())
+        return pa.StructArray.from_arrays([by_score, by_merges], _COUNTS)
+
+    def _forget_words(self) -> None:
+        self._codes = defaultdict(itertools.count().__next__)
+        self._counts = np.zeros((len(_COUNTS), 0), np.int64)
+
+    def _count(self, words: Sequence[str]) -> Iterator[np.ndarray]:
+        """The counts of words by score and by merges. A place is a character of the joined words.
+
+        Stretches that no piece crosses are independent and advance together, so it takes as many
+        steps as the longest has characters.
+        """
+        text = self._gap + self._gap.join(words)
+        gaps = bounds_of([len(word) + 1 for word in words])[:-1]
+        pieces, bounds = self._matches(text)
+        is_last = self._ends_of_stretches(pieces, bounds, gaps)
+        code_points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        costs = np.searchsorted(_UTF8_STEPS, code_points, "right").astype(np.int8)
+        by_score, by_merges = (_Paths(costs, self._joins_unknowns) for _ in _COUNTS)
+        best = np.zeros(len(text) + 1)
+        for step in self._steps(pieces, bounds, is_last):
+            totals = best[step.origins] + self._scores[step.pieces]
+            best[step.places] = highest = np.maximum.reduceat(totals, step.bounds[:-1])
+            by_score.extend(step, totals == highest.repeat(np.diff(step.bounds)))
+            if self._merges:
+                before = by_merges.endings[step.origins]
+                by_merges.extend(step, self._merges.allows(before, step.pieces))
+        for paths in (by_score, by_merges):
+            paths.counts[gaps] = 0
+            yield np.add.reduceat(paths.counts[:-1] * is_last, gaps, dtype=np.int64)
+
+    def _matches(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces that end at each place, longest first and unknown last, and their bounds."""
+        found = np.fromiter(itertools.chain.from_iterable(self._automaton.iter(text)), np.int32)
+        places, pieces = found[0::2], found[1::2]
+        is_unknown = np.ones(len(text), bool)
+        is_unknown[places[self._lengths[pieces] == 1]] = False
+        sizes = np.bincount(places, minlength=len(text))
+        pieces = np.insert(pieces, np.cumsum(sizes)[is_unknown], _UNKNOWN)
+        return pieces, bounds_of(sizes + is_unknown)
+
+    def _ends_of_stretches(
+        self, pieces: np.ndarray, bounds: np.ndarray, gaps: np.ndarray
+    ) -> np.ndarray:
+        """For each place, whether no token can reach from it to a later one."""
+        places = np.arange(len(bounds) - 1, dtype=np.int32)
+        origins = places - self._lengths[pieces[bounds[:-1]]]
+        is_last = np.minimum.accumulate(origins[:0:-1])[::-1] == places[:-1]
+        if self._joins_unknowns:
+            is_unknown = pieces[bounds[1:] - 1] == _UNKNOWN
+            is_unknown[gaps] = False
+            is_last &= ~(is_unknown[:-1] & is_unknown[1:])
+        return np.append(is_last, True)
+
+    def _steps(
+        self, pieces: np.ndarray, bounds: np.ndarray, is_last: np.ndarray
+    ) -> Iterator[_Step]:
+        """The first places of all stretches, then the second ones, and so on."""
+        places, depth = np.flatnonzero(np.roll(is_last, 1)), 1
+        while len(places):
+            firsts = bounds[places]
+            sizes = bounds[places + 1] - firsts
+            own = pieces[ranges(firsts, sizes)]
+            lengths = self._lengths[own]
+            origins = np.where(lengths < depth, places.repeat(sizes) - lengths, -1)
+            yield _Step(places, bounds_of(sizes), own, origins)
+            places, depth = places[~is_last[places]] + 1, depth + 1
+
+
+def _piece_scores(model: bytes) -> dict[str, float]:
+    pieces = sentencepiece_model_pb2.ModelProto.FromString(model).pieces
+    return {piece.piece: piece.score for piece in pieces if piece.type == piece.NORMAL}
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
-    """Add `n_tokens` to every row, for its whole `text` and without special tokens.
+    """Add `n_tokens` and `n_bpe_tokens` to every row, for its whole `text`, without special tokens.
 
-    The model is read `as_unigram`. Nothing is shuffled, and executors need no access to its file.
-    A null or empty text has 0 tokens. Repeated rows and null ids stay, and a column of that name is
-    replaced.
+    `n_tokens` is the count of the model read `as_unigram`. `n_bpe_tokens` is what a BPE model's own
+    encoder gives, and null for other models. Nothing is shuffled, and executors need no access to
+    the file. A null or empty text has 0 tokens. Repeated rows and null ids stay, and columns of
+    these two names are replaced.
     """
-    model = as_unigram(Path(model_path).read_bytes())
+    model = Path(model_path).read_bytes()
 
-    @F.arrow_udf("long")
+    @F.arrow_udf("n_tokens long, n_bpe_tokens long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = None
         for texts in batches:
-            counter = counter or UnigramCounter(model)
-            yield pa.array([counter.count(text.as_py() or "") for text in texts], pa.int64())
+            counter = counter or TokenCounter(model)
+            for part in chunks(texts):
+                yield counter.count(texts[part].fill_null("").to_pylist())
 
     prefer_small_batches(docs)
-    return docs.withColumn("n_tokens", count(F.col("text").cast("string")))
+    wrapped = docs.drop(*_COUNTS).select(F.struct("*"), count(F.col("text").cast("string")))
+    return wrapped.toDF("row", "counts").select("row.*", "counts.*")

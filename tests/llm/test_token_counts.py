@@ -6,10 +6,11 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from lootlake.llm.corpus import read_table, tokenizer_file
 from lootlake.llm.queries import token_counts
-from lootlake.llm.token_counts import UnigramCounter, as_unigram, count_tokens
+from lootlake.llm.token_counts import TokenCounter, as_unigram, count_tokens
 from tests.llm.support import documents, in_any_order, values
 
 MODEL = "piece_bpe_32k.model"
+COUNTS = ("n_tokens", "n_bpe_tokens")
 
 
 @pytest.fixture(scope="module")
@@ -18,17 +19,30 @@ def unigram_encoder():
     return SentencePieceProcessor(model_proto=as_unigram(Path(tokenizer_file(MODEL)).read_bytes()))
 
 
-def handmade_model(scores):
-    proto = sentencepiece_model_pb2.ModelProto()
+@pytest.fixture(scope="module")
+def both_counts(unigram_encoder):
+    """The lengths of a text by that encoder and by the model as it is."""
+    encoders = unigram_encoder, SentencePieceProcessor(model_file=tokenizer_file(MODEL))
+    return lambda text: [len(encoder.encode(text or "")) for encoder in encoders]
+
+
+def handmade_model(scores, kind="UNIGRAM"):
+    proto = sentencepiece_model_pb2.ModelProto(trainer_spec={"model_type": kind})
     proto.pieces.add(piece="<unk>", type=proto.SentencePiece.UNKNOWN)
     for piece, score in scores.items():
         proto.pieces.add(piece=piece, score=score)
     return proto.SerializeToString()
 
 
+def assert_counts_as_encoded(model, texts, column):
+    encoded = SentencePieceProcessor(model_proto=model).encode(texts)
+    assert TokenCounter(model).count(texts).field(column).tolist() == list(map(len, encoded))
+
+
 def test_a_tie_goes_to_the_path_whose_last_piece_starts_first():
     scores = {"▁": -1, "a": -1, "b": -1, "c": -9, "d": -1, "cd": -1, "abc": -2}
-    assert UnigramCounter(handmade_model(scores)).count("abcd") == len(["▁", "a", "b", "cd"])
+    [counts] = TokenCounter(handmade_model(scores)).count(["abcd"]).tolist()
+    assert counts["n_tokens"] == len(["▁", "a", "b", "cd"])
 
 
 @pytest.mark.parametrize("seed", range(30))
@@ -39,25 +53,40 @@ def test_counts_equal_the_encoder_on_vocabularies_full_of_ties(seed):
     pieces = ["▁", *(draw.choice(["", "▁"]) + stem for stem in stems)]
     model = handmade_model({piece: -draw.randint(1, 3) for piece in pieces})
     assert as_unigram(model) == model
-    counter, encoder = UnigramCounter(model), SentencePieceProcessor(model_proto=model)
-    for size in range(120):
-        text = "".join(draw.choices("aaabbbcc  é", k=size))
-        assert counter.count(text) == len(encoder.encode(text)), text
+    texts = ["".join(draw.choices("aaabbbcc  é", k=size)) for size in range(120)]
+    assert_counts_as_encoded(model, texts, "n_tokens")
+
 
+@pytest.mark.parametrize("seed", range(30))
+def test_merge_counts_equal_the_encoder_on_vocabularies_full_of_ties(seed):
+    draw = random.Random(seed)
+    letters = "abc▁" if seed % 3 == 0 else "abc"
+    stems = ("".join(draw.choices(letters, k=draw.randint(1, 4))) for _ in range(60))
+    pieces = [*"▁abc", *(draw.choice(["", "", "▁"]) + stem for stem in stems)]
+    model = handmade_model({piece: -draw.randint(1, 4) for piece in pieces}, "BPE")
+    texts = ["".join(draw.choices("aaaabbbbccc é\1", k=size)) for size in range(120)]
+    assert_counts_as_encoded(model, texts, "n_bpe_tokens")
 
-def test_counts_equal_the_encoder_on_the_sample_corpus(spark, data_root, unigram_encoder):
+
+def test_counts_equal_the_encoder_on_the_sample_corpus(spark, data_root, both_counts):
     folder = str(data_root / "sf0.01")
     texts = values(read_table(spark, folder, "documents"), "doc_id", "text")
-    assert values(token_counts(spark, folder), "doc_id", "n_tokens") == in_any_order(
-        (doc_id, len(unigram_encoder.encode(text))) for doc_id, text in texts
+    assert values(token_counts(spark, folder), "doc_id", *COUNTS) == in_any_order(
+        (doc_id, *both_counts(text)) for doc_id, text in texts
     )
 
 
-def test_odd_rows(spark, unigram_encoder):
+def test_a_unigram_model_has_no_bpe_count(spark, tmp_path):
+    path = tmp_path / "unigram.model"
+    path.write_bytes(handmade_model({"▁": -1, "a": -1, "aa": -1}))
+    assert values(count_tokens(documents(spark, [(1, "aaa")]), str(path)), *COUNTS) == [(3, None)]
+
+
+def test_odd_rows(spark, both_counts):
     rows = [(1, None), (2, ""), (None, "  a\t\tb \n"), *[(3, "𝔘 naïve 日本語 😀")] * 2]
     rows += [(4, "the quick fox " * 50_000), (5, "ab" * 50_000)]
     counted = count_tokens(documents(spark, rows), tokenizer_file(MODEL))
-    assert values(counted, "doc_id", "n_tokens") == in_any_order(
-        (doc_id, len(unigram_encoder.encode(text or ""))) for doc_id, text in rows
+    assert values(counted, "doc_id", *COUNTS) == in_any_order(
+        (doc_id, *both_counts(text)) for doc_id, text in rows
     )
     assert values(count_tokens(documents(spark, []), tokenizer_file(MODEL)), "n_tokens") == []
