@@ -25,7 +25,7 @@ from lootlake.session import build_session, temporary_scratch
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages that the labels teach.
+    """Keep the documents that are in the languages that the labels teach, or in a mix of them.
 
     A text that is null or has no letter goes. Labels may be null; if all are, nothing else goes.
     """

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lootlake.llm.batches import bounds_of, chunks, prefer_small_batches, ranges
@@ -82,30 +82,45 @@ def identify_languages(docs: DataFrame, models: Sequence[LanguageModel]) -> Data
     A text that is null or has no letter is 'und' with score 0, as is every text without models.
     A tie goes to the first model. Repeated rows stay, and columns of these two names are replaced.
     """
-
-    @F.arrow_udf("lang_pred string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_predict(texts[part], models) for part in chunks(texts)])
-
     prefer_small_batches(docs)
-    # Without this mark, a later filter on the score would make Spark parse each text twice.
-    verdict = predict.asNondeterministic()(F.col("text").cast("string"))
-    wrapped = docs.drop("lang_pred", "score").select(F.struct("*"), verdict).toDF("row", "verdict")
+    wrapped = docs.drop("lang_pred", "score").select(F.struct("*").alias("row"), _verdict(models))
     return wrapped.select("row.*", "verdict.*")
 
 
 def keep_identified(
-    docs: DataFrame, models: Sequence[LanguageModel], min_score: float = 0.5
+    docs: DataFrame,
+    models: Sequence[LanguageModel],
+    min_score: float = 0.5,
+    languages: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, whose language is identified with at least `min_score`.
+    """The rows, unchanged, that are in the wanted `languages`, by default in any learned one.
 
-    Without models there is nothing to judge by, so all rows with a letter stay.
+    The evidence for all wanted languages counts together towards `min_score`, so a text does not go
+    for being torn between two of them. Without models there is nothing to judge by, so all rows
+    with a letter stay. To want a language that was not learned is an error.
     """
+    learned = {model.lang for model in models}
+    wanted = learned if languages is None else set(languages)
+    if not wanted <= learned:
+        raise ValueError(f"no model was learned for {sorted(wanted - learned)}")
     if not models:
         return docs.where(F.col("text").rlike(_LETTER))
-    judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), models)
-    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return judged.where(is_known).select("row.*")
+    prefer_small_batches(docs)
+    judged = docs.select(F.struct("*").alias("row"), _verdict(models, wanted))
+    lang, score = F.col("verdict.lang_pred"), F.col("verdict.score")
+    is_wanted = lang.isin(sorted(wanted - {UNDETERMINED})) & (score >= min_score)
+    return judged.where(is_wanted).select("row.*")
+
+
+def _verdict(models: Sequence[LanguageModel], pooled: Collection[str] = ()) -> Column:
+    """(lang_pred, score) of `text`, counting the evidence for `pooled` with the winner's."""
+
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_predict(texts[part], models, pooled) for part in chunks(texts)])
+
+    # Without this mark, a later filter on the score would make Spark parse each text twice.
+    return predict.asNondeterministic()(F.col("text").cast("string")).alias("verdict")
 
 
 def _draw_passages(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
@@ -221,7 +236,9 @@ def _parse_lanes(steps: np.ndarray, model: LanguageModel) -> np.ndarray:
     return phrases
 
 
-def _predict(texts: pa.Array, models: Sequence[LanguageModel]) -> pa.StructArray:
+def _predict(
+    texts: pa.Array, models: Sequence[LanguageModel], pooled: Collection[str]
+) -> pa.StructArray:
     winners, scores = np.full(len(texts), len(models)), np.zeros(len(texts))
     has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False)
     judged = np.flatnonzero(has_letter.to_numpy(zero_copy_only=False))
@@ -233,6 +250,8 @@ def _predict(texts: pa.Array, models: Sequence[LanguageModel]) -> pa.StructArray
         costs = phrases * (bits_per_phrase / bits_per_phrase.max())
         winners[judged] = best = costs.argmin(axis=0)
         continued = 1 - phrases[best, np.arange(len(judged))] / lengths
-        scores[judged] = continued / np.exp(costs.min(axis=0) - costs).sum(axis=0)
+        evidence = np.exp(costs.min(axis=0) - costs)
+        counts = [(best == place) | (model.lang in pooled) for place, model in enumerate(models)]
+        scores[judged] = continued * (evidence * counts).sum(axis=0) / evidence.sum(axis=0)
     names = pa.array([*(model.lang for model in models), UNDETERMINED])
     return pa.StructArray.from_arrays([names.take(winners), scores], ["lang_pred", "score"])

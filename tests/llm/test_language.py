@@ -78,6 +78,21 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert values(found, "lang_pred", "score") == [("a", pytest.approx(10 / 11 / 2))] * 2
 
 
+def test_a_text_that_is_torn_between_wanted_languages_stays(spark):
+    twins = documents(spark, [(1, "same text", "b"), (2, "same text", "a")])
+    alike = language.learn_languages(twins)
+    assert values(language.keep_identified(twins, alike), "doc_id") == [(1,), (2,)]
+    assert values(language.keep_identified(twins, alike, languages=["a"]), "doc_id") == []
+
+
+def test_only_the_wanted_languages_stay(spark, models):
+    docs = documents(spark, [(1, prose(own, 30, 99), lang) for lang, own in SYLLABLES.items()])
+    kept = language.keep_identified(docs, models, languages=["el", "zh"])
+    assert values(kept, "lang") == [("el",), ("zh",)]
+    with pytest.raises(ValueError, match="no model"):
+        language.keep_identified(docs, models, languages=["xx"])
+
+
 def test_empty_tables(spark, models):
     assert language.learn_languages(documents(spark, [])) == []
     assert values(language.identify_languages(documents(spark, []), models), "score") == []
