@@ -172,16 +172,17 @@ def settle_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Give every open entry its `outcome` and totals, holding one account at a time.
 
     Rows arrive sorted by player. A player's opening balances and the settled entries that have to
-    be remembered come first, and then the open entries in the order of the log. A commit that
-    succeeds is given the costs of its hold in `paid`.
+    be remembered come first, and then the open entries in the order of the log, each with what was
+    `credited` just before it. A commit that succeeds is given the costs of its hold in `paid`.
     """
     owner, account = None, Account()
     for batch in batches:
         names = ("player_id", "operation", "idempotency_key", "compensates", "outcome")
         times = _values(batch["ts"].cast(pa.int64()).fill_null(0))
-        rows = zip(*(_values(batch[name]) for name in names), _cost_lists(batch["costs"]), times)
+        amounts = (_cost_lists(batch[name]) for name in ("costs", "credited"))
+        rows = zip(*(_values(batch[name]) for name in names), *amounts, times)
         results = []
-        for player, operation, key, compensates, settled_as, costs, at in rows:
+        for player, operation, key, compensates, settled_as, costs, credited, at in rows:
             if player != owner:
                 owner, account = player, Account()
             if operation == OPENING:
@@ -191,6 +192,7 @@ def settle_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             elif settled_as:
                 account.remember(operation, key, costs, compensates, settled_as)
             else:
+                account.move("gather", credited)
                 account.holds.expire(at)
                 if operation in HOLD_OPERATIONS:
                     outcome = account.transact(operation, key, costs, at)
@@ -199,7 +201,7 @@ def settle_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 paid = account.holds.costs[key] if outcome == "committed" else None
                 results.append((outcome, account.total, account.holds.total, paid))
         if results:
-            settled = batch.filter(batch["seq"].is_valid()).drop_columns(["outcome"])
+            settled = batch.filter(batch["seq"].is_valid()).drop_columns(["outcome", "credited"])
             added = {"outcome": batch["outcome"].type, "total_after": pa.int64()}
             added |= {"held_after": pa.int64(), "paid": batch["costs"].type}
             for (name, kind), values in zip(added.items(), zip(*results)):

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lootlake.functions.numbers import floor_div, or_zero
 from lootlake.functions.text import is_filled
 from lootlake.functions.times import shift
-from lootlake.operators.history import with_earlier
 from lootlake.operators.joins import union_all
 from lootlake.plans.economy.account import (
     EFFECTIVE,
@@ -26,6 +25,7 @@ from lootlake.plans.economy.commands import (
     LOG_ORDER,
     well_formed,
 )
+from lootlake.plans.economy.credits import decide_credits, is_credit, open_turns, with_credits
 from lootlake.session import materialize, portable
 
 ENTRIES_PER_WAVE = 1_000_000
@@ -107,19 +107,20 @@ def _settle_wave(entries: DataFrame, balances: DataFrame, earlier: DataFrame | N
     )
     players = entries.select("player_id").distinct()
     parts = [
-        entries.select(*ENTRY_COLUMNS, F.lit(None).cast("string").alias("outcome")),
+        entries.select(*ENTRY_COLUMNS, "credited", F.lit(None).cast("string").alias("outcome")),
         balances.join(players, "player_id", "left_semi").select(
             "player_id", F.lit(OPENING).alias("operation"), F.array(line).alias("costs")
         ),
     ]
     if earlier is not None:
         parts.append(_memories(earlier, with_mentioned_key(entries), entries))
+    is_commit = F.col("operation") == "commit"
     return (
         union_all(parts)
         .repartition("player_id")
         .sortWithinPartitions("player_id", *map(F.asc_nulls_first, LOG_ORDER))
         .mapInArrow(portable(settle_in_order), f"{SETTLED_ENTRY}, paid {_COSTS}")
-        .withColumn("costs", F.coalesce("paid", "costs"))
+        .withColumn("costs", F.when(is_commit, F.col("paid")).otherwise(F.col("costs")))
         .drop("paid")
     )
 
@@ -133,29 +134,49 @@ def settle(
     """The `open_entries` with their outcomes, given opening balances and any `earlier` results.
 
     A spend takes all its costs or none, and nothing that is held. A replay does nothing, and a
-    compensation that overtakes its spend cancels it. Players are settled in parallel. One with more
-    than `entries_per_wave` entries is settled in successive waves, with balances and remembered
-    keys carried between them in tables, so no task has to hold more than that and a lost executor
-    costs only one wave.
+    compensation that overtakes its spend cancels it. Players are settled in parallel. If one has
+    more than `entries_per_wave` entries, all credits that cannot fail are first decided in
+    parallel too, and only the other entries are settled in order.
     """
     entries = materialize(entries)
-    busiest = entries.groupBy("player_id").count().agg(or_zero(F.max("count"))).first()[0]
-    if busiest <= entries_per_wave:
-        return _settle_wave(entries, balances, earlier)
+    if _most_entries(entries) <= entries_per_wave:
+        uncredited = entries.withColumn("credited", F.array().cast(_COSTS))
+        return _settle_wave(uncredited, balances, earlier)
 
-    turns = with_earlier(entries, ["player_id"], LOG_ORDER, turn=(F.sum, F.lit(1)))
-    waves = turns.select(*ENTRY_COLUMNS, floor_div(or_zero("turn"), entries_per_wave).alias("wave"))
+    claims = entries.where(~is_credit())
+    claims = claims if earlier is None else union_all([claims, earlier])
+    contested = with_mentioned_key(claims).select("player_id", "key")
+    turns = materialize(decide_credits(entries, contested))
+    settled = _settle_in_waves(open_turns(turns), balances, earlier, entries_per_wave)
+    return with_credits(settled, turns, balances)
+
+
+def _most_entries(entries: DataFrame) -> int:
+    return entries.groupBy("player_id").count().agg(or_zero(F.max("count"))).first()[0]
+
+
+def _settle_in_waves(
+    turns: DataFrame, balances: DataFrame, earlier: DataFrame | None, size: int
+) -> DataFrame:
+    """Settle `size` turns of every player at a time.
+
+    Balances and remembered keys are carried from wave to wave in tables, so no task has to hold
+    more than that and a lost executor costs only one wave.
+    """
+    waves = turns.select(*ENTRY_COLUMNS, "credited", floor_div(F.col("turn"), size).alias("wave"))
     waves, wave = materialize(waves, partition_by=["wave"]), F.col("wave")
     later_uses = with_mentioned_key(waves.where(wave > 0)).groupBy("player_id", "key")
     last_uses = materialize(later_uses.agg(F.max(wave).alias("wave")))
     results = []
-    for number in range(math.ceil(busiest / entries_per_wave)):
+    for number in range(math.ceil(_most_entries(waves) / size) or 1):
         settled = materialize(_settle_wave(waves.where(wave == number), balances, earlier))
         results.append(settled)
         known = settled if earlier is None else union_all([settled, earlier])
         following = waves.where(wave == number + 1)
         earlier = materialize(_memories(known, last_uses.where(wave > number), following))
         unfinished = following.select("player_id").distinct()
-        closing = add_up(balances, balance_changes(settled))
+        moved = balance_changes(settled)
+        credited = waves.where(wave == number).select("player_id", F.inline("credited"))
+        closing = add_up(balances, moved, credited.toDF(*moved.columns))
         balances = materialize(closing.join(unfinished, "player_id", "left_semi"))
     return union_all(results)
