@@ -11,16 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootlake.functions.numbers import or_zero
-from lootlake.functions.times import time_slice
+from lootlake.functions.times import shift, time_slice
 from lootlake.operators.joins import union_all
-from lootlake.plans.economy.commands import LOG_ORDER
+from lootlake.plans.economy.commands import HOLD_LIFETIME, LOG_ORDER
 from lootlake.plans.economy.inventories import inventory_balances
 from lootlake.plans.economy.settlement import (
     ENTRY_COLUMNS,
     SETTLED_ENTRY,
     add_up,
     balance_changes,
-    open_entries,
     settle,
     with_mentioned_key,
 )
@@ -84,13 +83,13 @@ def reopen_accounts(transaction: Transaction, landing: Landing) -> None:
 
 
 def settle_requests(transaction: Transaction, batch: DataFrame) -> None:
-    """Settle a batch's unseen requests, keeping one outcome per request in the journal.
+    """Settle the unseen ones of a batch of open entries, keeping each outcome in the journal.
 
     A late request rewinds its player alone: what they did after it is undone and settled again
     behind it. Keys are remembered for good.
     """
     transaction.create(*TABLES)
-    arrived = materialize(transaction.absent(JOURNAL, _with_hour(open_entries(batch))))
+    arrived = materialize(transaction.absent(JOURNAL, _with_hour(batch)))
     first_hour = arrived.agg(F.min("hour")).first()[0]
     if first_hour is None:
         return
@@ -102,7 +101,8 @@ def settle_requests(transaction: Transaction, batch: DataFrame) -> None:
         undone = materialize(recent.join(rewinds, "player_id").where(position > F.col("rewind_to")))
         entries = union_all(rows.select(*ENTRY_COLUMNS) for rows in (arrived, undone))
         keys = with_mentioned_key(entries).select("player_id", "key")
-        hours = transaction.read_matching(KEY_HOURS, keys)
+        named = transaction.read_matching(KEY_HOURS, keys).select("player_id", "hour")
+        hours = named.union(_hours_of_lasting_holds(rewinds))
         history = transaction.read_near(JOURNAL, hours).join(rewinds, "player_id")
         earlier = history.where(position < F.col("rewind_to"))
     _settle_again(transaction, entries, undone, earlier)
@@ -113,6 +113,12 @@ def _with_hour(entries: DataFrame) -> DataFrame:
     return entries.withColumn("hour", time_slice("ts", _HOUR))
 
 
+def _hours_of_lasting_holds(rewinds: DataFrame) -> DataFrame:
+    """The (player_id, hour) in which a hold that lasts until a rewind can have been prepared."""
+    ends = F.array(shift("rewind_to.ts", -HOLD_LIFETIME), "rewind_to.ts")
+    return _with_hour(rewinds.select("player_id", F.explode(ends).alias("ts"))).drop("ts")
+
+
 def _settle_again(
     transaction: Transaction, entries: DataFrame, undone: DataFrame, earlier: DataFrame | None
 ) -> None:

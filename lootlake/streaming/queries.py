@@ -7,7 +7,7 @@ resulting table; with `Pace(every=...)` it runs until it is stopped.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lootlake.functions.times import utc, utc_now
 from lootlake.operators.joins import union_all
 from lootlake.plans.defaults import TELEMETRY_NOW
+from lootlake.plans.economy.settlement import open_entries, open_entries_and_holds
 from lootlake.plans.logs.store import LOG_STORE, LogSearch
 from lootlake.plans.registry.instances import live_instances, subscribers_by_topic
 from lootlake.plans.warehouse.tables import BOOKKEEPING, FACT_PLAYER_ACTION, FACT_TRADE
@@ -149,15 +150,37 @@ def stream_settle_ledger(
     New inventories are taken in with each batch, and once more when the backlog is drained.
     """
     landing, store = _open(spark, data_dir, store_dir, *ledger.TABLES)
+    _run_settlement(landing, store, "settlement", open_entries, pace)
+    return ledger.balances(store.snapshot())
+
+
+def stream_settle_ledger_with_holds(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = DRAIN_ONCE
+) -> DataFrame:
+    """Settle prepares, commits and aborts too as they arrive, and return each request's outcome.
 
+    It can take over the store of `stream_settle_ledger`, to which all holds are then late requests.
+    """
+    landing, store = _open(spark, data_dir, store_dir, *ledger.TABLES)
+    _run_settlement(landing, store, "settlement_with_holds", open_entries_and_holds, pace)
+    journal = store.read(ledger.JOURNAL)
+    return journal.select("seq", "player_id", "outcome", "total_after", "held_after")
+
+
+def _run_settlement(
+    landing: Landing,
+    store: Store,
+    name: str,
+    entries_of: Callable[[DataFrame], DataFrame],
+    pace: Pace,
+) -> None:
     def settle(transaction: Transaction, batch: DataFrame) -> None:
         ledger.reopen_accounts(transaction, landing)
-        ledger.settle_requests(transaction, batch)
+        ledger.settle_requests(transaction, entries_of(batch))
 
-    run_stream(landing, "ledger_commands", store, "settlement", settle, pace)
+    run_stream(landing, "ledger_commands", store, name, settle, pace)
     with batch_transaction(store) as transaction:
         ledger.reopen_accounts(transaction, landing)
-    return ledger.balances(store.snapshot())
 
 
 def stream_health_alerts(

@@ -5,6 +5,7 @@ import random
 from lootlake.plans.economy.inventories import inventory_balances
 from lootlake.plans.economy.queries import settle_ledger_with_holds
 from lootlake.plans.economy.settlement import open_entries_and_holds, settle
+from lootlake.streaming.queries import stream_settle_ledger, stream_settle_ledger_with_holds
 from tests.rows import TICK, command, inventory
 from tests.support import tuples
 
@@ -66,3 +67,28 @@ def test_holds_carry_over_from_wave_to_wave(spark, landing):
     entries = open_entries_and_holds(landing.rows("ledger_commands"))
     opening = inventory_balances(landing.current("inventories"))
     assert tuples(settle(entries, opening, entries_per_wave=14), *whole.columns) == tuples(whole)
+
+
+def test_a_stream_honours_holds_from_the_hour_before_and_late_aborts(spark, landing, store):
+    def after(*commands):
+        landing.add("ledger_commands", *commands)
+        settled = stream_settle_ledger_with_holds(spark, landing.folder, store.path)
+        return tuples(settled, "seq", "outcome", "total_after", "held_after")[1:]
+
+    landing.add("inventories", inventory("p", 0, timber=10))
+    assert after(command(1, 3590, "prepare", "a", [("timber", 6)])) == []
+    spend, rejected = command(3, 3610, "spend", "b", [("timber", 5)]), "rejected_insufficient"
+    assert after(spend) == [(3, rejected, 10, 6)]
+    assert after(command(4, 3620, "commit", "a")) == [(3, rejected, 10, 6), (4, "committed", 4, 0)]
+    assert after(command(2, 3600, "abort", "a")) == [
+        (2, "aborted", 10, 0),
+        (3, "applied", 5, 0),
+        (4, "tx_aborted", 5, 0),
+    ]
+
+
+def test_a_stream_that_takes_over_a_store_without_holds_equals_the_batch(spark, data_root, store):
+    folder = str(data_root / "sf0.01")
+    stream_settle_ledger(spark, folder, store.path)
+    streamed = stream_settle_ledger_with_holds(spark, folder, store.path)
+    assert tuples(streamed) == tuples(settle_ledger_with_holds(spark, folder))
