@@ -28,11 +28,14 @@ def is_credit() -> Column:
     return (operation == "gather") | ((operation == "refund") & F.col("compensates").isNull())
 
 
-def decide_credits(entries: DataFrame, contested: DataFrame) -> DataFrame:
+def decide_credits(
+    entries: DataFrame, contested: DataFrame, lasting: DataFrame | None = None
+) -> DataFrame:
     """Give an `outcome` to the credits that are not under a `contested` (player_id, key).
 
     The other entries stay open. Every row gets its `turn`, which is how many of its player's open
     entries precede it, and the amount that they have `gained` from decided credits after it.
+    `lasting` are earlier holds (player_id, ts) that may last when their player's log `resumes_at`.
     """
     position = F.struct(*LOG_ORDER)
     firsts = entries.where(is_credit()).groupBy(*_KEY).agg(F.min(position).alias("first"))
@@ -46,7 +49,7 @@ def decide_credits(entries: DataFrame, contested: DataFrame) -> DataFrame:
     )
     gain = or_zero(F.when(F.col("outcome").isin(*EFFECTIVE), array_sum(F.col("costs.amount"))))
     counted = with_earlier(
-        materialize(union_all([decided, _expiries(entries)])),
+        materialize(union_all([decided, _hold_readings(entries, lasting)])),
         ["player_id"],
         LOG_ORDER,
         turn=(F.sum, F.col("outcome").isNull().cast("long")),
@@ -55,12 +58,17 @@ def decide_credits(entries: DataFrame, contested: DataFrame) -> DataFrame:
     return counted.withColumns({"turn": or_zero("turn"), "gained": or_zero("gained") + gain})
 
 
-def _expiries(entries: DataFrame) -> DataFrame:
-    """A commit without a key wherever a hold may lapse. It does nothing but tell what is held."""
-    lapses = entries.where(F.col("operation") == "prepare").select(
-        "player_id", shift("ts", HOLD_LIFETIME).alias("ts")
-    )
-    return lapses.distinct().withColumns(
+def _hold_readings(entries: DataFrame, lasting: DataFrame | None) -> DataFrame:
+    """Commits without a key, which do nothing but tell what is held.
+
+    One stands wherever a hold may lapse, and one before all entries of a player who brings a hold.
+    """
+    lapse = shift("ts", HOLD_LIFETIME).alias("ts")
+    instants = entries.where(F.col("operation") == "prepare").select("player_id", lapse)
+    if lasting is not None:
+        ends = F.explode(F.array("resumes_at", lapse))
+        instants = instants.union(lasting.select("player_id", ends))
+    return instants.distinct().withColumns(
         {"seq": F.lit(_BEFORE_EVERY_SEQ), "operation": F.lit("commit")}
     )
 

@@ -75,6 +75,15 @@ def with_mentioned_key(entries: DataFrame) -> DataFrame:
     return entries.withColumn("key", F.explode(keys))
 
 
+def _lasting_holds(settled: DataFrame, following: DataFrame) -> DataFrame:
+    """The settled prepares whose time has not run out when their player's log `resumes_at`."""
+    return (
+        settled.where(F.col("outcome") == "prepared")
+        .join(following.groupBy("player_id").agg(F.min("ts").alias("resumes_at")), "player_id")
+        .where(shift("ts", HOLD_LIFETIME) > F.col("resumes_at"))
+    )
+
+
 def _memories(settled: DataFrame, keys: DataFrame, following: DataFrame) -> DataFrame:
     """What settled entries did to the given (player_id, key), and the holds that may still last.
 
@@ -90,12 +99,7 @@ def _memories(settled: DataFrame, keys: DataFrame, following: DataFrame) -> Data
         F.when(outcome == "prepared", F.col("ts")).alias("ts"),
         *(F.when(took_effect, F.col(name)).alias(name) for name in ("idempotency_key", "costs")),
     )
-    lasting = (
-        settled.where(outcome == "prepared")
-        .join(following.groupBy("player_id").agg(F.min("ts").alias("resumes_at")), "player_id")
-        .where(shift("ts", HOLD_LIFETIME) > F.col("resumes_at"))
-        .select("player_id", "idempotency_key")
-    )
+    lasting = _lasting_holds(settled, following).select("player_id", "idempotency_key")
     keys = keys.select("player_id", "key").union(lasting).distinct()
     wanted = with_mentioned_key(traces).join(keys, keys.columns, "left_semi")
     return wanted.drop("key").distinct()
@@ -146,7 +150,8 @@ def settle(
     claims = entries.where(~is_credit())
     claims = claims if earlier is None else union_all([claims, earlier])
     contested = with_mentioned_key(claims).select("player_id", "key")
-    turns = materialize(decide_credits(entries, contested))
+    lasting = None if earlier is None else _lasting_holds(earlier, entries)
+    turns = materialize(decide_credits(entries, contested, lasting))
     settled = _settle_in_waves(open_turns(turns), balances, earlier, entries_per_wave)
     return with_credits(settled, turns, balances)
 

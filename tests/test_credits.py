@@ -59,3 +59,25 @@ def test_a_credit_under_a_key_of_earlier_results_is_a_replay(spark, landing):
     earlier = settle(entries.where("seq = 0"), opening)
     settled = settle(entries.where("seq > 0"), opening, earlier, 1)
     assert tuples(settled, *RESULT) == [(1, "already_applied", 2, 0), (2, "applied", 3, 0)]
+
+
+def test_credits_see_the_holds_of_earlier_results_at_any_wave_size(spark, landing):
+    # After each player's prepare of 6 at second 0: second, operation, key, and what is then held.
+    scripts = {
+        "gathers": [(0, "gather", "a", 6), (60 - TICK, "refund", "b", 6), (60, "gather", "c", 0)],
+        "spends": [(10, "spend", "a", 6), (70, "gather", "b", 0)],
+        "aborts": [(10, "gather", "a", 6), (20, "abort", "h", 0), (30, "gather", "b", 0)],
+        "adds": [(0, "prepare", "i", 7), (10, "gather", "a", 7), (60, "gather", "b", 0)],
+        "waits": [(60, "gather", "a", 0)],
+    }
+    steps = list(enumerate(((who, *step) for who in scripts for step in scripts[who]), 10))
+    landing.add("inventories", *(inventory(who, 0, timber=10) for who in scripts))
+    entries, opening = entries_and_opening(
+        landing,
+        [command(seq, 0, "prepare", "h", [("timber", 6)], who) for seq, who in enumerate(scripts)]
+        + [command(seq, *step, [("timber", 1)], who) for seq, (who, *step, _) in steps],
+    )
+    earlier, later = settle(entries.where("seq < 10"), opening), entries.where("seq >= 10")
+    in_waves = tuples(settle(later, opening, earlier, 2), *RESULT)
+    assert [row[-1] for row in in_waves] == [step[-1] for _, step in steps]
+    assert in_waves == tuples(settle(later, opening, earlier), *RESULT)
