@@ -1,9 +1,9 @@
 """Removing personal identifiers together with the terms that would give them away.
 
 Each identifier that the patterns find is a protected entity c, worth IC(c) = -log p(c) bits. A term
-t near it discloses PMI(c, t) = log p(c, t) / p(c) p(t) of them, where probabilities are shares of
-all documents (Sánchez and Batet, "C-sanitized", 2016). A term that discloses too much is replaced
-by a more general one, or removed if even that discloses too much.
+t of its documents discloses PMI(c, t) = log p(c, t) / p(c) p(t) of them, where probabilities are
+shares of all documents (Sánchez and Batet, "C-sanitized", 2016). A term that discloses too much is
+replaced by a more general one, or removed if even that discloses too much.
 """
 
 from __future__ import annotations
@@ -40,8 +40,9 @@ _CHUNK_BYTES = 2**19
 class Policy:
     """What is protected and how strictly.
 
-    A term co-occurs with an entity within `window_terms` of a mention. It is risky if it does so
-    in `min_texts` different texts and discloses more than `max_disclosure` of the entity's bits.
+    A term co-occurs with an entity anywhere in a document that mentions it. It is risky if it does
+    so in `min_texts` different texts and discloses more than `max_disclosure` of the entity's bits.
+    Any rare word may share one text by chance, so there it must be within `window_terms` as well.
     Its generalisation is its entry in `broader`, else its first `stem_chars` characters and '*'.
     Risky terms go from all documents that have an identifier or, if `everywhere`, from all.
     """
@@ -100,20 +101,22 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def risky_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
     """(term, disclosure) for the terms and generalisations that disclose too much of an entity."""
-    together = materialize(
+    near = materialize(
         exposed.mapInArrow(
-            partial(_cooccurrences, policy=policy), "text_hash long, entity string, term string"
+            partial(_neighbours, policy=policy), "text_hash long, entity string, term string"
         )
         .groupBy("entity", "term")
         .agg(F.count("*").alias("n_both"), F.count_distinct("text_hash").alias("n_texts"))
         .where(F.col("n_texts") >= policy.min_texts)
     )
-    entities = together.where(F.col("term").isNull()).select("entity", "n_both")
+    entities = near.where(F.col("term").isNull()).select("entity", "n_both")
     # Of entities that are equally frequent, only a term's closest matters. That leaves even the
     # commonest term a few rows.
     closest = materialize(
-        together.where(F.col("term").isNotNull())
+        near.where(F.col("term").isNotNull())
         .join(entities.toDF("entity", "n_entity"), "entity")
+        .select("term", "n_entity", "n_both")
+        .union(_recurring_pairs(exposed, policy))
         .groupBy("term", "n_entity")
         .agg(F.max("n_both").alias("n_both"))
     )
@@ -130,6 +133,41 @@ def risky_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFram
     )
 
 
+def _recurring_pairs(exposed: DataFrame, policy: Policy) -> DataFrame:
+    """(term, n_entity, n_both) wherever several texts have a term and an entity, however far apart.
+
+    Entities in the very same texts have the same counts, so one stands for them all. A list of
+    addresses would else be multiplied by its words.
+    """
+    recurs = F.col("n_texts") >= max(policy.min_texts, 2)
+    n_texts, n_docs = F.count("*").alias("n_texts"), F.sum("copies")
+    texts = exposed.select("doc.text_hash", "text", "mentions")
+    named = (
+        texts.select("text_hash", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+        .groupBy("entity", "text_hash")
+        .agg(F.count("*").alias("copies"))
+    )
+    entities = (
+        named.groupBy("entity")
+        .agg(n_docs.alias("n_entity"), n_texts, F.bit_xor("text_hash").alias("texts_hash"))
+        .where(recurs)
+        .groupBy("n_entity", "texts_hash")
+        .agg(F.min("entity").alias("entity"))
+    )
+    links = materialize(named.join(entities.drop("texts_hash"), "entity"))
+    return (
+        texts.join(links, "text_hash", "left_semi")
+        .dropDuplicates(["text_hash"])
+        .mapInArrow(partial(_vocabularies, policy=policy), "text_hash long, terms array<string>")
+        .join(links, "text_hash")
+        .select("entity", "n_entity", "copies", F.explode(F.array_distinct("terms")).alias("term"))
+        .groupBy("entity", "n_entity", "term")
+        .agg(n_docs.alias("n_both"), n_texts)
+        .where(recurs)
+        .select("term", "n_entity", "n_both")
+    )
+
+
 def _possibly_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     hashed = (side.withColumn("hash", F.xxhash64("term")) for side in (rows, wanted))
     return possibly_among(*hashed, "hash").drop("hash")
@@ -175,8 +213,20 @@ def _free_words(text: str | None, mentions: list[dict]) -> tuple[list[str], np.n
     return [match[0] for match in free], np.array([match.start() for match in free], np.int64)
 
 
-def _cooccurrences(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
-    """Each document's distinct (entity, term) pairs. A null term counts the entity itself."""
+def _vocabularies(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
+    """Two rows for each text: its terms outside all mentions, and their generalisations."""
+    for batch in batches:
+        for part in chunks(batch["text"], _CHUNK_BYTES):
+            texts, mentions = batch["text"][part].to_pylist(), batch["mentions"][part].to_pylist()
+            by_text = [sorted(set(words)) for words, _ in map(_free_words, texts, mentions)]
+            words = pa.array(by_text, pa.list_(pa.string()))
+            for form in (terms_of, policy.generalise):
+                terms = pa.ListArray.from_arrays(words.offsets, form(words.values))
+                yield pa.record_batch({"text_hash": batch["text_hash"][part], "terms": terms})
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
+    """Each document's distinct (entity, term near it). A null term counts the entity itself."""
     for batch in batches:
         for part in chunks(batch["text"], _CHUNK_BYTES):
             rows = []

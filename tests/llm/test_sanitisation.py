@@ -87,6 +87,23 @@ def test_policy_sets_the_limit_the_taxonomy_and_the_reach(spark):
     assert texts[199] == "Greetings from [place]!"
 
 
+def test_terms_count_however_far_they_stand_from_an_identifier(spark):
+    body = "and so on " * 20
+    cases = [
+        (f"Dear Quilla, {body}a q@example.org", f"Dear [qui*], {body}a [EMAIL]"),
+        (f"Dear Quilla, {body}b q@example.org", f"Dear [qui*], {body}b [EMAIL]"),
+        (f"{body}Zyx z@example.org 10.0.0.1", f"{body}[REMOVED] [EMAIL] [IP]"),
+        (f"Zyx {body}z@example.org 10.0.0.1", f"[REMOVED] {body}[EMAIL] [IP]"),
+        *[(f"z@example.org 10.0.0.1 {body}Zyx", f"[EMAIL] [IP] {body}[REMOVED]")] * 3,
+        # One text, however often it is copied, does not tie a distant word to an address.
+        *[(f"Wombat {body}w@example.org", f"Wombat {body}[EMAIL]")] * 3,
+        (f"{body}w@example.org", f"{body}[EMAIL]"),
+    ]
+    corpus = [text for text, _ in cases] + ["dear a b and so on quite"] * 200
+    texts = dict(values(sanitise(documents(spark, enumerate(corpus))), "doc_id", "text"))
+    assert [texts[number] for number in range(len(cases))] == [text for _, text in cases]
+
+
 def test_odd_rows(spark):
     hostile = "a" * 300_000 + " @ " + "1" * 300_000 + ".5 "
     cases = [
