@@ -140,13 +140,14 @@ class Snapshot:
         given = (field for field in table.schema if field.name in {*table.key} & {*keys.columns})
         typed = keys.select(*(F.col(field.name).try_cast(field.dataType) for field in given))
         found = typed.agg(*map(F.collect_set, sought.values())).first()
+        if not all(found):
+            return self._scan(table, [])
         wanted = dict(zip(sought, map(set, found)))
-        locators = wanted.pop(_LOCATOR, None)
+        rows, locators = self._scan(table, folders), wanted.get(_LOCATOR)
+        if table.partition in wanted:
+            rows = rows.where(sought[table.partition].isin(wanted[table.partition]))
         if table.buckets > 1:
-            wanted[_BUCKET] = {str(value % table.buckets) for value in locators}
-        for level, values in wanted.items():
-            folders = [folder for folder in folders if _level_values(folder)[level] in values]
-        rows = self._scan(table, folders if all(found) else [])
+            rows = rows.where(F.col(_BUCKET).isin({value % table.buckets for value in locators}))
         if locators and len(locators) <= MAX_SOUGHT_LOCATORS:
             rows = rows.where(f"{_LOCATOR} IN ({', '.join(map(str, sorted(locators)))})")
         return rows

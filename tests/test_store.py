@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lootlake.session import materialize, scratch_dir, temporary_scratch
-from lootlake.storage import ConcurrentWriteError, MissingTableError, Store, Table
+from lootlake.storage import ConcurrentWriteError, MissingTableError, Store, Table, hash_of
 from tests.support import tuples
 
 COLUMNS = "id int, day string, version int, note string"
@@ -96,6 +96,18 @@ def test_many_small_writes_are_merged(store, rows, monkeypatch):
     assert len(store.read(FACTS).inputFiles()) == 1
 
 
+def test_days_and_buckets_are_pruned_by_partition_filters(store, rows):
+    table = Table("dealt", COLUMNS, ["id", "day"], "day", locator=hash_of("id"), buckets=4)
+    upsert(store, table, rows(*((n, day, 1, "") for n in range(40) for day in ("a/b 'c%", "x"))))
+    near = store.snapshot().read_near(table, rows((7, "a/b 'c%", 0, "")))
+    assert near.collect() == [(7, "a/b 'c%", 1, "")]
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert all(name in scan.partitionFilters().toString() for name in ("day", "key_bucket"))
+    assert scan.metrics().apply("numPartitions").value() == 1
+    for keys in (rows(), rows((7, "unknown", 0, "")), rows((7, None, 0, ""))):
+        assert store.snapshot().read_near(table, keys).isEmpty()
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     path = scratch_dir(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
