@@ -110,13 +110,21 @@ def fact_resource_balance(snapshots: DataFrame) -> DataFrame:
     """
     held = F.col("held")
     is_sound = F.forall(held, lambda entry: entry.value.isNotNull()).eqNullSafe(True)
-    filled = snapshots.where(F.col("resources").isNotNull())
+    filled = snapshots.where(F.col("resources").isNotNull()).select(
+        utc_date_key("extracted_at").alias("snapshot_date_key"),
+        F.col("row_key").alias("player_id"),
+        "extracted_at",
+        "resources",
+    )
+    # Inventories are so small on disk that one scan task may get millions. Dealing them out first
+    # spreads the parsing, spares it for copies, and leaves the entries of each key in one task.
+    spread = filled.repartition("snapshot_date_key", "player_id").distinct()
     return (
-        with_columns_once(filled, held=entries("resources", QUANTITY))
+        with_columns_once(spread, held=entries("resources", QUANTITY))
         .where(held.isNull() | (F.size(held) > 0))
         .select(
-            utc_date_key("extracted_at").alias("snapshot_date_key"),
-            F.col("row_key").alias("player_id"),
+            "snapshot_date_key",
+            "player_id",
             "extracted_at",
             F.when(is_sound, held).alias("held"),
             F.when(~is_sound, F.col("resources")).alias("resources"),

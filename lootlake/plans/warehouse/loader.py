@@ -121,7 +121,7 @@ def rejected(checked: DataFrame, table: Table, loaded_at: datetime) -> DataFrame
 def _newest_per_key(checked: DataFrame, table: Table) -> DataFrame:
     """One accepted row for each key, and one rejected row for each `reject_key`."""
     apart = checked.withColumn("_apart", F.when(present(REJECT_REASON), reject_key(table)))
-    keys = [*table.key, "_apart"]
+    keys = [*table.sort_key, "_apart"]
     unique = latest(apart, keys, [table.version]) if table.version else one_per_key(apart, keys)
     return unique.drop("_apart")
 

@@ -101,7 +101,8 @@ class Snapshot:
         That is their partitions, if the partition is part of the key and they name it, and within
         those the rows with their locator values. `keys` must have the locator's columns.
         """
-        return self._scan_near(table, keys).drop(_WRITE_ID, _BUCKET, _LOCATOR)
+        near, _ = self._scan_near(table, keys)
+        return near.drop(_WRITE_ID, _BUCKET, _LOCATOR)
 
     def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows that agree with one of `keys` in all its columns."""
@@ -128,20 +129,23 @@ class Snapshot:
             raise MissingTableError(f"table {table.name} does not exist in {self._root.path}")
         return self._manifest[table.name]["folders"]
 
-    def _scan_near(self, table: Table, keys: DataFrame) -> DataFrame:
-        """Locator values are bounded, and there are no more partitions than a manifest lists."""
+    def _scan_near(self, table: Table, keys: DataFrame) -> tuple[DataFrame, bool]:
+        """The rows among which `keys` can lie, and whether those are all rows of their folders.
+
+        Locator values are bounded, and there are no more partitions than a manifest lists.
+        """
         folders, sought = self.folders(table), {}
         if table.partition in table.key and table.partition in keys.columns:
             sought[table.partition] = F.col(table.partition).cast("string")
         if table.locator:
             sought[_LOCATOR] = F.expr(table.locator)
         if not (folders and sought):
-            return self._scan(table, folders)
+            return self._scan(table, folders), True
         given = (field for field in table.schema if field.name in {*table.key} & {*keys.columns})
         typed = keys.select(*(F.col(field.name).try_cast(field.dataType) for field in given))
         found = typed.agg(*map(F.collect_set, sought.values())).first()
         if not all(found):
-            return self._scan(table, [])
+            return self._scan(table, []), True
         wanted = dict(zip(sought, map(set, found)))
         rows, locators = self._scan(table, folders), wanted.get(_LOCATOR)
         if table.partition in wanted:
@@ -149,8 +153,8 @@ class Snapshot:
         if table.buckets > 1:
             rows = rows.where(F.col(_BUCKET).isin({value % table.buckets for value in locators}))
         if locators and len(locators) <= MAX_SOUGHT_LOCATORS:
-            rows = rows.where(f"{_LOCATOR} IN ({', '.join(map(str, sorted(locators)))})")
-        return rows
+            return rows.where(f"{_LOCATOR} IN ({', '.join(map(str, sorted(locators)))})"), False
+        return rows, True
 
     def _read(self, table: Table, folders: Collection[str]) -> DataFrame:
         return self._scan(table, folders).drop(_WRITE_ID, _BUCKET, _LOCATOR)
@@ -213,11 +217,13 @@ class Transaction(Snapshot):
         """Add new keys and overwrite stored ones, given one row per key. Nothing is deleted.
 
         Only folders that hold one of the keys are rewritten. A row may move to another partition.
+        A folder that is overwritten whole, as in a full reload, takes no part in the merge.
         """
         self.create(table)
         rows = table.conform(rows)
-        if touched := self._folders_holding(table, rows):
-            stored = self._read(table, touched).withColumn("_is_new", F.lit(False))
+        touched = self._folders_overwritten(table, rows)
+        if merged := [folder for folder, is_whole in touched.items() if not is_whole]:
+            stored = self._read(table, merged).withColumn("_is_new", F.lit(False))
             offered = rows.withColumn("_is_new", F.lit(True))
             order = [table.version, "_is_new"] if table.version else ["_is_new"]
             rows = latest(stored.union(offered), table.key, order)
@@ -250,11 +256,32 @@ class Transaction(Snapshot):
     def _folders_holding(self, table: Table, keys: DataFrame) -> list[str]:
         if self.is_empty(table):
             return []
-        matches = self._scan_near(table, keys).join(keys, list(table.key), "left_semi")
+        near, _ = self._scan_near(table, keys)
+        matches = near.join(keys, list(table.key), "left_semi")
         levels = (F.col(name).cast("string") for name in (*_levels(table), _WRITE_ID))
         found = set(map(tuple, matches.select(*levels).distinct().collect()))
         return [f for f in self.folders(table) if tuple(_level_values(f).values()) in found]
 
+    def _folders_overwritten(self, table: Table, rows: DataFrame) -> dict[str, bool]:
+        """The folders that hold a key of `rows`, and whether each is sure to keep no row."""
+        if self.is_empty(table):
+            return {}
+        near, has_all_rows = self._scan_near(table, rows)
+        version = F.col(table.version) if table.version else F.lit(0)
+        offered = rows.select(*table.key, F.lit(True).alias("_found"), version.alias("_version"))
+        gives_way = (F.col("_version") >= version).eqNullSafe(True)
+        levels = [*_levels(table), _WRITE_ID]
+        folders = (
+            near.join(offered, table.sort_key, "left")
+            .groupBy(*levels)
+            .agg(F.bool_or("_found").alias("_found"), F.bool_and(gives_way).alias("_whole"))
+            .where("_found")
+            .select("_whole", *(F.col(name).cast("string") for name in levels))
+        )
+        found = {tuple(place): has_all_rows and whole for whole, *place in folders.collect()}
+        places = {f: tuple(_level_values(f).values()) for f in self.folders(table)}
+        return {folder: found[place] for folder, place in places.items() if place in found}
+
     def _write(
         self, table: Table, rows: DataFrame, superseding: Collection[str] = (), generation: int = 0
     ) -> list[str]:

@@ -50,6 +50,11 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    @property
+    def sort_key(self) -> list[str]:
+        """The key with the partition last, as a sort is slow if its first column has few values."""
+        return sorted(self.key, key=lambda name: name == self.partition)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of `rows`, in the declared order and types."""
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))

@@ -41,6 +41,30 @@ def test_a_row_can_change_partition_but_not_go_back_a_version(store, rows):
     assert untouched and set(untouched) <= set(store.read(FACTS).inputFiles())
 
 
+def test_only_folders_that_keep_a_row_are_merged(store, rows, monkeypatch):
+    days = ["whole", "whole", "part", "part", "newer", "apart"]
+    upsert(store, FACTS, rows(*((n, day, 5, "old") for n, day in enumerate(days))))
+    offered = [(0, "whole", 5), (1, "moved", 6), (2, "part", 6), (4, "newer", 4), (6, "whole", 1)]
+    with store.transaction() as transaction:
+        merged, read = [], transaction._read
+        monkeypatch.setattr(transaction, "_read", lambda t, f: merged.extend(f) or read(t, f))
+        transaction.upsert(FACTS, rows(*((*row, "new") for row in offered)))
+    assert tuples(store.read(FACTS), "id", "day", "note") == [
+        (0, "whole", "new"), (1, "moved", "new"), (2, "part", "new"), (3, "part", "old"),
+        (4, "newer", "old"), (5, "apart", "old"), (6, "whole", "new"),
+    ]
+    assert sorted(folder.split("/")[1] for folder in merged) == ["day=newer", "day=part"]
+
+
+@pytest.mark.parametrize("locator", [None, hash_of("id")])
+@pytest.mark.parametrize("other", [None, 2])
+def test_a_row_that_no_key_finds_stays_in_its_folder(store, rows, locator, other):
+    table = Table("sought", COLUMNS, ["id"], locator=locator)
+    upsert(store, table, rows((1, "a", 1, "old"), (other, "a", 1, "kept")))
+    upsert(store, table, rows((1, "a", 1, "new")))
+    assert tuples(store.read(table), "note", "id") == [("kept", other), ("new", 1)]
+
+
 def test_insert_absent_keeps_stored_rows_and_returns_new_ones(store, rows):
     upsert(store, NOTES, rows((1, "a", 1, "first")))
     with store.transaction() as transaction:

@@ -97,6 +97,14 @@ def test_a_snapshot_merges_into_its_own_day_only(store, landing):
     ]
 
 
+def test_inventories_of_one_file_are_unpacked_once_and_by_many_tasks(many_tasks, landing):
+    held = {"resources": '{"timber": 1, "chalk": 2}', "extracted_at": at(0)}
+    landing.add("inventories", *[{"row_key": f"p{n}", **held} for n in range(200)] * 2)
+    balances = tables.FACT_RESOURCE_BALANCE.rows(Landing(many_tasks, landing.folder))
+    sizes = [size for _, size in balances.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 100
+
+
 def test_a_declared_table_keeps_the_newest_row_of_a_repeated_key(store, landing):
     crews = TableLoad(
         tables.warehouse_table("dim_crew", "group_name string, xp int", key=["group_name"]),
